@@ -24,16 +24,11 @@ def parse_time(text: Column) -> Column:
     The offset is applied by hand to keep the session's time zone out of the result.
     """
     text = F.trim(text)
-    sign = F.substring(text, -6, 1)
-    offset = F.substring(text, -5, 2).cast("int") * 60 + F.substring(text, -2, 2).cast("int")
-    minutes_ahead = (
-        F.when(F.octet_length(text) <= len("yyyy-MM-dd HH:mm:ssZ"), 0)
-        .when(sign == "+", offset)
-        .when(sign == "-", -offset)
-        .otherwise(0)
-    )
-    utc = text.try_cast("timestamp_ntz") - minutes_ahead.cast("interval minute")
-    return F.when(text.rlike(_TIME_TEXT), utc)
+    length = F.octet_length(text)
+    has_offset = F.when(length > len("yyyy-MM-ddTHH:mm:ssZ"), F.substring(text, -6, 1).isin("+", "-"))
+    offset = F.substring(text, -6, 6).cast("interval hour to minute")
+    shifted = F.substring(text, 1, length - 6).try_cast("timestamp_ntz") - offset
+    return F.when(text.rlike(_TIME_TEXT), F.when(has_offset, shifted).otherwise(text.try_cast("timestamp_ntz")))
 
 
 def parse_price(text: Column) -> Column:

@@ -11,7 +11,9 @@ from patronlens.scratch import materialize
 
 # A key with more than this share of the rows is hot. At most 1 / HOT_SHARE keys are treated so.
 HOT_SHARE = 0.002
-MOST_SALTS = 1024
+# Salts land on tasks by hash, so it takes many of them per task to even out.
+SALTS_PER_TASK = 16
+MOST_SALTS = 2048
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -35,7 +37,7 @@ def spread(rows: DataFrame, salts: int) -> Column:
 
     The input partition enters it so that exact copies of one row are spread as well.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    return (F.pmod(F.hash(*rows.columns), F.lit(salts)) + F.spark_partition_id()) % salts
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,7 +48,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, MOST_SALTS)
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * SALTS_PER_TASK, MOST_SALTS)
     is_hot = is_hot_key(rows, on)
     salted_rows = rows.withColumn("salt", F.when(is_hot, spread(rows, salts)).otherwise(0))
     # Equal keys hash alike only if their types are equal.

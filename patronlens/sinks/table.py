@@ -12,6 +12,7 @@ Readers follow the highest commit. A run that stops before its commit has change
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,7 @@ from patronlens.files import Location, OwnedLocation
 # A long-running writer keeps this many of its own versions for readers that are still at work.
 VERSIONS_KEPT = 5
 
+_DATA_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{32}")
 _PART_COLUMN = "part"
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -119,8 +121,11 @@ class StoredTable:
 
         The table removes only what it wrote itself since it was opened.
         """
-        used = _data_folders([self._commit]) | {"_commits"}
-        return [f"{self._root.path}/{name}" for name in self._root.children() if name not in used]
+        used = _data_folders([self._commit])
+        found = filter(None, map(_DATA_FOLDER.fullmatch, self._root.children()))
+        # A folder for a later version may belong to a run that is still writing.
+        unused = [match[0] for match in found if int(match[1]) <= self._commit.version and match[0] not in used]
+        return [f"{self._root.path}/{name}" for name in unused]
 
     def _write(
         self,

@@ -1,14 +1,18 @@
-"""Comparing Spark results with SQL and with each other."""
+"""Comparing results with SQL and with each other, and putting runs under strain."""
 
 from __future__ import annotations
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 
 from patronlens.definitions import sql_definition
+from patronlens.files import Location
+from patronlens.sinks import Database
 from patronlens.sources import SCHEMAS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -60,6 +64,31 @@ def session_conf(spark, settings):
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a run that is killed."""
+
+
+@contextmanager
+def stop_before_commit(path_part=""):
+    """Stop a run when it has staged its data and is about to write a commit with this in its path."""
+    create = Location.create_text
+
+    def create_or_stop(location, text):
+        if path_part in location.path:
+            raise Stopped
+        return create(location, text)
+
+    with mock.patch.object(Location, "create_text", create_or_stop):
+        yield
+
+
+def embedded_database(rows):
+    """A database inside this process, with ``rows`` as its target table."""
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "segments", "staging")
+    rows.write.jdbc(database.url, database.table)
+    return database
+
+
 def _same(mine, theirs):
     if isinstance(mine, float) and isinstance(theirs, float):
         return math.isclose(mine, theirs, rel_tol=1e-11, abs_tol=1e-11)

@@ -1,25 +1,47 @@
 """Every result that SQL can state equals its SQL definition, in values, column order and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from patronlens import scratch_scope
 from patronlens.cli import COMMANDS
 from patronlens.definitions import defined_names
-from tests.support import assert_matches_definition, session_conf
+from tests.support import assert_matches_definition
 
 DEFINED = [name for name in COMMANDS if name in defined_names()]
 
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_data, name):
-    assert_matches_definition(COMMANDS[name](spark, sample_data), sample_data, name)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_salted_joins_in_another_time_zone(spark, awkward_data, no_broadcasts, name):
-    with session_conf(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_definition(COMMANDS[name](spark, awkward_data), awkward_data, name)
-
-
+# The awkward rows also take the path of large tables, salted joins, and a zone with summer time.
+SESSION_CONF = {
+    "sample_data": {},
+    "awkward_data": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"},
+    "empty_data": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side: each is many short stages that wait on planning."""
+
+    def compare(name, folder, conf):
+        session = spark.newSession()
+        for key, value in conf.items():
+            session.conf.set(key, value)
+        with scratch_scope():
+            assert_matches_definition(COMMANDS[name](session, folder), folder, name)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                compare, case["name"], request.getfixturevalue(case["tables"]), SESSION_CONF[case["tables"]]
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SESSION_CONF)
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_definition(COMMANDS[name](spark, empty_data), empty_data, name)
+def test_result_equals_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
