@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from patronlens.event_kinds import EVENT_KINDS
+from patronlens.functions.columns import ratio
 
 WINDOW_DAYS = 90
 
@@ -77,7 +78,7 @@ def score_of_points(weighted_points: Column) -> Column:
 
 def scaled_score(score: Column, lowest: Column, highest: Column) -> Column:
     """Where a score lies in its range, from 0 to 100; null if the range is a single value."""
-    return F.try_divide((score - lowest).cast("double"), (highest - lowest).cast("double")) * 100
+    return ratio(score - lowest, highest - lowest) * 100
 
 
 def whole_score(scaled: Column) -> Column:
@@ -88,8 +89,8 @@ def whole_score(scaled: Column) -> Column:
 def engagement_level(score: Column, lowest: Column, highest: Column) -> Column:
     """The level of the exact scaled score, so 80.6 is shown as 81 and is still only High."""
     percent = F.when(highest > lowest, F.call_function("div", (score - lowest) * 100, highest - lowest))
-    ceilings = {top: level for level, (_, top) in reversed(LEVEL_RANGES.items()) if level != NOT_ACTIVE}
-    return _banded(F.coalesce(percent, F.lit(0)), ceilings, None)
+    ceilings = {LEVEL_RANGES[level][1]: level for level in ("Very Low", "Low", "Medium", "High")}
+    return _banded(F.coalesce(percent, F.lit(0)), ceilings, "Very High")
 
 
 def _banded(value: Column, results_up_to: dict[int, object], beyond: object) -> Column:

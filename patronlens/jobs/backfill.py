@@ -12,7 +12,7 @@ from patronlens.errors import BatchError
 from patronlens.operators.engagement import SCORE_COLUMNS
 from patronlens.operators.history import engagement_snapshots, merge_spells, snapshots_as_spells
 from patronlens.plans.inputs import read_community, read_snapshots
-from patronlens.scratch import output_folder
+from patronlens.scratch import output_folder, scratch_scope
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings, month_ends
 from patronlens.sinks import StoredTable
 from patronlens.sources import Catalog, Source
@@ -101,10 +101,11 @@ def segment_spells(
         return spells.read()
     if spells.exists and month_ends(pending[0], 2)[0] != date.fromisoformat(spells.batches[-1]):
         raise BatchError(f"the snapshot of {pending[0]} does not follow the last one merged, {spells.batches[-1]}")
-    snapshots = read_snapshots(Catalog(spark, source), pending, settings)
-    for start in range(0, len(pending), SNAPSHOTS_PER_MERGE):
-        dates = pending[start : start + SNAPSHOTS_PER_MERGE]
-        spells.merge(snapshots_as_spells(snapshots.where(F.col("as_of").isin(dates))), merge_spells, dates)
+    with scratch_scope():
+        snapshots = read_snapshots(Catalog(spark, source), pending, settings)
+        for start in range(0, len(pending), SNAPSHOTS_PER_MERGE):
+            dates = pending[start : start + SNAPSHOTS_PER_MERGE]
+            spells.merge(snapshots_as_spells(snapshots.where(F.col("as_of").isin(dates))), merge_spells, dates)
     return spells.read()
 
 
@@ -113,5 +114,6 @@ def _backfill(
 ) -> DataFrame:
     pending = [day for day in dates if not (resume and str(day) in history.folders)]
     if pending:
-        history.replace_parts(snapshots(pending), "as_of", pending)
+        with scratch_scope():
+            history.replace_parts(snapshots(pending), "as_of", pending)
     return history.read()

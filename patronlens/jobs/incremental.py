@@ -18,7 +18,7 @@ from patronlens.operators.engagement import SCORE_COLUMNS, score_tallies, tally_
 from patronlens.operators.events import action_events, dated_actions, profile_events, window_start
 from patronlens.operators.orders import METRIC_COLUMNS, customer_metrics, latest_versions, merge_totals, order_totals
 from patronlens.plans.inputs import read_actions, read_community, read_orders
-from patronlens.scratch import output_folder
+from patronlens.scratch import output_folder, scratch_scope
 from patronlens.session import side_by_side
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
 from patronlens.sinks import StoredTable
@@ -121,8 +121,9 @@ def refresh_engagement(
     window.merge(loaded, count_per_day, [as_of, loaded_before])
     events = action_events(window.read(), community.entries).unionByName(profile_events(community.profiles, since))
     tallies = tally_events(events, as_of).join(community.members(), "profile_id")
-    scored = score_tallies(with_weights(tallies, settings)).select(F.lit(as_of).alias("as_of"), *SCORE_COLUMNS)
-    scores.replace_parts(scored, "as_of", [as_of], [as_of])
+    with scratch_scope():
+        scored = score_tallies(with_weights(tallies, settings)).select(F.lit(as_of).alias("as_of"), *SCORE_COLUMNS)
+        scores.replace_parts(scored, "as_of", [as_of], [as_of])
     return scores.read([as_of])
 
 

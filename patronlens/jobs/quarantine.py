@@ -13,6 +13,9 @@ from patronlens.sources import Catalog, Source
 ORDER_KEYS = ("id", "profile_id", "tenant_id")
 ORDER_TEXTS = ("processed_at", "current_total_price")
 
+# Each fault with the value that is missing when it applies.
+FAULTS = {"no_id": "id", "no_profile": "profile_id", "bad_time": "time", "bad_price": "price"}
+
 
 def order_quarantine(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Split raw orders into ``accepted_orders``, typed, and ``quarantined_orders``, as they came.
@@ -21,16 +24,19 @@ def order_quarantine(spark: SparkSession, source: Source, *, output: str | None
     Returns the quarantine.
     """
     output = output_folder(spark, output)
-    accepted, quarantine = (StoredTable(spark, f"{output}/{name}") for name in ("accepted_orders", "quarantined_orders"))
-    raw = Catalog(spark, source).read("shop_orders", *ORDER_KEYS, *ORDER_TEXTS)
-    parsed = raw.withColumns({"time": parse_time(F.col("processed_at")), "price": parse_price(F.col("current_total_price"))})
-    needed = {"no_id": "id", "no_profile": "profile_id", "bad_time": "time", "bad_price": "price"}
-    reasons = F.concat_ws(",", *[F.when(F.col(column).isNull(), fault) for fault, column in needed.items()])
-    is_faulty = F.col("reasons") != ""
-    judged = parsed.withColumn("reasons", reasons).withColumns({name: F.when(is_faulty, F.col(name)) for name in ORDER_TEXTS})
+    accepted = StoredTable(spark, f"{output}/accepted_orders")
+    quarantine = StoredTable(spark, f"{output}/quarantined_orders")
     with scratch_scope():
-        # Parsing is the expensive part, so it is done once and only faulty rows keep their text.
-        judged = materialize(judged)
-        accepted.replace(judged.where(~is_faulty).selectExpr(*ORDER_KEYS, "time AS processed_at", "price"))
-        quarantine.replace(judged.where(is_faulty).select(*ORDER_KEYS, *ORDER_TEXTS, "reasons"))
+        # Parsing is the expensive part, so it is done once for both tables.
+        judged = materialize(_with_reasons(Catalog(spark, source).read("shop_orders", *ORDER_KEYS, *ORDER_TEXTS)))
+        accepted.replace(judged.where("reasons = ''").selectExpr(*ORDER_KEYS, "time AS processed_at", "price"))
+        quarantine.replace(judged.where("reasons <> ''").select(*ORDER_KEYS, *ORDER_TEXTS, "reasons"))
     return quarantine.read()
+
+
+def _with_reasons(raw: DataFrame) -> DataFrame:
+    """Add the parsed ``time`` and ``price`` and all faults. Only faulty rows keep their raw text."""
+    time, price = parse_time(F.col("processed_at")), parse_price(F.col("current_total_price"))
+    reasons = F.concat_ws(",", *[F.when(F.col(column).isNull(), fault) for fault, column in FAULTS.items()])
+    judged = raw.withColumns({"time": time, "price": price}).withColumn("reasons", reasons)
+    return judged.withColumns({name: F.when(F.col("reasons") != "", F.col(name)) for name in ORDER_TEXTS})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.operators.segments import VIEW_COLUMNS
 from patronlens.plans.tenants import TenantRun
-from patronlens.scratch import output_folder
+from patronlens.scratch import output_folder, scratch_scope
 from patronlens.session import side_by_side
 from patronlens.settings import DEFAULT_AS_OF
 from patronlens.sinks import StoredTable
@@ -34,15 +34,13 @@ def tenant_segments(
     ``skipped_tenants``. Returns the stored view.
     """
     output = output_folder(spark, output)
-    run = TenantRun(Catalog(spark, source), tenants)
-    table = StoredTable(spark, f"{output}/tenant_segments")
-
-    def store_view() -> None:
-        view = run.view(as_of).select("tenant_id", *VIEW_COLUMNS)
+    table, skipped = StoredTable(spark, f"{output}/tenant_segments"), StoredTable(spark, f"{output}/skipped_tenants")
+    with scratch_scope():
+        run = TenantRun(Catalog(spark, source), tenants)
+        view, _ = side_by_side(spark, lambda: run.view(as_of), lambda: _report_skipped(run, skipped))
         # Rebalancing gives a small tenant one file and splits a large one over many tasks.
-        table.replace_parts(view.hint("rebalance", "tenant_id"), "tenant_id", tenants)
-
-    side_by_side(spark, store_view, lambda: _report_skipped(run, StoredTable(spark, f"{output}/skipped_tenants")))
+        balanced = view.select("tenant_id", *VIEW_COLUMNS).hint("rebalance", "tenant_id")
+        table.replace_parts(balanced, "tenant_id", tenants)
     return table.read()
 
 

@@ -39,19 +39,20 @@ def rfm_clusters(
 
 def with_points(customers: DataFrame) -> DataFrame:
     """Add each metric's standardised logarithm (``AXES``) and its step on the grid (``cell``)."""
-    logs = customers.withColumns(
-        {axis: F.expr(f"log1p(greatest({metric}, 0))") for axis, metric in zip(AXES, TIERED_METRICS, strict=True)}
-    )
-    statistics = {
-        "mean": f"round(avg({{0}}), {DECIMALS})",
-        "spread": f"round(stddev_pop({{0}}), {DECIMALS})",
-        "least": "min({0})",
-        "width": "max({0}) - min({0})",
-    }
-    summary = logs.selectExpr(*[f"{text.format(axis)} AS {axis}_{name}" for axis in AXES for name, text in statistics.items()])
-    steps = [f"floor({GRID_STEPS} * try_divide({axis} - {axis}_least, {axis}_width))" for axis in AXES]
-    standardised = {axis: F.expr(f"coalesce(try_divide({axis} - {axis}_mean, {axis}_spread), 0)") for axis in AXES}
-    return attach_summary(logs, summary).withColumns({**standardised, "cell": F.expr(f"array({', '.join(steps)})")})
+    logs, statistics, standardised, grid_steps = {}, [], {}, []
+    for axis, metric in zip(AXES, TIERED_METRICS, strict=True):
+        logs[axis] = F.expr(f"log1p(greatest({metric}, 0))")
+        statistics += [
+            f"round(avg({axis}), {DECIMALS}) AS {axis}_mean",
+            f"round(stddev_pop({axis}), {DECIMALS}) AS {axis}_spread",
+            f"min({axis}) AS {axis}_least",
+            f"max({axis}) - min({axis}) AS {axis}_width",
+        ]
+        standardised[axis] = F.expr(f"coalesce(try_divide({axis} - {axis}_mean, {axis}_spread), 0)")
+        grid_steps.append(F.expr(f"floor({GRID_STEPS} * try_divide({axis} - {axis}_least, {axis}_width))"))
+    logged = customers.withColumns(logs)
+    summarised = attach_summary(logged, logged.selectExpr(*statistics))
+    return summarised.withColumns(standardised | {"cell": F.array(*grid_steps)})
 
 
 def fit_centres(points: DataFrame, clusters: int) -> np.ndarray:

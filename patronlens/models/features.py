@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import named
 from patronlens.functions.scoring import WINDOW_DAYS
 from patronlens.functions.times import date_array
 from patronlens.operators.events import dated_actions, window_start
@@ -22,8 +23,8 @@ def order_features(orders: DataFrame, dates: Sequence[date], horizon_days: int)
     Only ``later_orders`` and ``later_revenue``, the outcome of the next ``horizon_days``, look past
     the date. ``orders_<n>`` and ``revenue_<n>`` cover the last n days.
     """
-    dated = orders.where("profile_id IS NOT NULL").selectExpr("profile_id", "price", "CAST(processed_at AS date) AS day")
-    aged = dated.withColumn("as_of", F.explode(date_array(dates))).withColumn("age", F.datediff("as_of", "day"))
+    dated = orders.selectExpr("profile_id", "price", "CAST(processed_at AS date) AS day")
+    aged = _aged_to_each(dated.where("profile_id IS NOT NULL"), "day", dates)
     periods = {f"{{}}_{span}": f"age BETWEEN 0 AND {span - 1}" for span in ORDER_SPANS}
     periods |= {"{}": "age >= 0", "later_{}": f"age BETWEEN {-horizon_days} AND -1"}
     aggregates = ["min(age) FILTER (WHERE age >= 0) AS days_silent", "max(age) AS days_known"]
@@ -40,7 +41,12 @@ def with_action_features(customers: DataFrame, actions: DataFrame, dates: Sequen
     later knowledge in.
     """
     scoring = dated_actions(actions, window_start(min(dates)), max(dates)).where("kind IS NOT NULL")
-    aged = scoring.withColumn("as_of", F.explode(date_array(dates))).withColumn("age", F.datediff("as_of", "event_date"))
     counts = {f"actions_{span}": F.count_if(F.col("age") < span) for span in ACTION_SPANS}
-    counted = aged.where("age >= 0").groupBy("as_of", "profile_id").agg(*[count.alias(name) for name, count in counts.items()])
+    aged = _aged_to_each(scoring, "event_date", dates).where(F.col("age").between(0, WINDOW_DAYS))
+    counted = aged.groupBy("as_of", "profile_id").agg(*named(counts))
     return customers.join(counted, ["as_of", "profile_id"], "left").fillna(0, list(counts))
+
+
+def _aged_to_each(rows: DataFrame, day: str, dates: Sequence[date]) -> DataFrame:
+    """Each row once per date ``as_of``, with its ``age`` in days then; negative if it came later."""
+    return rows.withColumn("as_of", F.explode(date_array(dates))).withColumn("age", F.datediff("as_of", day))

@@ -25,6 +25,12 @@ LAPSE_DAYS = 30
 SPENDING_DAYS = 90
 # The ridge penalty weighs as much as this many customers, so it fades as the data grows.
 PRIOR_CASES = 5
+# A large order after a tiny one counts as at most this many times the usual pace.
+GREATEST_SHARE = 50
+# With this many recent orders, a customer's own record counts as much as the regression.
+HALF_TRUSTED_ORDERS = 50
+# Below this many customers the share of those who ordered again stands in for the regression.
+FEWEST_CASES = 30
 
 # Counts are capped in the features, so that a till account is not extrapolated from.
 ORDER_FEATURES = (
@@ -55,31 +61,40 @@ def churn_model(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS
     else:
         log_odds = F.log(F.lit((lapsed + 1) / (size - lapsed + 1)))
     return cases.where(F.col("as_of") == predict_on).select(
-        "profile_id", F.col("label").cast("boolean").alias("lapsed"), (1 / (1 + F.exp(-log_odds))).alias("lapse_probability")
+        "profile_id",
+        F.col("label").cast("boolean").alias("lapsed"),
+        (1 / (1 + F.exp(-log_odds))).alias("lapse_probability"),
     )
 
 
 def future_revenue_model(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each customer's expected spending in the 90 days after the month end three months back.
 
-    A Poisson regression learns what share of their usual pace customers keep up. Predicting a
-    share and not an amount lets one model serve both a one-time buyer and a till account.
+    A Poisson regression learns what share of their usual pace customers keep up. The more often a
+    customer has ordered lately, the more their own last 90 days count instead, so a till account is
+    not predicted from the habits of ordinary shoppers.
     """
     dates = learn_on, predict_on = _learning_dates(as_of, 3, SPENDING_DAYS)
-    customers = order_features(read_orders(Catalog(spark, source)), dates, SPENDING_DAYS)
-    pace = f"(greatest(revenue, 1) * {SPENDING_DAYS} / (days_known + {SPENDING_DAYS}) + greatest(revenue_90, 0)) / 2"
-    cases = _cases(customers, ORDER_FEATURES, "later_revenue", f"{pace} AS pace")
-    training = cases.where(F.col("as_of") == learn_on).selectExpr("inputs", "least(greatest(later_revenue, 0) / pace, 50) AS label")
+    customers = order_features(read_orders(Catalog(spark, source)), dates, SPENDING_DAYS).selectExpr(
+        "*",
+        f"greatest(revenue_{SPENDING_DAYS}, 0) AS recent",
+        f"(recent + greatest(revenue, 1) * {SPENDING_DAYS} / (days_known + {SPENDING_DAYS})) / 2 AS pace",
+        f"orders_{SPENDING_DAYS} / (orders_{SPENDING_DAYS} + {HALF_TRUSTED_ORDERS}) AS trust",
+        f"least(greatest(later_revenue, 0) / pace, {GREATEST_SHARE}) AS label",
+    )
+    cases = _cases(customers, ORDER_FEATURES, "later_revenue", "recent", "pace", "trust", "label")
+    training = cases.where(F.col("as_of") == learn_on)
 
     size, spenders = training.selectExpr("count(*)", "count_if(label > 0)").first()
-    if 0 < spenders < size:
+    if spenders and size >= FEWEST_CASES:
         regression = GeneralizedLinearRegression(family="poisson", regParam=PRIOR_CASES / size, tol=1e-3)
         model = regression.fit(_with_vectors(training))
         share = F.exp(_linear(model.coefficients, model.intercept))
     else:
         share = F.lit((spenders + 1) / (size + 2))
+    predicted = F.expr("trust * recent") + F.expr("(1 - trust) * pace") * share
     return cases.where(F.col("as_of") == predict_on).select(
-        "profile_id", F.col("later_revenue").alias("actual_revenue"), (F.col("pace") * share).alias("predicted_revenue")
+        "profile_id", F.col("later_revenue").alias("actual_revenue"), predicted.alias("predicted_revenue")
     )
 
 

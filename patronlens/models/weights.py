@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.event_kinds import EVENT_KINDS
+from patronlens.functions.columns import named
 from patronlens.functions.times import end_of
 from patronlens.operators.engagement import tally_points
 from patronlens.operators.frames import small_frame
@@ -32,13 +33,15 @@ def learned_event_weights(spark: SparkSession, source: Source, *, as_of: date =
     catalog = Catalog(spark, source)
     then, through = month_ends(as_of, 2)
     tallies = snapshot_tallies(read_community(catalog), [then]).withColumn("points", tally_points())
-    per_kind = [f"coalesce(sum(points) FILTER (WHERE kind = {kind}), 0) / 100" for kind in range(len(EVENT_KINDS))]
-    members = tallies.groupBy("profile_id").agg(*[F.expr(f"{points} AS kind_{kind}") for kind, points in enumerate(per_kind)])
+    features = {
+        f"kind_{number}": F.expr(f"sum(if(kind = {number}, points, 0)) / 100") for number in range(len(EVENT_KINDS))
+    }
+    members = tallies.groupBy("profile_id").agg(*named(features))
     in_month = (F.col("processed_at") >= end_of(then)) & (F.col("processed_at") < end_of(through))
     buyers = read_orders(catalog).groupBy("profile_id").agg(F.bool_or(in_month).cast("double").alias("label"))
     cases = materialize(members.join(buyers, "profile_id", "left").fillna(0, ["label"]).drop("profile_id"))
 
-    names = {f"kind_{number}": kind.name for number, kind in enumerate(EVENT_KINDS)} | {INTERCEPT: INTERCEPT}
+    names = {feature: kind.name for feature, kind in zip(features, EVENT_KINDS, strict=True)} | {INTERCEPT: INTERCEPT}
     rows = [(names[feature], weight) for feature, weight in fit_ridge(cases, RIDGE_PENALTY).items()]
     return small_frame(spark, rows, "event_name string, learned_weight double")
 
@@ -61,4 +64,5 @@ def fit_ridge(cases: DataFrame, penalty: float) -> dict[str, float]:
     # MLlib divides its penalty by the label's standard deviation.
     ridge = LinearRegression(solver="normal", standardization=False, regParam=penalty * summary.spread)
     model = ridge.fit(cases.select("label", array_to_vector(F.array(*varying)).alias("features")))
-    return weights | dict(zip(varying, model.coefficients.toArray().tolist(), strict=True)) | {INTERCEPT: model.intercept}
+    fitted = dict(zip(varying, model.coefficients.toArray().tolist(), strict=True))
+    return weights | fitted | {INTERCEPT: model.intercept}

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions import scoring
+from patronlens.functions.columns import named, sums_of
 from patronlens.operators.events import Community, window_start
 from patronlens.operators.joins import attach_summary
 from patronlens.scratch import materialize
@@ -30,14 +31,12 @@ def tally_events(events: DataFrame, as_of: date | Column, by: Sequence[str] = ()
     return events.groupBy(*by, "profile_id", "kind").agg(
         F.sum("occurrences").alias("events"),
         F.sum(F.col("occurrences") * recency).alias("recency_tenths"),
-        *[aggregate.alias(name) for name, aggregate in extra.items()],
+        *named(extra),
     )
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("profile_id", "kind").agg(
-        F.sum("events").alias("events"), F.sum("recency_tenths").alias("recency_tenths")
-    )
+    return tallies.groupBy("profile_id", "kind").agg(*sums_of("events", "recency_tenths"))
 
 
 def member_tallies(community: Community, as_of: date, *member_columns: str) -> DataFrame:
@@ -46,18 +45,21 @@ def member_tallies(community: Community, as_of: date, *member_columns: str) -> D
     return tallies.join(community.members(*member_columns), "profile_id")
 
 
-def tally_points() -> Column:
-    """The sum over a tally's events of both multipliers' product, in hundredths."""
-    return F.col("recency_tenths") * scoring.frequency_tenths(F.col("events"))
+def tally_points(prefix: str = "") -> Column:
+    """The sum over a tally's events of both multipliers' product, in hundredths.
+
+    A second way of counting the same events can ride along in columns with a ``prefix``.
+    """
+    return F.col(f"{prefix}recency_tenths") * scoring.frequency_tenths(F.col(f"{prefix}events"))
 
 
 def with_weights(frame: DataFrame, settings: TenantSettings) -> DataFrame:
     return frame.withColumns(scoring.literal_weights(settings.weights))
 
 
-def weighted_score(weights: Column, points: Column) -> Column:
-    """The exact score of a group of tallies."""
-    return scoring.score_of_points(F.sum(weights[F.col("kind")] * points))
+def weighted_score(prefix: str = "", weights: str = "weights") -> Column:
+    """The exact score of a group of tallies, by the array in their ``weights`` column."""
+    return scoring.score_of_points(F.sum(F.expr(f"{weights}[kind]") * tally_points(prefix)))
 
 
 def as_double(score: Column | str) -> Column:
@@ -69,7 +71,7 @@ def score_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum each member's tallies, which carry their weights, and scale the sums within each group."""
     sums = tallies.groupBy(*by, "profile_id").agg(
         F.sum("events").alias("event_count"),
-        weighted_score(F.col("weights"), tally_points()).alias("score"),
+        weighted_score().alias("score"),
         F.max("weight_unit").alias("weight_unit"),
     )
     return scale_scores(sums, by).withColumn("raw_score", as_double("score"))

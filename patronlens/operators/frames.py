@@ -11,11 +11,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronlens.functions.columns import named
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cluster busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def in_one_wave(frame: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than the cluster is wide, without a shuffle.
+
+    Per-partition sketches and top lists are merged in one task, so their number should follow the
+    size of the cluster and not that of the table.
+    """
+    return frame.coalesce(cluster_width(frame.sparkSession))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A model's few figures as a frame. Arrow hands them over without starting Python workers."""
     fields = StructType.fromDDL(schema)
@@ -25,7 +41,7 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 def with_variants(rows: DataFrame, variants: Sequence[Mapping[str, Column]]) -> DataFrame:
     """Repeat each row once per variant, with the variant's columns added or replaced."""
-    structs = [F.struct(*[value.alias(name) for name, value in variant.items()]) for variant in variants]
+    structs = [F.struct(*named(variant)) for variant in variants]
     unchanged = [name for name in rows.columns if name not in variants[0]]
     return rows.select(*unchanged, F.inline(F.array(*structs)))
 

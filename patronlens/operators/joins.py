@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.operators.frames import cluster_width, in_one_wave
 from patronlens.scratch import materialize
 
-# A key with more than this share of the rows is hot. At most 1 / HOT_SHARE keys are treated so.
-HOT_SHARE = 0.002
+# At most this many keys are treated as hot, among them all with more than one in so many rows.
+MOST_HOT_KEYS = 500
 # Salts land on tasks by hash, so it takes many of them per task to even out.
 SALTS_PER_TASK = 16
 MOST_SALTS = 2048
@@ -27,9 +28,9 @@ def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     Costs one pass over the key columns with a fixed-size frequent-items sketch, and no shuffle.
     """
-    key_hash = F.xxhash64(*keys)
-    (hot_hashes,) = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()
-    return key_hash.isin(sorted(hot_hashes))
+    hashes = in_one_wave(rows.select(F.xxhash64(*keys).alias("key_hash")))
+    (hot_hashes,) = hashes.freqItems(["key_hash"], 1 / MOST_HOT_KEYS).first()
+    return _hashes_to(keys, hot_hashes)
 
 
 def spread(rows: DataFrame, salts: int) -> Column:
@@ -40,19 +41,22 @@ def spread(rows: DataFrame, salts: int) -> Column:
     return (F.pmod(F.hash(*rows.columns), F.lit(salts)) + F.spark_partition_id()) % salts
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", key_size: str | None = None
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with few rows per key.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are salted over many tasks and
-    only those keys' lookup rows are copied to all of them. ``how`` is inner or any left join.
+    only those keys' lookup rows are copied to all of them. ``how`` is inner or any left join. If a
+    lookup column ``key_size`` already counts each key's rows, they are not read to find hot keys.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * SALTS_PER_TASK, MOST_SALTS)
-    is_hot = is_hot_key(rows, on)
-    salted_rows = rows.withColumn("salt", F.when(is_hot, spread(rows, salts)).otherwise(0))
     # Equal keys hash alike only if their types are equal.
     lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
+    is_hot = _is_among_largest(lookup, on, key_size) if key_size else is_hot_key(rows, on)
+    salts = min(cluster_width(rows.sparkSession) * SALTS_PER_TASK, MOST_SALTS)
+    salted_rows = rows.withColumn("salt", F.when(is_hot, spread(rows, salts)).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted_rows.join(salted_lookup, [*on, "salt"], how).drop("salt")
@@ -66,5 +70,16 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ())
     if by:
         return lookup_join(rows, materialize(summary), by)
     # Text carries times and decimals through Python unchanged.
-    (texts,) = summary.select(*[F.col(name).cast("string") for name in summary.columns]).collect()
-    return rows.withColumns({each.name: F.lit(texts[each.name]).cast(each.dataType) for each in summary.schema})
+    (texts,) = summary.selectExpr(*[f"CAST({name} AS string)" for name in summary.columns]).collect()
+    constants = {name: F.lit(text).cast(kind) for (name, kind), text in zip(summary.dtypes, texts, strict=True)}
+    return rows.withColumns(constants)
+
+
+def _is_among_largest(lookup: DataFrame, keys: Sequence[str], size: str) -> Column:
+    largest = in_one_wave(lookup.select(F.xxhash64(*keys), size)).orderBy(F.desc(size)).take(MOST_HOT_KEYS)
+    return _hashes_to(keys, [key_hash for key_hash, _ in largest])
+
+
+def _hashes_to(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    listed = ", ".join(f"{key_hash}L" for key_hash in sorted(hashes))
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})") if listed else F.lit(False)

@@ -1,10 +1,11 @@
-"""Order-dependent results without sorting a whole table or group in one task."""
+"""Numbering all rows of a table without sorting it in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import report_total
 from patronlens.operators.joins import attach_summary
 from patronlens.scratch import materialize
 
@@ -22,12 +23,7 @@ def with_position(frame: DataFrame, *order: Column | str) -> DataFrame:
     shifts = ranges.select(
         "sort_range",
         (rows_before - F.col("first_number")).alias("shift"),
-        F.sum("size").over(Window.partitionBy()).alias("positions"),
+        report_total("size").alias("positions"),
     )
     shifted = attach_summary(numbered, shifts, ["sort_range"])
     return shifted.select(*frame.columns, (F.col("number") + F.col("shift")).alias("position"), "positions")
-
-
-def ascending_nulls_last(*columns: Column) -> Column:
-    """A sort key for ``min_by``, which picks a group's first row and combines before the shuffle."""
-    return F.struct(*[part for column in columns for part in (column.isNull(), column)])

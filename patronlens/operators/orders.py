@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import ascending_nulls_last, named, sums_of
 from patronlens.functions.parsing import MONEY, parse_price, parse_time
 from patronlens.functions.times import elapsed_days, latest_first
+from patronlens.operators.frames import in_one_wave
 from patronlens.operators.joins import attach_summary
-from patronlens.operators.ordering import ascending_nulls_last
 
 RAW_ORDER_COLUMNS = ("id", "profile_id", "processed_at", "current_total_price")
 ORDER_COLUMNS = ("id", "profile_id", "processed_at", "price")
@@ -33,8 +34,14 @@ def type_orders(raw: DataFrame) -> DataFrame:
 
 
 def first_orders(orders: DataFrame, limit: int) -> DataFrame:
-    """The same ``limit`` rows on every run, however the input is split, for a trial."""
-    return orders.orderBy(*[F.asc_nulls_last(name) for name in ORDER_COLUMNS]).limit(limit)
+    """The same ``limit`` rows on every run, however the input is split, for a trial.
+
+    The ids alone tell which rows can be among them, so only those are read in full and parsed.
+    """
+    lowest_ids = in_one_wave(orders.select("id").dropna()).orderBy("id").limit(limit)
+    found, last_id = lowest_ids.agg(F.count("id"), F.max("id")).first()
+    candidates = orders.where(F.col("id") <= last_id) if found == limit else orders
+    return in_one_wave(candidates).orderBy(*[F.asc_nulls_last(name) for name in ORDER_COLUMNS]).limit(limit)
 
 
 def order_totals(orders: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
@@ -47,7 +54,7 @@ def order_totals(orders: DataFrame, by: Sequence[str] = (), **extra: Column) ->
         F.max("processed_at").alias("last_purchase_date"),
         F.count("id").alias("frequency"),
         F.sum("price").alias("revenue"),
-        *[aggregate.alias(name) for name, aggregate in extra.items()],
+        *named(extra),
     )
 
 
@@ -62,8 +69,7 @@ def combined_totals() -> dict[str, Column]:
 
 
 def merge_totals(totals: DataFrame, **extra: Column) -> DataFrame:
-    aggregates = combined_totals() | extra
-    return totals.groupBy("profile_id").agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return totals.groupBy("profile_id").agg(*named(combined_totals() | extra))
 
 
 def customer_metrics(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -97,5 +103,5 @@ def latest_versions(orders: DataFrame) -> DataFrame:
     precedence = ascending_nulls_last(
         latest_first(F.col("loaded_at")), F.col("price"), F.col("profile_id"), F.col("processed_at")
     )
-    merged = orders.groupBy("id").agg(F.min_by(version, precedence).alias("latest"), F.sum("versions").alias("versions"))
+    merged = orders.groupBy("id").agg(F.min_by(version, precedence).alias("latest"), *sums_of("versions"))
     return merged.select("id", "latest.*", "versions")

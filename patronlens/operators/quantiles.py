@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import named
 from patronlens.operators.joins import lookup_join
 from patronlens.scratch import materialize
 
@@ -36,31 +37,30 @@ def exact_quantiles(
     Level q lies at position (n - 1) * q of the sorted non-null values, interpolated linearly. A
     level may be a column that is constant within each group. ``frame`` is read once per pass.
     """
-    level_columns = [f"level_{name}" for name in levels]
-    values = frame.select(
-        *by,
-        *[F.lit(level).cast("double").alias(name) for name, level in zip(level_columns, levels.values())],
-        F.posexplode(F.array(*[F.col(metric).cast("double") for metric in metrics])).alias("metric", "value"),
-    ).where("value IS NOT NULL")
-    values = values.withColumn("bucket", F.floor(F.signum("value") * F.log1p(F.abs("value")) * BUCKETS_PER_LOG_UNIT))
-
-    wanted = _wanted_buckets(values, level_columns, by)
-    while True:
-        wanted = materialize(wanted)
-        (largest_mixed,) = wanted.where("least < greatest").agg(F.max("size")).first()
-        if largest_mixed is not None:
-            wanted = _split_mixed_buckets(values.drop(*level_columns), wanted, by, most_pieces)
-        if largest_mixed is None or largest_mixed <= most_pieces:
-            break
-
-    return wanted.groupBy(*by).agg(
-        *[
-            _interpolated(F.expr(f"metric = {metric_number} AND level = {level_number}")).alias(f"{metric}_{name}")
-            for metric_number, metric in enumerate(metrics)
-            for level_number, name in enumerate(levels)
-        ]
+    level_columns = {f"level_{name}": F.lit(level).cast("double") for name, level in levels.items()}
+    numbers = F.array(*[F.col(metric).cast("double") for metric in metrics])
+    bucket = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BUCKETS_PER_LOG_UNIT)
+    values = (
+        frame.select(*by, *named(level_columns), F.posexplode(numbers).alias("metric", "value"))
+        .where("value IS NOT NULL")
+        .withColumn("bucket", bucket)
     )
 
+    wanted = _wanted_buckets(values, list(level_columns), by)
+    is_last_pass = False
+    while not is_last_pass:
+        # Without groups there are at most two buckets per metric and level, too few for a table.
+        wanted = materialize(wanted) if by else frame.sparkSession.createDataFrame(wanted.toArrow())
+        is_last_pass = wanted.where(f"least < greatest AND size > {most_pieces}").isEmpty()
+        wanted = _split_mixed_buckets(values, wanted, by, most_pieces)
+
+    quantiles = {
+        f"{metric}_{name}": _interpolated(F.expr(f"metric = {metric_number} AND level = {level_number}"))
+        for metric_number, metric in enumerate(metrics)
+        for level_number, name in enumerate(levels)
+    }
+    return wanted.groupBy(*by).agg(*named(quantiles))
+
 
 def approximate_quantiles(
     frame: DataFrame,
@@ -74,12 +74,10 @@ def approximate_quantiles(
     group takes the nearest one. Sketch and step together miss a rank by under 0.04% of the rows.
     """
     steps = F.expr(f"array({', '.join(f'{step / SKETCH_STEPS}D' for step in range(SKETCH_STEPS + 1))})")
-    sketched = frame.groupBy(*by).agg(
-        *[F.percentile_approx(F.col(metric).cast("double"), steps, SKETCH_ACCURACY).alias(metric) for metric in metrics],
-        *[F.round(F.max(F.lit(level)) * SKETCH_STEPS).cast("int").alias(f"step_{name}") for name, level in levels.items()],
-    )
-    picks = [F.get(metric, f"step_{name}").alias(f"{metric}_{name}") for metric in metrics for name in levels]
-    return sketched.select(*by, *picks)
+    sketches = {metric: F.percentile_approx(F.col(metric).cast("double"), steps, SKETCH_ACCURACY) for metric in metrics}
+    nearest = {name: F.round(F.max(F.lit(level)) * SKETCH_STEPS).cast("int") for name, level in levels.items()}
+    picks = {f"{metric}_{name}": F.get(metric, name) for metric in metrics for name in levels}
+    return frame.groupBy(*by).agg(*named(sketches | nearest)).select(*by, *named(picks))
 
 
 def _wanted_buckets(values: DataFrame, level_columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -115,7 +113,7 @@ def _count(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _values_below(siblings: Window) -> Column:
+def _values_below(siblings: WindowSpec) -> Column:
     return F.sum("size").over(siblings.orderBy("least")) - F.col("size")
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import sums_of
 from patronlens.operators.joins import lookup_join
 from patronlens.scratch import materialize
 
@@ -58,7 +59,7 @@ def network_totals(profiles: DataFrame, customers: DataFrame) -> DataFrame:
             merged = merged.unionByName(addition, allowMissingColumns=True)
         return merged.groupBy("profile_id").agg(
             *[F.max(name).alias(name) for name in ("ancestor", "direct_referrals", "max_depth")],
-            *[F.sum(name).alias(name) for name in NETWORK_SUMS],
+            *sums_of(*NETWORK_SUMS),
             F.max("ancestor").isNotNull().alias("unfinished"),
         )
 
@@ -70,7 +71,8 @@ def network_totals(profiles: DataFrame, customers: DataFrame) -> DataFrame:
         F.count("revenue").alias("network_customers"),
         F.sum("revenue").alias("revenue"),
     )
-    start = direct.join(links, "profile_id", "left").selectExpr("*", "1L AS max_depth", "ancestor IS NOT NULL AS unfinished")
+    linked = direct.join(links, "profile_id", "left")
+    start = linked.selectExpr("*", "1L AS max_depth", "ancestor IS NOT NULL AS unfinished")
     return _until_stable(start, hand_up).where("NOT unfinished").drop("ancestor", "unfinished")
 
 

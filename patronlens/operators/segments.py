@@ -42,7 +42,8 @@ VIEW_COLUMNS = (
 
 
 def with_settings(customers: DataFrame, settings: TenantSettings) -> DataFrame:
-    return customers.withColumns({key: F.lit(getattr(settings, key)).cast(kind) for key, kind in SETTING_COLUMNS.items()})
+    constants = {key: F.lit(getattr(settings, key)).cast(kind) for key, kind in SETTING_COLUMNS.items()}
+    return customers.withColumns(constants)
 
 
 def tier_cutoffs(customers: DataFrame, by: Sequence[str] = (), exact: bool = True) -> DataFrame:

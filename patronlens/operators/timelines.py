@@ -15,21 +15,28 @@ from pyspark.sql import functions as F
 from patronlens.functions.times import latest_first, time_slot, whole_units
 from patronlens.operators.frames import union_all
 from patronlens.operators.joins import attach_summary, is_hot_key
+from patronlens.scratch import materialize
 
 
 def gaps_between(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """One row with ``gap_micros`` for every two consecutive distinct times of a key."""
     is_hot = is_hot_key(rows, keys)
-    spans = rows.groupBy(*keys, F.col(time).alias("first_at")).agg(F.max(time).alias("last_at"))
-    spans = spans.where("last_at IS NOT NULL")
-    gaps = []
+    instants = rows.groupBy(*keys, F.col(time).alias("first_at")).agg(F.max(time).alias("last_at"))
+    spans, gaps = instants.where("last_at IS NOT NULL"), []
     for block in _growing_blocks(is_hot, F.col("first_at")):
-        blocked = spans.withColumn("block", block).repartition(*keys, "block")
-        previous_end = F.lag("last_at").over(Window.partitionBy(*keys, "block").orderBy("first_at"))
-        gap = whole_units(F.col("first_at") - previous_end, "1 MICROSECOND")
-        gaps.append(blocked.select(*keys, gap.alias("gap_micros")))
-        spans = merge_spans(blocked, [*keys, "block"])
-    return union_all(gaps).where("gap_micros IS NOT NULL")
+        # A block's first row has no gap yet. It goes on to the next step, as the span of the block.
+        whole_block = Window.partitionBy(*keys, "block")
+        previous_end = F.lag("last_at").over(whole_block.orderBy("first_at"))
+        step = spans.withColumn("block", block).select(
+            *keys,
+            whole_units(F.col("first_at") - previous_end, "1 MICROSECOND").alias("gap_micros"),
+            F.when(previous_end.isNull(), F.col("first_at")).alias("first_at"),
+            F.when(previous_end.isNull(), F.max("last_at").over(whole_block)).alias("last_at"),
+        )
+        step = materialize(step)
+        gaps.append(step.where("gap_micros IS NOT NULL").select(*keys, "gap_micros"))
+        spans = step.where("gap_micros IS NULL")
+    return union_all(gaps)
 
 
 def busiest_stretch(rows: DataFrame, key: str, time: str, length: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries: each takes a session and the source tables, and returns a DataFrame."""
 
+from patronlens.plans.campaigns import fading_members, upcoming_lapses, vip_candidates
 from patronlens.plans.community_reports import (
     approx_active_members,
     contest_entry_comments,
@@ -42,6 +43,7 @@ from patronlens.plans.quality import (
     event_exclusion_report,
     repeated_row_impact,
     source_audit,
+    tier_range_mismatches,
 )
 from patronlens.plans.referrals import referral_network_value, referral_roots
 from patronlens.plans.tenants import (
@@ -58,7 +60,13 @@ from patronlens.plans.trends import (
     revenue_by_prior_segment,
     segment_transitions,
 )
-from patronlens.plans.tuning import percentile_sweep, purchase_cycle_estimate, rfm_tiers_override, weight_what_if
+from patronlens.plans.tuning import (
+    percentile_sweep,
+    purchase_cycle_estimate,
+    rfm_tiers_override,
+    scale_what_if,
+    weight_what_if,
+)
 
 __all__ = [
     "activity_bursts",
@@ -79,6 +87,7 @@ __all__ = [
     "engagement_scores",
     "event_exclusion_report",
     "event_kind_summary",
+    "fading_members",
     "lifetime_value_backtest",
     "lifetime_values",
     "macro_segments",
@@ -98,6 +107,7 @@ __all__ = [
     "rfm_tiers",
     "rfm_tiers_override",
     "rolling_active_members",
+    "scale_what_if",
     "scored_events",
     "segment_change_feed",
     "segment_summary",
@@ -107,7 +117,10 @@ __all__ = [
     "tenant_engagement_scores",
     "tenant_event_weights",
     "tier_bounds",
+    "tier_range_mismatches",
     "trial_order_limit",
+    "upcoming_lapses",
+    "vip_candidates",
     "weight_what_if",
     "winback_targets",
 ]

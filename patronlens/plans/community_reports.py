@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import named, ratio, report_total, sums_of
 from patronlens.functions.scoring import WINDOW_DAYS, event_name, score_of_points
 from patronlens.functions.times import month_of, start_of
 from patronlens.operators.engagement import (
@@ -44,8 +45,7 @@ def contest_entry_comments(spark: SparkSession, source: Source, *, as_of: date =
     )
     members = read_members(catalog)
     counts = {"comment_rows": F.sum("comments"), "commenters": F.count("*"), "also_post_rows": F.sum("on_posts")}
-    per_entry = lookup_join(per_commenter, members, ["profile_id"]).groupBy("entry_id")
-    per_entry = per_entry.agg(*[count.alias(name) for name, count in counts.items()])
+    per_entry = lookup_join(per_commenter, members, ["profile_id"]).groupBy("entry_id").agg(*named(counts))
     entries = count_entries(catalog.read("contest_entries", "id")).join(per_entry, "entry_id", "left")
     return entries.fillna(0, list(counts)).withColumn("credited_events", F.expr("entry_rows * comment_rows"))
 
@@ -71,7 +71,7 @@ def engagement_drivers(
         F.max("last_date").alias("last_event_date"),
         F.min_by("name", F.struct(-F.col("points"), "name")).alias("top_event_name"),
         as_double(score_of_points(F.max("points"))).alias("top_score"),
-        F.try_divide(F.max("points").cast("double"), F.sum("points").cast("double")).alias("top_share"),
+        ratio(F.max("points"), F.sum("points")).alias("top_share"),
     )
     return members.drop("weight_unit")
 
@@ -87,16 +87,15 @@ def event_kind_summary(
         F.sum("events").alias("event_count"),
         F.count("*").alias("members"),
         F.count("is_customer").alias("customers"),
-        weighted_score(F.col("weights"), tally_points()).alias("score"),
+        weighted_score().alias("score"),
     )
-    all_kinds = F.sum("score").over(Window.partitionBy())
     return kinds.select(
         event_name(F.col("kind")).alias("event_name"),
         "event_count",
         "members",
         "customers",
         as_double("score").alias("total_score"),
-        F.try_divide(F.col("score").cast("double"), all_kinds.cast("double")).alias("score_share"),
+        ratio(F.col("score"), report_total("score")).alias("score_share"),
     )
 
 
@@ -118,7 +117,8 @@ def rolling_active_members(
         " AS (as_of, active, members, events)"
     )
     calendar = spark.range(days, numPartitions=1).selectExpr(f"date_add(DATE '{first_day}', int(id))", "0", "0", "0L")
-    per_day = changes.union(calendar).groupBy("as_of").agg(*[F.sum(name).alias(name) for name in changes.columns[1:]])
+    per_day = changes.union(calendar).groupBy("as_of").agg(*sums_of("active", "members", "events"))
+    # One row per calendar day is left, so a single task can add them up.
     so_far = Window.orderBy("as_of")
     return per_day.select(
         "as_of",
@@ -138,8 +138,8 @@ def approx_active_members(spark: SparkSession, source: Source) -> DataFrame:
     kinds = events.groupBy(month_of(F.col("event_date")).alias("event_month"), "kind").agg(
         F.sum("occurrences").alias("events"), F.hll_sketch_agg("profile_id", HLL_LOG_REGISTERS).alias("sketch")
     )
-    named = kinds.withColumn("event_name", F.explode(F.array(event_name(F.col("kind")), F.lit("ALL"))))
-    return named.groupBy("event_month", "event_name").agg(
+    with_overall = kinds.withColumn("event_name", F.explode(F.array(event_name(F.col("kind")), F.lit("ALL"))))
+    return with_overall.groupBy("event_month", "event_name").agg(
         F.sum("events").alias("event_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("members")
     )
 

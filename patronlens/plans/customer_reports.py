@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import ascending_nulls_last, ratio, report_total
 from patronlens.functions.rules import TIERS
 from patronlens.functions.scoring import NOT_ACTIVE
 from patronlens.functions.times import latest_first, month_of
 from patronlens.operators.frames import with_empty_cells
-from patronlens.operators.ordering import ascending_nulls_last, with_position
+from patronlens.operators.ordering import with_position
 from patronlens.operators.orders import exact_revenue, order_totals
 from patronlens.operators.quantiles import exact_quantiles
 from patronlens.operators.segments import with_audience, with_cutoffs, with_tiers
@@ -26,20 +27,19 @@ def segment_summary(
 ) -> DataFrame:
     """Size, revenue, predicted value and engagement of every named segment."""
     view = build_view(Catalog(spark, source), settings, as_of)
-    named = view.groupBy("name_of_segment").agg(
+    per_segment = view.groupBy("name_of_segment").agg(
         F.count("*").alias("customers"),
         F.count_if(F.col("engagement_level") != NOT_ACTIVE).alias("active_customers"),
         F.sum("revenue").alias("revenue"),
         F.sum(F.col("predicted_cltv").cast("decimal(38,2)")).cast("double").alias("predicted_cltv"),
         F.avg("ces_score").alias("mean_ces_score"),
     )
-    revenue, all_revenue = F.col("revenue").cast("double"), F.sum("revenue").over(Window.partitionBy()).cast("double")
-    return named.select(
+    return per_segment.select(
         "name_of_segment",
         "customers",
         "active_customers",
-        revenue.alias("total_revenue"),
-        F.try_divide(revenue, all_revenue).alias("revenue_share"),
+        F.col("revenue").cast("double").alias("total_revenue"),
+        ratio(F.col("revenue"), report_total("revenue")).alias("revenue_share"),
         "predicted_cltv",
         "mean_ces_score",
     )
@@ -67,8 +67,8 @@ def revenue_deciles(spark: SparkSession, source: Source) -> DataFrame:
         exact_revenue().alias("total_revenue"),
         F.sum("revenue").alias("revenue"),
     )
-    so_far, overall = (F.sum("revenue").over(rows).cast("double") for rows in (Window.orderBy("decile"), Window.partitionBy()))
-    return deciles.withColumn("cumulative_share", F.try_divide(so_far, overall)).drop("revenue")
+    so_far = F.sum("revenue").over(Window.orderBy("decile"))
+    return deciles.withColumn("cumulative_share", ratio(so_far, report_total("revenue"))).drop("revenue")
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,7 +93,9 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def segment_change_feed(spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS) -> DataFrame:
+def segment_change_feed(
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The customers whose labels the next upsert adds or changes, so that tools sync only those.
 
     Of several stored rows for a customer, the one with the latest purchase counts. Labels are
@@ -101,13 +103,17 @@ def segment_change_feed(spark: SparkSession, source: Source, *, settings: Tenant
     """
     catalog = Catalog(spark, source)
     stored = catalog.read("stored_segments", "profile_id", "last_purchase_date", "macro_segment", "audience_type")
-    labels = F.struct("macro_segment", "audience_type")
-    precedence = ascending_nulls_last(latest_first(F.col("last_purchase_date")), F.col("macro_segment"), F.col("audience_type"))
-    old = stored.groupBy("profile_id").agg(F.min_by(labels, precedence).alias("old"))
-    new = with_tiers(with_audience(with_cutoffs(read_customers(catalog, settings)))).select("profile_id", labels.alias("new"))
+    labels = [F.col("macro_segment"), F.col("audience_type")]
+    precedence = ascending_nulls_last(latest_first(F.col("last_purchase_date")), *labels)
+    old = stored.groupBy("profile_id").agg(F.min_by(F.struct(*labels), precedence).alias("old"))
+    customers = with_tiers(with_audience(with_cutoffs(read_customers(catalog, settings))))
+    new = customers.select("profile_id", F.struct(*labels).alias("new"))
     changed = new.join(old, "profile_id", "left").where("NOT old <=> new")
     return changed.selectExpr(
         "profile_id",
         "if(old IS NULL, 'insert', 'update') AS change_type",
-        *[f"{side}.{label} AS {side}_{label}" for label in ("macro_segment", "audience_type") for side in ("old", "new")],
+        "old.macro_segment AS old_macro_segment",
+        "new.macro_segment AS new_macro_segment",
+        "old.audience_type AS old_audience_type",
+        "new.audience_type AS new_audience_type",
     )

@@ -73,7 +73,7 @@ def approx_rfm_thresholds(
     """Tier cut-offs from one pass of sketches, within 0.1% of the customers of their true rank."""
     customers = read_customers(Catalog(spark, source), settings)
     cutoffs = _row_per_metric(segments.tier_cutoffs(customers, exact=False))
-    return cutoffs.select("metric", F.lit(customers.count()).cast("bigint").alias("customers"), "low_value", "high_value")
+    return cutoffs.selectExpr("metric", f"{customers.count()}L AS customers", "low_value", "high_value")
 
 
 def rfm_tiers(spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -104,8 +104,9 @@ def customer_personas(
     spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Every customer's marketing persona, with the three labels that decide it."""
-    view = build_view(Catalog(spark, source), settings, as_of)
-    return view.select("profile_id", "macro_segment", "audience_type", "ces_score", "engagement_level", "persona_overlay")
+    return build_view(Catalog(spark, source), settings, as_of).select(
+        "profile_id", "macro_segment", "audience_type", "ces_score", "engagement_level", "persona_overlay"
+    )
 
 
 def tier_bounds(

@@ -48,8 +48,8 @@ def scored_events(
     community = read_community(Catalog(spark, source))
     events = community.events(since=window_start(as_of))
     # A join to the counts, unlike a window, can spread a busy member's rows over many tasks.
-    counts = tally_events(events, as_of).join(community.members(), "profile_id").select("profile_id", "kind", "events")
-    counted = with_weights(lookup_join(events, materialize(counts), ["profile_id", "kind"]), settings)
+    counts = materialize(tally_events(events, as_of).join(community.members(), "profile_id").drop("recency_tenths"))
+    counted = with_weights(lookup_join(events, counts, ["profile_id", "kind"], key_size="events"), settings)
 
     days_since = F.datediff(F.lit(as_of), "event_date")
     recency, frequency = scoring.recency_tenths(days_since), scoring.frequency_tenths(F.col("events"))
@@ -86,6 +86,6 @@ def engagement_ranking(
     """A leaderboard of all active members: equal scores share a rank, and all have their own line."""
     scores = score_members(read_community(Catalog(spark, source)), settings, as_of)
     listed = with_position(scores.select("profile_id", "ces_score"), F.desc("ces_score"), "profile_id")
-    listed = listed.selectExpr("profile_id", "ces_score", "position + 1 AS list_position", "coalesce(ces_score, -1) AS tie")
+    listed = listed.selectExpr("*", "position + 1 AS list_position", "coalesce(ces_score, -1) AS tie")
     ranks = listed.groupBy("tie").agg(F.min("list_position").alias("score_rank"))
     return attach_summary(listed, ranks, ["tie"]).select("profile_id", "ces_score", "score_rank", "list_position")

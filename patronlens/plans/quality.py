@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronlens.event_kinds import ACTION_TABLES
+from patronlens.functions.columns import sums_of
 from patronlens.functions.parsing import parse_time
-from patronlens.functions.scoring import frequency_tenths, recency_tenths
+from patronlens.functions.scoring import recency_tenths
 from patronlens.functions.times import end_of, start_of
 from patronlens.operators import events
-from patronlens.operators.engagement import (
-    as_double,
-    scale_scores,
-    tally_events,
-    tally_points,
-    weighted_score,
-    with_weights,
-)
-from patronlens.operators.frames import union_all, with_empty_cells
+from patronlens.operators.engagement import as_double, scale_scores, tally_events, weighted_score, with_weights
+from patronlens.operators.frames import in_one_wave, union_all, with_empty_cells, with_variants
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.timelines import busiest_stretch
+from patronlens.plans.customers import build_view
 from patronlens.plans.inputs import COMMUNITY_TABLES, read_community, read_members
 from patronlens.scratch import materialize
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
@@ -55,7 +50,7 @@ def source_audit(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_A
         F.sum("n").alias("row_count"),
         F.expr("sum(n) FILTER (WHERE profile_id IS NULL)").alias("null_profile_rows"),
         F.expr("sum(n) FILTER (WHERE profile_id IS NOT NULL AND is_known IS NULL)").alias("orphan_rows"),
-        *[F.sum(name).alias(name) for name in time_faults],
+        *sums_of(*time_faults),
     )
     repeats = rows.groupBy("table").agg((F.count("id") - F.count_distinct("id")).alias("repeated_id_rows"))
     figures = ["row_count", "repeated_id_rows", "null_profile_rows", "orphan_rows", *time_faults]
@@ -103,7 +98,8 @@ def repeated_row_impact(
     # Two rules read the comments, and their bodies should be read only once.
     comment_columns = [*events.action_columns("member_comments"), "copies"]
     distinct["member_comments"] = materialize(distinct["member_comments"].select(*comment_columns))
-    actions = events.dated_actions(events.stack_actions(distinct, ["copies"])).withColumn("occurrences", F.col("copies"))
+    stacked = events.stack_actions(distinct, ["copies"])
+    actions = events.dated_actions(stacked).withColumn("occurrences", F.col("copies"))
     entries = _distinct_rows(catalog.read("contest_entries")).groupBy(F.col("id").alias("entry_id"))
     entries = entries.agg(F.sum("copies").alias("entry_rows"), F.count("*").alias("distinct_entry_rows"))
     profiles = catalog.read("member_profiles", *events.PROFILE_COLUMNS)
@@ -113,12 +109,10 @@ def repeated_row_impact(
 
     once = F.coalesce("distinct_entry_rows", F.lit(1))
     recency = recency_tenths(F.datediff(F.lit(as_of), "event_date"))
-    tallies = tally_events(all_events, as_of, clean_events=F.sum(once), clean_tenths=F.sum(once * recency))
+    tallies = tally_events(all_events, as_of, clean_events=F.sum(once), clean_recency_tenths=F.sum(once * recency))
     tallies = with_weights(tallies.join(events.scored_members(profiles), "profile_id"), settings)
-    clean_points = F.col("clean_tenths") * frequency_tenths(F.col("clean_events"))
     sums = tallies.groupBy("profile_id", "weight_unit").agg(
-        weighted_score(F.col("weights"), tally_points()).alias("score"),
-        weighted_score(F.col("weights"), clean_points).alias("clean_score"),
+        weighted_score().alias("score"), weighted_score("clean_").alias("clean_score")
     )
     unchanged = " AND ".join(f"{name} <=> clean_{name}" for name in ("score", "ces_score", "engagement_level"))
     changed = scale_scores(sums, prefixes=("", "clean_")).where(f"NOT ({unchanged})")
@@ -142,7 +136,11 @@ def activity_bursts(spark: SparkSession, source: Source) -> DataFrame:
     activities = activities.where("profile_id IS NOT NULL AND created_at IS NOT NULL")
     peaks = busiest_stretch(activities, "profile_id", "created_at", "1 HOUR")
     return peaks.join(members.withColumn("is_member", F.lit(True)), "profile_id", "left").selectExpr(
-        "profile_id", "row_count AS activity_rows", "peak AS peak_hour_rows", "peak_at", "is_member IS NOT NULL AS is_scored"
+        "profile_id",
+        "row_count AS activity_rows",
+        "peak AS peak_hour_rows",
+        "peak_at",
+        "is_member IS NOT NULL AS is_scored",
     )
 
 
@@ -156,9 +154,10 @@ def approx_heavy_profiles(spark: SparkSession, source: Source, *, share: float =
     catalog.open(names)
     tables = {name: catalog.read(name, "profile_id").where("profile_id IS NOT NULL") for name in names}
     sketches = union_all(
-        rows.freqItems(["profile_id"], share * 0.8).withColumn("source_table", F.lit(name)) for name, rows in tables.items()
+        in_one_wave(rows).freqItems(["profile_id"], share * 0.8).toDF("ids").withColumn("source_table", F.lit(name))
+        for name, rows in tables.items()
     )
-    candidates = sketches.selectExpr("source_table", "explode(profile_id_freqItems) AS profile_id", "TRUE AS is_candidate")
+    candidates = sketches.selectExpr("source_table", "explode(ids) AS profile_id", "TRUE AS is_candidate")
     rows = union_all(rows.withColumn("source_table", F.lit(name)) for name, rows in tables.items())
     marked = lookup_join(rows, materialize(candidates), ["source_table", "profile_id"], "left")
     counts = marked.groupBy("source_table", F.expr("if(is_candidate, profile_id, NULL)").alias("profile_id")).count()
@@ -171,6 +170,37 @@ def approx_heavy_profiles(spark: SparkSession, source: Source, *, share: float =
     return shares.where(F.col("profile_id").isNotNull() & (F.col("estimated_rows") > F.col("table_rows") * share))
 
 
+def tier_range_mismatches(
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """For each tier and level, how many of its customers lie outside the range that is shown for it.
+
+    The ranges are rounded and ignore revenue overrides, so a campaign that filters by range
+    misses these customers.
+    """
+    figures = {
+        "frequency": ("f_tier", "frequency"),
+        "monetary": ("m_tier", "total_revenue"),
+        "recency": ("r_tier", "recency_days"),
+        "ces": ("engagement_level", "ces_score"),
+    }
+    checks = [
+        {
+            "figure": F.lit(name),
+            "label": F.col(label),
+            "is_below": F.col(value) < F.col(f"{name}_min"),
+            "is_above": F.col(value) > F.col(f"{name}_max"),
+        }
+        for name, (label, value) in figures.items()
+    ]
+    checked = with_variants(build_view(Catalog(spark, source), settings, as_of), checks)
+    return checked.groupBy("figure", "label").agg(
+        F.count("*").alias("customers"),
+        F.count_if("is_below").alias("below_range"),
+        F.count_if("is_above").alias("above_range"),
+    )
+
+
 def _distinct_rows(table: DataFrame) -> DataFrame:
     """Rows that differ in more than their load time, with their ``copies``.
 

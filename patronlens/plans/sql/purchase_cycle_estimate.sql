@@ -1,7 +1,7 @@
 WITH gaps AS (
     SELECT tenant_id, profile_id,
-        date_sub('microsecond', lag(order_time) OVER (PARTITION BY tenant_id, profile_id ORDER BY order_time), order_time)
-            / 86400e6 AS gap
+        lag(order_time) OVER (PARTITION BY tenant_id, profile_id ORDER BY order_time) AS previous,
+        date_sub('microsecond', previous, order_time) / 86400e6 AS gap
     FROM (SELECT DISTINCT tenant_id, profile_id, order_time FROM parsed_orders WHERE profile_id IS NOT NULL)
 ), habits AS (
     SELECT tenant_id, count(*) AS n, median(gap) AS habit FROM gaps WHERE gap IS NOT NULL GROUP BY tenant_id, profile_id

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT id, referred_profile_id AS referrer FROM member_profiles JOIN referral_roots ON profile_id = id WHERE depth > 0
+    SELECT id, referred_profile_id AS referrer
+    FROM member_profiles JOIN referral_roots ON profile_id = id WHERE depth > 0
 ), lines AS (
     SELECT id AS descendant, referrer AS ancestor, 1 AS distance FROM links
     UNION ALL

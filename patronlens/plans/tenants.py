@@ -36,11 +36,15 @@ class TenantRun:
         self.is_included = F.lit(True) if tenants is None else F.col("tenant_id").isin(list(tenants))
         self.validated = materialize(validate_settings(catalog.read("tenant_configs").where(self.is_included)))
 
-    def customers(self, exact: bool = True) -> DataFrame:
-        """Customers' metrics with their tenant's settings and cut-offs."""
+    def metrics(self) -> DataFrame:
+        """Customers' metrics, by their tenant's own latest order, with the tenant's settings."""
         orders = read_orders(self.catalog, "tenant_id").where(self.is_included)
         metrics = customer_metrics(materialize(order_totals(orders, BY_TENANT)), BY_TENANT)
-        return with_cutoffs(lookup_join(metrics, valid_settings(self.validated), BY_TENANT), BY_TENANT, exact)
+        return lookup_join(metrics, valid_settings(self.validated), BY_TENANT)
+
+    def customers(self, exact: bool = True) -> DataFrame:
+        """The metrics with their tenant's tier cut-offs."""
+        return with_cutoffs(self.metrics(), BY_TENANT, exact)
 
     def scores(self, as_of: date) -> DataFrame:
         """Members' scores under the weights, and within the range, of their profile's tenant."""
@@ -113,7 +117,8 @@ def winback_targets(spark: SparkSession, source: Source, *, per_tenant: int = 10
     """Each tenant's most valuable Inactive customers who can be reached by email."""
     catalog = Catalog(spark, source)
     reachable = read_members(catalog, "email").where(F.col("email").contains("@"))
-    lapsed = with_order_labels(TenantRun(catalog).customers()).where("audience_type = 'Inactive' AND predicted_cltv > 0")
+    customers = with_order_labels(TenantRun(catalog).customers())
+    lapsed = customers.where("audience_type = 'Inactive' AND predicted_cltv > 0")
     # Spark applies the rank limit in every task before the shuffle, so no task gets a whole tenant.
     by_value = Window.partitionBy("tenant_id").orderBy(F.desc("predicted_cltv"), "profile_id")
     ranked = lapsed.join(reachable, "profile_id").withColumn("target_rank", F.row_number().over(by_value))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import sums_of
 from patronlens.functions.rules import DAYS_PER_YEAR
 from patronlens.functions.times import date_array, month_of
 from patronlens.operators.history import engagement_snapshots, period_totals, segment_snapshots
@@ -63,7 +64,7 @@ def revenue_by_prior_segment(
     return (
         dated.join(labels, ["profile_id", "as_of"], "left")
         .groupBy("order_month", prior_segment.alias("prior_segment"))
-        .agg(F.sum("order_rows").alias("order_rows"), F.count("profile_id").alias("buyers"), exact_revenue().alias("revenue"))
+        .agg(*sums_of("order_rows"), F.count("profile_id").alias("buyers"), exact_revenue().alias("revenue"))
     )
 
 
@@ -78,11 +79,12 @@ def lifetime_value_backtest(
     """What the lifetime value formula predicted ``months`` ago for the time since, beside what
     those customers really spent."""
     then = month_ends(as_of, months + 1)[0]
-    customers = _snapshot_with_outcome(Catalog(spark, source), settings, then, as_of).where("predicted_cltv IS NOT NULL")
+    customers = _snapshot_with_outcome(Catalog(spark, source), settings, then, as_of)
     horizon_days = F.lit(float(settings.expected_lifespan_years * DAYS_PER_YEAR))
     forecast = F.try_divide(F.col("predicted_cltv") * (as_of - then).days, horizon_days)
     actual = F.coalesce("later_revenue", F.lit(0))
-    return customers.groupBy("macro_segment", "audience_type").agg(
+    predicted = customers.where("predicted_cltv IS NOT NULL")
+    return predicted.groupBy("macro_segment", "audience_type").agg(
         F.count("*").alias("customers"),
         F.sum(forecast).alias("forecast_revenue"),
         F.sum(actual).cast("double").alias("actual_revenue"),

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions.rules import MACRO_SEGMENTS
-from patronlens.functions.scoring import literal_weights
+from patronlens.functions.scoring import engagement_level, literal_weights
 from patronlens.functions.times import MICROS_PER_DAY
-from patronlens.operators.engagement import member_tallies, scale_scores, tally_points, weighted_score
+from patronlens.operators.engagement import member_tallies, scale_scores, score_members, weighted_score
 from patronlens.operators.frames import with_empty_cells, with_variants
 from patronlens.operators.joins import attach_summary
 from patronlens.operators.orders import exact_revenue
@@ -76,7 +76,8 @@ def percentile_sweep(
     ]
     swept = with_variants(customers, variants).withColumn("vip_purchase_min", F.explode(F.lit(list(vip_minimums))))
     axes = {"bottom_percent": bottom_percents, "vip_purchase_min": vip_minimums, "macro_segment": MACRO_SEGMENTS}
-    sizes = with_tiers(swept).groupBy(*axes).agg(F.count("*").alias("customers"), exact_revenue().alias("total_revenue"))
+    cells = with_tiers(swept).groupBy(*axes)
+    sizes = cells.agg(F.count("*").alias("customers"), exact_revenue().alias("total_revenue"))
     return with_empty_cells(sizes, ["customers", "total_revenue"], **axes)
 
 
@@ -91,17 +92,40 @@ def weight_what_if(
     """How many members would move between engagement levels if some weights were changed."""
     prefixes = {name: f"scenario_{number}_" for number, name in enumerate(scenarios)}
     changes = {"": {}} | {prefixes[name]: changed for name, changed in scenarios.items()}
-    sums = []
+    tallies = member_tallies(read_community(Catalog(spark, source)), as_of)
     for prefix, changed in changes.items():
         weights = replace(settings, engagement_weights={**settings.engagement_weights, **changed}).weights
-        sums.append(weighted_score(literal_weights(weights)["weights"], tally_points()).alias(f"{prefix}score"))
-    tallies = member_tallies(read_community(Catalog(spark, source)), as_of)
+        tallies = tallies.withColumn(f"{prefix}weights", literal_weights(weights)["weights"])
+    sums = [weighted_score(weights=f"{prefix}weights").alias(f"{prefix}score") for prefix in changes]
     levels = scale_scores(tallies.groupBy("profile_id").agg(*sums), prefixes=list(changes))
-    outcomes = [{"scenario": F.lit(name), "to_level": F.col(f"{prefix}engagement_level")} for name, prefix in prefixes.items()]
+    outcomes = [
+        {"scenario": F.lit(name), "to_level": F.col(f"{prefix}engagement_level")} for name, prefix in prefixes.items()
+    ]
     moves = with_variants(levels, outcomes).withColumnRenamed("engagement_level", "from_level")
     return moves.groupBy("scenario", "from_level", "to_level").agg(F.count("*").alias("members"))
 
 
+def scale_what_if(
+    spark: SparkSession,
+    source: Source,
+    *,
+    settings: TenantSettings = DEFAULT_SETTINGS,
+    as_of: date = DEFAULT_AS_OF,
+    top_percentile: float = 0.99,
+) -> DataFrame:
+    """How many members would change level if the scale ended at a percentile of the raw scores.
+
+    The scale ends at the single busiest member, so this shows how far a few outliers hold back
+    everyone else.
+    """
+    scores = score_members(read_community(Catalog(spark, source)), settings, as_of)
+    capped = attach_summary(scores, exact_quantiles(scores, ["score"], {"top": top_percentile}))
+    top = F.round("score_top", 9).cast(scores.schema["score"].dataType)
+    to_level = engagement_level(F.col("score"), F.col("lowest"), top)
+    moves = capped.groupBy(F.col("engagement_level").alias("from_level"), to_level.alias("to_level"))
+    return moves.agg(F.count("*").alias("members"))
+
+
 def purchase_cycle_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """Each tenant's real days between orders, beside the cycle that it has configured.
 
@@ -111,7 +135,7 @@ def purchase_cycle_estimate(spark: SparkSession, source: Source) -> DataFrame:
     configured = validate_settings(catalog.read("tenant_configs"))
     customer = ["tenant_id", "profile_id"]
     orders = read_orders(catalog, "tenant_id").where("profile_id IS NOT NULL")
-    gaps = materialize(gaps_between(orders, customer, "processed_at"))
+    gaps = gaps_between(orders, customer, "processed_at")
     habits = materialize(exact_quantiles(gaps, ["gap_micros"], {"median": 0.5}, customer).toDF(*customer, "habit"))
     tenants = (
         exact_quantiles(habits, ["habit"], {"median": 0.5}, ["tenant_id"])

@@ -3,7 +3,7 @@
 from patronlens.sinks.database import Database, read_database, upsert_database
 from patronlens.sinks.export import export_csv, open_export
 from patronlens.sinks.table import StoredTable
-from patronlens.sinks.upsert import replace_by_key, staged_batch, to_stored_shape, upsert_table
+from patronlens.sinks.upsert import replace_by_key, stage_batch, to_stored_shape, upsert_table
 
 __all__ = [
     "Database",
@@ -12,7 +12,7 @@ __all__ = [
     "open_export",
     "read_database",
     "replace_by_key",
-    "staged_batch",
+    "stage_batch",
     "to_stored_shape",
     "upsert_database",
     "upsert_table",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.event_kinds import ACTION_TABLES
+from patronlens.functions.columns import sums_of
 from patronlens.functions.scoring import event_name
 from patronlens.operators import engagement, events
 from patronlens.operators.joins import lookup_join, spread
@@ -20,10 +21,6 @@ from patronlens.sinks import StoredTable
 from patronlens.sources import Catalog, Source
 from patronlens.streaming.runner import first_sightings, run_stream
 
-# The comments of one entry are spread over this many keys of the join's state. The number is part
-# of that state, so a change needs a new checkpoint.
-ENTRY_SALTS = 16
-
 
 def stream_engagement_events(
     spark: SparkSession,
@@ -91,11 +88,12 @@ def stream_daily_activity(
     member_day, tenant_day = ("profile_id", "event_date", "kind"), ("tenant_id", "event_date", "event_name")
 
     def add_up(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("event_count").alias("event_count"), F.sum("members").alias("members"))
+        return rows.groupBy(*keys).agg(*sums_of("event_count", "members"))
 
     def add_counts(increments: DataFrame, batch: int) -> None:
-        named = add_up(increments, member_day).join(members, "profile_id").withColumn("event_name", event_name(F.col("kind")))
-        table.merge(named.select(*tenant_day, "event_count", "members"), lambda rows: add_up(rows, tenant_day), [batch])
+        of_members = add_up(increments, member_day).join(members, "profile_id")
+        additions = of_members.withColumn("event_name", event_name(F.col("kind"))).drop("profile_id", "kind")
+        table.merge(additions, lambda rows: add_up(rows, tenant_day), [batch])
 
     activities = events.dated_actions(_stream_actions(catalog, ["profile_activities"]))
     increments = activities.selectExpr(*member_day, "1L AS event_count", "0L AS members").unionByName(
@@ -124,12 +122,14 @@ def stream_contest_comments(
     output: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     interval: str | None = None,
+    salts: int = 16,
 ) -> DataFrame:
     """Credit members' comments to contest entries as both stream in, whichever arrives first.
 
-    Comments count from the start of the window of ``as_of``.
+    Comments count from the start of the window of ``as_of``. Those of one entry are spread over
+    ``salts`` keys of the join's state, so another number of salts starts a new table.
     """
-    catalog, folder = Catalog(spark, source), f"{output_folder(spark, output)}/contest_stream"
+    catalog, folder = Catalog(spark, source), f"{output_folder(spark, output)}/contest_stream/{salts}_salts"
     members, table = read_members(catalog), StoredTable(spark, f"{folder}/comments")
 
     def append_matches(matches: DataFrame, batch: int) -> None:
@@ -138,9 +138,9 @@ def stream_contest_comments(
 
     comments = events.dated_actions(_stream_actions(catalog, ["member_comments"], "id"), events.window_start(as_of))
     comments = comments.select("id", "entry_id", "profile_id", "event_date")
-    every_salt = f"explode(sequence(0, {ENTRY_SALTS - 1})) AS salt"
+    every_salt = f"explode(sequence(0, {salts - 1})) AS salt"
     entries = catalog.stream("contest_entries", "id").selectExpr("id AS entry_id", every_salt)
-    pairs = comments.withColumn("salt", spread(comments, ENTRY_SALTS)).join(entries, ["entry_id", "salt"])
+    pairs = comments.withColumn("salt", spread(comments, salts)).join(entries, ["entry_id", "salt"])
     run_stream(pairs.drop("salt"), folder, append_matches, interval)
     return table.read()
 

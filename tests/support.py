@@ -10,7 +10,7 @@ from unittest import mock
 
 import duckdb
 
-from patronlens.definitions import sql_definition
+from patronlens.definitions import sql_definition, with_definitions
 from patronlens.files import Location
 from patronlens.sinks import Database
 from patronlens.sources import SCHEMAS
@@ -28,6 +28,12 @@ def connect(folder, views=None):
     return connection
 
 
+def sql_rows(folder, query, views=None):
+    """The rows of a query over the source tables and the SQL definitions."""
+    with connect(folder, views) as connection:
+        return connection.sql(with_definitions(query)).fetchall()
+
+
 def rows_of(frame):
     """All rows as tuples. Arrow keeps the machine's time zone away from the timestamps."""
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns], strict=True))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from patronlens import plans
 from patronlens.definitions import with_definitions
 from patronlens.operators.quantiles import approximate_quantiles
-from tests.support import assert_matches_sql, connect, rows_of
+from tests.support import assert_matches_sql, rows_of, sql_rows
 
 
 @pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
@@ -15,11 +15,6 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(folder, query):
-    with connect(folder) as connection:
-        return connection.sql(with_definitions(query)).fetchall()
-
-
 def is_near_rank(cutoff, values, level):
     values, slack = np.array(values), 0.001 * len(values) + 1
     return (values < cutoff).sum() - slack <= level * len(values) <= (values <= cutoff).sum() + slack
@@ -37,7 +32,7 @@ def test_thresholds_are_near_their_rank(spark, folder):
     thresholds = rows_of(plans.approx_rfm_thresholds(spark, folder))
     assert len(thresholds) == 3
     for metric, customers, low, high in thresholds:
-        values = [value for (value,) in exact(folder, f"SELECT {metric} FROM rfm_metrics")]
+        values = [value for (value,) in sql_rows(folder, f"SELECT {metric} FROM rfm_metrics")]
         assert customers == len(values)
         if values:
             assert is_near_rank(low, values, 0.25) and is_near_rank(high, values, 0.75)
@@ -47,7 +42,8 @@ def test_thresholds_are_near_their_rank(spark, folder):
 
 def test_only_borderline_customers_differ_from_the_exact_tiers(spark, folder):
     sketched = plans.approx_tenant_tiers(spark, folder)
-    expected = {row[:2]: row[2:] for row in exact(folder, f"SELECT {', '.join(sketched.columns)} FROM tenant_customers")}
+    exact = sql_rows(folder, f"SELECT {', '.join(sketched.columns)} FROM tenant_customers")
+    expected = {row[:2]: row[2:] for row in exact}
     found = {row[:2]: row[2:] for row in rows_of(sketched)}
     assert {key: row[:3] for key, row in found.items()} == {key: row[:3] for key, row in expected.items()}
     for tenant in {tenant for tenant, _ in found}:
@@ -63,7 +59,7 @@ def test_active_members_are_estimated_within_a_few_percent(spark, folder):
             count(DISTINCT profile_id)
         FROM member_events GROUP BY month, ROLLUP (event_name)
     """
-    expected = {row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in exact(folder, counts)}
+    expected = {row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in sql_rows(folder, counts)}
     assert {row[:3]: row[3] for row in rows_of(plans.approx_active_members(spark, folder))} == expected
 
 
@@ -71,7 +67,10 @@ def test_heavy_profiles_are_all_found_and_counted_exactly(spark, folder):
     heavy = """
         SELECT source_table, profile_id, sum(count(*)) OVER (PARTITION BY source_table)::BIGINT AS table_rows,
             count(*) AS estimated_rows
-        FROM (SELECT source_table, profile_id FROM named_actions UNION ALL SELECT 'shop_orders', profile_id FROM shop_orders)
+        FROM (
+            SELECT source_table, profile_id FROM named_actions
+            UNION ALL SELECT 'shop_orders', profile_id FROM shop_orders
+        )
         WHERE profile_id IS NOT NULL
         GROUP BY source_table, profile_id
         QUALIFY estimated_rows > 0.005 * table_rows

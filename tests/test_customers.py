@@ -86,7 +86,8 @@ def test_cents_follow_the_binary_value(spark):
 
 def test_every_combination_of_labels_has_its_persona(spark):
     audiences, engaged = ("New", "Returning", "Inactive"), ("High", "Very High")
-    expected = {labels: "{} {} ({})".format(*labels) for labels in product(rules.MACRO_SEGMENTS, audiences, LEVEL_RANGES)}
+    combinations = product(rules.MACRO_SEGMENTS, audiences, LEVEL_RANGES)
+    expected = {labels: "{} {} ({})".format(*labels) for labels in combinations}
     for level in LEVEL_RANGES:
         if level in engaged:
             expected["VIP", "Returning", level] = "Champions"
@@ -100,7 +101,8 @@ def test_every_combination_of_labels_has_its_persona(spark):
 
 
 def test_a_trial_takes_the_lowest_ids_and_their_own_clock(spark, tmp_path):
-    orders = [order(None, 1, "2025-06-01"), order(9, 2, "2025-05-01"), order(2, 3, "2025-01-01"), order(1, None, "2025-01-03")]
+    orders = [order(None, 1, "2025-06-01"), order(9, 2, "2025-05-01")]
+    orders += [order(2, 3, "2025-01-01"), order(1, None, "2025-01-03")]
     trial = plans.trial_order_limit(spark, write_warehouse(tmp_path, shop_orders=orders), order_limit=2)
     assert rows_of(trial.select("profile_id", "recency_days")) == [(3, 2)]
 

@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 
 from patronlens import TenantSettings, plans
-from patronlens.definitions import sql_definition
 from patronlens.event_kinds import ACTION_TABLES
 from patronlens.operators.engagement import scale_scores
 from patronlens.operators.events import one_row_per_event
-from tests.support import assert_same_rows, connect, rows_of
+from patronlens.operators.frames import small_frame
+from tests.support import assert_same_rows, rows_of, sql_rows
 from tests.warehouses import TODAY, action, tenant, write_warehouse
 
 MEMBERS = [{"id": number} for number in range(-1, 100)]
@@ -35,7 +35,10 @@ def test_each_of_the_eighteen_rules_gives_its_event(spark, tmp_path):
         tmp_path,
         member_profiles=[{"id": 1, "referred_profile_id": 404, "created_at": TODAY, **complete}],
         member_likes=coded("external_type", "POST", "CONTEST", "COMMENT"),
-        member_comments=[action(1, 0, external_type="POST", external_id=7), action(1, 0, external_type="CONTEST", external_id=8)],
+        member_comments=[
+            action(1, 0, external_type="POST", external_id=7),
+            action(1, 0, external_type="CONTEST", external_id=8),
+        ],
         contest_entries=[{"id": 7}, {"id": 7}],
         push_outs=coded("external_type", "POST", "CONTEST"),
         profile_activities=coded("type", *activity_types, "SHOPIFY_DISCOUNT_PURCHASED"),
@@ -107,19 +110,19 @@ def test_one_tenants_absurd_weights_hurt_neither_it_nor_others(spark, tmp_path):
 
 
 def test_occurrences_are_spelled_out_exactly(spark):
-    events = spark.range(1).selectExpr("explode(array(1L, 10000, 10001, 25000)) AS n").selectExpr("n", "n AS occurrences")
-    assert all(wanted == made for wanted, made in rows_of(one_row_per_event(events).groupBy("n").count()))
+    wanted = [(count, count) for count in (1, 10_000, 10_001, 25_000)]
+    events = small_frame(spark, wanted, "event int, occurrences bigint")
+    assert sorted(rows_of(one_row_per_event(events).groupBy("event").count())) == wanted
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data"])
 def test_repeated_row_impact_equals_scoring_twice(request, spark, tables):
     folder = request.getfixturevalue(tables)
     cleaned = dict.fromkeys([*ACTION_TABLES, "contest_entries"], "DISTINCT * REPLACE (NULL::TIMESTAMP AS loaded_at)")
-    runs = []
-    for views in (None, cleaned):
-        with connect(folder, views) as connection:
-            runs.append({key: rest for key, *rest in connection.sql(sql_definition("stream_engagement_scores")).fetchall()})
-    raw, clean = runs
+    raw, clean = (
+        {key: rest for key, *rest in sql_rows(folder, "SELECT * FROM stream_engagement_scores", views)}
+        for views in (None, cleaned)
+    )
     expected = [
         (key, *[value for pair in zip(raw[key], clean[key], strict=True) for value in pair])
         for key in raw

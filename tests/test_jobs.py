@@ -76,7 +76,8 @@ def test_the_database_job_leaves_other_rows_exactly_as_they_were(spark, awkward_
     view = plans.customer_segments(spark, awkward_data).selectExpr("*", "recency_days AS recency", "NULL AS crm_note")
     customers = {row[0]: row for row in rows_of(view.select(*stored.columns))}
     assert published.dtypes == stored.dtypes
-    assert_same_rows(rows_of(published), [*customers.values(), *[row for row in rows_of(stored) if row[0] not in customers]])
+    others = [row for row in rows_of(stored) if row[0] not in customers]
+    assert_same_rows(rows_of(published), [*customers.values(), *others])
 
 
 def test_one_tenant_is_run_again_without_touching_the_others(spark, tmp_path, output):
@@ -135,10 +136,12 @@ def test_an_incremental_job_can_be_stopped_restarted_and_repeated(spark, awkward
 
 
 def test_a_merge_needs_only_the_new_load(spark, tmp_path, output):
-    first = [order(1, 1, "2025-01-10", loaded_at=datetime(2025, 1, 10)), order(2, 2, "2025-01-10", loaded_at=datetime(2025, 1, 10))]
-    second = [order(3, 2, "2025-01-01", loaded_at=datetime(2025, 2, 1)), order(4, None, "2025-01-31", loaded_at=datetime(2025, 2, 1))]
-    for name, orders in (("first", first), ("second", second)):
-        source = write_warehouse(tmp_path / name, shop_orders=orders)
+    loads = {
+        datetime(2025, 1, 10): [order(1, 1, "2025-01-10"), order(2, 2, "2025-01-10")],
+        datetime(2025, 2, 1): [order(3, 2, "2025-01-01"), order(4, None, "2025-01-31")],
+    }
+    for time, orders in loads.items():
+        source = write_warehouse(tmp_path / f"{time:%m}", shop_orders=[row | {"loaded_at": time} for row in orders])
         metrics = jobs.incremental_rfm_merge(spark, source, output=output, load_cuts=())
     figures = metrics.select("profile_id", "frequency", "recency_days", "lifespan", "last_batch")
     assert sorted(rows_of(figures)) == [(1, 1, 21, 21, 1), (2, 2, 21, 30, 2)]

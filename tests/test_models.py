@@ -8,15 +8,10 @@ import pytest
 from patronlens import models
 from patronlens.definitions import with_definitions
 from patronlens.event_kinds import ACTION_TABLES
-from tests.support import connect, rows_of, session_conf
+from tests.support import connect, rows_of, session_conf, sql_rows
 from tests.warehouses import action, order, write_warehouse
 
 
-def exact(folder, query):
-    with connect(folder) as connection:
-        return connection.sql(with_definitions(query)).fetchall()
-
-
 def outcomes(folder, as_of, days):
     """Per customer of a month end, the number and revenue of their orders in the following days."""
     query = f"""
@@ -25,7 +20,7 @@ def outcomes(folder, as_of, days):
         LEFT JOIN orders_typed o ON o.profile_id = s.profile_id AND processed_at::DATE - as_of BETWEEN 1 AND {days}
         WHERE as_of = '{as_of}' GROUP BY 1
     """
-    return np.array(sorted(exact(folder, query))).T
+    return np.array(sorted(sql_rows(folder, query))).T
 
 
 def known_until(folder, day, copy):
@@ -71,8 +66,9 @@ def test_future_revenue_beats_the_mean_without_seeing_the_future(spark, sample_d
         [],
         [order(1, 1, "2024-01-01", "-5")],
         [order(1, 1, "2024-12-01"), order(2, 2, "2024-12-01"), order(3, 2, "2025-02-01"), order(4, 2, "2025-05-02")],
+        [order(1, customer, day) for customer in range(40) for day in ("2024-12-01", "2025-02-01", "2025-05-02")],
     ],
-    ids=["no customers", "one outcome", "two customers alike"],
+    ids=["no customers", "one outcome", "two customers alike", "many customers alike"],
 )
 def test_predictions_stay_sound_with_next_to_nothing_to_learn_from(spark, tmp_path, orders):
     source, customers = write_warehouse(tmp_path, shop_orders=orders), len({row["profile_id"] for row in orders})
@@ -83,7 +79,7 @@ def test_predictions_stay_sound_with_next_to_nothing_to_learn_from(spark, tmp_pa
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
 def test_learned_weights_solve_the_ridge_problem(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    points = exact(
+    points = sql_rows(
         folder,
         """
         SELECT profile_id, event_name, [1.0, 1.2, 1.4, 1.6, 1.7][1 + least(floor(log2(count(*)))::INT, 4)]
@@ -92,7 +88,7 @@ def test_learned_weights_solve_the_ridge_problem(request, spark, tables):
         WHERE age BETWEEN 0 AND 90 GROUP BY profile_id, event_name
         """,
     )
-    buyers = exact(folder, "SELECT profile_id FROM orders_typed WHERE strftime(processed_at, '%Y-%m') = '2025-06'")
+    buyers = sql_rows(folder, "SELECT profile_id FROM orders_typed WHERE strftime(processed_at, '%Y-%m') = '2025-06'")
     members, names = (sorted({row[column] for row in points}) for column in (0, 1))
     features = np.hstack([np.zeros((len(members), len(names))), np.ones((len(members), 1))])
     for member, name, value in points:
@@ -124,8 +120,9 @@ def squared_distances(points, groups):
 def test_clusters_are_tight_settled_and_repeatable(request, spark, tables):
     folder = request.getfixturevalue(tables)
     found = sorted(rows_of(models.rfm_clusters(spark, folder)))
-    assert [row[:2] for row in found] == sorted(exact(folder, "SELECT profile_id, macro_segment FROM macro_segments"))
-    metrics = sorted(exact(folder, "SELECT profile_id, recency_days, frequency, total_revenue FROM rfm_metrics"))
+    by_rule = sql_rows(folder, "SELECT profile_id, macro_segment FROM macro_segments")
+    assert [row[:2] for row in found] == sorted(by_rule)
+    metrics = sorted(sql_rows(folder, "SELECT profile_id, recency_days, frequency, total_revenue FROM rfm_metrics"))
     logs = np.log1p(np.array(metrics)[:, 1:].clip(0))
     points, groups = (logs - logs.mean(axis=0)) / logs.std(axis=0), np.array([row[2] for row in found])
     assert set(groups) == set(range(5))

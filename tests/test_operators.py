@@ -103,7 +103,8 @@ def test_the_busiest_hour_equals_counting_at_every_row(spark, timelines):
 
 def test_referrals_through_a_long_chain_beside_cycles(spark, tmp_path):
     length = 300
-    links = {number: number - 1 for number in range(length)} | {1000: 1000, 1001: 1002, 1002: 1003, 1003: 1001, 1004: 1003}
+    cycles = {1000: 1000, 1001: 1002, 1002: 1003, 1003: 1001, 1004: 1003}
+    links = {number: number - 1 for number in range(length)} | cycles
     source = write_warehouse(
         tmp_path,
         member_profiles=[{"id": member, "referred_profile_id": referrer} for member, referrer in links.items()],

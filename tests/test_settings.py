@@ -88,7 +88,8 @@ def test_weights_fall_back_one_by_one(spark, tmp_path):
     config = tenant("acme", engagement_weights={"like": 0, "comment": 5, "quiz": 0.5, "Poll": 40})
     rows = rows_of(plans.tenant_event_weights(spark, write_warehouse(tmp_path, tenant_configs=[config])))
     weights = {key: (weight, is_default) for _, key, _, weight, is_default in rows}
-    assert [weights[key] for key in ("like", "comment", "quiz", "poll")] == [(0, False), (5, False), (0.5, False), (6, True)]
+    expected = {"like": (0, False), "comment": (5, False), "quiz": (0.5, False), "poll": (6, True)}
+    assert expected.items() <= weights.items()
     assert [weight for weight, _ in weights.values()] == TenantSettings.from_json(config["payload"]).weights
 
 

@@ -19,7 +19,7 @@ from patronlens.sinks import (
     export_csv,
     open_export,
     read_database,
-    staged_batch,
+    stage_batch,
     upsert_database,
     upsert_table,
 )
@@ -64,8 +64,8 @@ def scratch_folders(spark):
 def test_an_upsert_replaces_rows_whole_and_can_be_repeated(spark, table, new, tmp_path):
     before = scratch_folders(spark)
     for rows in (new, new, new.limit(0)):
-        with staged_batch(rows) as batch:
-            upsert_table(table, batch)
+        with scratch_scope():
+            upsert_table(table, stage_batch(rows))
         assert_same_rows(reopened(spark, tmp_path), UPSERTED_ROWS)
     assert scratch_folders(spark) == before
 
@@ -73,16 +73,15 @@ def test_an_upsert_replaces_rows_whole_and_can_be_repeated(spark, table, new, tm
 @pytest.mark.parametrize(("keys", "message"), [([1, None], "null profile_id"), ([1, 2, 2], "repeats profile_id 2")])
 def test_a_batch_with_bad_keys_is_refused(spark, keys, message):
     rows = small_frame(spark, [(key,) for key in keys], "profile_id bigint")
-    with pytest.raises(BatchError, match=message), staged_batch(rows):
-        pytest.fail("the batch was staged")
+    with pytest.raises(BatchError, match=message):
+        stage_batch(rows)
 
 
 def test_a_stop_before_the_commit_leaves_the_old_table_and_a_restart_finishes(spark, table, new, tmp_path):
-    with stop_before_commit(), pytest.raises(Stopped), staged_batch(new) as batch:
-        upsert_table(table, batch)
+    with stop_before_commit(), pytest.raises(Stopped):
+        upsert_table(table, stage_batch(new))
     assert_same_rows(reopened(spark, tmp_path), OLD_ROWS)
-    with staged_batch(new) as batch:
-        upsert_table(StoredTable(spark, str(tmp_path)), batch)
+    upsert_table(StoredTable(spark, str(tmp_path)), stage_batch(new))
     assert_same_rows(reopened(spark, tmp_path), UPSERTED_ROWS)
 
 
@@ -154,8 +153,7 @@ def test_a_database_upsert_keeps_the_target_and_replaces_old_staging(spark, data
         statement.execute("CREATE TABLE staging (leftover INT)")
         statement.execute('CREATE INDEX by_profile ON segments ("profile_id")')
     for _ in range(2):
-        with staged_batch(new) as batch:
-            upsert_database(database, batch)
+        upsert_database(database, stage_batch(new))
         assert_same_rows(rows_of(read_database(spark, database)), UPSERTED_ROWS)
     with transaction(spark, database) as statement:
         statement.execute("DROP INDEX by_profile")
@@ -166,13 +164,14 @@ def test_a_database_upsert_keeps_the_target_and_replaces_old_staging(spark, data
 def test_a_failed_insert_takes_the_delete_back(spark, database, new):
     with transaction(spark, database) as statement:
         statement.execute('ALTER TABLE segments ADD CHECK ("recency" <> 3)')
-    with pytest.raises(Py4JJavaError, match="constraint"), staged_batch(new) as batch:
-        upsert_database(database, batch)
+    with pytest.raises(Py4JJavaError, match="constraint"):
+        upsert_database(database, stage_batch(new))
     assert_same_rows(rows_of(read_database(spark, database)), OLD_ROWS)
 
 
 def test_rows_that_reach_the_staging_table_twice_never_reach_the_target(spark, database, new):
-    with staged_batch(new) as batch, pytest.raises(BatchError, match="4 rows for a batch of 2"):
+    batch = stage_batch(new)
+    with pytest.raises(BatchError, match="4 rows for a batch of 2"):
         upsert_database(database, replace(batch, rows=batch.rows.union(batch.rows)))
     assert_same_rows(rows_of(read_database(spark, database)), OLD_ROWS)
 

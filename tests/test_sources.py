@@ -41,9 +41,10 @@ def test_zoned_times_and_numeric_prices_are_read_as_they_are_meant(spark, tmp_pa
     time = "TIMESTAMP '2025-03-04 23:30:00Z'"
     order = f"SELECT 1 id, 2 profile_id, {time} processed_at, 1.5e7 current_total_price, {time} loaded_at"
     spark.sql(order).write.parquet(f"{tmp_path}/shop_orders.parquet")
+    in_utc = datetime(2025, 3, 4, 23, 30)
     with session_conf(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert rows_of(plans.orders_typed(spark, str(tmp_path))) == [(1, 2, datetime(2025, 3, 4, 23, 30), 15_000_000)]
-        assert rows_of(Catalog(spark, str(tmp_path)).read("shop_orders", "loaded_at")) == [(datetime(2025, 3, 4, 23, 30),)]
+        assert rows_of(plans.orders_typed(spark, str(tmp_path))) == [(1, 2, in_utc, 15_000_000)]
+        assert rows_of(Catalog(spark, str(tmp_path)).read("shop_orders", "loaded_at")) == [(in_utc,)]
 
 
 def test_orc_catalog_and_database_tables_give_the_same_result(spark, tiny_data, tmp_path):
@@ -65,6 +66,7 @@ def test_the_view_needs_neither_tenants_nor_load_times_and_accepts_text_keys(spa
     needed = {"shop_orders": RAW_ORDER_COLUMNS, "member_profiles": PROFILE_COLUMNS, "contest_entries": ["id"]}
     for table, columns in (needed | {table: action_columns(table) for table in ACTION_TABLES}).items():
         text_keys = {name: F.concat(F.lit("k-"), name) for name in columns if SCHEMAS[table][name] == KEY}
-        Catalog(spark, tiny_data).read(table, *columns).withColumns(text_keys).write.parquet(f"{tmp_path}/{table}.parquet")
+        rows = Catalog(spark, tiny_data).read(table, *columns)
+        rows.withColumns(text_keys).write.parquet(f"{tmp_path}/{table}.parquet")
     expected = [(f"k-{key}", *rest) for key, *rest in rows_of(plans.customer_segments(spark, tiny_data))]
     assert_same_rows(rows_of(plans.customer_segments(spark, str(tmp_path))), expected)

@@ -23,7 +23,8 @@ LAST_TABLES = {
 def test_rows_in_any_order_with_a_crash_and_a_replay(spark, tmp_path, name):
     tables = awkward_tables(seed=11, members=40)
     fixed = {"member_profiles"} if name == "stream_contest_comments" else {"member_profiles", "contest_entries"}
-    source = write_warehouse(tmp_path, **{table: rows if table in fixed else rows[::3] for table, rows in tables.items()})
+    first_load = {table: rows if table in fixed else rows[::3] for table, rows in tables.items()}
+    source = write_warehouse(tmp_path, **first_load)
 
     def run():
         return getattr(streaming, name)(spark, Warehouse(source, files_per_batch=1), output=f"{tmp_path}/output")

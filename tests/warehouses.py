@@ -84,7 +84,8 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
         return dice.choice([*readable * 8, None, "", "soon", "2025-02-30", "2025-06-01T24:00:00", "2025-06"])
 
     def price_text():
-        return dice.choice(["10", "10", "25.00", "0.575", "-3.5", "0", " 5e2 ", None, "NaN", f"{dice.random() * 90:.3f}"])
+        any_price = f"{dice.random() * 90:.3f}"
+        return dice.choice(["10", "10", "25.00", "0.575", "-3.5", "0", " 5e2 ", None, "NaN", any_price])
 
     tables = {
         "member_profiles": [
@@ -118,7 +119,9 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
         "stored_segments": [
             {
                 "profile_id": sometimes_null(dice.randrange(members * 2) // 3 * 2, 0.2),
-                "last_purchase_date": dice.choice([None, datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 1, 0, 0, 0, 1)]),
+                "last_purchase_date": dice.choice(
+                    [None, datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 1, 0, 0, 0, 1)]
+                ),
                 "frequency": sometimes_null(2),
                 "total_revenue": sometimes_null(0.1 + 0.2),
                 "audience_type": dice.choice(["Returning", "Inactive", "inactive ", None]),
@@ -139,10 +142,11 @@ def awkward_tables(seed: int, members: int = 90) -> dict[str, list[dict]]:
     }
     for table, code_column in (CODE_COLUMNS | {"contest_entries": None}).items():
         codes = [code for kind in EVENT_KINDS if kind.table == table for code in kind.codes]
+        has_hot_member = table == "profile_activities"
         rows = [
             {
                 "id": dice.randrange(30),
-                "profile_id": someone() if table == "profile_activities" else sometimes_null(dice.randrange(members + 5)),
+                "profile_id": someone() if has_hot_member else sometimes_null(dice.randrange(members + 5)),
                 code_column: dice.choice([*codes * 4, "post", "POST ", "OTHER", None]),
                 "external_id": sometimes_null(dice.choice([12, dice.randrange(60), dice.randrange(60)])),
                 "body": dice.choice([None, "", "nice", "Nice"]),
