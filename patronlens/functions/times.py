@@ -8,7 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def start_of(day: date) -> Column:
@@ -40,6 +41,14 @@ def time_slot(time: Column, unit: str) -> Column:
     return whole_units(time - start_of(date.min), unit)
 
 
+def to_micros(time: Column) -> Column:
+    return time_slot(time, "1 MICROSECOND")
+
+
+def from_micros(micros: Column) -> Column:
+    return start_of(date.min) + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def month_of(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 

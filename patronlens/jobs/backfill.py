@@ -14,7 +14,7 @@ from patronlens.operators.history import engagement_snapshots, merge_spells, sna
 from patronlens.plans.inputs import read_community, read_snapshots
 from patronlens.scratch import output_folder, scratch_scope
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings, month_ends
-from patronlens.sinks import StoredTable
+from patronlens.sinks import StoredTable, merge_all
 from patronlens.sources import Catalog, Source
 
 SNAPSHOT_COLUMNS = (
@@ -105,7 +105,7 @@ def segment_spells(
         snapshots = read_snapshots(Catalog(spark, source), pending, settings)
         for start in range(0, len(pending), SNAPSHOTS_PER_MERGE):
             dates = pending[start : start + SNAPSHOTS_PER_MERGE]
-            spells.merge(snapshots_as_spells(snapshots.where(F.col("as_of").isin(dates))), merge_spells, dates)
+            merge_all(spells, snapshots_as_spells(snapshots.where(F.col("as_of").isin(dates))), merge_spells, dates)
     return spells.read()
 
 

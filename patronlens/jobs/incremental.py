@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from patronlens.plans.inputs import read_actions, read_community, read_orders
 from patronlens.scratch import output_folder, scratch_scope
 from patronlens.session import side_by_side
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
-from patronlens.sinks import StoredTable
+from patronlens.sinks import StoredTable, merge_all, merge_by_key
 from patronlens.sources import Catalog, Source
 
 # Unless told otherwise, a backlog of orders is merged in three batches, split at these load dates.
@@ -45,7 +46,7 @@ def incremental_rfm_merge(
 def add_orders(totals: StoredTable, orders: DataFrame, batch: object) -> None:
     """Add typed orders to the stored totals, unless this batch is in them already."""
     addition = order_totals(orders).withColumn("last_batch", F.lit(len(totals.batches) + 1))
-    totals.merge(addition, lambda rows: merge_totals(rows, last_batch=F.max("last_batch")), [batch])
+    merge_by_key(totals, addition, "profile_id", partial(merge_totals, last_batch=F.max("last_batch")), [batch])
 
 
 def latest_order_merge(
@@ -62,7 +63,7 @@ def latest_order_merge(
 
     def merge_numbered() -> None:
         for loaded_before, orders in new_batches(numbered, current, load_cuts):
-            current.merge(orders, latest_versions, [loaded_before])
+            merge_by_key(current, orders, "id", latest_versions, [loaded_before])
 
     def set_unnumbered_aside() -> None:
         for loaded_before, rows in new_batches(catalog.read("shop_orders").where("id IS NULL"), quarantine):
@@ -118,7 +119,7 @@ def refresh_engagement(
     def count_per_day(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("event_date") >= since).groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"))
 
-    window.merge(loaded, count_per_day, [as_of, loaded_before])
+    merge_all(window, loaded, count_per_day, [as_of, loaded_before])
     events = action_events(window.read(), community.entries).unionByName(profile_events(community.profiles, since))
     tallies = tally_events(events, as_of).join(community.members(), "profile_id")
     with scratch_scope():

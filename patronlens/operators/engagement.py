@@ -25,14 +25,16 @@ SCORE_COLUMNS = ("profile_id", "raw_score", "ces_score", "engagement_level")
 _RANGE_ENDS = {"lowest": F.min, "highest": F.max}
 
 
-def tally_events(events: DataFrame, as_of: date | Column, by: Sequence[str] = (), **extra: Column) -> DataFrame:
-    """One tally per member and kind, with any ``extra`` aggregates."""
+def tally(as_of: date, occurrences: Column, prefix: str = "") -> dict[str, Column]:
+    """The two aggregates of a tally. With a ``prefix``, another way of counting the same events
+    can ride along in the same shuffle."""
     recency = scoring.recency_tenths(F.datediff(F.lit(as_of), "event_date"))
-    return events.groupBy(*by, "profile_id", "kind").agg(
-        F.sum("occurrences").alias("events"),
-        F.sum(F.col("occurrences") * recency).alias("recency_tenths"),
-        *named(extra),
-    )
+    return {f"{prefix}events": F.sum(occurrences), f"{prefix}recency_tenths": F.sum(occurrences * recency)}
+
+
+def tally_events(events: DataFrame, as_of: date, **extra: Column) -> DataFrame:
+    """One tally per member and kind, with any ``extra`` aggregates."""
+    return events.groupBy("profile_id", "kind").agg(*named(tally(as_of, F.col("occurrences")) | extra))
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
@@ -46,10 +48,7 @@ def member_tallies(community: Community, as_of: date, *member_columns: str) -> D
 
 
 def tally_points(prefix: str = "") -> Column:
-    """The sum over a tally's events of both multipliers' product, in hundredths.
-
-    A second way of counting the same events can ride along in columns with a ``prefix``.
-    """
+    """The sum over a tally's events of both multipliers' product, in hundredths."""
     return F.col(f"{prefix}recency_tenths") * scoring.frequency_tenths(F.col(f"{prefix}events"))
 
 

@@ -1,5 +1,5 @@
 """Customers and scores as they stood on past dates. Any number of dates takes one pass over the
-raw rows, and ``dates`` always ascend."""
+raw rows, and ``dates`` always ascend. Windows here see one row per customer and period."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.functions.scoring import WINDOW_DAYS
+from patronlens.functions.columns import named
 from patronlens.functions.times import date_array
-from patronlens.operators.engagement import score_tallies, tally_events, with_weights
+from patronlens.operators.engagement import score_tallies, tally, with_weights
 from patronlens.operators.events import Community, window_start
+from patronlens.operators.frames import with_variants
 from patronlens.operators.orders import combined_totals, customer_metrics, order_totals
 from patronlens.operators.segments import with_cutoffs, with_order_labels, with_settings
 from patronlens.scratch import materialize
@@ -51,10 +52,17 @@ def segment_snapshots(periods: DataFrame, dates: Sequence[date], settings: Tenan
 
 def snapshot_tallies(community: Community, dates: Sequence[date]) -> DataFrame:
     """Members' tallies for the window that ends on each date. Later events do not count."""
-    daily = community.daily_events(since=window_start(dates[0]), through=dates[-1])
-    per_date = daily.withColumn("as_of", F.explode(date_array(dates)))
-    in_window = per_date.where(F.datediff("as_of", "event_date").between(0, WINDOW_DAYS))
-    return tally_events(in_window, F.col("as_of"), ["as_of"])
+    aggregates, per_date = {}, []
+    for day in dates:
+        in_window = F.when(F.col("event_date").between(window_start(day), day), F.col("occurrences"))
+        prefix = f"on_{day:%Y%m%d}_"
+        of_day = tally(day, in_window, prefix)
+        aggregates |= of_day
+        per_date.append({"as_of": F.lit(day)} | {name.removeprefix(prefix): F.col(name) for name in of_day})
+    # The dates cross the shuffles side by side in one row, since an event lies in several windows.
+    events = community.events(since=window_start(dates[0]), through=dates[-1])
+    tallies = events.groupBy("profile_id", "kind").agg(*named(aggregates)).join(community.members(), "profile_id")
+    return with_variants(tallies, per_date).drop(*aggregates).where("events > 0")
 
 
 def engagement_snapshots(community: Community, dates: Sequence[date], settings: TenantSettings) -> DataFrame:

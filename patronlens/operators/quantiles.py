@@ -124,6 +124,7 @@ def _around_position(buckets: DataFrame) -> DataFrame:
 def _interpolated(is_neighbour: Column) -> Column:
     neighbour = F.when(is_neighbour, F.col("least"))
     lower, upper = F.min(neighbour), F.max(neighbour)
-    # Multiplying by whole billionths first keeps halves exact: 45 * 0.7 is not 31.5 in doubles.
-    billionths = (F.max(F.when(is_neighbour, F.col("position"))) % 1 * 1_000_000_000).cast("double")
-    return lower + (upper - lower) * billionths / 1e9
+    fraction = F.max(F.when(is_neighbour, F.col("position"))) % 1
+    # A double holds 0.25 but not 0.7. Such fractions go in as billionths, or 45 * 0.7 would miss 31.5.
+    denominator = F.when(fraction * 1024 % 1 == 0, 1).otherwise(1_000_000_000)
+    return lower + (upper - lower) * (fraction * denominator).cast("double") / denominator

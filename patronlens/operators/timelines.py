@@ -1,71 +1,40 @@
 """Questions about the order of one account's rows in time, safe for accounts of any size.
 
-A window per account would sort a brand's or till's rows in one task. So a hot account is worked
-through in blocks: each second is summarised, then each day from its seconds, then the account from
-its days. All other accounts are finished by the first step and pass through the rest as one row.
+Ordinary accounts take one shuffle and a window. That would sort all of a brand's or a till's rows in
+one task, so hot accounts are worked through in growing blocks instead: each second is summarised,
+then each day from its seconds, then the account from its days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.functions.times import latest_first, time_slot, whole_units
+from patronlens.functions.columns import sums_of
+from patronlens.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, from_micros, time_slot, to_micros
 from patronlens.operators.frames import union_all
 from patronlens.operators.joins import attach_summary, is_hot_key
+from patronlens.operators.quantiles import exact_quantiles
 from patronlens.scratch import materialize
 
 
-def gaps_between(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """One row with ``gap_micros`` for every two consecutive distinct times of a key."""
-    is_hot = is_hot_key(rows, keys)
-    instants = rows.groupBy(*keys, F.col(time).alias("first_at")).agg(F.max(time).alias("last_at"))
-    spans, gaps = instants.where("last_at IS NOT NULL"), []
-    for block in _growing_blocks(is_hot, F.col("first_at")):
-        # A block's first row has no gap yet. It goes on to the next step, as the span of the block.
-        whole_block = Window.partitionBy(*keys, "block")
-        previous_end = F.lag("last_at").over(whole_block.orderBy("first_at"))
-        step = spans.withColumn("block", block).select(
-            *keys,
-            whole_units(F.col("first_at") - previous_end, "1 MICROSECOND").alias("gap_micros"),
-            F.when(previous_end.isNull(), F.col("first_at")).alias("first_at"),
-            F.when(previous_end.isNull(), F.max("last_at").over(whole_block)).alias("last_at"),
-        )
-        step = materialize(step)
-        gaps.append(step.where("gap_micros IS NOT NULL").select(*keys, "gap_micros"))
-        spans = step.where("gap_micros IS NULL")
-    return union_all(gaps)
-
-
-def busiest_stretch(rows: DataFrame, key: str, time: str, length: str) -> DataFrame:
-    """Per key: its ``row_count``, the ``peak`` number of rows within any stretch of the given
-    length, such as ``1 HOUR``, and the earliest time ``peak_at`` at which such a stretch ends.
-
-    Rows raise a running count when they happen and lower it ``length`` later. A block of such
-    changes is summarised by their sum and the highest point that they reach.
-    """
-    is_hot = is_hot_key(rows, [key])
-    instants = rows.groupBy(key, F.col(time).alias("instant")).agg(F.count("*").alias("n"))
-    enter_and_leave = f"stack(2, instant, n, n, n, instant + INTERVAL {length}, -n, -n, 0L)"
-    steps = instants.selectExpr(key, f"{enter_and_leave} AS (peak_at, change, peak, row_count)")
-    for block in _growing_blocks(is_hot, F.col("peak_at")):
-        # At equal times rows leave before others enter, since a stretch excludes its start.
-        in_order = Window.partitionBy(key, "block").orderBy("peak_at", "change")
-        reached = F.sum("change").over(in_order) - F.col("change") + F.col("peak")
-        steps = (
-            steps.withColumn("block", block)
-            .withColumn("peak", reached)
-            .groupBy(key, "block")
-            .agg(
-                F.max_by("peak_at", F.struct("peak", latest_first(F.col("peak_at")))).alias("peak_at"),
-                F.sum("change").alias("change"),
-                F.max("peak").alias("peak"),
-                F.sum("row_count").alias("row_count"),
-            )
-        )
-    return steps.select(key, "row_count", "peak", "peak_at")
+def median_gaps(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Per key with several distinct times: the number of ``gaps`` between them, and the exact
+    ``gap_median`` in microseconds."""
+    hot, ordinary = _split_instants(rows, keys, time)
+    return _median_gaps_by_window(ordinary, keys).unionByName(_median_gaps_in_blocks(hot, keys))
+
+
+def busiest_stretch(rows: DataFrame, key: str, time: str, length: timedelta) -> DataFrame:
+    """Per key: its ``row_count``, the ``peak`` number of rows in any stretch of the given length,
+    and the earliest time ``peak_at`` at which such a stretch ends. A stretch excludes its start."""
+    hot, ordinary = _split_instants(rows.where(F.col(time).isNotNull()), [key], time)
+    micros = length // timedelta.resolution
+    peaks = _peaks_by_window(ordinary, key, micros).unionByName(_peaks_in_blocks(hot, key, micros))
+    return peaks.select(key, "row_count", "peak", from_micros(F.col("instant")).alias("peak_at"))
 
 
 def order_spans(orders: DataFrame, lapse_days: int) -> DataFrame:
@@ -76,11 +45,12 @@ def order_spans(orders: DataFrame, lapse_days: int) -> DataFrame:
     time = F.col("processed_at")
     slot = time_slot(time, f"{lapse_days} DAYS").alias("slot")
     instants = orders.select("profile_id", slot, time.alias("first_at"), time.alias("last_at"))
-    return merge_spans(instants, ["profile_id", "slot"]).where("last_at IS NOT NULL")
+    return merge_spans(instants).where("last_at IS NOT NULL")
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return spans.groupBy(*keys).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+def merge_spans(spans: DataFrame) -> DataFrame:
+    slots = spans.groupBy("profile_id", "slot")
+    return slots.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
 
 
 def lapses(spans: DataFrame, lapse_days: int) -> DataFrame:
@@ -96,6 +66,64 @@ def lapses(spans: DataFrame, lapse_days: int) -> DataFrame:
     return candidates.where("coalesce(returned_at, clock) >= inactive_from").drop("clock")
 
 
-def _growing_blocks(is_hot: Column, time: Column) -> list[Column]:
-    blocks = [F.when(is_hot, time_slot(time, unit)).otherwise(0) for unit in ("1 SECOND", "1 DAY")]
-    return [*blocks, F.lit(0)]
+def _split_instants(rows: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, DataFrame]:
+    """The hot and the ordinary keys' rows, with their time as an ``instant`` in microseconds."""
+    is_hot = is_hot_key(rows, keys)
+    instants = rows.select(*keys, to_micros(F.col(time)).alias("instant"))
+    return instants.where(is_hot), instants.where(~is_hot)
+
+
+def _growing_blocks() -> list[Column]:
+    return [F.expr(f"instant DIV {MICROS_PER_SECOND}"), F.expr(f"instant DIV {MICROS_PER_DAY}"), F.lit(0)]
+
+
+def _median_gaps_by_window(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
+    account = Window.partitionBy(*keys)
+    gaps = instants.withColumn("gap", F.col("instant") - F.lag("instant").over(account.orderBy("instant")))
+    ranked = gaps.where("gap > 0").withColumns(
+        {"rank": F.row_number().over(account.orderBy("gap")), "gaps": F.count("*").over(account)}
+    )
+    middle = ranked.where("rank BETWEEN gaps / 2 AND gaps / 2 + 1")
+    return middle.groupBy(*keys, "gaps").agg(F.avg("gap").alias("gap_median"))
+
+
+def _median_gaps_in_blocks(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
+    spans = instants.groupBy(*keys, "instant").agg(F.max("instant").alias("end")).where("end IS NOT NULL")
+    steps = []
+    for block in _growing_blocks():
+        # A block's first row has no gap yet. It goes on to the next step, as the span of the block.
+        whole_block = Window.partitionBy(*keys, "block")
+        gap = F.col("instant") - F.lag("end").over(whole_block.orderBy("instant"))
+        measured = spans.withColumn("block", block).withColumns({"gap": gap, "end": F.max("end").over(whole_block)})
+        steps.append(materialize(measured.drop("block")))
+        spans = steps[-1].where("gap IS NULL")
+    gaps = union_all(steps).where("gap IS NOT NULL")
+    counts = gaps.groupBy(*keys).agg(F.count("*").alias("gaps"))
+    return counts.join(exact_quantiles(gaps, ["gap"], {"median": 0.5}, keys), list(keys))
+
+
+def _peaks_by_window(instants: DataFrame, key: str, length: int) -> DataFrame:
+    # Spark recounts a sliding frame at every row, but only extends one that starts at the beginning.
+    in_order = Window.partitionBy(key).orderBy("instant")
+    so_far, expired = (F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -length))
+    counted = instants.withColumn("peak", so_far - expired)
+    return counted.groupBy(key).agg(F.count("*").alias("row_count"), *_earliest_peak())
+
+
+def _peaks_in_blocks(instants: DataFrame, key: str, length: int) -> DataFrame:
+    """Rows raise a running count when they happen and lower it ``length`` later. A block of such
+    changes is summarised by their sum and the highest point that they reach."""
+    counts = instants.groupBy(key, "instant").agg(F.count("*").alias("n"))
+    enter_and_leave = f"stack(2, instant, n, n, n, instant + {length}, -n, -n, 0L)"
+    steps = counts.selectExpr(key, f"{enter_and_leave} AS (instant, change, peak, row_count)")
+    for block in _growing_blocks():
+        # At equal times rows leave before others enter.
+        in_order = Window.partitionBy(key, "block").orderBy("instant", "change")
+        before = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("change")
+        reached = steps.withColumn("block", block).withColumn("peak", before + F.col("peak"))
+        steps = reached.groupBy(key, "block").agg(*sums_of("change", "row_count"), *_earliest_peak())
+    return steps.drop("block", "change")
+
+
+def _earliest_peak() -> list[Column]:
+    return [F.max("peak").alias("peak"), F.max_by("instant", F.struct("peak", -F.col("instant"))).alias("instant")]

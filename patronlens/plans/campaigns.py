@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions import rules, scoring
-from patronlens.operators.engagement import scale_scores, tally_events, weighted_score, with_weights
+from patronlens.operators.engagement import scale_scores, tally, tally_events, weighted_score, with_weights
 from patronlens.operators.events import window_start
 from patronlens.operators.segments import with_audience, with_cutoffs, with_lifetime_value, with_order_labels
 from patronlens.plans.inputs import read_community, read_customers
@@ -60,9 +60,7 @@ def fading_members(
     """
     community, later = read_community(Catalog(spark, source)), as_of + timedelta(days=days)
     remaining = F.when(F.col("event_date") >= window_start(later), F.col("occurrences"))
-    aged = scoring.recency_tenths(F.datediff(F.lit(later), "event_date"))
-    events = community.events(since=window_start(as_of))
-    tallies = tally_events(events, as_of, later_events=F.sum(remaining), later_recency_tenths=F.sum(remaining * aged))
+    tallies = tally_events(community.events(since=window_start(as_of)), as_of, **tally(later, remaining, "later_"))
     members = with_weights(tallies.join(community.members(), "profile_id"), settings).groupBy("profile_id")
     sums = members.agg(weighted_score().alias("score"), weighted_score("later_").alias("later_score"))
     level = scoring.engagement_level(F.col("later_score"), F.col("lowest"), F.col("highest"))

@@ -76,6 +76,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     orders = read_orders(Catalog(spark, source)).where("profile_id IS NOT NULL")
     monthly = order_totals(orders.withColumn("month", month_of(F.col("processed_at"))), ["month"])
     monthly = monthly.where("last_purchase_date IS NOT NULL")
+    # A customer is down to one row per month here, so the window is small even for a till account.
     placed = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("profile_id")))
     offset = F.expr("(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month)")
     cells = placed.groupBy("cohort_month", offset.alias("month_offset")).agg(

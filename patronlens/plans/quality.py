@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from patronlens.event_kinds import ACTION_TABLES
 from patronlens.functions.columns import sums_of
 from patronlens.functions.parsing import parse_time
-from patronlens.functions.scoring import recency_tenths
 from patronlens.functions.times import end_of, start_of
 from patronlens.operators import events
-from patronlens.operators.engagement import as_double, scale_scores, tally_events, weighted_score, with_weights
+from patronlens.operators.engagement import as_double, scale_scores, tally, tally_events, weighted_score, with_weights
 from patronlens.operators.frames import in_one_wave, union_all, with_empty_cells, with_variants
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.timelines import busiest_stretch
@@ -52,9 +51,8 @@ def source_audit(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_A
         F.expr("sum(n) FILTER (WHERE profile_id IS NOT NULL AND is_known IS NULL)").alias("orphan_rows"),
         *sums_of(*time_faults),
     )
-    repeats = rows.groupBy("table").agg((F.count("id") - F.count_distinct("id")).alias("repeated_id_rows"))
     figures = ["row_count", "repeated_id_rows", "null_profile_rows", "orphan_rows", *time_faults]
-    report = with_empty_cells(counts.join(repeats, "table"), figures, table=range(len(APPENDED_TABLES)))
+    report = with_empty_cells(counts.join(_repeated_ids(rows), "table"), figures, table=range(len(APPENDED_TABLES)))
     return report.select(F.lit(list(APPENDED_TABLES))[F.col("table")].alias("source_table"), *figures)
 
 
@@ -108,8 +106,7 @@ def repeated_row_impact(
     )
 
     once = F.coalesce("distinct_entry_rows", F.lit(1))
-    recency = recency_tenths(F.datediff(F.lit(as_of), "event_date"))
-    tallies = tally_events(all_events, as_of, clean_events=F.sum(once), clean_recency_tenths=F.sum(once * recency))
+    tallies = tally_events(all_events, as_of, **tally(as_of, once, "clean_"))
     tallies = with_weights(tallies.join(events.scored_members(profiles), "profile_id"), settings)
     sums = tallies.groupBy("profile_id", "weight_unit").agg(
         weighted_score().alias("score"), weighted_score("clean_").alias("clean_score")
@@ -132,9 +129,8 @@ def activity_bursts(spark: SparkSession, source: Source) -> DataFrame:
     scale and flattens everyone else's score."""
     catalog = Catalog(spark, source)
     members = read_members(catalog)
-    activities = catalog.read("profile_activities", "profile_id", "created_at")
-    activities = activities.where("profile_id IS NOT NULL AND created_at IS NOT NULL")
-    peaks = busiest_stretch(activities, "profile_id", "created_at", "1 HOUR")
+    activities = catalog.read("profile_activities", "profile_id", "created_at").where("profile_id IS NOT NULL")
+    peaks = busiest_stretch(activities, "profile_id", "created_at", timedelta(hours=1))
     return peaks.join(members.withColumn("is_member", F.lit(True)), "profile_id", "left").selectExpr(
         "profile_id",
         "row_count AS activity_rows",
@@ -161,6 +157,7 @@ def approx_heavy_profiles(spark: SparkSession, source: Source, *, share: float =
     rows = union_all(rows.withColumn("source_table", F.lit(name)) for name, rows in tables.items())
     marked = lookup_join(rows, materialize(candidates), ["source_table", "profile_id"], "left")
     counts = marked.groupBy("source_table", F.expr("if(is_candidate, profile_id, NULL)").alias("profile_id")).count()
+    # Each table is down to its candidates and one row for everyone else.
     shares = counts.select(
         "source_table",
         "profile_id",
@@ -201,6 +198,19 @@ def tier_range_mismatches(
     )
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    """Per table, the number of rows whose id has occurred before.
+
+    Row numbers lie close together, so they cross the shuffle as bits, up to 64 in a word.
+    """
+    if dict(rows.dtypes)["id"] == "bigint":
+        word, bit = F.expr("shiftright(id, 6)"), F.expr("shiftleft(1L, int(id & 63))")
+    else:
+        word, bit = F.col("id"), F.expr("if(id IS NULL, 0L, 1L)")
+    words = rows.groupBy("table", word).agg((F.count("id") - F.bit_count(F.bit_or(bit))).alias("repeated_id_rows"))
+    return words.groupBy("table").agg(*sums_of("repeated_id_rows"))
+
+
 def _distinct_rows(table: DataFrame) -> DataFrame:
     """Rows that differ in more than their load time, with their ``copies``.
 

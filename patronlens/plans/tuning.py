@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.functions.columns import sums_of
 from patronlens.functions.rules import MACRO_SEGMENTS
 from patronlens.functions.scoring import engagement_level, literal_weights
 from patronlens.functions.times import MICROS_PER_DAY
@@ -19,7 +20,7 @@ from patronlens.operators.orders import exact_revenue
 from patronlens.operators.quantiles import exact_quantiles
 from patronlens.operators.segments import TIERED_METRICS, with_cutoffs, with_tier_bounds, with_tiers
 from patronlens.operators.tenants import validate_settings
-from patronlens.operators.timelines import gaps_between
+from patronlens.operators.timelines import median_gaps
 from patronlens.plans.inputs import read_community, read_customers, read_orders
 from patronlens.scratch import materialize
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
@@ -133,16 +134,12 @@ def purchase_cycle_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = Catalog(spark, source)
     configured = validate_settings(catalog.read("tenant_configs"))
-    customer = ["tenant_id", "profile_id"]
     orders = read_orders(catalog, "tenant_id").where("profile_id IS NOT NULL")
-    gaps = gaps_between(orders, customer, "processed_at")
-    habits = materialize(exact_quantiles(gaps, ["gap_micros"], {"median": 0.5}, customer).toDF(*customer, "habit"))
-    tenants = (
-        exact_quantiles(habits, ["habit"], {"median": 0.5}, ["tenant_id"])
-        .join(gaps.groupBy("tenant_id").agg(F.count("*").alias("gaps")), "tenant_id")
-        .join(habits.groupBy("tenant_id").agg(F.count("*").alias("repeat_customers")), "tenant_id")
-    )
-    return tenants.join(configured, "tenant_id", "left").select(
+    gaps = median_gaps(orders, ["tenant_id", "profile_id"], "processed_at")
+    customers = materialize(gaps.selectExpr("tenant_id", "gaps", "gap_median AS habit"))
+    counts = customers.groupBy("tenant_id").agg(*sums_of("gaps"), F.count("*").alias("repeat_customers"))
+    medians = exact_quantiles(customers, ["habit"], {"median": 0.5}, ["tenant_id"])
+    return counts.join(medians, "tenant_id").join(configured, "tenant_id", "left").select(
         "tenant_id",
         "gaps",
         "repeat_customers",

@@ -1,7 +1,8 @@
-"""Writing results: atomic tables, keyed upserts, a relational database and CSV."""
+"""Writing results: atomic tables, upserts and merges, a relational database and CSV."""
 
 from patronlens.sinks.database import Database, read_database, upsert_database
 from patronlens.sinks.export import export_csv, open_export
+from patronlens.sinks.merge import merge_all, merge_by_key
 from patronlens.sinks.table import StoredTable
 from patronlens.sinks.upsert import replace_by_key, stage_batch, to_stored_shape, upsert_table
 
@@ -9,6 +10,8 @@ __all__ = [
     "Database",
     "StoredTable",
     "export_csv",
+    "merge_all",
+    "merge_by_key",
     "open_export",
     "read_database",
     "replace_by_key",

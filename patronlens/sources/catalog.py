@@ -96,7 +96,7 @@ class Catalog:
             try:
                 self._opened[table] = self._load(address)
             except (PySparkException, Py4JJavaError) as error:
-                raise SourceError(table, f"cannot be read from {address}") from error
+                raise SourceError(table, f"cannot be read from {address} ({_kind_of(error)})") from error
         return self._opened[table]
 
     def _load(self, address: str) -> DataFrame:
@@ -120,6 +120,13 @@ class Catalog:
         return frame.selectExpr(*selected)
 
 
+def _kind_of(error: PySparkException | Py4JJavaError) -> str:
+    """What went wrong, without the message, which may quote a connection string."""
+    if isinstance(error, Py4JJavaError):
+        return error.java_exception.getClass().getSimpleName()
+    return error.getCondition() or type(error).__name__
+
+
 def _converted(name: str, stored: T.DataType, declared: str) -> str:
     value = f"`{name}`"
     if declared == KEY:

@@ -17,7 +17,7 @@ from patronlens.operators.joins import lookup_join, spread
 from patronlens.plans.inputs import read_community, read_members
 from patronlens.scratch import output_folder
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
-from patronlens.sinks import StoredTable
+from patronlens.sinks import StoredTable, merge_all, merge_by_key
 from patronlens.sources import Catalog, Source
 from patronlens.streaming.runner import first_sightings, run_stream
 
@@ -66,7 +66,8 @@ def stream_engagement_scores(
         new_events = events.action_events(actions, community.entries)
         if not tallies.exists:
             new_events = new_events.unionByName(events.profile_events(community.profiles, since))
-        tallies.merge(engagement.tally_events(new_events, as_of), engagement.merge_tallies, [batch])
+        new_tallies = engagement.tally_events(new_events, as_of)
+        merge_by_key(tallies, new_tallies, "profile_id", engagement.merge_tallies, [batch])
         of_members = engagement.with_weights(tallies.read().join(community.members(), "profile_id"), settings)
         scores.replace(engagement.score_tallies(of_members).select(*engagement.SCORE_COLUMNS), [batch])
 
@@ -93,7 +94,7 @@ def stream_daily_activity(
     def add_counts(increments: DataFrame, batch: int) -> None:
         of_members = add_up(increments, member_day).join(members, "profile_id")
         additions = of_members.withColumn("event_name", event_name(F.col("kind"))).drop("profile_id", "kind")
-        table.merge(additions, lambda rows: add_up(rows, tenant_day), [batch])
+        merge_all(table, additions, lambda rows: add_up(rows, tenant_day), [batch])
 
     activities = events.dated_actions(_stream_actions(catalog, ["profile_activities"]))
     increments = activities.selectExpr(*member_day, "1L AS event_count", "0L AS members").unionByName(

@@ -10,7 +10,7 @@ from patronlens.operators.segments import with_audience, with_settings
 from patronlens.operators.timelines import lapses, merge_spans, order_spans
 from patronlens.scratch import output_folder
 from patronlens.settings import DEFAULT_SETTINGS, TenantSettings
-from patronlens.sinks import StoredTable
+from patronlens.sinks import StoredTable, merge_by_key
 from patronlens.sources import Catalog, Source
 from patronlens.streaming.runner import run_stream
 
@@ -58,7 +58,7 @@ def stream_lapse_alerts(
     spans, alerts = StoredTable(spark, f"{folder}/spans"), StoredTable(spark, f"{folder}/alerts")
 
     def publish_alerts(orders: DataFrame, batch: int) -> None:
-        spans.merge(order_spans(orders, lapse_days), lambda rows: merge_spans(rows, ["profile_id", "slot"]), [batch])
+        merge_by_key(spans, order_spans(orders, lapse_days), "profile_id", merge_spans, [batch])
         alerts.replace(lapses(spans.read(), lapse_days), [batch])
 
     run_stream(_stream_orders(spark, source).select("profile_id", "processed_at"), folder, publish_alerts, interval)

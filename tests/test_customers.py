@@ -3,6 +3,8 @@
 from datetime import datetime
 from itertools import product
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from patronlens import TenantSettings, plans
@@ -107,6 +109,26 @@ def test_a_trial_takes_the_lowest_ids_and_their_own_clock(spark, tmp_path):
     assert rows_of(trial.select("profile_id", "recency_days")) == [(3, 2)]
 
 
+def test_metrics_cutoffs_and_cents_agree_with_pandas(spark, sample_data):
+    orders = pd.read_parquet(f"{sample_data}/shop_orders.parquet")
+    # Given a whole column, pandas applies the previous row's offset to a time that has none.
+    one_by_one = orders.processed_at.str.strip().apply(pd.to_datetime, errors="coerce", format="ISO8601", utc=True)
+    times = pd.to_datetime(one_by_one)
+    prices = pd.to_numeric(orders.current_total_price, errors="coerce")
+    expected = pd.DataFrame(
+        {
+            "frequency": orders.id.notna().groupby(orders.profile_id).sum(),
+            "recency_days": (times.max() - times).dt.days.groupby(orders.profile_id).min().fillna(0),
+            "total_revenue": prices.groupby(orders.profile_id).sum(),
+        }
+    )
+    view = plans.customer_segments(spark, sample_data).toArrow().to_pandas().sort_values("profile_id")
+    assert view[expected.columns].to_numpy() == pytest.approx(expected.to_numpy(), rel=1e-12)
+    assert view.historical_cltv.equals(view.total_revenue.round(2))
+    for metric, low, high, *_ in rows_of(plans.rfm_thresholds(spark, sample_data)):
+        assert [low, high] == pytest.approx(expected[metric].quantile([0.25, 0.75]).tolist(), rel=1e-12)
+
+
 def test_the_view_is_identical_to_the_last_bit_however_rows_are_split(spark, awkward_data, tmp_path):
     for table, rows in awkward_tables(seed=7).items():
         for start in range(3):

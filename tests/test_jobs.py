@@ -8,7 +8,9 @@ import pytest
 from patronlens import Warehouse, jobs, plans
 from patronlens.cli import main
 from patronlens.errors import BatchError, SourceError
-from patronlens.sinks import StoredTable, open_export, read_database
+from patronlens.operators.orders import latest_versions
+from patronlens.plans.inputs import read_orders
+from patronlens.sinks import StoredTable, merge_by_key, open_export, read_database
 from patronlens.sources import Catalog
 from tests.support import (
     Stopped,
@@ -147,6 +149,15 @@ def test_a_merge_needs_only_the_new_load(spark, tmp_path, output):
     assert sorted(rows_of(figures)) == [(1, 1, 21, 21, 1), (2, 2, 21, 30, 2)]
 
 
+def test_order_versions_can_be_merged_newest_first(spark, awkward_data, output):
+    orders = read_orders(Catalog(spark, awkward_data), "loaded_at").where("id IS NOT NULL")
+    table = StoredTable(spark, output)
+    recent = "loaded_at >= '2025-06-20'"
+    for batch in (f"{recent} AND price > 9", f"{recent} AND price <= 9", f"NOT {recent}"):
+        merge_by_key(table, orders.where(batch).selectExpr("*", "1L AS versions"), "id", latest_versions, [batch])
+    assert_matches_definition(table.read(), awkward_data, "latest_order_merge")
+
+
 def test_a_refresh_drops_expired_actions_and_credits_late_entries(spark, tmp_path, output):
     early = {"loaded_at": datetime(2025, 6, 1)}
     comments = [action(1, 85, external_id=7, **early), action(2, 40, external_id=7, **early)]

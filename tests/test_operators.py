@@ -13,7 +13,7 @@ from patronlens.operators.frames import small_frame
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.ordering import with_position
 from patronlens.operators.quantiles import exact_quantiles
-from patronlens.operators.timelines import busiest_stretch, gaps_between
+from patronlens.operators.timelines import busiest_stretch, median_gaps
 from tests.support import assert_same_rows, rows_of, session_conf
 from tests.warehouses import order, write_warehouse
 
@@ -84,13 +84,12 @@ def timeline_rows(spark, timelines):
     return small_frame(spark, rows, "account bigint, time timestamp_ntz").repartition(4)
 
 
-def test_gaps_equal_those_of_a_plain_sort(spark, timelines):
-    expected = [
-        (account, (later - earlier) // timedelta.resolution)
-        for account, times in timelines.items()
-        for earlier, later in pairwise(sorted(set(times)))
-    ]
-    assert_same_rows(rows_of(gaps_between(timeline_rows(spark, timelines), ["account"], "time")), expected)
+def test_median_gaps_equal_those_of_a_plain_sort(spark, timelines):
+    expected = []
+    for account, times in timelines.items():
+        if gaps := [(later - earlier) // timedelta.resolution for earlier, later in pairwise(sorted(set(times)))]:
+            expected.append((account, len(gaps), np.median(gaps)))
+    assert sorted(rows_of(median_gaps(timeline_rows(spark, timelines), ["account"], "time"))) == expected
 
 
 def test_the_busiest_hour_equals_counting_at_every_row(spark, timelines):
@@ -98,7 +97,8 @@ def test_the_busiest_hour_equals_counting_at_every_row(spark, timelines):
     for account, times in timelines.items():
         counts = {end: sum(end - timedelta(hours=1) < time <= end for time in times) for end in sorted(set(times))}
         expected.append((account, len(times), max(counts.values()), max(counts, key=counts.get)))
-    assert_same_rows(rows_of(busiest_stretch(timeline_rows(spark, timelines), "account", "time", "1 HOUR")), expected)
+    found = busiest_stretch(timeline_rows(spark, timelines), "account", "time", timedelta(hours=1))
+    assert sorted(rows_of(found)) == expected
 
 
 def test_referrals_through_a_long_chain_beside_cycles(spark, tmp_path):

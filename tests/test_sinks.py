@@ -11,12 +11,14 @@ from pyspark.errors import PySparkException
 
 from patronlens import scratch_scope
 from patronlens.errors import BatchError, ConcurrentWriteError, SettingsError
+from patronlens.functions.columns import sums_of
 from patronlens.operators.frames import small_frame
 from patronlens.scratch import materialize, shared_folder
 from patronlens.session import side_by_side
 from patronlens.sinks import (
     StoredTable,
     export_csv,
+    merge_by_key,
     open_export,
     read_database,
     stage_batch,
@@ -88,7 +90,7 @@ def test_a_stop_before_the_commit_leaves_the_old_table_and_a_restart_finishes(sp
 def test_a_failed_write_leaves_nothing_behind(spark, table, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(spark.range(4).selectExpr("if(id = 3, raise_error('made to fail'), id) AS id"))
-    assert table.unused_folders() == []
+    assert len(list(tmp_path.glob("v*"))) == 1
     assert_same_rows(reopened(spark, tmp_path), OLD_ROWS)
 
 
@@ -129,6 +131,20 @@ def test_a_batch_is_applied_once(spark, tmp_path):
     assert reopened(spark, tmp_path) == [(0,), (0,)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "8k", "-1"], ids=["small table", "small batch", "large batch"])
+def test_a_keyed_merge_gives_the_same_table_at_every_size(spark, tmp_path, broadcast_limit):
+    def add_up(rows):
+        return rows.groupBy("key").agg(*sums_of("n"))
+
+    table = StoredTable(spark, str(tmp_path))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for batch, numbers in [("all", (0, 9000)), ("few", (-2, 3)), ("few", (-2, 3))]:
+            rows = spark.range(*numbers).selectExpr("nullif(id, 0) AS key", "1L AS n")
+            merge_by_key(table, rows, "key", add_up, [batch])
+    expected = [(number or None, 2 if 0 <= number < 3 else 1) for number in range(-2, 9000)]
+    assert_same_rows(rows_of(table.read()), expected)
+
+
 def test_an_export_is_ordered_across_files_and_replaces_the_one_before(spark, tmp_path):
     rows = spark.range(200).selectExpr(
         "199 - id AS profile_id",

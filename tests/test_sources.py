@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, rows_of, session_conf
 
 
 def test_a_missing_table_fails_by_name_before_anything_is_computed(spark, tiny_data):
-    with pytest.raises(SourceError, match="push_outs"):
+    with pytest.raises(SourceError, match=r"push_outs.*PATH_NOT_FOUND"):
         plans.customer_segments(spark, Warehouse(tiny_data, tables={"push_outs": "nowhere"}))
 
 

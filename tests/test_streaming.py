@@ -1,11 +1,16 @@
 """Streams give the batch result, however their rows arrive and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronlens import Warehouse, streaming
-from tests.support import assert_matches_definition, stop_before_commit
-from tests.warehouses import append_rows, awkward_tables, write_warehouse
+from patronlens.sinks import StoredTable
+from tests.support import assert_matches_definition, rows_of, stop_before_commit
+from tests.warehouses import append_rows, awkward_tables, order, write_warehouse
 
 # Each stream with the table that it commits last.
 LAST_TABLES = {
@@ -42,3 +47,29 @@ def test_rows_in_any_order_with_a_crash_and_a_replay(spark, tmp_path, name):
     with stop_before_commit(f"{LAST_TABLES[name]}/_commits/2"), pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     assert_matches_definition(run(), source, name)
+
+
+def test_a_running_stream_withdraws_an_alert_when_a_late_order_fills_the_gap(spark, tmp_path):
+    source = write_warehouse(tmp_path, shop_orders=[order(1, 1, "2025-01-01"), order(2, 1, "2025-02-01")])
+    append_rows(tmp_path / "late", "shop_orders", [order(3, 1, "2025-01-02")])
+    (late_load,) = tmp_path.glob("late/*/*")
+
+    def alerts_after(batch):
+        for _ in range(600):
+            alerts = StoredTable(spark, f"{tmp_path}/lapse_stream/31_days/alerts")
+            if alerts.has_batches([batch]):
+                return rows_of(alerts.read())
+            time.sleep(0.2)
+        raise TimeoutError(f"batch {batch} was never committed")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_lapse_alerts, spark, source, output=str(tmp_path), interval="1 second")
+        try:
+            assert alerts_after(0) == [(1, datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 2, 1))]
+            (tmp_path / "shop_orders.parquet/late.parquet").hardlink_to(late_load)
+            assert alerts_after(1) == []
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().isEmpty()
