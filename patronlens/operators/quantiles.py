@@ -54,12 +54,14 @@ def exact_quantiles(
         is_last_pass = wanted.where(f"least < greatest AND size > {most_pieces}").isEmpty()
         wanted = _split_mixed_buckets(values, wanted, by, most_pieces)
 
-    quantiles = {
-        f"{metric}_{name}": _interpolated(F.expr(f"metric = {metric_number} AND level = {level_number}"))
+    # A group is down to a few rows, so one shuffle serves both aggregations.
+    neighbours = wanted.repartition(*by) if by else wanted.repartition(1)
+    columns = [
+        F.expr(f"max(quantile) FILTER (WHERE metric = {metric_number} AND level = {level_number}) AS {metric}_{name}")
         for metric_number, metric in enumerate(metrics)
         for level_number, name in enumerate(levels)
-    }
-    return wanted.groupBy(*by).agg(*named(quantiles))
+    ]
+    return _interpolate(neighbours, by).groupBy(*by).agg(*columns)
 
 
 def approximate_quantiles(
@@ -121,10 +123,17 @@ def _around_position(buckets: DataFrame) -> DataFrame:
     return buckets.where("position > below - 1 AND position < below + size")
 
 
-def _interpolated(is_neighbour: Column) -> Column:
-    neighbour = F.when(is_neighbour, F.col("least"))
-    lower, upper = F.min(neighbour), F.max(neighbour)
-    fraction = F.max(F.when(is_neighbour, F.col("position"))) % 1
-    # A double holds 0.25 but not 0.7. Such fractions go in as billionths, or 45 * 0.7 would miss 31.5.
-    denominator = F.when(fraction * 1024 % 1 == 0, 1).otherwise(1_000_000_000)
-    return lower + (upper - lower) * (fraction * denominator).cast("double") / denominator
+def _interpolate(neighbours: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``quantile`` between the two values around each position.
+
+    A double holds 0.25 but not 0.7. Such fractions go in as billionths, or 45 * 0.7 would miss 31.5.
+    """
+    pairs = neighbours.groupBy(*by, "metric", "level", "position").agg(
+        F.min("least").alias("lower"), F.max("least").alias("upper")
+    )
+    return pairs.selectExpr(
+        "*",
+        "position % 1 AS fraction",
+        "if(fraction * 1024 % 1 = 0, 1, 1000000000) AS denominator",
+        "lower + (upper - lower) * double(fraction * denominator) / denominator AS quantile",
+    )
