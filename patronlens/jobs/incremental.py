@@ -1,24 +1,22 @@
-"""Jobs that keep a stored result current from newly loaded rows alone.
-
-Each table records, in the same commit as its data, the load time up to which it is complete. A run
-reads only later rows, so it can be stopped, restarted or repeated without counting any row twice.
-"""
+"""Jobs that keep a stored result current from newly loaded rows alone."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import date, datetime, time, timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.errors import BatchError
+from patronlens.functions.columns import sums_of
 from patronlens.functions.scoring import NOT_ACTIVE
+from patronlens.jobs.loads import unseen_batches, unseen_loads
 from patronlens.operators.engagement import SCORE_COLUMNS, score_tallies, tally_events, with_weights
-from patronlens.operators.events import action_events, dated_actions, profile_events, window_start
+from patronlens.operators.events import action_events, dated_actions, profile_events, stack_actions, window_start
 from patronlens.operators.orders import METRIC_COLUMNS, customer_metrics, latest_versions, merge_totals, order_totals
-from patronlens.plans.inputs import read_actions, read_community, read_orders
+from patronlens.plans.inputs import read_action_tables, read_community, read_orders
 from patronlens.scratch import output_folder, scratch_scope
 from patronlens.session import side_by_side
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
@@ -38,15 +36,16 @@ def incremental_rfm_merge(
     ``last_batch`` is the number of the latest batch that held a row of the customer.
     """
     totals = StoredTable(spark, f"{output_folder(spark, output)}/customer_totals")
-    for loaded_before, orders in new_batches(read_orders(Catalog(spark, source), "loaded_at"), totals, load_cuts):
-        add_orders(totals, orders, loaded_before)
+    orders = read_orders(Catalog(spark, source), "loaded_at")
+    for batch, names in unseen_batches(totals, "shop_orders", orders, load_cuts):
+        add_orders(totals, batch, names)
     return customer_metrics(totals.read()).select(*METRIC_COLUMNS, "last_batch")
 
 
-def add_orders(totals: StoredTable, orders: DataFrame, batch: object) -> None:
-    """Add typed orders to the stored totals, unless this batch is in them already."""
-    addition = order_totals(orders).withColumn("last_batch", F.lit(len(totals.batches) + 1))
-    merge_by_key(totals, addition, "profile_id", partial(merge_totals, last_batch=F.max("last_batch")), [batch])
+def add_orders(totals: StoredTable, orders: DataFrame, batches: Sequence[object]) -> None:
+    """Add typed orders to the stored totals, unless they are in them already."""
+    addition = order_totals(orders).withColumn("last_batch", F.lit(totals.version + 1))
+    merge_by_key(totals, addition, "profile_id", partial(merge_totals, last_batch=F.max("last_batch")), batches)
 
 
 def latest_order_merge(
@@ -60,14 +59,15 @@ def latest_order_merge(
     catalog, output = Catalog(spark, source), output_folder(spark, output)
     current, quarantine = (StoredTable(spark, f"{output}/{name}") for name in ("current_orders", "unnumbered_orders"))
     numbered = read_orders(catalog, "loaded_at").where("id IS NOT NULL").selectExpr("*", "1L AS versions")
+    unnumbered = catalog.read("shop_orders").where("id IS NULL")
 
     def merge_numbered() -> None:
-        for loaded_before, orders in new_batches(numbered, current, load_cuts):
-            merge_by_key(current, orders, "id", latest_versions, [loaded_before])
+        for batch, names in unseen_batches(current, "shop_orders", numbered, load_cuts):
+            merge_by_key(current, batch, "id", latest_versions, names)
 
     def set_unnumbered_aside() -> None:
-        for loaded_before, rows in new_batches(catalog.read("shop_orders").where("id IS NULL"), quarantine):
-            quarantine.append(rows, [loaded_before])
+        for batch, names in unseen_batches(quarantine, "shop_orders", unnumbered):
+            quarantine.append(batch, names)
 
     side_by_side(spark, merge_numbered, set_unnumbered_aside)
     return current.read()
@@ -82,13 +82,16 @@ def incremental_engagement_refresh(
     as_of: date = DEFAULT_AS_OF,
     days: int = 7,
 ) -> DataFrame:
-    """Roll engagement forward to ``as_of``, and show each member's score beside that of ``days`` ago.
+    """Roll engagement forward, and show each member's score beside an earlier one.
 
-    If the earlier run is not stored yet, it is made first, from the rows loaded by its date.
+    The earlier one is the latest stored score that is at least ``days`` old. The very first run
+    makes it too, from the rows that had been loaded by its date.
     """
     catalog, output = Catalog(spark, source), output_folder(spark, output)
-    earlier = as_of - timedelta(days=days)
-    before = refresh_engagement(catalog, output, settings, earlier, loaded_by=earlier)
+    latest_allowed = as_of - timedelta(days=days)
+    scored_dates = map(date.fromisoformat, StoredTable(spark, f"{output}/refreshed_scores").batches)
+    earlier = max((day for day in scored_dates if day <= latest_allowed), default=latest_allowed)
+    before = refresh_engagement(catalog, output, settings, earlier, loaded_before=earlier + timedelta(days=1))
     after = refresh_engagement(catalog, output, settings, as_of)
     previous = before.selectExpr("profile_id", "ces_score AS previous_score", "engagement_level AS previous_level")
     both = previous.join(after.select("profile_id", "ces_score", "engagement_level"), "profile_id", "full")
@@ -96,7 +99,7 @@ def incremental_engagement_refresh(
 
 
 def refresh_engagement(
-    catalog: Catalog, output: str, settings: TenantSettings, as_of: date, loaded_by: date | None = None
+    catalog: Catalog, output: str, settings: TenantSettings, as_of: date, loaded_before: date | None = None
 ) -> DataFrame:
     """The scores of ``as_of``, from the stored window of daily action counts plus newly loaded rows.
 
@@ -110,50 +113,17 @@ def refresh_engagement(
         raise BatchError(f"cannot score {as_of}: the stored window has moved on to {scores.batches[-1]}")
 
     community, since = read_community(catalog), window_start(as_of)
-    actions = read_actions(catalog, "loaded_at")
-    loaded_before = _midnight(loaded_by + timedelta(days=1)) if loaded_by else _after_last_load(actions, window)
-    loaded_before = max(loaded_before, _complete_before(window))
+    unseen, names = unseen_loads(window, read_action_tables(catalog, "loaded_at"), loaded_before)
     keys = ("profile_id", "event_date", "kind", "entry_id")
-    loaded = dated_actions(_loaded_between(actions, window, loaded_before), since).select(*keys, "occurrences")
+    new_actions = dated_actions(stack_actions(unseen), since).select(*keys, "occurrences")
 
     def count_per_day(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("event_date") >= since).groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"))
+        return rows.where(F.col("event_date") >= since).groupBy(*keys).agg(*sums_of("occurrences"))
 
-    merge_all(window, loaded, count_per_day, [as_of, loaded_before])
+    merge_all(window, new_actions, count_per_day, [as_of, *names])
     events = action_events(window.read(), community.entries).unionByName(profile_events(community.profiles, since))
     tallies = tally_events(events, as_of).join(community.members(), "profile_id")
     with scratch_scope():
         scored = score_tallies(with_weights(tallies, settings)).select(F.lit(as_of).alias("as_of"), *SCORE_COLUMNS)
         scores.replace_parts(scored, "as_of", [as_of], [as_of])
     return scores.read([as_of])
-
-
-def new_batches(rows: DataFrame, table: StoredTable, cuts: Sequence[date] = ()) -> Iterator[tuple[datetime, DataFrame]]:
-    """The rows that ``table`` has not seen, split at the given load dates.
-
-    Each batch comes with its name, the load time before which the table is complete once the batch
-    is in. Commit it under that name before asking for the next.
-    """
-    for cut in map(_midnight, sorted(cuts)):
-        if cut > _complete_before(table):
-            yield cut, _loaded_between(rows, table, cut)
-    end = _after_last_load(rows, table)
-    if end > _complete_before(table) or not table.exists:
-        yield end, _loaded_between(rows, table, end)
-
-
-def _complete_before(table: StoredTable) -> datetime:
-    return datetime.fromisoformat(table.batches[-1]) if table.exists else datetime.min
-
-
-def _after_last_load(rows: DataFrame, table: StoredTable) -> datetime:
-    (latest,) = _loaded_between(rows, table, datetime.max).agg(F.max("loaded_at").cast("string")).first()
-    return datetime.fromisoformat(latest) + timedelta.resolution if latest else _complete_before(table)
-
-
-def _loaded_between(rows: DataFrame, table: StoredTable, end: datetime) -> DataFrame:
-    return rows.where(f"loaded_at >= TIMESTAMP_NTZ '{_complete_before(table)}' AND loaded_at < TIMESTAMP_NTZ '{end}'")
-
-
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time.min)

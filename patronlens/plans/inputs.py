@@ -53,10 +53,13 @@ def read_members(catalog: Catalog, *columns: str) -> DataFrame:
     return scored_members(catalog.read("member_profiles", "id", "tenant_admin", *columns), *columns)
 
 
-def read_actions(catalog: Catalog, *extra_columns: str) -> DataFrame:
+def read_action_tables(catalog: Catalog, *extra_columns: str) -> dict[str, DataFrame]:
     catalog.open(ACTION_TABLES)
-    tables = {table: catalog.read(table, *action_columns(table), *extra_columns) for table in ACTION_TABLES}
-    return stack_actions(tables, extra_columns)
+    return {table: catalog.read(table, *action_columns(table), *extra_columns) for table in ACTION_TABLES}
+
+
+def read_actions(catalog: Catalog) -> DataFrame:
+    return stack_actions(read_action_tables(catalog))
 
 
 def read_community(catalog: Catalog, *extra_profile_columns: str) -> Community:

@@ -119,7 +119,7 @@ def winback_targets(spark: SparkSession, source: Source, *, per_tenant: int = 10
     reachable = read_members(catalog, "email").where(F.col("email").contains("@"))
     customers = with_order_labels(TenantRun(catalog).customers())
     lapsed = customers.where("audience_type = 'Inactive' AND predicted_cltv > 0")
-    # Spark applies the rank limit in every task before the shuffle, so no task gets a whole tenant.
+    # Spark applies a rank limit of up to 1,000 before the shuffle, so no task gets a whole tenant.
     by_value = Window.partitionBy("tenant_id").orderBy(F.desc("predicted_cltv"), "profile_id")
     ranked = lapsed.join(reachable, "profile_id").withColumn("target_rank", F.row_number().over(by_value))
     return ranked.where(F.col("target_rank") <= per_tenant).select(

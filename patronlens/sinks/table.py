@@ -64,9 +64,14 @@ class StoredTable:
         self._recent: deque[Commit] = deque(maxlen=VERSIONS_KEPT)
         self._written: list[OwnedLocation] = []
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._commit.version
+
     @property
     def exists(self) -> bool:
-        return self._commit.version > 0
+        return self.version > 0
 
     @property
     def batches(self) -> list[str]:
@@ -115,7 +120,7 @@ class StoredTable:
         used = _data_folders([self._commit])
         found = filter(None, map(_DATA_FOLDER.fullmatch, self._root.children()))
         # A folder for a later version may belong to a run that is still writing.
-        unused = [match[0] for match in found if int(match[1]) <= self._commit.version and match[0] not in used]
+        unused = [match[0] for match in found if int(match[1]) <= self.version and match[0] not in used]
         return [f"{self._root.path}/{name}" for name in unused]
 
     def _write(
@@ -127,7 +132,7 @@ class StoredTable:
     ) -> None:
         if self.has_batches(batches):
             return
-        version = self._commit.version + 1
+        version = self.version + 1
         staged = OwnedLocation(self._root.spark, self._root.path, f"v{version}")
         try:
             folders = {**kept, **self._stage(rows, staged, split_by)}

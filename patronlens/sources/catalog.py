@@ -38,7 +38,7 @@ class Warehouse:
         format: ``parquet``, ``orc``, ``table`` (the session's catalog), ``jdbc``, or the name of
             any installed connector that loads a table by name.
         tables: physical names of the tables that are not called by their logical name.
-        options: reader options, such as a JDBC ``url``.
+        options: reader options, such as a JDBC ``url`` and how to split its reads.
         files_per_batch: most files that a stream takes from one table at a time.
     """
 

@@ -32,7 +32,7 @@ def stream_rfm_upsert(
     totals, customers = StoredTable(spark, f"{folder}/totals"), StoredTable(spark, f"{folder}/customers")
 
     def publish_customers(orders: DataFrame, batch: int) -> None:
-        add_orders(totals, orders, batch)
+        add_orders(totals, orders, [batch])
         current = with_audience(with_settings(customer_metrics(totals.read()), settings))
         customers.replace(current.select(*METRIC_COLUMNS, "audience_type"), [batch])
 

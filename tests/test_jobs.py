@@ -149,6 +149,21 @@ def test_a_merge_needs_only_the_new_load(spark, tmp_path, output):
     assert sorted(rows_of(figures)) == [(1, 1, 21, 21, 1), (2, 2, 21, 30, 2)]
 
 
+def test_a_cut_beyond_the_data_does_not_hide_later_loads(spark, tmp_path, output):
+    for day in (1, 2):
+        append_rows(tmp_path, "shop_orders", [order(day, 1, None, loaded_at=datetime(2025, 1, day))])
+        metrics = jobs.incremental_rfm_merge(spark, str(tmp_path), output=output, load_cuts=[date(2025, 6, 1)])
+    assert rows_of(metrics.select("frequency")) == [(2,)]
+
+
+def test_a_daily_refresh_waits_for_a_table_whose_load_lags(spark, tmp_path, output):
+    source = write_warehouse(tmp_path, member_profiles=[{"id": 1}, {"id": 2}], post_assets=[action(1, 0)])
+    jobs.incremental_engagement_refresh(spark, source, output=output)
+    append_rows(source, "member_likes", [action(2, 0, external_type="POST")])
+    changes = jobs.incremental_engagement_refresh(spark, source, output=output, as_of=date(2025, 7, 1))
+    assert dict(rows_of(changes.select("profile_id", "ces_score"))) == {1: 100, 2: 0}
+
+
 def test_order_versions_can_be_merged_newest_first(spark, awkward_data, output):
     orders = read_orders(Catalog(spark, awkward_data), "loaded_at").where("id IS NOT NULL")
     table = StoredTable(spark, output)

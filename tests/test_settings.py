@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -123,6 +124,13 @@ def test_environment_faults_name_their_key(monkeypatch, text, key):
     assert raised.value.key == key
 
 
+def test_the_example_files_are_valid(monkeypatch):
+    monkeypatch.setenv("SEGMENTS_DB_PASSWORD", "made-up-secret")
+    examples = Path(__file__).parent.parent / "examples"
+    assert Environment.from_yaml((examples / "environment.yaml").read_text()).database is not None
+    assert TenantSettings.from_json((examples / "tenant.json").read_text()).revenue_high_override == 500
+
+
 def test_month_ends_stop_at_the_last_complete_month():
     assert month_ends(date(2024, 3, 31), 2) == [date(2024, 2, 29), date(2024, 3, 31)]
     assert month_ends(date(2024, 1, 30), 2) == [date(2023, 11, 30), date(2023, 12, 31)]
