@@ -44,7 +44,6 @@ OPTIONS = {
     "resume": {"action": "store_true", "help": "compute only the dates that are not stored yet"},
     "load_cuts": {"type": date.fromisoformat, "nargs": "*", "default": (), "help": "load dates to split a backlog at"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
-    "salts": {"type": int, "help": "over how many tasks the comments of one entry are spread"},
     "top_percentile": {"type": float, "help": "percentile of raw scores at which the scale should end"},
     "per_tenant": {"type": int, "help": "how many customers to list for each tenant"},
     "scenarios": {"type": json.loads, "metavar": "JSON", "help": "an object that maps scenario names to changes"},

@@ -33,14 +33,6 @@ def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return _hashes_to(keys, hot_hashes)
 
 
-def spread(rows: DataFrame, salts: int) -> Column:
-    """A salt below ``salts`` that a retried task assigns again in the same way.
-
-    The input partition enters it so that exact copies of one row are spread as well.
-    """
-    return (F.pmod(F.hash(*rows.columns), F.lit(salts)) + F.spark_partition_id()) % salts
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", key_size: str | None = None
 ) -> DataFrame:
@@ -56,7 +48,7 @@ def lookup_join(
     lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
     is_hot = _is_among_largest(lookup, on, key_size) if key_size else is_hot_key(rows, on)
     salts = min(cluster_width(rows.sparkSession) * SALTS_PER_TASK, MOST_SALTS)
-    salted_rows = rows.withColumn("salt", F.when(is_hot, spread(rows, salts)).otherwise(0))
+    salted_rows = rows.withColumn("salt", F.when(is_hot, _spread(rows, salts)).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted_rows.join(salted_lookup, [*on, "salt"], how).drop("salt")
@@ -75,6 +67,14 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ())
     return rows.withColumns(constants)
 
 
+def _spread(rows: DataFrame, salts: int) -> Column:
+    """A salt below ``salts`` that a retried task assigns again in the same way.
+
+    The input partition enters it so that exact copies of one row are spread as well.
+    """
+    return (F.pmod(F.hash(*rows.columns), F.lit(salts)) + F.spark_partition_id()) % salts
+
+
 def _is_among_largest(lookup: DataFrame, keys: Sequence[str], size: str) -> Column:
     largest = in_one_wave(lookup.select(F.xxhash64(*keys), size)).orderBy(F.desc(size)).take(MOST_HOT_KEYS)
     return _hashes_to(keys, [key_hash for key_hash, _ in largest])

@@ -1,5 +1,5 @@
-"""Streams of community activity. Profiles, and contest entries unless said otherwise, are looked up
-as they stood when the stream started."""
+"""Streams of community activity. Profiles and contest entries are looked up as they stood when the
+stream started."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from patronlens.event_kinds import ACTION_TABLES
 from patronlens.functions.columns import sums_of
 from patronlens.functions.scoring import event_name
 from patronlens.operators import engagement, events
-from patronlens.operators.joins import lookup_join, spread
+from patronlens.operators.joins import lookup_join
 from patronlens.plans.inputs import read_community, read_members
 from patronlens.scratch import output_folder
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
@@ -104,48 +104,6 @@ def stream_daily_activity(
     return table.read()
 
 
-def stream_activity_dedup(
-    spark: SparkSession, source: Source, *, output: str | None = None, interval: str | None = None
-) -> DataFrame:
-    """Store each activity once, however much later it is delivered again."""
-    folder = f"{output_folder(spark, output)}/activity_stream"
-    table = StoredTable(spark, f"{folder}/activities")
-    activities = Catalog(spark, source).stream("profile_activities", "id", "profile_id", "type", "created_at")
-    new_activities = first_sightings(activities, activities.columns)
-    run_stream(new_activities, folder, lambda rows, batch: table.append(rows, [batch]), interval, "update")
-    return table.read()
-
-
-def stream_contest_comments(
-    spark: SparkSession,
-    source: Source,
-    *,
-    output: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
-    interval: str | None = None,
-    salts: int = 16,
-) -> DataFrame:
-    """Credit members' comments to contest entries as both stream in, whichever arrives first.
-
-    Comments count from the start of the window of ``as_of``. Those of one entry are spread over
-    ``salts`` keys of the join's state, so another number of salts starts a new table.
-    """
-    catalog, folder = Catalog(spark, source), f"{output_folder(spark, output)}/contest_stream/{salts}_salts"
-    members, table = read_members(catalog), StoredTable(spark, f"{folder}/comments")
-
-    def append_matches(matches: DataFrame, batch: int) -> None:
-        credited = lookup_join(matches, members, ["profile_id"])
-        table.append(credited.selectExpr("id AS comment_id", "entry_id", "profile_id", "event_date"), [batch])
-
-    comments = events.dated_actions(_stream_actions(catalog, ["member_comments"], "id"), events.window_start(as_of))
-    comments = comments.select("id", "entry_id", "profile_id", "event_date")
-    every_salt = f"explode(sequence(0, {salts - 1})) AS salt"
-    entries = catalog.stream("contest_entries", "id").selectExpr("id AS entry_id", every_salt)
-    pairs = comments.withColumn("salt", spread(comments, salts)).join(entries, ["entry_id", "salt"])
-    run_stream(pairs.drop("salt"), folder, append_matches, interval)
-    return table.read()
-
-
 def _stream_actions(catalog: Catalog, tables: Sequence[str], *extra_columns: str) -> DataFrame:
     streams = {table: catalog.stream(table, *events.action_columns(table), *extra_columns) for table in tables}
     return events.stack_actions(streams, extra_columns)

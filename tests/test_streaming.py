@@ -15,7 +15,7 @@ from tests.warehouses import append_rows, awkward_tables, order, write_warehouse
 # Each stream with the table that it commits last.
 LAST_TABLES = {
     "stream_activity_dedup": "activities",
-    "stream_contest_comments": "comments",
+    "stream_contest_comments": "entries",
     "stream_daily_activity": "counts",
     "stream_engagement_events": "events",
     "stream_engagement_scores": "scores",
