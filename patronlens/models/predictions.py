@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +22,12 @@ from patronlens.sources import Catalog, Source
 
 LAPSE_DAYS = 30
 SPENDING_DAYS = 90
-# The ridge penalty weighs as much as this many customers, so it fades as the data grows.
+# The ridge penalty is this number divided by that of the customers, so it fades as the data grows.
 PRIOR_CASES = 5
 # A large order after a tiny one counts as at most this many times the usual pace.
 GREATEST_SHARE = 50
 # With this many recent orders, a customer's own record counts as much as the regression.
 HALF_TRUSTED_ORDERS = 50
-# Below this many customers the share of those who ordered again stands in for the regression.
 FEWEST_CASES = 30
 
 # Counts are capped in the features, so that a till account is not extrapolated from.
@@ -52,14 +50,7 @@ def churn_model(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS
     customers = order_features(read_orders(catalog), dates, LAPSE_DAYS)
     customers = with_action_features(customers, read_actions(catalog), dates)
     cases = _cases(customers, ORDER_FEATURES + ACTION_FEATURES, "double(later_orders = 0) AS label")
-    training = cases.where(F.col("as_of") == learn_on)
-
-    size, lapsed = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    if 0 < lapsed < size:
-        model = LogisticRegression(regParam=PRIOR_CASES / size, tol=1e-5).fit(_with_vectors(training))
-        log_odds = _linear(model.coefficients, model.intercept)
-    else:
-        log_odds = F.log(F.lit((lapsed + 1) / (size - lapsed + 1)))
+    log_odds = _fit(cases.where(F.col("as_of") == learn_on), "binomial")
     return cases.where(F.col("as_of") == predict_on).select(
         "profile_id",
         F.col("label").cast("boolean").alias("lapsed"),
@@ -83,15 +74,7 @@ def future_revenue_model(spark: SparkSession, source: Source, *, as_of: date = D
         f"least(greatest(later_revenue, 0) / pace, {GREATEST_SHARE}) AS label",
     )
     cases = _cases(customers, ORDER_FEATURES, "later_revenue", "recent", "pace", "trust", "label")
-    training = cases.where(F.col("as_of") == learn_on)
-
-    size, spenders = training.selectExpr("count(*)", "count_if(label > 0)").first()
-    if spenders and size >= FEWEST_CASES:
-        regression = GeneralizedLinearRegression(family="poisson", regParam=PRIOR_CASES / size, tol=1e-3)
-        model = regression.fit(_with_vectors(training))
-        share = F.exp(_linear(model.coefficients, model.intercept))
-    else:
-        share = F.lit((spenders + 1) / (size + 2))
+    share = F.exp(_fit(cases.where(F.col("as_of") == learn_on), "poisson"))
     predicted = F.expr("trust * recent") + F.expr("(1 - trust) * pace") * share
     return cases.where(F.col("as_of") == predict_on).select(
         "profile_id", F.col("later_revenue").alias("actual_revenue"), predicted.alias("predicted_revenue")
@@ -108,11 +91,17 @@ def _cases(customers: DataFrame, features: Sequence[str], *columns: str) -> Data
     return materialize(customers.selectExpr("as_of", "profile_id", f"array({', '.join(features)}) AS inputs", *columns))
 
 
-def _with_vectors(cases: DataFrame) -> DataFrame:
-    return cases.select("label", array_to_vector(F.col("inputs")).alias("features"))
+def _fit(cases: DataFrame, family: str) -> Column:
+    """The linear predictor of a generalised linear model, within bounds that ``exp`` can take.
 
-
-def _linear(coefficients: Sequence[float], intercept: float) -> Column:
-    """A model's linear predictor as a plain expression, kept within bounds that ``exp`` can take."""
-    terms = " + ".join(f"inputs[{number}] * {float(weight)!r}D" for number, weight in enumerate(coefficients))
-    return F.expr(f"greatest(least({terms} + {intercept!r}D, 15), -15)")
+    Reweighted least squares needs under ten passes, where gradient methods need dozens. With too
+    little to learn from, everyone gets the smoothed average.
+    """
+    size, total, varies = cases.selectExpr("count(*)", "coalesce(sum(label), 0)", "min(label) < max(label)").first()
+    if size < FEWEST_CASES or not varies:
+        mean = (total + 1) / (size + 2)
+        return F.log(F.lit(mean / (1 - mean) if family == "binomial" else mean))
+    regression = GeneralizedLinearRegression(family=family, regParam=PRIOR_CASES / size, tol=1e-2)
+    model = regression.fit(cases.select("label", array_to_vector(F.col("inputs")).alias("features")))
+    terms = [f"inputs[{number}] * {weight!r}D" for number, weight in enumerate(model.coefficients.toArray().tolist())]
+    return F.expr(f"greatest(least({' + '.join(terms)} + {model.intercept!r}D, 15), -15)")

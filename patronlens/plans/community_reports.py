@@ -20,7 +20,7 @@ from patronlens.operators.engagement import (
     with_weights,
 )
 from patronlens.operators.events import count_entries, window_start
-from patronlens.operators.joins import lookup_join
+from patronlens.operators.joins import fits_broadcast, lookup_join
 from patronlens.plans.inputs import read_buyers, read_community, read_members
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
 from patronlens.sources import Catalog, Source
@@ -134,8 +134,12 @@ def approx_active_members(spark: SparkSession, source: Source) -> DataFrame:
     Each month's overall figure comes from merging its kinds' sketches, not from a second count.
     """
     community = read_community(Catalog(spark, source))
-    events = lookup_join(community.events(), community.members(), ["profile_id"])
-    kinds = events.groupBy(month_of(F.col("event_date")).alias("event_month"), "kind").agg(
+    events, members = community.events().withColumn("event_month", month_of(F.col("event_date"))), community.members()
+    if not fits_broadcast(members):
+        # The join needs a shuffle then, so first shrink each member, however busy, to a few rows.
+        events = events.groupBy("profile_id", "event_month", "kind").agg(*sums_of("occurrences"))
+    kinds = events.join(members, "profile_id").groupBy("event_month", "kind")
+    kinds = kinds.agg(
         F.sum("occurrences").alias("events"), F.hll_sketch_agg("profile_id", HLL_LOG_REGISTERS).alias("sketch")
     )
     with_overall = kinds.withColumn("event_name", F.explode(F.array(event_name(F.col("kind")), F.lit("ALL"))))

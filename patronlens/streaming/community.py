@@ -15,7 +15,7 @@ from patronlens.functions.scoring import event_name
 from patronlens.operators import engagement, events
 from patronlens.operators.joins import lookup_join
 from patronlens.plans.inputs import read_community, read_members
-from patronlens.scratch import output_folder
+from patronlens.scratch import materialize, output_folder
 from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
 from patronlens.sinks import StoredTable, merge_all, merge_by_key
 from patronlens.sources import Catalog, Source
@@ -35,7 +35,8 @@ def stream_engagement_events(
     community, table = read_community(catalog), StoredTable(spark, f"{folder}/events")
 
     def append_events(actions: DataFrame, batch: int) -> None:
-        of_members = lookup_join(events.action_events(actions, community.entries), community.members(), ["profile_id"])
+        new_events = events.action_events(materialize(actions), community.entries)
+        of_members = lookup_join(new_events, community.members(), ["profile_id"])
         rows = events.one_row_per_event(engagement.describe_events(of_members, settings))
         columns = ("source_table", "id AS source_id", "profile_id", "event_date", "event_name", "base_weight")
         table.append(rows.selectExpr(*columns), [batch])
@@ -63,7 +64,7 @@ def stream_engagement_scores(
     tallies, scores = StoredTable(spark, f"{folder}/tallies"), StoredTable(spark, f"{folder}/scores")
 
     def publish_scores(actions: DataFrame, batch: int) -> None:
-        new_events = events.action_events(actions, community.entries)
+        new_events = events.action_events(materialize(actions), community.entries)
         if not tallies.exists:
             new_events = new_events.unionByName(events.profile_events(community.profiles, since))
         new_tallies = engagement.tally_events(new_events, as_of)
@@ -92,7 +93,8 @@ def stream_daily_activity(
         return rows.groupBy(*keys).agg(*sums_of("event_count", "members"))
 
     def add_counts(increments: DataFrame, batch: int) -> None:
-        of_members = add_up(increments, member_day).join(members, "profile_id")
+        # The state advances only when the batch is computed, so even a replayed one has to be.
+        of_members = materialize(add_up(increments, member_day)).join(members, "profile_id")
         additions = of_members.withColumn("event_name", event_name(F.col("kind"))).drop("profile_id", "kind")
         merge_all(table, additions, lambda rows: add_up(rows, tenant_day), [batch])
 

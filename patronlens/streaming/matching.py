@@ -17,7 +17,7 @@ from patronlens.operators.events import count_entries, one_row_per_event, window
 from patronlens.operators.frames import union_all
 from patronlens.operators.joins import lookup_join
 from patronlens.plans.inputs import read_members
-from patronlens.scratch import output_folder
+from patronlens.scratch import materialize, output_folder
 from patronlens.settings import DEFAULT_AS_OF
 from patronlens.sinks import StoredTable
 from patronlens.sources import Catalog, Source
@@ -34,8 +34,9 @@ def stream_activity_dedup(
     def append_new(activities: DataFrame, batch: int) -> None:
         new = activities.distinct()
         if table.exists:
-            ids = activities.select("id").distinct()
-            new = new.subtract(lookup_join(_in_range_of(activities, table, "id"), ids, ["id"], "left_semi"))
+            new = materialize(new)
+            same_ids = lookup_join(_in_range_of(new, table, "id"), new.select("id").distinct(), ["id"], "left_semi")
+            new = new.subtract(same_ids)
         table.append(new, [batch])
 
     stream = Catalog(spark, source).stream("profile_activities", "id", "profile_id", "type", "created_at")
@@ -61,11 +62,12 @@ def stream_contest_comments(
     seen_comments, seen_entries = StoredTable(spark, f"{folder}/comments"), StoredTable(spark, f"{folder}/entries")
 
     def append_credits(arrivals: DataFrame, batch: int) -> None:
+        arrivals = materialize(arrivals)
         entries = count_entries(arrivals.where("entry_id IS NULL"))
-        comments = lookup_join(arrivals.where("entry_id IS NOT NULL"), members, ["profile_id"])
+        comments = materialize(lookup_join(arrivals.where("entry_id IS NOT NULL"), members, ["profile_id"]))
         halves = [(comments, entries)]
         if seen_entries.exists:
-            halves.append((comments, _in_range_of(arrivals, seen_entries, "entry_id")))
+            halves.append((comments, _in_range_of(comments, seen_entries, "entry_id")))
             halves.append((_in_range_of(entries, seen_comments, "entry_id"), entries))
         pairs = union_all(lookup_join(*pair, ["entry_id"]) for pair in halves)
         rows = one_row_per_event(pairs.withColumnRenamed("entry_rows", "occurrences"))
@@ -79,6 +81,7 @@ def stream_contest_comments(
         .where(F.col("external_id").isNotNull() & (F.col("created_at") >= start_of(window_start(as_of))))
         .selectExpr("id", "profile_id", "external_id AS entry_id", "CAST(created_at AS date) AS event_date")
     )
+    # In the united stream, an entry is a row that has only an id.
     both = comment_stream.unionByName(catalog.stream("contest_entries", "id"), allowMissingColumns=True)
     run_stream(both, folder, append_credits, interval)
     return credited.read()

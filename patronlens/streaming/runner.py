@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.scratch import materialize, scratch_scope
+from patronlens.scratch import scratch_scope
 
 # State that is never evicted belongs on disk, not on the heap. A session's own choice wins.
 STATE_CONF = {
@@ -33,13 +33,13 @@ def run_stream(
     """Pass each batch and its number to ``handle``, continuing from the checkpoint in ``folder``.
 
     With an ``interval`` such as ``5 minutes`` this runs until it is stopped. Without one it works
-    off the rows that have arrived and returns.
+    off the rows that have arrived and returns. Every use of a batch computes it anew, so a handler
+    that needs it more than once should ``materialize`` it; that scratch is cleared after the batch.
     """
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        # Storing the batch runs the stream's stateful steps once, however often it is then read.
         with scratch_scope():
-            handle(materialize(rows), number)
+            handle(rows, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch)

@@ -11,6 +11,8 @@ from patronlens.event_kinds import ACTION_TABLES
 from tests.support import connect, rows_of, session_conf, sql_rows
 from tests.warehouses import action, order, write_warehouse
 
+ORDER_DAYS = ("2024-12-01", "2025-02-01", "2025-05-02")
+
 
 def outcomes(folder, as_of, days):
     """Per customer of a month end, the number and revenue of their orders in the following days."""
@@ -66,9 +68,10 @@ def test_future_revenue_beats_the_mean_without_seeing_the_future(spark, sample_d
         [],
         [order(1, 1, "2024-01-01", "-5")],
         [order(1, 1, "2024-12-01"), order(2, 2, "2024-12-01"), order(3, 2, "2025-02-01"), order(4, 2, "2025-05-02")],
-        [order(1, customer, day) for customer in range(40) for day in ("2024-12-01", "2025-02-01", "2025-05-02")],
+        [order(1, customer, day) for customer in range(40) for day in ORDER_DAYS],
+        [order(1, customer, day) for customer in range(40) for day in ORDER_DAYS[: 1 + 2 * (customer % 2)]],
     ],
-    ids=["no customers", "one outcome", "two customers alike", "many customers alike"],
+    ids=["no customers", "one outcome", "two customers alike", "many customers alike", "two clean halves"],
 )
 def test_predictions_stay_sound_with_next_to_nothing_to_learn_from(spark, tmp_path, orders):
     source, customers = write_warehouse(tmp_path, shop_orders=orders), len({row["profile_id"] for row in orders})
