@@ -7,5 +7,5 @@ WITH members AS (
     QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY part DESC, event_name) = 1
 )
 SELECT profile_id, event_kinds, active_days, last_event_date, event_name AS top_event_name,
-    part::DOUBLE AS top_score, part / total AS top_share
+    part::DOUBLE AS top_score, (part * 100) / (total * 100) AS top_share
 FROM members JOIN best USING (profile_id)

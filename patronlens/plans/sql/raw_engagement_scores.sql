@@ -1,5 +1,8 @@
-SELECT profile_id, count(*) AS event_count, sum(score)::DOUBLE AS raw_score,
-    min(raw_score) OVER () AS min_score, max(raw_score) OVER () AS max_score,
-    (raw_score - min_score) / nullif(max_score - min_score, 0) * 100 AS scaled_score
-FROM event_factors
-GROUP BY profile_id
+WITH sums AS (
+    SELECT profile_id, count(*) AS event_count, sum(score) AS total,
+        min(total) OVER () AS lowest, max(total) OVER () AS highest
+    FROM event_factors GROUP BY profile_id
+)
+SELECT profile_id, event_count, total::DOUBLE AS raw_score, lowest::DOUBLE AS min_score, highest::DOUBLE AS max_score,
+    (total - lowest) / nullif(highest - lowest, 0) * 100 AS scaled_score
+FROM sums

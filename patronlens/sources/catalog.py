@@ -79,7 +79,8 @@ class Catalog:
         warehouse = self.warehouse
         stored_schema = self._open(table).schema
         address = warehouse.address(table)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", warehouse.files_per_batch)
+        # By default Spark passes over a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=warehouse.files_per_batch, maxFileAge="36500d")
         reader = reader.options(**warehouse.options)
         if warehouse.format == "table":
             return self._conform(table, reader.table(address), columns)

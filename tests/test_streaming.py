@@ -1,5 +1,6 @@
 """Streams give the batch result, however their rows arrive and wherever they are stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -53,6 +54,8 @@ def test_a_running_stream_withdraws_an_alert_when_a_late_order_fills_the_gap(spa
     source = write_warehouse(tmp_path, shop_orders=[order(1, 1, "2025-01-01"), order(2, 1, "2025-02-01")])
     append_rows(tmp_path / "late", "shop_orders", [order(3, 1, "2025-01-02")])
     (late_load,) = tmp_path.glob("late/*/*")
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(late_load, (a_month_ago, a_month_ago))
 
     def alerts_after(batch):
         for _ in range(600):
