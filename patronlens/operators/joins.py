@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.frames import cluster_width, in_one_wave
+from patronlens.operators.frames import cluster_width
 from patronlens.scratch import materialize
 
-# At most this many keys are treated as hot, among them all with more than one in so many rows.
-MOST_HOT_KEYS = 500
+# A session setting: the fewest rows with which a key can count as hot.
+HOT_ROWS_SETTING = "spark.patronlens.hotKeyRows"
+DEFAULT_HOT_ROWS = 1000
+# Keys are sized from a sample in which the smallest hot key is expected this often.
+SIGHTINGS = 20
 # Salts land on tasks by hash, so it takes many of them per task to even out.
 SALTS_PER_TASK = 16
-MOST_SALTS = 2048
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -23,14 +27,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return limit >= 0 and int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that passes for every hot key of ``rows``, and harmlessly for a few others.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """By their hash, the keys that would fill half a task or more, and how many tasks each would fill.
 
-    Costs one pass over the key columns with a fixed-size frequent-items sketch, and no shuffle.
+    So the threshold follows the width of the cluster, and at most twice that many keys are hot. Costs
+    one pass over the key columns. The answer steers only how rows are dealt out, never a result.
     """
-    hashes = in_one_wave(rows.select(F.xxhash64(*keys).alias("key_hash")))
-    (hot_hashes,) = hashes.freqItems(["key_hash"], 1 / MOST_HOT_KEYS).first()
-    return _hashes_to(keys, hot_hashes)
+    fraction = min(1.0, SIGHTINGS / _fewest_hot_rows(rows))
+    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    return _largest_keys(sample.groupBy("key_hash").agg((F.count("*") / fraction).alias("size")))
+
+
+def hashes_to(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether a row's key is among those that ``hot_keys`` has found."""
+    listed = ", ".join(f"{key_hash}L" for key_hash in sorted(hashes))
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})") if listed else F.lit(False)
 
 
 def lookup_join(
@@ -38,19 +49,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are salted over many tasks and
-    only those keys' lookup rows are copied to all of them. ``how`` is inner or any left join. If a
+    A small lookup is broadcast. Otherwise the rows of each hot key are salted over as many tasks as
+    they need, and only those keys' lookup rows are copied. ``how`` is inner or any left join. If a
     lookup column ``key_size`` already counts each key's rows, they are not read to find hot keys.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     # Equal keys hash alike only if their types are equal.
     lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
-    is_hot = _is_among_largest(lookup, on, key_size) if key_size else is_hot_key(rows, on)
-    salts = min(cluster_width(rows.sparkSession) * SALTS_PER_TASK, MOST_SALTS)
-    salted_rows = rows.withColumn("salt", F.when(is_hot, _spread(rows, salts)).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    if key_size:
+        hot = _largest_keys(lookup.select(F.xxhash64(*on).alias("key_hash"), F.col(key_size).alias("size")))
+    else:
+        hot = hot_keys(rows, on)
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    salts = _salts_per_key(on, hot)
+    salted_rows = rows.withColumn("salt", _spread(rows, salts))
+    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_lookup, [*on, "salt"], how).drop("salt")
 
 
@@ -67,19 +82,28 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ())
     return rows.withColumns(constants)
 
 
-def _spread(rows: DataFrame, salts: int) -> Column:
-    """A salt below ``salts`` that a retried task assigns again in the same way.
+def _fewest_hot_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
-    The input partition enters it so that exact copies of one row are spread as well.
-    """
-    return (F.pmod(F.hash(*rows.columns), F.lit(salts)) + F.spark_partition_id()) % salts
 
+def _largest_keys(sizes: DataFrame) -> dict[int, float]:
+    all_rows = sizes.select(F.sum("size")).scalar()
+    tasks = F.try_divide(F.col("size") * cluster_width(sizes.sparkSession), all_rows)
+    large = sizes.where(F.col("size") >= _fewest_hot_rows(sizes)).select("key_hash", tasks.alias("tasks"))
+    return dict(large.where("tasks >= 0.5").collect())
 
-def _is_among_largest(lookup: DataFrame, keys: Sequence[str], size: str) -> Column:
-    largest = in_one_wave(lookup.select(F.xxhash64(*keys), size)).orderBy(F.desc(size)).take(MOST_HOT_KEYS)
-    return _hashes_to(keys, [key_hash for key_hash, _ in largest])
 
+def _salts_per_key(keys: Sequence[str], hot: Mapping[int, float]) -> Column:
+    """1 for an ordinary key. Others are rounded up to a power of two, so that a few set tests tell them apart."""
+    by_salts = defaultdict(list)
+    for key_hash, tasks in hot.items():
+        by_salts[2 ** math.ceil(math.log2(tasks * SALTS_PER_TASK))].append(key_hash)
+    return F.coalesce(*[F.when(hashes_to(keys, hashes), salts) for salts, hashes in by_salts.items()], F.lit(1))
 
-def _hashes_to(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    listed = ", ".join(f"{key_hash}L" for key_hash in sorted(hashes))
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})") if listed else F.lit(False)
+
+def _spread(rows: DataFrame, salts: Column) -> Column:
+    """A salt below ``salts`` that a retried task assigns again in the same way.
+
+    The input partition enters it so that exact copies of one row are spread as well.
+    """
+    return F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), salts).cast("int")

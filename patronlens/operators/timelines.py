@@ -7,8 +7,9 @@ then each day from its seconds, then the account from its days.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,24 +17,26 @@ from pyspark.sql import functions as F
 from patronlens.functions.columns import sums_of
 from patronlens.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, from_micros, time_slot, to_micros
 from patronlens.operators.frames import union_all
-from patronlens.operators.joins import attach_summary, is_hot_key
+from patronlens.operators.joins import attach_summary, hashes_to, hot_keys
 from patronlens.operators.quantiles import exact_quantiles
 from patronlens.scratch import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def median_gaps(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Per key with several distinct times: the number of ``gaps`` between them, and the exact
     ``gap_median`` in microseconds."""
-    hot, ordinary = _split_instants(rows, keys, time)
-    return _median_gaps_by_window(ordinary, keys).unionByName(_median_gaps_in_blocks(hot, keys))
+    ways = [partial(way, keys=keys) for way in (_median_gaps_by_window, _median_gaps_in_blocks)]
+    return _by_account_size(rows, keys, time, *ways)
 
 
 def busiest_stretch(rows: DataFrame, key: str, time: str, length: timedelta) -> DataFrame:
     """Per key: its ``row_count``, the ``peak`` number of rows in any stretch of the given length,
     and the earliest time ``peak_at`` at which such a stretch ends. A stretch excludes its start."""
-    hot, ordinary = _split_instants(rows.where(F.col(time).isNotNull()), [key], time)
     micros = length // timedelta.resolution
-    peaks = _peaks_by_window(ordinary, key, micros).unionByName(_peaks_in_blocks(hot, key, micros))
+    ways = [partial(way, key=key, length=micros) for way in (_peaks_by_window, _peaks_in_blocks)]
+    peaks = _by_account_size(rows.where(F.col(time).isNotNull()), [key], time, *ways)
     return peaks.select(key, "row_count", "peak", from_micros(F.col("instant")).alias("peak_at"))
 
 
@@ -66,11 +69,15 @@ def lapses(spans: DataFrame, lapse_days: int) -> DataFrame:
     return candidates.where("coalesce(returned_at, clock) >= inactive_from").drop("clock")
 
 
-def _split_instants(rows: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, DataFrame]:
-    """The hot and the ordinary keys' rows, with their time as an ``instant`` in microseconds."""
-    is_hot = is_hot_key(rows, keys)
+def _by_account_size(rows: DataFrame, keys: Sequence[str], time: str, by_window: Step, in_blocks: Step) -> DataFrame:
+    """Give ordinary keys' rows to ``by_window`` and those of hot keys, if any, to ``in_blocks``, with
+    their time as an ``instant`` in microseconds."""
     instants = rows.select(*keys, to_micros(F.col(time)).alias("instant"))
-    return instants.where(is_hot), instants.where(~is_hot)
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return by_window(instants)
+    is_hot = hashes_to(keys, hot)
+    return by_window(instants.where(~is_hot)).unionByName(in_blocks(instants.where(is_hot)))
 
 
 def _growing_blocks() -> list[Column]:

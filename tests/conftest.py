@@ -42,8 +42,8 @@ def own_scratch():
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Plan as if every table were too large to broadcast."""
-    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Plan as if every table were too large to broadcast, and large enough to have hot keys."""
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.patronlens.hotKeyRows": "1"}):
         yield
 
 

@@ -14,7 +14,11 @@ DEFINED = [name for name in COMMANDS if name in defined_names()]
 # The awkward rows also take the path of large tables, salted joins, and a zone with summer time.
 SESSION_CONF = {
     "sample_data": {},
-    "awkward_data": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"},
+    "awkward_data": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.patronlens.hotKeyRows": "1",
+        "spark.sql.session.timeZone": "America/New_York",
+    },
     "empty_data": {},
 }
 

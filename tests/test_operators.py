@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronlens import plans
 from patronlens.operators.frames import small_frame
-from patronlens.operators.joins import lookup_join
+from patronlens.operators.joins import hot_keys, lookup_join
 from patronlens.operators.ordering import with_position
 from patronlens.operators.quantiles import exact_quantiles
 from patronlens.operators.timelines import busiest_stretch, median_gaps
@@ -60,6 +60,18 @@ def test_a_salted_join_spreads_even_exact_copies(spark, no_broadcasts):
     assert max(sizes) < 30_000 / 4
 
 
+@pytest.mark.parametrize(("width", "hot"), [(8, 0), (1000, 1)])
+def test_the_wider_the_cluster_the_smaller_a_hot_key(spark, width, hot):
+    rows = spark.range(2_000_000).selectExpr("if(id % 600 = 0, -1, id) AS key")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(width)}):
+        assert len(hot_keys(rows, ["key"])) == hot
+
+
+def test_a_join_without_hot_keys_is_not_salted(spark, no_broadcasts):
+    joined = lookup_join(spark.range(5000), spark.range(5000), ["id"])
+    assert "salt" not in joined._jdf.queryExecution().analyzed().toString()
+
+
 def test_positions_continue_across_tasks_and_through_ties(spark):
     with session_conf(spark, SEPARATE_TASKS):
         numbered = rows_of(with_position(spark.range(999).selectExpr("id", "id % 3 > 0 AS x"), F.desc("x"), "id"))
@@ -84,7 +96,7 @@ def timeline_rows(spark, timelines):
     return small_frame(spark, rows, "account bigint, time timestamp_ntz").repartition(4)
 
 
-def test_median_gaps_equal_those_of_a_plain_sort(spark, timelines):
+def test_median_gaps_equal_those_of_a_plain_sort(spark, no_broadcasts, timelines):
     expected = []
     for account, times in timelines.items():
         if gaps := [(later - earlier) // timedelta.resolution for earlier, later in pairwise(sorted(set(times)))]:
@@ -92,7 +104,7 @@ def test_median_gaps_equal_those_of_a_plain_sort(spark, timelines):
     assert sorted(rows_of(median_gaps(timeline_rows(spark, timelines), ["account"], "time"))) == expected
 
 
-def test_the_busiest_hour_equals_counting_at_every_row(spark, timelines):
+def test_the_busiest_hour_equals_counting_at_every_row(spark, no_broadcasts, timelines):
     expected = []
     for account, times in timelines.items():
         counts = {end: sum(end - timedelta(hours=1) < time <= end for time in times) for end in sorted(set(times))}
