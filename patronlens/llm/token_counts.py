@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from patronlens.errors import SettingsError
 from patronlens.llm.chunks import ChunkTable
 from patronlens.llm.texts import map_texts, text_or_empty
-from patronlens.llm.tokenizing import load_tokenizer, shared_file, word_chunks, works_word_by_word
+from patronlens.llm.tokenizing import (
+    PLAIN_WORD,
+    load_tokenizer,
+    plain_spelling,
+    shared_file,
+    word_chunks,
+    works_word_by_word,
+)
 
 MOST_REMEMBERED_PAIRS = 600_000
-# How byte-level vocabularies write a space.
-SPACE_SYMBOL = "Ġ"
-
-_PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
 
 
 def prefix_token_counts(text: Column | str, tokenizer_path: str) -> Column:
@@ -78,6 +81,7 @@ class PrefixCounter:
     def __init__(self, definition: bytes):
         tokenizer = load_tokenizer(definition)
         self._model, self._splitter = tokenizer.model, tokenizer.pre_tokenizer
+        self._plain_spelling = plain_spelling(tokenizer)
         added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._spelling = {token: text for text, token in tokenizer.get_vocab(with_added_tokens=False).items()}
@@ -100,8 +104,8 @@ class PrefixCounter:
 
     def _steps(self, chunk: str) -> list[int]:
         """By how much each code point of a chunk changes the count."""
-        if _PLAIN_WORD.fullmatch(chunk) and not self._special.search(chunk):
-            counts = self._word_counts(chunk.replace(" ", SPACE_SYMBOL))
+        if self._plain_spelling and PLAIN_WORD.fullmatch(chunk):
+            counts = _by_code_point(self._word_counts(chunk.translate(self._plain_spelling)), chunk)
         else:
             counts = self._chunk_counts(chunk)
         return [after - before for before, after in pairwise(counts)]
@@ -117,17 +121,17 @@ class PrefixCounter:
 
     def _ordinary_counts(self, text: str) -> list[int]:
         """The count after each code point of a text without special strings."""
-        counts, previous = [0], 0
+        counts, totals, previous = [0], [0], 0
         for symbols, (start, end) in self._splitter.pre_tokenize_str(text):
-            by_byte = self._word_counts(symbols)
-            byte_ends = accumulate(len(character.encode()) for character in text[start:end])
-            counts += [counts[start] + by_byte[byte_end] for byte_end in byte_ends]
+            in_word = _by_code_point(self._word_counts(symbols), text[start:end])
+            counts += [totals[-1] + count for count in in_word[1:]]
             # Two prefixes split otherwise than the whole text: a run of white space stays in one piece
             # when nothing follows it, and half of a contraction such as 'll is two pieces.
-            if text[previous : start + 1].isspace() and start:
-                counts[start + 1] = counts[previous] + self._count_alone(text[previous : start + 1])
+            if start and text[previous : start + 1].isspace():
+                counts[start + 1] = totals[-2] + self._count_alone(text[previous : start + 1])
             if text[start] == "'" and end - start == 3:
-                counts[start + 2] = counts[start] + self._count_alone(text[start : start + 2])
+                counts[start + 2] = totals[-1] + self._count_alone(text[start : start + 2])
+            totals.append(totals[-1] + in_word[-1])
             previous = start
         return counts[1:]
 
@@ -161,6 +165,12 @@ def _counter_for(definition: bytes) -> PrefixCounter:
     return PrefixCounter(definition)
 
 
+def _by_code_point(by_byte: list[int], text: str) -> list[int]:
+    if text.isascii():
+        return by_byte
+    return [by_byte[end] for end in accumulate(map(len, map(str.encode, text)), initial=0)]
+
+
 def _require_plain_byte_pairs(settings: dict) -> None:
     model = settings["model"]
     variations = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,8 +25,12 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Document ids, the number of tokens of each, and all their tokens.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 _LETTERS = byte_set(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 _STOPS = byte_set(b".,;:!?")
+_BREAKS = byte_set(b" \n")
+_ENDS_ARITHMETIC_SIGN = byte_set("×÷".encode()[1::2])
 _VISIBLE = byte_set(bytes(range(0x21, 0x7F)))
 
 # Tokenizer steps under which no token spans a cut that ``word_chunks`` makes.
@@ -90,14 +95,19 @@ class Encoder:
 
     def __init__(self, definition: bytes):
         self._tokenizer = load_tokenizer(definition)
-        self._chunks_of = word_chunks if works_word_by_word(json.loads(definition)) else _whole_texts
-        self._table = ChunkTable(self._encode_chunks)
+        self._model = self._tokenizer.model
+        is_wordwise = works_word_by_word(json.loads(definition))
+        self._chunks_of = word_chunks if is_wordwise else _whole_texts
+        self._spelling = plain_spelling(self._tokenizer) if is_wordwise else None
+        self._table = ChunkTable(lambda chunks: [self._encode_chunk(chunk) for chunk in chunks])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._table.join(self._chunks_of(texts))
 
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def _encode_chunk(self, chunk: str) -> list[int]:
+        if self._spelling and PLAIN_WORD.fullmatch(chunk):
+            return [token.id for token in self._model.tokenize(chunk.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
@@ -115,15 +125,36 @@ def load_tokenizer(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
+def plain_spelling(tokenizer: Tokenizer) -> list[str] | None:
+    """What a word-by-word tokenizer hands to its model for each character of a ``PLAIN_WORD``.
+
+    Such a word is never split and is rewritten letter by letter, so it can go straight to the model,
+    which saves two thirds of the time. None if an added token could be part of it.
+    """
+    if any(PLAIN_WORD.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return ["".join(symbols for symbols, _ in split(normalise(chr(code)))) for code in range(256)]
+
+
 def word_chunks(texts: pa.Array) -> pa.LargeListArray:
-    """Cut before a space or line break that follows visible ASCII, and before a stop that follows a letter.
+    """Cut before a space or line break that follows a visible character, and before a stop that follows a letter.
 
-    A cut depends on these two bytes alone, so it also holds in every prefix of the text.
+    A cut depends on these two characters alone, so it also holds in every prefix of the text. Leaving
+    out a cut does no harm, so only characters that are quickly recognised count as visible or as letters.
     """
     data, offsets = utf8_bytes(texts)
-    before = np.roll(data, 1)
-    after_word = ((data == ord(" ")) | (data == ord("\n"))) & _VISIBLE[before]
-    return cut(data, offsets, after_word | (_STOPS[data] & _LETTERS[before]))
+    candidates = np.flatnonzero(data <= ord("?"))
+    current, last, second_last, third_last = (data.take(candidates - back, mode="clip") for back in range(4))
+    # In UTF-8, white space beyond ASCII starts with C2 or E1 to E3, and the letters of Latin-1 with C3.
+    is_other_visible = (last >= 0x80) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    is_accented = (second_last == 0xC3) & ~_ENDS_ARITHMETIC_SIGN[last]
+    starts_chunk = np.zeros(len(data), bool)
+    starts_chunk[candidates] = np.where(
+        _STOPS[current], _LETTERS[last] | is_accented, _BREAKS[current] & (_VISIBLE[last] | is_other_visible)
+    )
+    return cut(data, offsets, starts_chunk)
 
 
 def works_word_by_word(settings: dict) -> bool:
