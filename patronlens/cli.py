@@ -13,7 +13,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 OPTIONS = {
     "settings": {"type": Path, "required": True, "metavar": "JSON", "help": "file with the tenant's settings"},
     "as_of": {"type": date.fromisoformat, "metavar": "DATE", "help": "date to report on (default: today in UTC)"},
+    "analysis_time": {
+        "type": datetime.fromisoformat,
+        "metavar": "TIME",
+        "help": "time to measure recency up to, in UTC unless it has an offset (default: the latest order)",
+    },
     "order_limit": {"type": int, "help": "read only this many orders, for a trial"},
     "start_empty": {"action": "store_true", "help": "do not start the table from stored_segments"},
     "tenants": {"nargs": "+", "help": "replace only these tenants"},
@@ -42,7 +47,7 @@ OPTIONS = {
     "months_ahead": {"type": int, "help": "how many months to project"},
     "days": {"type": int, "help": "how many days to cover"},
     "resume": {"action": "store_true", "help": "compute only the dates that are not stored yet"},
-    "load_cuts": {"type": date.fromisoformat, "nargs": "*", "default": (), "help": "load dates to split a backlog at"},
+    "load_cuts": {"type": date.fromisoformat, "nargs": "+", "help": "load dates to split a backlog at"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "top_percentile": {"type": float, "help": "percentile of raw scores at which the scale should end"},
     "per_tenant": {"type": int, "help": "how many customers to list for each tenant"},
@@ -73,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def run_command(spark: SparkSession, name: str, environment: Environment, **options: object) -> None:
     """Run a command against an environment, and leave nothing behind in the scratch folder."""
     parameters = inspect.signature(COMMANDS[name]).parameters
-    defaults = {"output": environment.output, "database": environment.database, "as_of": datetime.now(UTC).date()}
+    defaults = {"output": environment.output, "database": environment.database}
     options = {key: value for key, value in defaults.items() if key in parameters} | options
     with scratch_scope():
         result = COMMANDS[name](spark, environment.sources, **options)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,12 @@ def start_of(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def instant(time: datetime) -> Column:
+    """A time as a literal. One without a zone is taken to be in UTC."""
+    in_utc = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+
+
 def end_of(day: date) -> Column:
     """The first instant after ``day``."""
     return start_of(day + timedelta(days=1))
@@ -32,8 +38,9 @@ def whole_units(span: Column, unit: str) -> Column:
 
 
 def elapsed_days(earlier: Column, later: Column) -> Column:
-    """Complete 24-hour periods between two times: 18:00 to 06:00 next morning is none."""
-    return whole_units(later - earlier, "1 DAY")
+    """24-hour periods between two times, rounded down: 18:00 to 06:00 next morning is 0, and back is -1."""
+    toward_zero = whole_units(later - earlier, "1 DAY")
+    return toward_zero - (later - earlier < toward_zero * F.expr("INTERVAL 1 DAY")).cast("int")
 
 
 def time_slot(time: Column, unit: str) -> Column:

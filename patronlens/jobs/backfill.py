@@ -13,7 +13,7 @@ from patronlens.operators.engagement import SCORE_COLUMNS
 from patronlens.operators.history import engagement_snapshots, merge_spells, snapshots_as_spells
 from patronlens.plans.inputs import read_community, read_snapshots
 from patronlens.scratch import output_folder, scratch_scope
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings, month_ends
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, month_ends, reporting_date
 from patronlens.sinks import StoredTable, merge_all
 from patronlens.sources import Catalog, Source
 
@@ -40,7 +40,7 @@ def segment_backfill(
     *,
     output: str | None = None,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     months: int = 12,
     resume: bool = False,
 ) -> DataFrame:
@@ -49,6 +49,7 @@ def segment_backfill(
     Each snapshot sees only the orders dated up to it. Only these dates are replaced, and with
     ``resume`` only those that are still missing are computed. Returns the whole history.
     """
+    as_of = reporting_date(as_of)
 
     def snapshots(dates: Sequence[date]) -> DataFrame:
         return read_snapshots(Catalog(spark, source), dates, settings).select(*SNAPSHOT_COLUMNS)
@@ -63,7 +64,7 @@ def engagement_backfill(
     *,
     output: str | None = None,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     months: int = 4,
     resume: bool = False,
 ) -> DataFrame:
@@ -72,6 +73,7 @@ def engagement_backfill(
     Unlike the daily score, a snapshot leaves out events dated after it. Only these dates are
     replaced, and with ``resume`` only missing ones are computed. Returns the whole history.
     """
+    as_of = reporting_date(as_of)
 
     def snapshots(dates: Sequence[date]) -> DataFrame:
         scores = engagement_snapshots(read_community(Catalog(spark, source)), dates, settings)
@@ -87,7 +89,7 @@ def segment_spells(
     *,
     output: str | None = None,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     months: int = 12,
 ) -> DataFrame:
     """Keep one row for each stretch of months that a customer spent in one segment and audience.
@@ -95,6 +97,7 @@ def segment_spells(
     Month ends that the table has not seen are merged in: a change of label closes the open spell
     and opens another. Running again for the same months changes nothing. Returns the spells.
     """
+    as_of = reporting_date(as_of)
     spells = StoredTable(spark, f"{output_folder(spark, output)}/segment_spells")
     pending = [day for day in month_ends(as_of, months) if not spells.has_batches([day])]
     if not pending:

@@ -19,7 +19,7 @@ from patronlens.operators.orders import METRIC_COLUMNS, customer_metrics, latest
 from patronlens.plans.inputs import read_action_tables, read_community, read_orders
 from patronlens.scratch import output_folder, scratch_scope
 from patronlens.session import side_by_side
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sinks import StoredTable, merge_all, merge_by_key
 from patronlens.sources import Catalog, Source
 
@@ -79,7 +79,7 @@ def incremental_engagement_refresh(
     *,
     output: str | None = None,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     days: int = 7,
 ) -> DataFrame:
     """Roll engagement forward, and show each member's score beside an earlier one.
@@ -87,6 +87,7 @@ def incremental_engagement_refresh(
     The earlier one is the latest stored score that is at least ``days`` old. The very first run
     makes it too, from the rows that had been loaded by its date.
     """
+    as_of = reporting_date(as_of)
     catalog, output = Catalog(spark, source), output_folder(spark, output)
     latest_allowed = as_of - timedelta(days=days)
     scored_dates = map(date.fromisoformat, StoredTable(spark, f"{output}/refreshed_scores").batches)

@@ -12,7 +12,7 @@ from patronlens.operators.segments import VIEW_COLUMNS
 from patronlens.plans.tenants import TenantRun
 from patronlens.scratch import output_folder, scratch_scope
 from patronlens.session import side_by_side
-from patronlens.settings import DEFAULT_AS_OF
+from patronlens.settings import reporting_date
 from patronlens.sinks import StoredTable
 from patronlens.sources import Catalog, Source
 
@@ -24,7 +24,7 @@ def tenant_segments(
     source: Source,
     *,
     output: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     tenants: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store the full customer view of all tenants, each under its own settings.
@@ -33,6 +33,7 @@ def tenant_segments(
     with missing or invalid settings stops nobody: it goes, with the reason, into the table
     ``skipped_tenants``. Returns the stored view.
     """
+    as_of = reporting_date(as_of)
     output = output_folder(spark, output)
     table, skipped = StoredTable(spark, f"{output}/tenant_segments"), StoredTable(spark, f"{output}/skipped_tenants")
     with scratch_scope():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.frames import small_frame
 from patronlens.plans.inputs import read_snapshots
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings, month_ends
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, month_ends, reporting_date
 from patronlens.sources import Catalog, Source
 
 
@@ -19,7 +19,7 @@ def segment_forecast(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     months: int = 12,
     months_ahead: int = 12,
 ) -> DataFrame:
@@ -28,6 +28,7 @@ def segment_forecast(
 
     Spark counts all customers' moves. What is collected is one count per pair of segment names.
     """
+    as_of = reporting_date(as_of)
     snapshots = read_snapshots(Catalog(spark, source), month_ends(as_of, months), settings)
     following = F.lead("name_of_segment").over(Window.partitionBy("profile_id").orderBy("as_of"))
     counted = snapshots.withColumn("following", following).groupBy("name_of_segment", "following").count().collect()

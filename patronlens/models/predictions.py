@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronlens.models.features import ACTION_SPANS, ORDER_SPANS, order_features, with_action_features
 from patronlens.plans.inputs import read_actions, read_orders
 from patronlens.scratch import materialize
-from patronlens.settings import DEFAULT_AS_OF, month_ends
+from patronlens.settings import month_ends, reporting_date
 from patronlens.sources import Catalog, Source
 
 LAPSE_DAYS = 30
@@ -43,8 +43,9 @@ ORDER_FEATURES = (
 ACTION_FEATURES = tuple(f"log1p(least(actions_{span}, 500))" for span in ACTION_SPANS)
 
 
-def churn_model(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def churn_model(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """Each customer's chance of not ordering in the 30 days after the last month end but one."""
+    as_of = reporting_date(as_of)
     catalog = Catalog(spark, source)
     dates = learn_on, predict_on = _learning_dates(as_of, 1, LAPSE_DAYS)
     customers = order_features(read_orders(catalog), dates, LAPSE_DAYS)
@@ -58,13 +59,14 @@ def churn_model(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS
     )
 
 
-def future_revenue_model(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def future_revenue_model(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """Each customer's expected spending in the 90 days after the month end three months back.
 
     A Poisson regression learns what share of their usual pace customers keep up. The more often a
     customer has ordered lately, the more their own last 90 days count instead, so a till account is
     not predicted from the habits of ordinary shoppers.
     """
+    as_of = reporting_date(as_of)
     dates = learn_on, predict_on = _learning_dates(as_of, 3, SPENDING_DAYS)
     customers = order_features(read_orders(Catalog(spark, source)), dates, SPENDING_DAYS).selectExpr(
         "*",

@@ -17,19 +17,20 @@ from patronlens.operators.frames import small_frame
 from patronlens.operators.history import snapshot_tallies
 from patronlens.plans.inputs import read_community, read_orders
 from patronlens.scratch import materialize
-from patronlens.settings import DEFAULT_AS_OF, month_ends
+from patronlens.settings import month_ends, reporting_date
 from patronlens.sources import Catalog, Source
 
 INTERCEPT = "(intercept)"
 RIDGE_PENALTY = 0.01
 
 
-def learned_event_weights(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def learned_event_weights(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """The weights under which engagement at the start of the last full month best foretold who
     bought in it, as evidence for or against the hand-set ones.
 
     A member's feature for an event kind is what the score multiplies by that kind's weight.
     """
+    as_of = reporting_date(as_of)
     catalog = Catalog(spark, source)
     then, through = month_ends(as_of, 2)
     tallies = snapshot_tallies(read_community(catalog), [then]).withColumn("points", tally_points())

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.columns import ascending_nulls_last, named, sums_of
 from patronlens.functions.parsing import MONEY, parse_price, parse_time
-from patronlens.functions.times import elapsed_days, latest_first
+from patronlens.functions.times import elapsed_days, instant, latest_first
 from patronlens.operators.frames import in_one_wave
 from patronlens.operators.joins import attach_summary
 
@@ -72,15 +73,19 @@ def merge_totals(totals: DataFrame, **extra: Column) -> DataFrame:
     return totals.groupBy("profile_id").agg(*named(combined_totals() | extra))
 
 
-def customer_metrics(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Measure every customer against the analysis time, the latest order time of their group.
+def customer_metrics(totals: DataFrame, by: Sequence[str] = (), analysis_time: datetime | None = None) -> DataFrame:
+    """Measure every customer against the analysis time, by default the latest order time of their group.
 
     ``totals`` is read twice, so pass a stored frame. A customer with no dated order has recency 0
     and no lifespan.
     """
-    clock = totals.groupBy(*by).agg(F.max("last_purchase_date").alias("analysis_time"))
-    now = F.col("analysis_time")
-    return attach_summary(totals.where("profile_id IS NOT NULL"), clock, by).withColumns(
+    customers, now = totals.where("profile_id IS NOT NULL"), F.col("analysis_time")
+    if analysis_time:
+        timed = customers.withColumn("analysis_time", instant(analysis_time))
+    else:
+        clock = totals.groupBy(*by).agg(F.max("last_purchase_date").alias("analysis_time"))
+        timed = attach_summary(customers, clock, by)
+    return timed.withColumns(
         {
             "total_revenue": F.col("revenue").cast("double"),
             "recency_days": F.coalesce(elapsed_days(F.col("last_purchase_date"), now), F.lit(0)),

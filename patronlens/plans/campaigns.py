@@ -13,7 +13,7 @@ from patronlens.operators.events import window_start
 from patronlens.operators.segments import with_audience, with_cutoffs, with_lifetime_value, with_order_labels
 from patronlens.plans.inputs import read_community, read_customers
 from patronlens.plans.tenants import TenantRun
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sources import Catalog, Source
 
 
@@ -51,13 +51,14 @@ def fading_members(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     days: int = 14,
 ) -> DataFrame:
     """The members who lose their engagement level within ``days`` if they do nothing more.
 
     Their events are aged by that many days, and the result is placed on today's scale.
     """
+    as_of = reporting_date(as_of)
     community, later = read_community(Catalog(spark, source)), as_of + timedelta(days=days)
     remaining = F.when(F.col("event_date") >= window_start(later), F.col("occurrences"))
     tallies = tally_events(community.events(since=window_start(as_of)), as_of, **tally(later, remaining, "later_"))

@@ -22,19 +22,20 @@ from patronlens.operators.engagement import (
 from patronlens.operators.events import count_entries, window_start
 from patronlens.operators.joins import fits_broadcast, lookup_join
 from patronlens.plans.inputs import read_buyers, read_community, read_members
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sources import Catalog, Source
 
 # 2 ** 14 registers give distinct counts a standard error below 1%.
 HLL_LOG_REGISTERS = 14
 
 
-def contest_entry_comments(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def contest_entry_comments(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """The members' comments that each contest entry is credited with in the window.
 
     It shows both ways in which matching by id inflates scores: ``entry_rows`` above 1 multiplies
     every comment, and ``also_post_rows`` are comments on a post that shares the entry's id.
     """
+    as_of = reporting_date(as_of)
     catalog = Catalog(spark, source)
     catalog.open(["contest_entries", "member_comments", "member_profiles"])
     comments = catalog.read("member_comments", "profile_id", "external_type", "external_id", "created_at")
@@ -51,9 +52,10 @@ def contest_entry_comments(spark: SparkSession, source: Source, *, as_of: date =
 
 
 def engagement_drivers(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """The event kind that contributes most to each member's score, and how varied they are."""
+    as_of = reporting_date(as_of)
     daily = read_community(Catalog(spark, source)).daily_events(since=window_start(as_of))
     first_of_day = F.row_number().over(Window.partitionBy("profile_id", "event_date").orderBy("kind")) == 1
     tallies = tally_events(
@@ -77,9 +79,10 @@ def engagement_drivers(
 
 
 def event_kind_summary(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """How many members and customers each event kind reaches, and its share of all engagement."""
+    as_of = reporting_date(as_of)
     catalog = Catalog(spark, source)
     tallies = with_weights(member_tallies(read_community(catalog), as_of), settings)
     flagged = tallies.join(read_buyers(catalog).withColumn("is_customer", F.lit(True)), "profile_id", "left")
@@ -100,13 +103,14 @@ def event_kind_summary(
 
 
 def rolling_active_members(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, days: int = 122
+    spark: SparkSession, source: Source, *, as_of: date | None = None, days: int = 122
 ) -> DataFrame:
     """For each of the last ``days`` days, the exact number of members active on it and in its window.
 
     An active day keeps a member in the count until their next one takes over or it leaves the
     window. Adding up these entries and exits replaces a distinct count per window.
     """
+    as_of = reporting_date(as_of)
     first_day = as_of - timedelta(days=days - 1)
     daily = read_community(Catalog(spark, source)).daily_events(since=window_start(first_day), through=as_of)
     active_days = daily.groupBy("profile_id", "event_date").agg(F.sum("occurrences").alias("events"))
@@ -149,9 +153,10 @@ def approx_active_members(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def engaged_non_buyers(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """The active members who never ordered, and so are missing from the customer view."""
+    as_of = reporting_date(as_of)
     catalog = Catalog(spark, source)
     community = read_community(catalog, "tenant_id")
     non_buyers = score_members(community, settings, as_of).join(read_buyers(catalog), "profile_id", "left_anti")

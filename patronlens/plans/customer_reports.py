@@ -18,14 +18,15 @@ from patronlens.operators.quantiles import exact_quantiles
 from patronlens.operators.segments import with_audience, with_cutoffs, with_tiers
 from patronlens.plans.customers import build_view
 from patronlens.plans.inputs import read_customers, read_orders
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sources import Catalog, Source
 
 
 def segment_summary(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """Size, revenue, predicted value and engagement of every named segment."""
+    as_of = reporting_date(as_of)
     view = build_view(Catalog(spark, source), settings, as_of)
     per_segment = view.groupBy("name_of_segment").agg(
         F.count("*").alias("customers"),

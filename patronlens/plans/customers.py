@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +13,24 @@ from patronlens.operators.engagement import score_members
 from patronlens.operators.orders import METRIC_COLUMNS
 from patronlens.plans.inputs import COMMUNITY_TABLES, read_community, read_customers, read_orders
 from patronlens.session import side_by_side
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sources import Catalog, Source
 
 TRIAL_ORDERS = 1_000
 
 
-def build_view(catalog: Catalog, settings: TenantSettings, as_of: date, order_limit: int | None = None) -> DataFrame:
+def build_view(
+    catalog: Catalog,
+    settings: TenantSettings,
+    as_of: date,
+    order_limit: int | None = None,
+    analysis_time: datetime | None = None,
+) -> DataFrame:
     """The customer view with its working columns. Every source is opened before any is read."""
     catalog.open(["shop_orders", *COMMUNITY_TABLES])
     customers, scores = side_by_side(
         catalog.spark,
-        lambda: segments.with_cutoffs(read_customers(catalog, settings, order_limit)),
+        lambda: segments.with_cutoffs(read_customers(catalog, settings, order_limit, analysis_time)),
         lambda: score_members(read_community(catalog), settings, as_of),
     )
     return segments.customer_view(customers, scores)
@@ -35,15 +41,18 @@ def customer_segments(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
+    analysis_time: datetime | None = None,
     order_limit: int | None = None,
 ) -> DataFrame:
     """The full view of every customer: metrics, tiers, segment, value, engagement and persona.
 
-    Two clocks apply. Recency runs up to the latest order, so a late export does not age everyone;
-    engagement runs up to ``as_of``. Members who never ordered get no row but do shape the scores.
+    Two clocks apply. Engagement runs up to ``as_of``, by default today. Recency runs up to
+    ``analysis_time``, by default the latest order, so that a late export does not age everyone; give it
+    if an order may be dated far ahead. Members who never ordered get no row but do shape the scores.
     """
-    return build_view(Catalog(spark, source), settings, as_of, order_limit).select(*segments.VIEW_COLUMNS)
+    view = build_view(Catalog(spark, source), settings, reporting_date(as_of), order_limit, analysis_time)
+    return view.select(*segments.VIEW_COLUMNS)
 
 
 def orders_typed(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,18 +110,20 @@ def lifetime_values(spark: SparkSession, source: Source, *, settings: TenantSett
 
 
 def customer_personas(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """Every customer's marketing persona, with the three labels that decide it."""
+    as_of = reporting_date(as_of)
     return build_view(Catalog(spark, source), settings, as_of).select(
         "profile_id", "macro_segment", "audience_type", "ces_score", "engagement_level", "persona_overlay"
     )
 
 
 def tier_bounds(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """The numeric range behind each customer's tiers and engagement level, for display and filters."""
+    as_of = reporting_date(as_of)
     return build_view(Catalog(spark, source), settings, as_of).select("profile_id", *segments.BOUND_COLUMNS)
 
 

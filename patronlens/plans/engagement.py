@@ -14,37 +14,40 @@ from patronlens.operators.joins import attach_summary, lookup_join
 from patronlens.operators.ordering import with_position
 from patronlens.plans.inputs import read_community
 from patronlens.scratch import materialize
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sources import Catalog, Source
 
 EVENT_COLUMNS = ("profile_id", "event_date", "event_name", "base_weight")
 
 
 def engagement_scores(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """Every active member's engagement from 0 to 100 and its level, highest first.
 
     The scale runs from the least to the most engaged member. If all are equal there is no scale:
     the score is null and the level Very Low.
     """
+    as_of = reporting_date(as_of)
     scores = score_members(read_community(Catalog(spark, source)), settings, as_of)
     return scores.select("profile_id", "ces_score", "engagement_level").orderBy(F.desc("ces_score"), "profile_id")
 
 
 def engagement_events(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """One row per weighted event of a member, from 90 days before ``as_of`` onwards."""
+    as_of = reporting_date(as_of)
     community = read_community(Catalog(spark, source))
     events = lookup_join(community.events(since=window_start(as_of)), community.members(), ["profile_id"])
     return one_row_per_event(describe_events(events, settings)).select(*EVENT_COLUMNS)
 
 
 def scored_events(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """How every event is scored: its age, how often the member did the like, and both multipliers."""
+    as_of = reporting_date(as_of)
     community = read_community(Catalog(spark, source))
     events = community.events(since=window_start(as_of))
     # A join to the counts, unlike a window, can spread a busy member's rows over many tasks.
@@ -67,9 +70,10 @@ def scored_events(
 
 
 def raw_engagement_scores(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """Every active member's sum of event scores, with the range over all members that scales it."""
+    as_of = reporting_date(as_of)
     return score_members(read_community(Catalog(spark, source)), settings, as_of).select(
         "profile_id",
         "event_count",
@@ -81,9 +85,10 @@ def raw_engagement_scores(
 
 
 def engagement_ranking(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """A leaderboard of all active members: equal scores share a rank, and all have their own line."""
+    as_of = reporting_date(as_of)
     scores = score_members(read_community(Catalog(spark, source)), settings, as_of)
     listed = with_position(scores.select("profile_id", "ces_score"), F.desc("ces_score"), "profile_id")
     listed = listed.selectExpr("*", "position + 1 AS list_position", "coalesce(ces_score, -1) AS tie")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -36,13 +36,16 @@ def read_buyers(catalog: Catalog) -> DataFrame:
 
 
 def read_customers(
-    catalog: Catalog, settings: TenantSettings = DEFAULT_SETTINGS, order_limit: int | None = None
+    catalog: Catalog,
+    settings: TenantSettings = DEFAULT_SETTINGS,
+    order_limit: int | None = None,
+    analysis_time: datetime | None = None,
 ) -> DataFrame:
     """Every customer's metrics, with the settings as columns. Orders are read once."""
     orders = read_orders(catalog)
     if order_limit is not None:
         orders = first_orders(orders, order_limit)
-    return with_settings(customer_metrics(materialize(order_totals(orders))), settings)
+    return with_settings(customer_metrics(materialize(order_totals(orders)), analysis_time=analysis_time), settings)
 
 
 def read_snapshots(catalog: Catalog, dates: Sequence[date], settings: TenantSettings) -> DataFrame:

@@ -19,15 +19,16 @@ from patronlens.operators.timelines import busiest_stretch
 from patronlens.plans.customers import build_view
 from patronlens.plans.inputs import COMMUNITY_TABLES, read_community, read_members
 from patronlens.scratch import materialize
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sources import Catalog, Source
 
 APPENDED_TABLES = ("shop_orders", *ACTION_TABLES, "contest_entries")
 
 
-def source_audit(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def source_audit(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """Per appended table, the rows with a repeated id, no known member, or a missing, future or
     late time. It fails by name if a table lacks any of its declared columns."""
+    as_of = reporting_date(as_of)
     catalog = Catalog(spark, source)
     catalog.open([*APPENDED_TABLES, "member_profiles"])
     times = dict.fromkeys(APPENDED_TABLES, F.col("created_at")) | {"shop_orders": parse_time(F.col("processed_at"))}
@@ -56,8 +57,9 @@ def source_audit(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_A
     return report.select(F.lit(list(APPENDED_TABLES))[F.col("table")].alias("source_table"), *figures)
 
 
-def event_exclusion_report(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def event_exclusion_report(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """Every row of the action tables under the first reason why it does not count, or as counted."""
+    as_of = reporting_date(as_of)
     community = read_community(Catalog(spark, source))
     needs_entry = F.expr("kind IS NULL AND entry_id IS NOT NULL")
     actions = community.actions.where(~needs_entry).unionByName(
@@ -83,12 +85,13 @@ def event_exclusion_report(spark: SparkSession, source: Source, *, as_of: date =
 
 
 def repeated_row_impact(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """The members whose score or level would change if rows that were loaded twice counted once.
 
     Both scorings come from one pass: every distinct row carries its number of copies.
     """
+    as_of = reporting_date(as_of)
     catalog, since = Catalog(spark, source), events.window_start(as_of)
     catalog.open(COMMUNITY_TABLES)
     in_window = F.col("created_at") >= start_of(since)
@@ -168,13 +171,14 @@ def approx_heavy_profiles(spark: SparkSession, source: Source, *, share: float =
 
 
 def tier_range_mismatches(
-    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
 ) -> DataFrame:
     """For each tier and level, how many of its customers lie outside the range that is shown for it.
 
     The ranges are rounded and ignore revenue overrides, so a campaign that filters by range
     misses these customers.
     """
+    as_of = reporting_date(as_of)
     figures = {
         "frequency": ("f_tier", "frequency"),
         "monetary": ("m_tier", "total_revenue"),

@@ -22,7 +22,7 @@ from patronlens.operators.tenants import resolved_weights, valid_settings, valid
 from patronlens.plans.inputs import COMMUNITY_TABLES, read_community, read_members, read_orders
 from patronlens.scratch import materialize
 from patronlens.session import side_by_side
-from patronlens.settings import DEFAULT_AS_OF
+from patronlens.settings import reporting_date
 from patronlens.sources import Catalog, Source
 
 BY_TENANT = ["tenant_id"]
@@ -83,8 +83,9 @@ def tenant_event_weights(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def tenant_engagement_scores(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def tenant_engagement_scores(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """Engagement scores of all tenants' members, each tenant with its own weights and range."""
+    as_of = reporting_date(as_of)
     return TenantRun(Catalog(spark, source)).scores(as_of).select("tenant_id", *SCORE_COLUMNS)
 
 
@@ -96,8 +97,9 @@ def approx_tenant_tiers(spark: SparkSession, source: Source) -> DataFrame:
     return tiered.select("tenant_id", "profile_id", *figures, "f_tier", "m_tier", "r_tier", "macro_segment")
 
 
-def persona_rollup(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def persona_rollup(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
     """Dashboard totals by tenant, macro segment and persona, with ``ALL`` marking each subtotal."""
+    as_of = reporting_date(as_of)
     levels = ("tenant_id", "macro_segment", "persona_overlay")
     view = TenantRun(Catalog(spark, source)).view(as_of)
     personas = view.groupBy(*levels).agg(

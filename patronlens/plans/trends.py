@@ -16,7 +16,7 @@ from patronlens.operators.segments import with_engagement
 from patronlens.plans.inputs import read_community, read_orders, read_snapshots
 from patronlens.scratch import materialize
 from patronlens.session import side_by_side
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings, month_ends
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, month_ends, reporting_date
 from patronlens.sources import Catalog, Source
 
 
@@ -25,13 +25,14 @@ def segment_transitions(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     months: int = 12,
 ) -> DataFrame:
     """The customers and revenue that moved between macro segments from each month end to the next.
 
     Staying counts as a move, and new customers come from ``None``.
     """
+    as_of = reporting_date(as_of)
     dates = month_ends(as_of, months)
     previous = F.lag("macro_segment", default="None").over(Window.partitionBy("profile_id").orderBy("as_of"))
     moves = read_snapshots(Catalog(spark, source), dates, settings).withColumn("from_segment", previous)
@@ -47,7 +48,7 @@ def revenue_by_prior_segment(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     months: int = 12,
 ) -> DataFrame:
     """Each month's orders by the segment that the buyer was in at the last month end before.
@@ -55,6 +56,7 @@ def revenue_by_prior_segment(
     Today's segments would flatter VIPs, whom those very orders made VIPs. Buyers without an earlier
     snapshot count as ``None`` and anonymous ones as ``Guest``.
     """
+    as_of = reporting_date(as_of)
     dates = month_ends(as_of, months)
     orders = read_orders(Catalog(spark, source)).withColumn("order_month", month_of(F.col("processed_at")))
     periods = materialize(period_totals(orders, dates, ["order_month"]))
@@ -73,11 +75,12 @@ def lifetime_value_backtest(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     months: int = 6,
 ) -> DataFrame:
     """What the lifetime value formula predicted ``months`` ago for the time since, beside what
     those customers really spent."""
+    as_of = reporting_date(as_of)
     then = month_ends(as_of, months + 1)[0]
     customers = _snapshot_with_outcome(Catalog(spark, source), settings, then, as_of)
     horizon_days = F.lit(float(settings.expected_lifespan_years * DAYS_PER_YEAR))
@@ -97,11 +100,12 @@ def engagement_purchase_lift(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     months: int = 3,
 ) -> DataFrame:
     """How much more often customers bought again than their macro segment as a whole, by the
     engagement level that they had ``months`` ago."""
+    as_of = reporting_date(as_of)
     catalog, then = Catalog(spark, source), month_ends(as_of, months + 1)[0]
     customers, scores = side_by_side(
         spark,

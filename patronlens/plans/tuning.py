@@ -23,7 +23,7 @@ from patronlens.operators.tenants import validate_settings
 from patronlens.operators.timelines import median_gaps
 from patronlens.plans.inputs import read_community, read_customers, read_orders
 from patronlens.scratch import materialize
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sources import Catalog, Source
 
 # Low and high revenue cut-off by scenario; None keeps the percentile.
@@ -87,10 +87,11 @@ def weight_what_if(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     scenarios: Mapping[str, Mapping[str, float]] = WEIGHT_SCENARIOS,
 ) -> DataFrame:
     """How many members would move between engagement levels if some weights were changed."""
+    as_of = reporting_date(as_of)
     prefixes = {name: f"scenario_{number}_" for number, name in enumerate(scenarios)}
     changes = {"": {}} | {prefixes[name]: changed for name, changed in scenarios.items()}
     tallies = member_tallies(read_community(Catalog(spark, source)), as_of)
@@ -111,7 +112,7 @@ def scale_what_if(
     source: Source,
     *,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     top_percentile: float = 0.99,
 ) -> DataFrame:
     """How many members would change level if the scale ended at a percentile of the raw scores.
@@ -119,6 +120,7 @@ def scale_what_if(
     The scale ends at the single busiest member, so this shows how far a few outliers hold back
     everyone else.
     """
+    as_of = reporting_date(as_of)
     scores = score_members(read_community(Catalog(spark, source)), settings, as_of)
     capped = attach_summary(scores, exact_quantiles(scores, ["score"], {"top": top_percentile}))
     top = F.round("score_top", 9).cast(scores.schema["score"].dataType)

@@ -13,6 +13,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise SettingsError(SHARED_FOLDER_SETTING, "must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="patronlens-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return _one_machine_folder()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -66,6 +64,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@cache
+def _one_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="patronlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 def _new_folder(spark: SparkSession, prefix: str) -> str:
     folder = OwnedLocation(spark, shared_folder(spark), f"patronlens-{prefix}")
     made = _made_in_scope.get()

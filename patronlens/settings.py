@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import json
+import os
 import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from enum import Enum
 
 from patronlens.errors import SettingsError
 from patronlens.event_kinds import EVENT_KINDS
 
-# Library calls report on this date unless given another, so that their results repeat.
-# The command line reports on today.
-DEFAULT_AS_OF = date(2025, 6, 30)
+# A scheduler can pin the date of all jobs of a run with this environment variable.
+AS_OF_VARIABLE = "PATRONLENS_AS_OF"
 
 
 class Expect(Enum):
@@ -97,6 +97,15 @@ class TenantSettings:
         return [self.engagement_weights.get(kind.weight_key, kind.default_weight) for kind in EVENT_KINDS]
 
 
+def reporting_date(as_of: date | None) -> date:
+    """The given date, or else that in ``PATRONLENS_AS_OF``, or else today in UTC."""
+    pinned = os.environ.get(AS_OF_VARIABLE)
+    try:
+        return as_of or (date.fromisoformat(pinned) if pinned else datetime.now(UTC).date())
+    except ValueError as error:
+        raise SettingsError(AS_OF_VARIABLE, "must be a date such as 2030-01-31") from error
+
+
 def month_ends(through: date, months: int) -> list[date]:
     """The last ``months`` month ends on or before ``through``, oldest first."""
     ends = []

@@ -16,7 +16,7 @@ from patronlens.operators import engagement, events
 from patronlens.operators.joins import lookup_join
 from patronlens.plans.inputs import read_community, read_members
 from patronlens.scratch import materialize, output_folder
-from patronlens.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, TenantSettings
+from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sinks import StoredTable, merge_all, merge_by_key
 from patronlens.sources import Catalog, Source
 from patronlens.streaming.runner import first_sightings, run_stream
@@ -51,7 +51,7 @@ def stream_engagement_scores(
     *,
     output: str | None = None,
     settings: TenantSettings = DEFAULT_SETTINGS,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the engagement scores of one day current as actions stream in.
@@ -59,6 +59,7 @@ def stream_engagement_scores(
     Each batch is added to the stored tallies, and all scores are derived from those afresh: a new
     event can raise the multiplier of earlier ones, and a new extreme rescales everybody.
     """
+    as_of = reporting_date(as_of)
     catalog, folder = Catalog(spark, source), f"{output_folder(spark, output)}/score_stream/{as_of}"
     community, since = read_community(catalog), events.window_start(as_of)
     tallies, scores = StoredTable(spark, f"{folder}/tallies"), StoredTable(spark, f"{folder}/scores")

@@ -18,7 +18,7 @@ from patronlens.operators.frames import union_all
 from patronlens.operators.joins import lookup_join
 from patronlens.plans.inputs import read_members
 from patronlens.scratch import materialize, output_folder
-from patronlens.settings import DEFAULT_AS_OF
+from patronlens.settings import reporting_date
 from patronlens.sinks import StoredTable
 from patronlens.sources import Catalog, Source
 from patronlens.streaming.runner import run_stream
@@ -49,7 +49,7 @@ def stream_contest_comments(
     source: Source,
     *,
     output: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Credit members' comments to contest entries as both stream in, whichever arrives first.
@@ -57,6 +57,7 @@ def stream_contest_comments(
     A pair is stored in the batch that brings its later half. Comments count from the start of the
     window of ``as_of``.
     """
+    as_of = reporting_date(as_of)
     catalog, folder = Catalog(spark, source), f"{output_folder(spark, output)}/contest_stream"
     members, credited = read_members(catalog), StoredTable(spark, f"{folder}/credits")
     seen_comments, seen_entries = StoredTable(spark, f"{folder}/comments"), StoredTable(spark, f"{folder}/entries")

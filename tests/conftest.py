@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from patronlens import build_session, scratch_scope
+from patronlens.settings import AS_OF_VARIABLE
 from tests import warehouses
 from tests.support import session_conf
 
@@ -34,6 +35,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def date_of_the_samples():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, f"{warehouses.TODAY:%Y-%m-%d}")
+        yield
+
+
 @pytest.fixture(autouse=True)
 def own_scratch():
     with scratch_scope():
