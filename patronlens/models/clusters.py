@@ -21,7 +21,6 @@ from patronlens.sources import Catalog, Source
 AXES = tuple(f"z_{metric}" for metric in TIERED_METRICS)
 GRID_STEPS = 24
 STARTS = 12
-MOST_PASSES = 50
 SETTLED_SHARE = 0.01
 # Means are cut to this many decimals, which hides the order in which doubles were added.
 DECIMALS = 9
@@ -67,7 +66,8 @@ def fit_centres(points: DataFrame, clusters: int) -> np.ndarray:
     centres = _best_start(np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells]), clusters)
 
     earlier = None
-    for _ in range(MOST_PASSES):
+    # Every pass that moves points lowers the sum of squared distances, so this ends.
+    while True:
         was_in = F.lit(-1) if earlier is None else _nearest(earlier)["cluster"]
         placed = points.select(*AXES, _nearest(centres).alias("nearest"), was_in.alias("was_in"))
         groups = placed.groupBy("nearest.cluster").agg(
@@ -83,7 +83,6 @@ def fit_centres(points: DataFrame, clusters: int) -> np.ndarray:
         farthest = max(group.farthest for group in groups)
         if len(groups) < clusters and farthest.distance > 10.0 ** (-2 * DECIMALS):
             earlier, centres = None, np.vstack([centres, farthest.point])
-    return centres
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -108,12 +107,11 @@ def _best_start(cells: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarr
         while len(centres) < clusters and pull.any():
             centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
             pull = sizes * distances(centres).min(axis=1)
-        for _ in range(MOST_PASSES):
+        cost = np.inf
+        while (lower := sizes @ distances(centres).min(axis=1)) < cost:
             shares = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * sizes
             shares = shares[shares.any(axis=1)]
-            previous, centres = centres, shares @ cells / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
+            cost, centres = lower, shares @ cells / shares.sum(axis=1, keepdims=True)
         return centres
 
     return min((one_run() for _ in range(STARTS)), key=lambda centres: sizes @ distances(centres).min(axis=1))

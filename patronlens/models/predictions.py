@@ -24,23 +24,23 @@ LAPSE_DAYS = 30
 SPENDING_DAYS = 90
 # The ridge penalty is this number divided by that of the customers, so it fades as the data grows.
 PRIOR_CASES = 5
-# A large order after a tiny one counts as at most this many times the usual pace.
-GREATEST_SHARE = 50
 # With this many recent orders, a customer's own record counts as much as the regression.
 HALF_TRUSTED_ORDERS = 50
-FEWEST_CASES = 30
+# A chance stays this far from 0 and 1, which a double could not tell it from.
+SMALLEST_CHANCE = 2.0**-52
 
-# Counts are capped in the features, so that a till account is not extrapolated from.
+# Counts enter through curves that level off, so that a till account is not extrapolated from.
+_LEVELLED = "log1p({scale} * tanh(({value}) / {scale}))".format
 ORDER_FEATURES = (
     "log1p(days_silent)",
-    "least(days_silent, 365) / 365",
+    "tanh(days_silent / 365)",
     "log1p(days_known)",
-    "ln(least(orders, 100))",
+    _LEVELLED(value="orders - 1", scale=100),
     "double(orders = 1)",
-    "log1p(least(days_silent * orders / (days_known + 1), 20))",
-    *[f"log1p(least(orders_{span}, 30))" for span in ORDER_SPANS],
+    _LEVELLED(value="days_silent * orders / (days_known + 1)", scale=20),
+    *[_LEVELLED(value=f"orders_{span}", scale=30) for span in ORDER_SPANS],
 )
-ACTION_FEATURES = tuple(f"log1p(least(actions_{span}, 500))" for span in ACTION_SPANS)
+ACTION_FEATURES = tuple(_LEVELLED(value=f"actions_{span}", scale=500) for span in ACTION_SPANS)
 
 
 def churn_model(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
@@ -50,12 +50,13 @@ def churn_model(spark: SparkSession, source: Source, *, as_of: date | None = Non
     dates = learn_on, predict_on = _learning_dates(as_of, 1, LAPSE_DAYS)
     customers = order_features(read_orders(catalog), dates, LAPSE_DAYS)
     customers = with_action_features(customers, read_actions(catalog), dates)
-    cases = _cases(customers, ORDER_FEATURES + ACTION_FEATURES, "double(later_orders = 0) AS label")
+    cases = _cases(customers, ORDER_FEATURES + ACTION_FEATURES, "double(later_orders = 0) AS label", "0D AS offset")
     log_odds = _fit(cases.where(F.col("as_of") == learn_on), "binomial")
+    chance = SMALLEST_CHANCE + (1 - 2 * SMALLEST_CHANCE) / (1 + F.exp(-log_odds))
     return cases.where(F.col("as_of") == predict_on).select(
         "profile_id",
         F.col("label").cast("boolean").alias("lapsed"),
-        (1 / (1 + F.exp(-log_odds))).alias("lapse_probability"),
+        chance.alias("lapse_probability"),
     )
 
 
@@ -73,9 +74,9 @@ def future_revenue_model(spark: SparkSession, source: Source, *, as_of: date | N
         f"greatest(revenue_{SPENDING_DAYS}, 0) AS recent",
         f"(recent + greatest(revenue, 1) * {SPENDING_DAYS} / (days_known + {SPENDING_DAYS})) / 2 AS pace",
         f"orders_{SPENDING_DAYS} / (orders_{SPENDING_DAYS} + {HALF_TRUSTED_ORDERS}) AS trust",
-        f"least(greatest(later_revenue, 0) / pace, {GREATEST_SHARE}) AS label",
+        "greatest(later_revenue, 0) AS label",
     )
-    cases = _cases(customers, ORDER_FEATURES, "later_revenue", "recent", "pace", "trust", "label")
+    cases = _cases(customers, ORDER_FEATURES, "later_revenue", "recent", "pace", "trust", "label", "ln(pace) AS offset")
     share = F.exp(_fit(cases.where(F.col("as_of") == learn_on), "poisson"))
     predicted = F.expr("trust * recent") + F.expr("(1 - trust) * pace") * share
     return cases.where(F.col("as_of") == predict_on).select(
@@ -94,16 +95,17 @@ def _cases(customers: DataFrame, features: Sequence[str], *columns: str) -> Data
 
 
 def _fit(cases: DataFrame, family: str) -> Column:
-    """The linear predictor of a generalised linear model, within bounds that ``exp`` can take.
+    """The linear predictor of a generalised linear model, without the cases' ``offset``.
 
-    Reweighted least squares needs under ten passes, where gradient methods need dozens. With too
-    little to learn from, everyone gets the smoothed average.
+    Reweighted least squares needs under ten passes, where gradient methods need dozens. Without cases,
+    or with one outcome only, there is nothing to tell apart and everyone gets the smoothed average.
     """
-    size, total, varies = cases.selectExpr("count(*)", "coalesce(sum(label), 0)", "min(label) < max(label)").first()
-    if size < FEWEST_CASES or not varies:
-        mean = (total + 1) / (size + 2)
+    sums = [f"coalesce(sum({term}), 0)" for term in ("label", "exp(offset)")]
+    size, total, exposure, varies = cases.selectExpr("count(*)", *sums, "min(label) < max(label)").first()
+    if not varies:
+        mean = (total + 1) / (exposure + 2)
         return F.log(F.lit(mean / (1 - mean) if family == "binomial" else mean))
-    regression = GeneralizedLinearRegression(family=family, regParam=PRIOR_CASES / size, tol=1e-2)
-    model = regression.fit(cases.select("label", array_to_vector(F.col("inputs")).alias("features")))
+    regression = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=PRIOR_CASES / size, tol=1e-2)
+    model = regression.fit(cases.select("label", "offset", array_to_vector(F.col("inputs")).alias("features")))
     terms = [f"inputs[{number}] * {weight!r}D" for number, weight in enumerate(model.coefficients.toArray().tolist())]
-    return F.expr(f"greatest(least({' + '.join(terms)} + {model.intercept!r}D, 15), -15)")
+    return F.expr(f"{' + '.join(terms)} + {model.intercept!r}D")

@@ -85,7 +85,9 @@ def test_learned_weights_solve_the_ridge_problem(request, spark, tables):
     points = sql_rows(
         folder,
         """
-        SELECT profile_id, event_name, [1.0, 1.2, 1.4, 1.6, 1.7][1 + least(floor(log2(count(*)))::INT, 4)]
+        SELECT profile_id, event_name,
+            CASE WHEN count(*) = 1 THEN 1.0 WHEN count(*) <= 3 THEN 1.2 WHEN count(*) <= 7 THEN 1.4
+                WHEN count(*) <= 15 THEN 1.6 ELSE 1.7 END
             * sum(CASE WHEN age <= 3 THEN 1.5 WHEN age <= 14 THEN 1.2 WHEN age <= 30 THEN 1.0 ELSE 0.7 END)
         FROM (SELECT *, DATE '2025-05-31' - event_date AS age FROM member_events)
         WHERE age BETWEEN 0 AND 90 GROUP BY profile_id, event_name
