@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ LEVEL_RANGES = {
     "Very Low": (1, 20),
     NOT_ACTIVE: (0, 0),
 }
+# A score that lies exactly on the edge of a level may come out this much below it when scaled.
+DIVISION_NOISE = 1e-11
 
 
 def event_name(kind: Column) -> Column:
@@ -49,36 +53,45 @@ def frequency_tenths(events: Column) -> Column:
     return _banded(events, FREQUENCY_TENTHS, MOST_FREQUENT_TENTHS)
 
 
-def literal_weights(weights: Sequence[float]) -> dict[str, Column]:
-    """The columns of ``decimal_weights`` for one tenant. Small whole weights stay integers."""
+def literal_weights(weights: Sequence[float]) -> Column:
+    """The ``split_weights`` of one tenant. Small whole weights stay integers."""
     if all(weight == int(weight) and abs(weight) <= 100 for weight in weights):
-        return {"weights": F.lit([int(weight) for weight in weights]), "weight_unit": F.lit(1.0)}
-    return decimal_weights(F.lit([float(weight) for weight in weights]))
+        whole = F.lit([int(weight) for weight in weights])
+        return F.struct(whole.alias("exact"), F.lit(None).cast("array<double>").alias("other"))
+    return split_weights(F.lit([float(weight) for weight in weights]))
 
 
-def decimal_weights(weights: Column) -> dict[str, Column]:
-    """An array of weights as decimals that add up exactly, and the unit that they count in.
+def split_weights(weights: Column) -> Column:
+    """An array of weights as two arrays, with no weight rounded.
 
-    The unit is 1 unless the weights are too large or too small for twelve decimals. Scaled scores
-    do not depend on it, so no choice of weights can overflow a run that other tenants share.
+    Those that a decimal holds as they are, such as 0.1, are in ``exact`` and add up without error. Any
+    ``other``, such as 1e14 or a third, stays a double. Each array has 0 or null in the other's places.
     """
-    largest = F.array_max(F.transform(weights, lambda weight: F.abs(weight)))
-    ordinary = (largest == 0) | largest.between(1e-3, 1e4)
-    unit = F.when(ordinary, 1.0).otherwise(F.pow(10.0, F.floor(F.log10(largest + 1e-300))))
-    return {
-        "weights": F.transform(weights, lambda weight: (weight / unit).cast("decimal(17,12)")),
-        "weight_unit": unit,
-    }
 
+    def as_decimal(weight: Column) -> Column:
+        decimal = weight.try_cast("decimal(17,12)")
+        return F.when(decimal.cast("double") == weight, decimal)
 
-def score_of_points(weighted_points: Column) -> Column:
-    """Weighted points as an exact score, with room left for scaling it without losing digits."""
-    return weighted_points.cast("decimal(30,12)") * F.lit(Decimal("0.01"))
+    return F.struct(
+        F.transform(weights, lambda weight: F.coalesce(as_decimal(weight), F.lit(Decimal(0)))).alias("exact"),
+        F.transform(weights, lambda weight: F.when(as_decimal(weight).isNull(), weight)).alias("other"),
+    )
+
+
+def kind_score(points: Column) -> Column:
+    """The score of one row's points, by its ``kind`` and ``weights``."""
+    return _score_of(F.expr("weights.exact[kind]") * points, [F.expr("weights.other[kind]") * points])
+
+
+def summed_score(points: Column, weights: str = "weights") -> Column:
+    """The score of a group's points. Doubles are added kind by kind, so their order is always the same."""
+    of_kinds = [F.expr(f"if(kind = {kind}, {weights}.other[{kind}], NULL)") for kind in range(len(EVENT_KINDS))]
+    return _score_of(F.sum(F.expr(f"{weights}.exact[kind]") * points), [F.sum(weight * points) for weight in of_kinds])
 
 
 def scaled_score(score: Column, lowest: Column, highest: Column) -> Column:
     """Where a score lies in its range, from 0 to 100; null if the range is a single value."""
-    return ratio(score - lowest, highest - lowest) * 100
+    return F.nanvl(ratio(score - lowest, highest - lowest) * 100, F.lit(None))
 
 
 def whole_score(scaled: Column) -> Column:
@@ -87,12 +100,22 @@ def whole_score(scaled: Column) -> Column:
 
 
 def engagement_level(score: Column, lowest: Column, highest: Column) -> Column:
-    """The level of the exact scaled score, so 80.6 is shown as 81 and is still only High."""
-    percent = F.when(highest > lowest, F.call_function("div", (score - lowest) * 100, highest - lowest))
+    """The level of the unrounded scaled score, so 80.6 is shown as 81 and is still only High."""
+    percent = F.floor(scaled_score(score, lowest, highest) + DIVISION_NOISE)
     ceilings = {LEVEL_RANGES[level][1]: level for level in ("Very Low", "Low", "Medium", "High")}
     return _banded(F.coalesce(percent, F.lit(0)), ceilings, "Very High")
 
 
+def level_rank(level: Column) -> Column:
+    """A number that rises with the level."""
+    return F.array_position(F.lit(list(reversed(LEVEL_RANGES))), level)
+
+
+def _score_of(exact_points: Column, other_points: Sequence[Column]) -> Column:
+    exact = (exact_points.cast("decimal(32,12)") * F.lit(Decimal("0.01"))).cast("double")
+    return exact + reduce(add, [F.coalesce(points, F.lit(0.0)) for points in other_points]) / 100
+
+
 def _banded(value: Column, results_up_to: dict[int, object], beyond: object) -> Column:
     (first_limit, first_result), *rest = results_up_to.items()
     result = F.when(value <= first_limit, first_result)

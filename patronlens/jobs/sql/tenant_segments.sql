@@ -3,7 +3,7 @@ WITH joined AS (
         [round_even(cut, 0)::BIGINT FOR cut IN f] AS f_int,
         [round_even(cut, 0)::BIGINT FOR cut IN m] AS m_int,
         [round_even(cut, 0)::BIGINT FOR cut IN r] AS r_int,
-        20 * coalesce(list_position(['Very Low', 'Low', 'Medium', 'High', 'Very High'], engagement_level), 0) AS top
+        coalesce(engagement_level IN ('High', 'Very High'), FALSE) AS is_engaged
     FROM tenant_customers c LEFT JOIN tenant_engagement_scores USING (tenant_id, profile_id)
 )
 SELECT tenant_id, profile_id, first_purchase_date, last_purchase_date, frequency, total_revenue, recency_days,
@@ -11,11 +11,11 @@ SELECT tenant_id, profile_id, first_purchase_date, last_purchase_date, frequency
     round_even(total_revenue * 100, 0) / 100 AS historical_cltv, round_even(per_order * 100, 0) / 100 AS aov,
     predicted_cltv, format('{}_{}_Purchase {}', macro_segment, audience_type, purchase_tier) AS name_of_segment,
     ces_score, engagement_level,
-    CASE WHEN top >= 80 AND audience_type = 'Returning' THEN
+    CASE WHEN is_engaged AND audience_type = 'Returning' THEN
             CASE macro_segment WHEN 'VIP' THEN 'Champions' WHEN 'Loyal' THEN 'Community Builders'
                 ELSE 'Emotionally Engaged | Not Buying' END
-        WHEN top < 80 AND macro_segment = 'VIP' THEN 'High Value | Silent'
-        WHEN top < 80 AND macro_segment = 'At Risk' AND audience_type = 'Inactive' THEN 'Cold'
+        WHEN NOT is_engaged AND macro_segment = 'VIP' THEN 'High Value | Silent'
+        WHEN NOT is_engaged AND macro_segment = 'At Risk' AND audience_type = 'Inactive' THEN 'Cold'
         ELSE format('{} {} ({})', macro_segment, audience_type, engagement_level) END AS persona_overlay,
     CASE f_tier WHEN 'High' THEN f_int[2] WHEN 'Medium' THEN f_int[1] ELSE 0 END AS frequency_min,
     CASE f_tier WHEN 'Medium' THEN f_int[2] - 1 WHEN 'Low' THEN f_int[1] - 1 END AS frequency_max,
@@ -23,5 +23,5 @@ SELECT tenant_id, profile_id, first_purchase_date, last_purchase_date, frequency
     CASE m_tier WHEN 'Medium' THEN m_int[2] - 1 WHEN 'Low' THEN m_int[1] - 1 END AS monetary_max,
     CASE r_tier WHEN 'Low' THEN r_int[2] + 1 WHEN 'Medium' THEN r_int[1] + 1 ELSE 0 END AS recency_min,
     CASE r_tier WHEN 'Medium' THEN r_int[2] WHEN 'High' THEN r_int[1] END AS recency_max,
-    greatest(top - 19, 0)::BIGINT AS ces_min, top::BIGINT AS ces_max
-FROM joined
+    ces_min, ces_max
+FROM joined JOIN level_ranges ON level = engagement_level

@@ -53,31 +53,22 @@ def tally_points(prefix: str = "") -> Column:
 
 
 def with_weights(frame: DataFrame, settings: TenantSettings) -> DataFrame:
-    return frame.withColumns(scoring.literal_weights(settings.weights))
+    return frame.withColumn("weights", scoring.literal_weights(settings.weights))
 
 
 def weighted_score(prefix: str = "", weights: str = "weights") -> Column:
-    """The exact score of a group of tallies, by the array in their ``weights`` column."""
-    return scoring.score_of_points(F.sum(F.expr(f"{weights}[kind]") * tally_points(prefix)))
-
-
-def as_double(score: Column | str) -> Column:
-    """An exact score as a plain number, in a frame that carries its ``weight_unit``."""
-    return (F.col(score) if isinstance(score, str) else score).cast("double") * F.col("weight_unit")
+    """The score of a group of tallies, by their ``weights`` column."""
+    return scoring.summed_score(tally_points(prefix), weights)
 
 
 def score_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum each member's tallies, which carry their weights, and scale the sums within each group."""
-    sums = tallies.groupBy(*by, "profile_id").agg(
-        F.sum("events").alias("event_count"),
-        weighted_score().alias("score"),
-        F.max("weight_unit").alias("weight_unit"),
-    )
-    return scale_scores(sums, by).withColumn("raw_score", as_double("score"))
+    sums = tallies.groupBy(*by, "profile_id").agg(F.sum("events").alias("event_count"), weighted_score().alias("score"))
+    return scale_scores(sums, by).withColumn("raw_score", F.col("score"))
 
 
 def scale_scores(sums: DataFrame, by: Sequence[str] = (), prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """Place each exact ``score`` between its group's least and greatest, and give it a level.
+    """Place each ``score`` between its group's least and greatest, and give it a level.
 
     Several scorings of the same members are scaled in one pass, as columns ``<prefix>score``.
     """

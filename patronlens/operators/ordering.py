@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,3 +29,15 @@ def with_position(frame: DataFrame, *order: Column | str) -> DataFrame:
     )
     shifted = attach_summary(numbered, shifts, ["sort_range"])
     return shifted.select(*frame.columns, (F.col("number") + F.col("shift")).alias("position"), "positions")
+
+
+def top_ranks(frame: DataFrame, group: str, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
+    """The first ``limit`` rows of each group, ranked from 1 in the column ``name``. No task gets a whole group."""
+    # Up to this threshold Spark itself cuts each task's rows down before the shuffle.
+    if limit <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    else:
+        listed = with_position(frame, group, *order)
+        firsts = listed.groupBy(group).agg(F.min("position").alias("first_position"))
+        ranked = attach_summary(listed, firsts, [group]).withColumn(name, F.expr("position - first_position + 1"))
+    return ranked.where(F.col(name) <= limit).select(*frame.columns, F.col(name).cast("int"))

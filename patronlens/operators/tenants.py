@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.event_kinds import EVENT_KINDS
-from patronlens.functions.scoring import decimal_weights
+from patronlens.functions.scoring import split_weights
 from patronlens.settings import ALL_SETTINGS, DEFAULT_SETTINGS, REQUIRED_SETTINGS, SETTING_COLUMNS, Expect
 
 _OBJECT = "map<string,variant>"
+# A string with the colon that makes it a key, what lies between strings, or an unmatched quote.
+_JSON_PART = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*:)?|[^"]+|"'
+_KEY_NUMBER_DIGITS = 10
 
 
 def validate_settings(configs: DataFrame) -> DataFrame:
@@ -19,7 +22,8 @@ def validate_settings(configs: DataFrame) -> DataFrame:
 
     ``given_weights`` holds the payload's weight for each event kind, null where it gives none.
     """
-    parsed = configs.select("tenant_id", _json_object(F.col("payload")).alias("given"))
+    # Going through a generator keeps later filters from each parsing the payload again.
+    parsed = configs.select("tenant_id", F.explode(F.array(_json_object(F.col("payload")))).alias("given"))
     given = F.col("given")
     faults = [
         F.when(~_is_acceptable(given[key], expect, required=key in REQUIRED_SETTINGS), key)
@@ -31,7 +35,7 @@ def validate_settings(configs: DataFrame) -> DataFrame:
         key: F.coalesce(given[key].try_cast(kind), F.lit(getattr(DEFAULT_SETTINGS, key)).cast(kind))
         for key, kind in SETTING_COLUMNS.items()
     }
-    weights = given["engagement_weights"].try_cast("map<string,double>")
+    weights = _members(given["engagement_weights"]).try_cast("map<string,double>")
     values["given_weights"] = F.transform(F.lit([kind.weight_key for kind in EVENT_KINDS]), lambda key: weights[key])
     is_valid = F.col("error").isNull()
     return checked.select("tenant_id", "error", *[F.when(is_valid, value).alias(key) for key, value in values.items()])
@@ -48,8 +52,7 @@ def valid_settings(validated: DataFrame) -> DataFrame:
 
 
 def valid_weights(validated: DataFrame) -> DataFrame:
-    weights = decimal_weights(resolved_weights())
-    return validated.where("error IS NULL").withColumns(weights).select("tenant_id", *weights)
+    return validated.where("error IS NULL").select("tenant_id", split_weights(resolved_weights()).alias("weights"))
 
 
 def _json_object(text: Column) -> Column:
@@ -58,9 +61,34 @@ def _json_object(text: Column) -> Column:
     Spark's parser ignores whatever follows the first value. Only a text with nothing after its
     value can be closed both by a bracket and by a brace, so it is parsed both ways.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", _OBJECT))
+    numbered = _with_numbered_keys(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), numbered, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), numbered, F.lit("}")))
+    return F.when(in_array.isNotNull(), _members(F.try_variant_get(in_object, "$.value", "variant")))
+
+
+def _with_numbered_keys(text: Column) -> Column:
+    """Spark's parser refuses an object that repeats a key, so each key gets its position put in front."""
+
+    def numbered(part: Column, position: Column) -> Column:
+        number = F.lpad(position.cast("string"), _KEY_NUMBER_DIGITS, "0")
+        return F.when(part.startswith('"') & part.endswith(":"), F.overlay(part, number, 2, 0)).otherwise(part)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_JSON_PART), 0), numbered), "")
+
+
+def _members(value: Column) -> Column:
+    """An object with numbered keys as a map from each plain key to its last value; null for anything else."""
+
+    def plain(key: Column) -> Column:
+        return F.substr(key, F.lit(_KEY_NUMBER_DIGITS + 1))
+
+    def put(members: Column, entry: Column) -> Column:
+        others = F.map_filter(members, lambda key, _: key != plain(entry["key"]))
+        return F.map_concat(others, F.create_map(plain(entry["key"]), entry["value"]))
+
+    # A variant holds its keys in ascending order, which here is their order in the text.
+    return F.aggregate(F.map_entries(value.try_cast(_OBJECT)), F.create_map().cast(_OBJECT), put)
 
 
 def _is_acceptable(value: Column, expect: Expect, required: bool) -> Column:
@@ -70,7 +98,7 @@ def _is_acceptable(value: Column, expect: Expect, required: bool) -> Column:
 
 def _meets(value: Column, expect: Expect) -> Column:
     if expect is Expect.WEIGHTS:
-        all_numbers = F.forall(F.map_values(value.try_cast(_OBJECT)), lambda each: _meets(each, Expect.NUMBER))
+        all_numbers = F.forall(F.map_values(_members(value)), lambda each: _meets(each, Expect.NUMBER))
         return F.coalesce(all_numbers, F.lit(False))
     json_type = F.schema_of_variant(value)
     if expect is Expect.INTEGER:

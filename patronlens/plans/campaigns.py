@@ -33,10 +33,12 @@ def vip_candidates(spark: SparkSession, source: Source, *, settings: TenantSetti
 def upcoming_lapses(spark: SparkSession, source: Source, *, days: int = 7) -> DataFrame:
     """Every tenant's customers who turn Inactive within ``days`` unless they order again.
 
-    ``value_at_stake`` is the part of their predicted value that the churn penalty then takes.
+    ``value_at_stake`` is the part of their predicted value that the churn penalty then takes. A
+    customer without a dated order never lapses.
     """
     customers = with_lifetime_value(with_audience(TenantRun(Catalog(spark, source)).metrics()))
-    due = customers.where(F.col("expected_cycle_days").between(F.col("recency_days"), F.col("recency_days") + days - 1))
+    dated = customers.where("last_purchase_date IS NOT NULL")
+    due = dated.where(F.col("expected_cycle_days").between(F.col("recency_days"), F.col("recency_days") + days - 1))
     return due.select(
         "tenant_id",
         "profile_id",
@@ -67,4 +69,4 @@ def fading_members(
     level = scoring.engagement_level(F.col("later_score"), F.col("lowest"), F.col("highest"))
     later_level = F.when(F.col("later_score").isNull(), scoring.NOT_ACTIVE).otherwise(level)
     levels = scale_scores(sums).select("profile_id", "ces_score", "engagement_level", later_level.alias("later_level"))
-    return levels.where("later_level <> engagement_level")
+    return levels.where(scoring.level_rank(F.col("later_level")) < scoring.level_rank(F.col("engagement_level")))

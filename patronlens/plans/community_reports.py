@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronlens.functions.columns import named, ratio, report_total, sums_of
-from patronlens.functions.scoring import WINDOW_DAYS, event_name, score_of_points
+from patronlens.functions.scoring import WINDOW_DAYS, event_name, kind_score
 from patronlens.functions.times import month_of, start_of
 from patronlens.operators.engagement import (
-    as_double,
     member_tallies,
     score_members,
     tally_events,
@@ -65,17 +64,16 @@ def engagement_drivers(
         last_date=F.max("event_date"),
     )
     kinds = with_weights(tallies, settings).withColumns(
-        {"points": F.expr("weights[kind]") * tally_points(), "name": event_name(F.col("kind"))}
+        {"score": kind_score(tally_points()), "name": event_name(F.col("kind"))}
     )
-    members = kinds.groupBy("profile_id", "weight_unit").agg(
+    return kinds.groupBy("profile_id").agg(
         F.count("*").alias("event_kinds"),
         F.sum("new_days").alias("active_days"),
         F.max("last_date").alias("last_event_date"),
-        F.min_by("name", F.struct(-F.col("points"), "name")).alias("top_event_name"),
-        as_double(score_of_points(F.max("points"))).alias("top_score"),
-        ratio(F.max("points"), F.sum("points")).alias("top_share"),
+        F.min_by("name", F.struct(-F.col("score"), "name")).alias("top_event_name"),
+        F.max("score").alias("top_score"),
+        ratio(F.max("score"), weighted_score()).alias("top_share"),
     )
-    return members.drop("weight_unit")
 
 
 def event_kind_summary(
@@ -86,7 +84,7 @@ def event_kind_summary(
     catalog = Catalog(spark, source)
     tallies = with_weights(member_tallies(read_community(catalog), as_of), settings)
     flagged = tallies.join(read_buyers(catalog).withColumn("is_customer", F.lit(True)), "profile_id", "left")
-    kinds = flagged.groupBy("kind", "weight_unit").agg(
+    kinds = flagged.groupBy("kind").agg(
         F.sum("events").alias("event_count"),
         F.count("*").alias("members"),
         F.count("is_customer").alias("customers"),
@@ -97,7 +95,7 @@ def event_kind_summary(
         "event_count",
         "members",
         "customers",
-        as_double("score").alias("total_score"),
+        F.col("score").alias("total_score"),
         ratio(F.col("score"), report_total("score")).alias("score_share"),
     )
 

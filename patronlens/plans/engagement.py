@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions import scoring
-from patronlens.operators.engagement import as_double, describe_events, score_members, tally_events, with_weights
+from patronlens.operators.engagement import describe_events, score_members, tally_events, with_weights
 from patronlens.operators.events import one_row_per_event, window_start
 from patronlens.operators.joins import attach_summary, lookup_join
 from patronlens.operators.ordering import with_position
@@ -56,14 +56,13 @@ def scored_events(
 
     days_since = F.datediff(F.lit(as_of), "event_date")
     recency, frequency = scoring.recency_tenths(days_since), scoring.frequency_tenths(F.col("events"))
-    points = F.expr("weights[kind]") * (recency * frequency)
     scored = describe_events(counted, settings).select(
         *EVENT_COLUMNS,
         days_since.alias("days_since"),
         (recency / 10).alias("recency_mult"),
         F.col("events").alias("event_frequency"),
         (frequency / 10).alias("frequency_mult"),
-        (as_double(points) / 100).alias("event_score"),
+        scoring.kind_score(recency * frequency).alias("event_score"),
         "occurrences",
     )
     return one_row_per_event(scored)
@@ -78,8 +77,8 @@ def raw_engagement_scores(
         "profile_id",
         "event_count",
         "raw_score",
-        as_double("lowest").alias("min_score"),
-        as_double("highest").alias("max_score"),
+        F.col("lowest").alias("min_score"),
+        F.col("highest").alias("max_score"),
         "scaled_score",
     )
 

@@ -12,7 +12,7 @@ from patronlens.functions.columns import sums_of
 from patronlens.functions.parsing import parse_time
 from patronlens.functions.times import end_of, start_of
 from patronlens.operators import events
-from patronlens.operators.engagement import as_double, scale_scores, tally, tally_events, weighted_score, with_weights
+from patronlens.operators.engagement import scale_scores, tally, tally_events, weighted_score, with_weights
 from patronlens.operators.frames import in_one_wave, union_all, with_empty_cells, with_variants
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.timelines import busiest_stretch
@@ -111,15 +111,15 @@ def repeated_row_impact(
     once = F.coalesce("distinct_entry_rows", F.lit(1))
     tallies = tally_events(all_events, as_of, **tally(as_of, once, "clean_"))
     tallies = with_weights(tallies.join(events.scored_members(profiles), "profile_id"), settings)
-    sums = tallies.groupBy("profile_id", "weight_unit").agg(
+    sums = tallies.groupBy("profile_id").agg(
         weighted_score().alias("score"), weighted_score("clean_").alias("clean_score")
     )
     unchanged = " AND ".join(f"{name} <=> clean_{name}" for name in ("score", "ces_score", "engagement_level"))
     changed = scale_scores(sums, prefixes=("", "clean_")).where(f"NOT ({unchanged})")
     return changed.select(
         "profile_id",
-        as_double("score").alias("raw_score"),
-        as_double("clean_score").alias("clean_raw_score"),
+        F.col("score").alias("raw_score"),
+        F.col("clean_score").alias("clean_raw_score"),
         "ces_score",
         "clean_ces_score",
         "engagement_level",

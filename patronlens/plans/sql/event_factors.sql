@@ -1,8 +1,9 @@
 -- The events of the current window with both multipliers and their score, all as exact decimals.
 SELECT tenant_id, profile_id, event_date, event_name, weight, DATE '2025-06-30' - event_date AS age,
     count(*) OVER (PARTITION BY profile_id, event_name) AS repeats,
-    [1.5, 1.2, 1.0, 0.7][1 + len([edge FOR edge IN [3, 14, 30] IF age > edge])] AS by_age,
-    [1.0, 1.2, 1.4, 1.6, 1.7][1 + least(floor(log2(repeats))::INT, 4)] AS by_repeats,
+    CASE WHEN age <= 3 THEN 1.5 WHEN age <= 14 THEN 1.2 WHEN age <= 30 THEN 1.0 ELSE 0.7 END AS by_age,
+    CASE WHEN repeats = 1 THEN 1.0 WHEN repeats <= 3 THEN 1.2 WHEN repeats <= 7 THEN 1.4
+        WHEN repeats <= 15 THEN 1.6 ELSE 1.7 END AS by_repeats,
     weight * by_age * by_repeats AS score
 FROM member_events
 WHERE event_date >= DATE '2025-04-01'

@@ -4,9 +4,10 @@ WITH placed AS (
     FROM raw_engagement_scores JOIN engagement_scores USING (profile_id)
 )
 SELECT engagement_level AS from_level,
-    ['Very Low', 'Low', 'Medium', 'High', 'Very High'][
-        1 + len([edge FOR edge IN [21, 41, 61, 81] IF width > 0 AND above * 100 >= edge * width])
-    ] AS to_level,
+    CASE WHEN width = 0 THEN 'Very Low'
+        WHEN above * 100 >= 81 * width THEN 'Very High' WHEN above * 100 >= 61 * width THEN 'High'
+        WHEN above * 100 >= 41 * width THEN 'Medium' WHEN above * 100 >= 21 * width THEN 'Low' ELSE 'Very Low'
+    END AS to_level,
     count(*) AS members
 FROM placed
 GROUP BY from_level, to_level

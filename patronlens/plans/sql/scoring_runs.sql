@@ -19,9 +19,10 @@ WITH events AS (
     SELECT 'commerce', DATE '2025-06-30', * REPLACE (if(event_name ~ '(Redeem|Purchase).*', 20, weight) AS weight)
     FROM member_events
 ), factors AS (
-    SELECT *, count(*) OVER (PARTITION BY run, as_of, profile_id, event_name) AS repeats,
-        [1.5, 1.2, 1.0, 0.7][1 + len([edge FOR edge IN [3, 14, 30] IF as_of - event_date > edge])] AS by_age,
-        [1.0, 1.2, 1.4, 1.6, 1.7][1 + least(floor(log2(repeats))::INT, 4)] AS by_repeats
+    SELECT *, count(*) OVER (PARTITION BY run, as_of, profile_id, event_name) AS repeats, as_of - event_date AS age,
+        CASE WHEN age <= 3 THEN 1.5 WHEN age <= 14 THEN 1.2 WHEN age <= 30 THEN 1.0 ELSE 0.7 END AS by_age,
+        CASE WHEN repeats = 1 THEN 1.0 WHEN repeats <= 3 THEN 1.2 WHEN repeats <= 7 THEN 1.4
+            WHEN repeats <= 15 THEN 1.6 ELSE 1.7 END AS by_repeats
     FROM events
     WHERE event_date >= as_of - 90
 ), sums AS (
@@ -33,7 +34,7 @@ WITH events AS (
     WINDOW peers AS (PARTITION BY run, as_of)
 )
 SELECT run, as_of, profile_id, total::DOUBLE AS raw_score, round(round(above / width, 9))::BIGINT AS ces_score,
-    ['Very Low', 'Low', 'Medium', 'High', 'Very High'][
-        1 + len([edge FOR edge IN [21, 41, 61, 81] IF above >= edge * width])
-    ] AS engagement_level
+    CASE WHEN above >= 81 * width THEN 'Very High' WHEN above >= 61 * width THEN 'High'
+        WHEN above >= 41 * width THEN 'Medium' WHEN above >= 21 * width THEN 'Low' ELSE 'Very Low'
+    END AS engagement_level
 FROM sums

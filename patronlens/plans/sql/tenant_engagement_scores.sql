@@ -7,7 +7,7 @@ WITH sums AS (
     WINDOW peers AS (PARTITION BY tenant_id)
 )
 SELECT tenant_id, profile_id, total::DOUBLE AS raw_score, round(round(above / width, 9))::BIGINT AS ces_score,
-    ['Very Low', 'Low', 'Medium', 'High', 'Very High'][
-        1 + len([edge FOR edge IN [21, 41, 61, 81] IF above >= edge * width])
-    ] AS engagement_level
+    CASE WHEN above >= 81 * width THEN 'Very High' WHEN above >= 61 * width THEN 'High'
+        WHEN above >= 41 * width THEN 'Medium' WHEN above >= 21 * width THEN 'Low' ELSE 'Very Low'
+    END AS engagement_level
 FROM sums

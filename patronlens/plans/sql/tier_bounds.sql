@@ -6,13 +6,13 @@ WITH ranges AS (
             ELSE [0, m.low_int - 1] END AS money,
         CASE r_tier WHEN 'High' THEN [0, r.low_int] WHEN 'Medium' THEN [r.low_int + 1, r.high_int]
             ELSE [r.high_int + 1, NULL] END AS age,
-        20 * coalesce(list_position(['Very Low', 'Low', 'Medium', 'High', 'Very High'], engagement_level), 0) AS top
-    FROM rfm_tiers JOIN customer_personas USING (profile_id)
+        ces_min, ces_max
+    FROM rfm_tiers JOIN customer_personas USING (profile_id) JOIN level_ranges ON level = engagement_level
     JOIN rfm_thresholds f ON f.metric = 'frequency'
     JOIN rfm_thresholds m ON m.metric = 'total_revenue'
     JOIN rfm_thresholds r ON r.metric = 'recency_days'
 )
 SELECT profile_id, orders[1] AS frequency_min, orders[2] AS frequency_max, money[1] AS monetary_min,
     money[2] AS monetary_max, age[1] AS recency_min, age[2] AS recency_max,
-    greatest(top - 19, 0)::BIGINT AS ces_min, top::BIGINT AS ces_max
+    ces_min, ces_max
 FROM ranges

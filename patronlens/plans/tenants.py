@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.event_kinds import EVENT_KINDS
 from patronlens.functions.scoring import event_name
 from patronlens.operators.engagement import SCORE_COLUMNS, member_tallies, score_tallies
 from patronlens.operators.joins import lookup_join
+from patronlens.operators.ordering import top_ranks
 from patronlens.operators.orders import customer_metrics, exact_revenue, order_totals
 from patronlens.operators.segments import customer_view, with_cutoffs, with_order_labels, with_tiers
 from patronlens.operators.tenants import resolved_weights, valid_settings, valid_weights, validate_settings
@@ -121,9 +122,7 @@ def winback_targets(spark: SparkSession, source: Source, *, per_tenant: int = 10
     reachable = read_members(catalog, "email").where(F.col("email").contains("@"))
     customers = with_order_labels(TenantRun(catalog).customers())
     lapsed = customers.where("audience_type = 'Inactive' AND predicted_cltv > 0")
-    # Spark applies a rank limit of up to 1,000 before the shuffle, so no task gets a whole tenant.
-    by_value = Window.partitionBy("tenant_id").orderBy(F.desc("predicted_cltv"), "profile_id")
-    ranked = lapsed.join(reachable, "profile_id").withColumn("target_rank", F.row_number().over(by_value))
-    return ranked.where(F.col("target_rank") <= per_tenant).select(
+    by_value = [F.desc("predicted_cltv"), "profile_id"]
+    return top_ranks(lapsed.join(reachable, "profile_id"), "tenant_id", by_value, per_tenant, "target_rank").select(
         "tenant_id", "target_rank", "profile_id", "email", "macro_segment", "recency_days", "predicted_cltv"
     )

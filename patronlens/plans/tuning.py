@@ -97,7 +97,7 @@ def weight_what_if(
     tallies = member_tallies(read_community(Catalog(spark, source)), as_of)
     for prefix, changed in changes.items():
         weights = replace(settings, engagement_weights={**settings.engagement_weights, **changed}).weights
-        tallies = tallies.withColumn(f"{prefix}weights", literal_weights(weights)["weights"])
+        tallies = tallies.withColumn(f"{prefix}weights", literal_weights(weights))
     sums = [weighted_score(weights=f"{prefix}weights").alias(f"{prefix}score") for prefix in changes]
     levels = scale_scores(tallies.groupBy("profile_id").agg(*sums), prefixes=list(changes))
     outcomes = [
@@ -123,8 +123,7 @@ def scale_what_if(
     as_of = reporting_date(as_of)
     scores = score_members(read_community(Catalog(spark, source)), settings, as_of)
     capped = attach_summary(scores, exact_quantiles(scores, ["score"], {"top": top_percentile}))
-    top = F.round("score_top", 9).cast(scores.schema["score"].dataType)
-    to_level = engagement_level(F.col("score"), F.col("lowest"), top)
+    to_level = engagement_level(F.col("score"), F.col("lowest"), F.col("score_top"))
     moves = capped.groupBy(F.col("engagement_level").alias("from_level"), to_level.alias("to_level"))
     return moves.agg(F.count("*").alias("members"))
 

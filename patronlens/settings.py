@@ -81,9 +81,9 @@ class TenantSettings:
 
     @classmethod
     def from_json(cls, payload: str | None) -> TenantSettings:
-        """Read a JSON object. Unknown keys are ignored, and null counts as absent."""
+        """Read a JSON object. Unknown keys are ignored, null is absent, and a repeated key has its last value."""
         try:
-            given = json.loads(payload or "", parse_constant=_refuse_constant, object_pairs_hook=_unique_keys)
+            given = json.loads(payload or "", parse_constant=_refuse_constant)
         except ValueError as error:
             raise SettingsError("payload", f"is not well-formed JSON: {error}") from error
         if not isinstance(given, dict):
@@ -130,11 +130,4 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not a JSON number")
 
 
-def _unique_keys(pairs: list[tuple[str, object]]) -> dict[str, object]:
-    members = dict(pairs)
-    if len(members) < len(pairs):
-        raise ValueError("an object names a key twice")
-    return members
-
-
 DEFAULT_SETTINGS = TenantSettings()

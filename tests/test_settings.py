@@ -40,7 +40,12 @@ FIRST_FAULTS = {
     f"{VALID}, {VALID}": "payload",
     VALID + ', "a": 1': "payload",
     VALID.replace('"', "'"): "payload",
-    VALID[:-1] + ', "vip_purchase_min": 6}': "payload",
+    VALID[:-1] + ', "vip_purchase_min": 6}': None,
+    VALID[:-1] + ', "vip_purchase_min": "6"}': "vip_purchase_min",
+    VALID[:-1] + r', "note": "a\": ", "note": {"b": 1, "b": 2}}': None,
+    '{"top_percentile": 7, ' + VALID[1:]: None,
+    VALID[:-1] + r', "engagement_weights": {"like": "x", "l\u0069ke" : 2}}': None,
+    VALID[:-1] + ', "engagement_weights": {"like": 2, "like": "x"}}': "engagement_weights",
     payload(top_percentile=float("nan")): "payload",
     "{}": "expected_cycle_days",
     payload(expected_cycle_days=30.0, top_percentile=2): "expected_cycle_days",
