@@ -37,10 +37,11 @@ class Environment:
 
 
 def _warehouse(section: Mapping[str, Any]) -> Warehouse:
-    optional = {"format": str, "tables": dict, "options": dict, "files_per_batch": int}
+    optional = {"format": str, "tables": dict, "options": dict, "table_options": dict, "files_per_batch": int}
     given = _section(section, "sources.", required={"location": str}, optional=optional)
     tables = _section(given.pop("tables", {}), "sources.tables.", required={}, optional=dict.fromkeys(SCHEMAS, str))
-    return Warehouse(tables=tables, **given)
+    by_table = _section(given.pop("table_options", {}), "sources.table_options.", {}, dict.fromkeys(SCHEMAS, dict))
+    return Warehouse(tables=tables, table_options=by_table, **given)
 
 
 def _database(section: Mapping[str, Any]) -> Database:

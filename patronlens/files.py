@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder. It can be listed, read and created, but never removed."""
+    """A file or folder. It can be listed, read, created and moved, but never removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -29,6 +29,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self.exists():
@@ -50,11 +54,16 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        created = not self.exists() and self._fs.rename(draft._path, self._path)
+        created = draft.move_to(self)
         if not created:
             draft.remove()
         return created
 
+    def move_to(self, target: Location) -> bool:
+        """Rename this path. Returns False, and replaces nothing, if the target exists."""
+        self._fs.mkdirs(target._path.getParent())
+        return not target.exists() and self._fs.rename(self._path, target._path)
+
 
 class OwnedLocation(Location):
     """A path under a name that this run has just invented, and so the only kind it may remove."""

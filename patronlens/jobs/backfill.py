@@ -99,16 +99,19 @@ def segment_spells(
     """
     as_of = reporting_date(as_of)
     spells = StoredTable(spark, f"{output_folder(spark, output)}/segment_spells")
-    pending = [day for day in month_ends(as_of, months) if not spells.has_batches([day])]
+    wanted = month_ends(as_of, months)
+    first, last = spells.progress.get("first", str(wanted[0])), spells.progress.get("last", "")
+    pending = [day for day in wanted if not first <= str(day) <= last]
     if not pending:
         return spells.read()
-    if spells.exists and month_ends(pending[0], 2)[0] != date.fromisoformat(spells.batches[-1]):
-        raise BatchError(f"the snapshot of {pending[0]} does not follow the last one merged, {spells.batches[-1]}")
+    if spells.exists and str(month_ends(pending[0], 2)[0]) != last:
+        raise BatchError(f"the snapshot of {pending[0]} does not follow the last one merged, {last}")
     with scratch_scope():
         snapshots = read_snapshots(Catalog(spark, source), pending, settings)
         for start in range(0, len(pending), SNAPSHOTS_PER_MERGE):
             dates = pending[start : start + SNAPSHOTS_PER_MERGE]
-            merge_all(spells, snapshots_as_spells(snapshots.where(F.col("as_of").isin(dates))), merge_spells, dates)
+            opened = snapshots_as_spells(snapshots.where(F.col("as_of").isin(dates)))
+            merge_all(spells, opened, merge_spells, progress={"first": first, "last": str(dates[-1])})
     return spells.read()
 
 

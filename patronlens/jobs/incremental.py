@@ -10,46 +10,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.errors import BatchError
+from patronlens.event_kinds import ACTION_TABLES
 from patronlens.functions.columns import sums_of
 from patronlens.functions.scoring import NOT_ACTIVE
-from patronlens.jobs.loads import unseen_batches, unseen_loads
+from patronlens.jobs.loads import unseen_batches, unseen_rows
 from patronlens.operators.engagement import SCORE_COLUMNS, score_tallies, tally_events, with_weights
-from patronlens.operators.events import action_events, dated_actions, profile_events, stack_actions, window_start
-from patronlens.operators.orders import METRIC_COLUMNS, customer_metrics, latest_versions, merge_totals, order_totals
-from patronlens.plans.inputs import read_action_tables, read_community, read_orders
+from patronlens.operators.events import (
+    action_columns,
+    action_events,
+    dated_actions,
+    profile_events,
+    stack_actions,
+    window_start,
+)
+from patronlens.operators.orders import (
+    METRIC_COLUMNS,
+    RAW_ORDER_COLUMNS,
+    customer_metrics,
+    latest_versions,
+    merge_totals,
+    order_totals,
+    type_orders,
+)
+from patronlens.plans.inputs import read_community
 from patronlens.scratch import output_folder, scratch_scope
 from patronlens.session import side_by_side
 from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sinks import StoredTable, merge_all, merge_by_key
-from patronlens.sources import Catalog, Source
-
-# Unless told otherwise, a backlog of orders is merged in three batches, split at these load dates.
-DEFAULT_LOAD_CUTS = (date(2025, 6, 1), date(2025, 6, 16))
+from patronlens.sources import SCHEMAS, Catalog, Source
 
 
 def incremental_rfm_merge(
-    spark: SparkSession, source: Source, *, output: str | None = None, load_cuts: Sequence[date] = DEFAULT_LOAD_CUTS
+    spark: SparkSession, source: Source, *, output: str | None = None, load_cuts: Sequence[date] = ()
 ) -> DataFrame:
     """Merge newly loaded orders into stored customer totals, and return the current metrics.
 
     Recency is not stored but derived on reading, so it moves for customers who are in no new batch.
-    ``last_batch`` is the number of the latest batch that held a row of the customer.
+    ``last_batch`` is the number of the latest batch that held a row of the customer. ``load_cuts``
+    split a large backlog into several batches by load date.
     """
     totals = StoredTable(spark, f"{output_folder(spark, output)}/customer_totals")
-    orders = read_orders(Catalog(spark, source), "loaded_at")
-    for batch, names in unseen_batches(totals, "shop_orders", orders, load_cuts):
-        add_orders(totals, batch, names)
+    for orders, record in unseen_batches(totals, Catalog(spark, source), "shop_orders", RAW_ORDER_COLUMNS, load_cuts):
+        add_orders(totals, type_orders(orders), progress=record)
     return customer_metrics(totals.read()).select(*METRIC_COLUMNS, "last_batch")
 
 
-def add_orders(totals: StoredTable, orders: DataFrame, batches: Sequence[object]) -> None:
-    """Add typed orders to the stored totals, unless they are in them already."""
+def add_orders(totals: StoredTable, orders: DataFrame, **marks: object) -> None:
+    """Add typed orders to the stored totals of their customers."""
     addition = order_totals(orders).withColumn("last_batch", F.lit(totals.version + 1))
-    merge_by_key(totals, addition, "profile_id", partial(merge_totals, last_batch=F.max("last_batch")), batches)
+    merge_by_key(totals, addition, ["profile_id"], partial(merge_totals, last_batch=F.max("last_batch")), **marks)
 
 
 def latest_order_merge(
-    spark: SparkSession, source: Source, *, output: str | None = None, load_cuts: Sequence[date] = DEFAULT_LOAD_CUTS
+    spark: SparkSession, source: Source, *, output: str | None = None, load_cuts: Sequence[date] = ()
 ) -> DataFrame:
     """Keep one current row per order, however often it was resent or edited.
 
@@ -58,17 +71,18 @@ def latest_order_merge(
     """
     catalog, output = Catalog(spark, source), output_folder(spark, output)
     current, quarantine = (StoredTable(spark, f"{output}/{name}") for name in ("current_orders", "unnumbered_orders"))
-    numbered = read_orders(catalog, "loaded_at").where("id IS NOT NULL").selectExpr("*", "1L AS versions")
-    unnumbered = catalog.read("shop_orders").where("id IS NULL")
 
     def merge_numbered() -> None:
-        for batch, names in unseen_batches(current, "shop_orders", numbered, load_cuts):
-            merge_by_key(current, batch, "id", latest_versions, names)
+        for orders, record in unseen_batches(current, catalog, "shop_orders", RAW_ORDER_COLUMNS, load_cuts):
+            versions = type_orders(orders.where("id IS NOT NULL")).selectExpr("*", "1L AS versions")
+            merge_by_key(current, versions, ["id"], latest_versions, progress=record)
 
     def set_unnumbered_aside() -> None:
-        for batch, names in unseen_batches(quarantine, "shop_orders", unnumbered):
-            quarantine.append(batch, names)
+        columns = [name for name in SCHEMAS["shop_orders"] if name != "loaded_at"]
+        for orders, record in unseen_batches(quarantine, catalog, "shop_orders", columns):
+            quarantine.append(orders.where("id IS NULL"), progress=record)
 
+    catalog.open(["shop_orders"])
     side_by_side(spark, merge_numbered, set_unnumbered_aside)
     return current.read()
 
@@ -87,12 +101,12 @@ def incremental_engagement_refresh(
     The earlier one is the latest stored score that is at least ``days`` old. The very first run
     makes it too, from the rows that had been loaded by its date.
     """
-    as_of = reporting_date(as_of)
-    catalog, output = Catalog(spark, source), output_folder(spark, output)
-    latest_allowed = as_of - timedelta(days=days)
-    scored_dates = map(date.fromisoformat, StoredTable(spark, f"{output}/refreshed_scores").batches)
-    earlier = max((day for day in scored_dates if day <= latest_allowed), default=latest_allowed)
-    before = refresh_engagement(catalog, output, settings, earlier, loaded_before=earlier + timedelta(days=1))
+    catalog, output, as_of = Catalog(spark, source), output_folder(spark, output), reporting_date(as_of)
+    scores, earlier = StoredTable(spark, f"{output}/refreshed_scores"), as_of - timedelta(days=days)
+    if old_enough := [day for day in scores.progress.get("dates", []) if day <= str(earlier)]:
+        before = scores.read([max(old_enough)])
+    else:
+        before = refresh_engagement(catalog, output, settings, earlier, loaded_before=earlier + timedelta(days=1))
     after = refresh_engagement(catalog, output, settings, as_of)
     previous = before.selectExpr("profile_id", "ces_score AS previous_score", "engagement_level AS previous_level")
     both = previous.join(after.select("profile_id", "ces_score", "engagement_level"), "profile_id", "full")
@@ -105,26 +119,30 @@ def refresh_engagement(
     """The scores of ``as_of``, from the stored window of daily action counts plus newly loaded rows.
 
     The window is stored before members and contest entries are looked up, so that a late entry or
-    a change of staff also applies to earlier actions. A date is scored once, and dates ascend.
+    a change of staff also applies to earlier actions. The latest date can be scored again, with
+    further rows or other weights, but dates never go back.
     """
     window, scores = (StoredTable(catalog.spark, f"{output}/{name}") for name in ("action_window", "refreshed_scores"))
-    if scores.has_batches([as_of]):
-        return scores.read([as_of])
-    if scores.exists and as_of < date.fromisoformat(scores.batches[-1]):
-        raise BatchError(f"cannot score {as_of}: the stored window has moved on to {scores.batches[-1]}")
+    if str(as_of) < window.progress.get("as_of", ""):
+        raise BatchError(f"cannot score {as_of}: the stored window has moved on to {window.progress['as_of']}")
 
     community, since = read_community(catalog), window_start(as_of)
-    unseen, names = unseen_loads(window, read_action_tables(catalog, "loaded_at"), loaded_before)
+    unseen, progress = {}, {"as_of": str(as_of)}
+    for table in ACTION_TABLES:
+        seen = window.progress.get(table, {})
+        unseen[table], progress[table] = unseen_rows(catalog, table, action_columns(table), seen, loaded_before)
     keys = ("profile_id", "event_date", "kind", "entry_id")
     new_actions = dated_actions(stack_actions(unseen), since).select(*keys, "occurrences")
 
     def count_per_day(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("event_date") >= since).groupBy(*keys).agg(*sums_of("occurrences"))
 
-    merge_all(window, new_actions, count_per_day, [as_of, *names])
+    if progress != window.progress:
+        merge_all(window, new_actions, count_per_day, progress=progress)
     events = action_events(window.read(), community.entries).unionByName(profile_events(community.profiles, since))
     tallies = tally_events(events, as_of).join(community.members(), "profile_id")
     with scratch_scope():
         scored = score_tallies(with_weights(tallies, settings)).select(F.lit(as_of).alias("as_of"), *SCORE_COLUMNS)
-        scores.replace_parts(scored, "as_of", [as_of], [as_of])
+        dates = sorted({*scores.progress.get("dates", []), str(as_of)})
+        scores.replace_parts(scored, "as_of", [as_of], progress={"dates": dates})
     return scores.read([as_of])

@@ -1,53 +1,84 @@
 """Find the source rows that a stored table has not seen yet.
 
-A table records, in the same commit as its data, the latest load that it holds of each source. So a
-run can be stopped, restarted or repeated without losing a row or counting one twice.
+A table records, in the same commit as its data, what it holds of each source. So a run can be stopped,
+restarted or repeated without losing a row or counting one twice.
+
+For a folder of files that record lists the files, so loads may come in parts and in any order; a file
+must not change or be renamed once it is there. For other sources it is the latest load and the number
+of rows up to it, and a run fails if that number has changed.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.times import start_of
+from patronlens.errors import SourceError
 from patronlens.operators.frames import union_all
 from patronlens.sinks import StoredTable
+from patronlens.sources import Catalog
 
-_NO_LOAD = "0001-01-01 00:00:00"
-
-
-def unseen_loads(
-    table: StoredTable, sources: Mapping[str, DataFrame], before: date | None = None
-) -> tuple[dict[str, DataFrame], list[str]]:
-    """Each source's rows that were loaded since ``table`` last took any, and not on or after
-    ``before``. Commit them under the batch names that come with them."""
-    seen = {name: _last_load(table, name) for name in sources}
-    is_due = F.col("loaded_at") < start_of(before) if before else F.lit(True)
-    unseen = {
-        name: rows.where(is_due).where(f"loaded_at > TIMESTAMP_NTZ '{seen[name]}'") for name, rows in sources.items()
-    }
-    maxima = union_all(
-        rows.selectExpr(f"'{name}' AS name", "string(max(loaded_at)) AS load") for name, rows in unseen.items()
-    )
-    latest = {name: load or seen[name] for name, load in maxima.collect()}
-    # A live source may grow between this look and the merge; those rows belong to the next run.
-    closed = {name: rows.where(f"loaded_at <= TIMESTAMP_NTZ '{latest[name]}'") for name, rows in unseen.items()}
-    return closed, [f"{name}@{load}" for name, load in latest.items()]
+# Load dates as text, before and after all real ones.
+_START, _END = str(date.min), str(date.max)
+
+
+def unseen_rows(
+    catalog: Catalog, table: str, columns: Sequence[str], seen: Mapping, before: date | None = None
+) -> tuple[DataFrame, dict]:
+    """The rows beyond the record ``seen`` that were not loaded on or after ``before``, and the record with them.
+
+    ``loaded_at`` comes with the named columns.
+    """
+    files, cut = catalog.files(table), str(before or date.max)
+    if files is None:
+        return _unseen_loads(catalog.read(table, *columns, "loaded_at"), table, seen, cut)
+    # The record says up to which load date each file has been read.
+    by_start = defaultdict(list)
+    for file in files:
+        if seen.get(file, _START) < cut:
+            by_start[seen.get(file, _START)].append(file)
+    parts = [catalog.read(table, *columns, "loaded_at").limit(0)]
+    for start, unread in by_start.items():
+        rows = catalog.read_files(table, unread, *columns, "loaded_at")
+        parts.append(rows.where(_loaded_before(cut) & ~_loaded_before(start)))
+    return union_all(parts), {file: max(seen.get(file, _START), cut) for file in files}
 
 
 def unseen_batches(
-    table: StoredTable, name: str, rows: DataFrame, cuts: Sequence[date] = ()
-) -> Iterator[tuple[DataFrame, list[str]]]:
-    """The ``unseen_loads`` of one source, split at the given load dates. Commit each batch before
-    asking for the next. A cut makes a batch of its own even if no rows lie before it."""
+    target: StoredTable, catalog: Catalog, table: str, columns: Sequence[str], cuts: Sequence[date] = ()
+) -> Iterator[tuple[DataFrame, dict]]:
+    """The ``unseen_rows`` of one source, split at the given load dates. Commit each batch, with its record as
+    the target's progress, before asking for the next. A cut makes a batch even if no rows lie before it."""
     for cut in [*sorted(cuts), None]:
-        unseen, batch_names = unseen_loads(table, {name: rows}, cut)
-        yield unseen[name], [*batch_names, f"before {cut}"] if cut else batch_names
+        rows, record = unseen_rows(catalog, table, columns, target.progress, cut)
+        if record != target.progress or not target.exists:
+            yield rows, record
+
+
+def _unseen_loads(rows: DataFrame, table: str, seen: Mapping, cut: str) -> tuple[DataFrame, dict]:
+    """Here a row without a load time counts as part of the very first load."""
+    load_time = F.coalesce("loaded_at", _time(_START))
+    was_seen = load_time <= _time(seen["load"]) if seen else F.lit(False)
+    due = rows.where(was_seen | (load_time < _time(cut)))
+    n_seen, n_due, load = due.agg(F.count_if(was_seen), F.count("*"), F.max(load_time).cast("string")).first()
+    if n_seen != seen.get("rows", 0):
+        raise SourceError(table, f"has {n_seen} rows loaded up to {seen['load']}, but {seen['rows']} were merged")
+    # A live source may grow between this look and the merge; those rows belong to the next run.
+    closed = rows.where(load_time <= _time(load))
+    unseen = closed.where(F.col("loaded_at") > _time(seen["load"])) if seen else closed
+    return unseen, {"load": load, "rows": n_due} if n_due else {}
+
+
+def _loaded_before(day: str) -> Column:
+    """A row without a load time counts as loaded last."""
+    if day in (_START, _END):
+        return F.lit(day == _END)
+    return F.isnotnull("loaded_at") & (F.col("loaded_at") < _time(day))
 
 
-def _last_load(table: StoredTable, source: str) -> str:
-    loads = [batch.partition("@")[2] for batch in table.batches if batch.startswith(f"{source}@")]
-    return loads[-1] if loads else _NO_LOAD
+def _time(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions.parsing import parse_price, parse_time
-from patronlens.scratch import materialize, output_folder, scratch_scope
+from patronlens.scratch import output_folder
 from patronlens.sinks import StoredTable
 from patronlens.sources import Catalog, Source
 
@@ -18,20 +18,22 @@ FAULTS = {"no_id": "id", "no_profile": "profile_id", "bad_time": "time", "bad_pr
 
 
 def order_quarantine(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Split raw orders into ``accepted_orders``, typed, and ``quarantined_orders``, as they came.
+    """Split raw orders into accepted ones, typed, and quarantined ones, as they came.
 
-    A quarantined row lists all its faults: ``no_id``, ``no_profile``, ``bad_time``, ``bad_price``.
-    Returns the quarantine.
+    Both are written in one pass and committed together, as the two parts of ``checked_orders``. A
+    quarantined row lists all its faults: ``no_id``, ``no_profile``, ``bad_time``, ``bad_price``.
+    Returns the quarantine; ``read_accepted_orders`` gives the others.
     """
-    output = output_folder(spark, output)
-    accepted = StoredTable(spark, f"{output}/accepted_orders")
-    quarantine = StoredTable(spark, f"{output}/quarantined_orders")
-    with scratch_scope():
-        # Parsing is the expensive part, so it is done once for both tables.
-        judged = materialize(_with_reasons(Catalog(spark, source).read("shop_orders", *ORDER_KEYS, *ORDER_TEXTS)))
-        accepted.replace(judged.where("reasons = ''").selectExpr(*ORDER_KEYS, "time AS processed_at", "price"))
-        quarantine.replace(judged.where("reasons <> ''").select(*ORDER_KEYS, *ORDER_TEXTS, "reasons"))
-    return quarantine.read()
+    checked = StoredTable(spark, f"{output_folder(spark, output)}/checked_orders")
+    judged = _with_reasons(Catalog(spark, source).read("shop_orders", *ORDER_KEYS, *ORDER_TEXTS))
+    checked.replace_parts(judged, F.expr("if(reasons = '', 'accepted', 'quarantined')"))
+    return checked.read(["quarantined"]).select(*ORDER_KEYS, *ORDER_TEXTS, "reasons")
+
+
+def read_accepted_orders(spark: SparkSession, output: str) -> DataFrame:
+    """The orders in which ``order_quarantine`` has found no fault, with their time and price parsed."""
+    accepted = StoredTable(spark, f"{output}/checked_orders").read(["accepted"])
+    return accepted.selectExpr(*ORDER_KEYS, "time AS processed_at", "price")
 
 
 def _with_reasons(raw: DataFrame) -> DataFrame:

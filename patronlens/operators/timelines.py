@@ -41,32 +41,28 @@ def busiest_stretch(rows: DataFrame, key: str, time: str, length: timedelta) ->
 
 
 def order_spans(orders: DataFrame, lapse_days: int) -> DataFrame:
-    """Each buyer's first and last order time in every slot of ``lapse_days``.
+    """Each dated order as a span of no length in its slot of ``lapse_days``.
 
-    No lapse fits inside a slot, so these few rows show all lapses of any number of orders.
+    No lapse fits inside a slot, so one merged span per slot shows all lapses of any number of orders.
     """
     time = F.col("processed_at")
     slot = time_slot(time, f"{lapse_days} DAYS").alias("slot")
-    instants = orders.select("profile_id", slot, time.alias("first_at"), time.alias("last_at"))
-    return merge_spans(instants).where("last_at IS NOT NULL")
+    return orders.where(time.isNotNull()).select("profile_id", slot, time.alias("first_at"), time.alias("last_at"))
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
+    """One span per buyer and slot, with the time at which they ``returned_at`` after it, if they have."""
     slots = spans.groupBy("profile_id", "slot")
-    return slots.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    merged = slots.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    return merged.withColumn("returned_at", F.lead("first_at").over(Window.partitionBy("profile_id").orderBy("slot")))
 
 
 def lapses(spans: DataFrame, lapse_days: int) -> DataFrame:
-    """Every order after which a customer was silent for ``lapse_days``, by the latest order seen."""
+    """Every order of merged spans after which a customer was silent for ``lapse_days``, by the latest order seen."""
     customers = attach_summary(spans.where("profile_id IS NOT NULL"), spans.agg(F.max("last_at").alias("clock")))
-    candidates = customers.select(
-        "profile_id",
-        F.col("last_at").alias("last_order_at"),
-        F.expr(f"last_at + INTERVAL {lapse_days} DAYS").alias("inactive_from"),
-        F.lead("first_at").over(Window.partitionBy("profile_id").orderBy("slot")).alias("returned_at"),
-        "clock",
-    )
-    return candidates.where("coalesce(returned_at, clock) >= inactive_from").drop("clock")
+    candidates = customers.withColumn("inactive_from", F.expr(f"last_at + INTERVAL {lapse_days} DAYS"))
+    lapsed = candidates.where("coalesce(returned_at, clock) >= inactive_from")
+    return lapsed.selectExpr("profile_id", "last_at AS last_order_at", "inactive_from", "returned_at")
 
 
 def _by_account_size(rows: DataFrame, keys: Sequence[str], time: str, by_window: Step, in_blocks: Step) -> DataFrame:

@@ -1,8 +1,8 @@
 """Writing results: atomic tables, upserts and merges, a relational database and CSV."""
 
 from patronlens.sinks.database import Database, read_database, upsert_database
-from patronlens.sinks.export import export_csv, open_export
-from patronlens.sinks.merge import merge_all, merge_by_key
+from patronlens.sinks.export import export_csv, read_export
+from patronlens.sinks.merge import merge_all, merge_by_key, rows_concerning
 from patronlens.sinks.table import StoredTable
 from patronlens.sinks.upsert import replace_by_key, stage_batch, to_stored_shape, upsert_table
 
@@ -12,9 +12,10 @@ __all__ = [
     "export_csv",
     "merge_all",
     "merge_by_key",
-    "open_export",
     "read_database",
+    "read_export",
     "replace_by_key",
+    "rows_concerning",
     "stage_batch",
     "to_stored_shape",
     "upsert_database",

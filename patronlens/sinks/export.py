@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from patronlens.sinks.table import StoredTable
+from patronlens.errors import ConcurrentWriteError
+from patronlens.files import Location, OwnedLocation
 
 log = logging.getLogger(__name__)
 
@@ -20,19 +24,34 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+COMPLETE = "_SUCCESS"
 
+_EXPORT_FILE = re.compile(r"export-\d{6}\.csv")
 
-def open_export(spark: SparkSession, path: str) -> StoredTable:
-    """The latest export under ``path``; it reads back with the schema that it was written with."""
-    return StoredTable(spark, path, "csv", CSV_OPTIONS)
 
+def export_csv(rows: DataFrame, path: str, key: str = "profile_id") -> None:
+    """Make ``rows`` the one export in the folder ``path``, in key order from file to file.
 
-def export_csv(rows: DataFrame, path: str, key: str = "profile_id") -> StoredTable:
-    """Publish ``rows`` in key order as the export under ``path``, in place of an earlier one.
-
-    Each task writes one key range, so the order continues from file to file by name.
+    The files are written elsewhere first and then moved in; ``_SUCCESS`` is there only while the export
+    is complete. The one before it is not deleted but kept under ``<path>_earlier``, and other files in
+    the folder are left alone.
     """
-    export = open_export(rows.sparkSession, path)
-    export.replace(rows.orderBy(key))
-    log.info("exported CSV files to %s", *export.folders.values())
-    return export
+    folder = Location(rows.sparkSession, path)
+    shelf = Location(rows.sparkSession, f"{folder.path}_earlier")
+    staged, earlier = OwnedLocation(rows.sparkSession, shelf.path, "_staging"), shelf / uuid.uuid4().hex
+    try:
+        rows.orderBy(key).write.options(**CSV_OPTIONS).csv(staged.path)
+        old = [name for name in folder.children() if name == COMPLETE or _EXPORT_FILE.fullmatch(name)]
+        new = [name for name in staged.children() if name.endswith(".csv")]
+        moves = [(folder / name, earlier / name) for name in old]
+        moves += [(staged / name, folder / f"export-{number:06d}.csv") for number, name in enumerate(new)]
+        if not (all(source.move_to(target) for source, target in moves) and (folder / COMPLETE).create_text("")):
+            raise ConcurrentWriteError(f"another run is exporting to {folder.path}")
+    finally:
+        staged.remove()
+    log.info("exported %d CSV files to %s", len(new), folder.path)
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The current export in ``path``."""
+    return spark.read.options(**CSV_OPTIONS, pathGlobFilter="export-*.csv").csv(path, schema)

@@ -1,41 +1,63 @@
-"""Fold batches into a stored table of aggregates."""
+"""Fold batches into a stored table of aggregates, and find the stored rows that a batch concerns."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.joins import fits_broadcast
 from patronlens.scratch import materialize, scratch_scope
 from patronlens.sinks.table import StoredTable
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# A batch's keys are marked in a bitmap of so many 64-bit words, which bounds what is broadcast.
+BITMAP_WORDS = 1 << 20
+KEY_RANGES = 32
 
-def merge_all(table: StoredTable, rows: DataFrame, combine: Combine, batches: Sequence[object]) -> None:
-    """Make ``combine`` of the stored and the new rows the whole table, unless the batches are in it."""
-    table.replace(combine(table.read().unionByName(rows) if table.exists else rows), batches)
 
+def merge_all(table: StoredTable, rows: DataFrame, combine: Combine, **marks: object) -> None:
+    """Make ``combine`` of the stored and the new rows the whole table."""
+    table.replace(combine(table.read().unionByName(rows) if table.exists else rows), **marks)
 
-def merge_by_key(table: StoredTable, rows: DataFrame, key: str, combine: Combine, batches: Sequence[object]) -> None:
-    """``merge_all`` for a ``combine`` that aggregates each key on its own, in any number of steps.
 
-    When a small batch meets a large table, only the batch's keys are shuffled and combined, and
-    all other rows are copied as they are.
+def merge_by_key(table: StoredTable, rows: DataFrame, keys: Sequence[str], combine: Combine, **marks: object) -> None:
+    """Like ``merge_all``, for a ``combine`` that aggregates each key on its own, in any number of steps.
+
+    Only the stored rows of the batch's keys are shuffled, combined and written again.
     """
-    if not table.exists or table.has_batches(batches) or fits_broadcast(table.read()):
-        merge_all(table, rows, combine, batches)
+    if table.has_batch(marks.get("batch")):
         return
     with scratch_scope():
-        addition = materialize(combine(rows))
-        # Keys are matched by hash so that the null key matches too. A chance match does no harm.
-        hashes = addition.select(F.xxhash64(key).alias("key_hash"))
-        if not fits_broadcast(hashes):
-            merge_all(table, addition, combine, batches)
-            return
-        in_batch = F.xxhash64(key) == F.col("key_hash")
-        touched = table.read().join(F.broadcast(hashes), in_batch, "left_semi")
-        untouched = table.read().join(F.broadcast(hashes), in_batch, "left_anti")
-        table.replace(untouched.unionByName(combine(touched.unionByName(addition))), batches)
+        if table.exists:
+            addition = materialize(combine(rows))
+            rows = rows_concerning(addition, table, keys).unionByName(addition)
+        table.upsert(combine(rows), keys, **marks)
+
+
+def rows_concerning(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
+    """All stored rows with a key that occurs in ``batch``, and by chance those of a few other keys.
+
+    No stored row is shuffled, however large the batch. The ranges of its first key let the scan skip
+    files, and a bitmap of its keys' hashes filters the rest. ``batch`` is read several times.
+    """
+    in_range = _ranges_of(batch, keys[0])
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word, bit = F.expr(f"pmod({key_hash}, {BITMAP_WORDS})"), F.expr(f"shiftleft(1L, int({key_hash} >>> 58))")
+    bitmap = F.broadcast(batch.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_marked = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
+    return table.read(narrow=lambda rows: rows.where(in_range).join(bitmap, is_marked, "left_semi"))
+
+
+def _ranges_of(batch: DataFrame, name: str) -> Column:
+    """A few ranges that cover the batch's values, so that one late row does not open all files since then."""
+    key = F.col(name)
+    number = (F.unix_date(key) if dict(batch.dtypes)[name] == "date" else key).try_cast("double")
+    least, greatest = batch.agg(F.min(number), F.max(number)).first()
+    step = F.width_bucket(number, F.lit(least).cast("double"), F.lit(greatest).cast("double"), KEY_RANGES)
+    ranges = batch.groupBy(step).agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
+    tests = [key.between(F.lit(low), F.lit(high)) | (key.isNull() & has_null) for _, low, high, has_null in ranges]
+    return reduce(or_, tests, F.lit(False))

@@ -4,9 +4,13 @@ Plain Parquet has no transactions, and most jobs here read the table that they w
 change is staged in a new data folder and then published by one small commit file::
 
     <table>/v7-<id>/part-....parquet
-    <table>/_commits/7.json        the schema, current folders and batches applied so far
+    <table>/_commits/7.json        the schema, the current folders and how far the input has been read
 
 Readers follow the highest commit. A run that stops before its commit has changed nothing.
+
+An append or upsert adds its rows as one more folder, a *run*, and so costs as much as its rows. A run is
+rewritten only once the runs after it have together grown as large. That keeps both the number of runs
+and the times that a row is rewritten logarithmic in the size of the table.
 """
 
 from __future__ import annotations
@@ -14,16 +18,17 @@ from __future__ import annotations
 import json
 import re
 from collections import deque
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronlens.errors import ConcurrentWriteError, SourceError
 from patronlens.files import Location, OwnedLocation
+from patronlens.operators.frames import union_all
 
 # A long-running writer keeps this many of its own versions for readers that are still at work.
 VERSIONS_KEPT = 5
@@ -35,31 +40,32 @@ _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``folders`` maps each part to the folder that holds it."""
+    """One version of a table.
+
+    Attributes:
+        folders: the folder of each part or run, oldest first.
+        keys: if any, a run replaces the rows of earlier runs that have its keys.
+        batch: the number of the latest batch of a stream that the table holds.
+        progress: whatever else a job needs to know to go on where this version ends.
+    """
 
     version: int = 0
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+    keys: Sequence[str] = ()
+    batch: int | None = None
+    progress: dict = field(default_factory=dict)
 
 
 class StoredTable:
     """An output table, as of the version that was current when it was opened or last written.
 
-    Writes may name the ``batches`` of input that they hold. A write whose batches are all in the
-    table already is skipped, which makes a redelivered or replayed batch harmless.
+    Every write may set the commit's ``batch`` or ``progress``. A write whose batch is in the table
+    already is skipped, which makes a replayed batch harmless.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path)
-        self._format = file_format
-        self._options = dict(options or {})
         self._commit = self._latest_commit()
         self._recent: deque[Commit] = deque(maxlen=VERSIONS_KEPT)
         self._written: list[OwnedLocation] = []
@@ -74,43 +80,48 @@ class StoredTable:
         return self.version > 0
 
     @property
-    def batches(self) -> list[str]:
-        """The batches applied so far, in the order they came."""
-        return list(self._commit.batches)
+    def progress(self) -> dict:
+        return self._commit.progress
 
     @property
     def folders(self) -> dict[str, str]:
         """The path of the current files of every part."""
         return {part: f"{self._root.path}/{folder}" for part, folder in self._commit.folders.items()}
 
-    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or only those of the named parts."""
+    def read(
+        self, parts: Iterable[object] | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """All rows, or only those of the named parts. ``narrow`` may filter them by key right at the scan."""
         if not self.exists:
             raise SourceError(self._root.name, f"has not been written to {self._root.path} yet")
         folders = self.folders
         wanted = folders if parts is None else {str(part) for part in parts}
-        reader = self._root.spark.read.format(self._format).options(**self._options)
-        reader = reader.schema(StructType.fromJson(self._commit.schema))
-        return reader.load([path for part, path in folders.items() if part in wanted])
+        paths = [path for part, path in folders.items() if part in wanted]
+        runs = [self._load(path) for path in paths] if self._commit.keys else [self._load(*paths)]
+        return _current_rows([narrow(run) if narrow else run for run in runs], self._commit.keys)
 
-    def replace(self, rows: DataFrame, batches: Sequence[object] = ()) -> None:
+    def replace(self, rows: DataFrame, **marks: object) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, kept={}, batches=batches)
+        self._write(rows, kept={}, **marks)
 
-    def append(self, rows: DataFrame, batches: Sequence[object] = ()) -> None:
-        """Add ``rows`` without touching the files that are there."""
-        self._write(rows, kept=self._commit.folders, batches=batches)
+    def append(self, rows: DataFrame, order: Sequence[str] = (), **marks: object) -> None:
+        """Add ``rows``. Runs that are rewritten are sorted by ``order``, so that later scans can skip files."""
+        self._add_run(rows, (), order, marks)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **marks: object) -> None:
+        """Add ``rows`` in place of all stored rows with the same keys, null being a key like any other."""
+        self._add_run(rows, keys, keys, marks)
 
     def replace_parts(
-        self, rows: DataFrame, column: str, parts: Iterable[object] | None = None, batches: Sequence[object] = ()
+        self, rows: DataFrame, part: Column | str, parts: Iterable[object] | None = None, **marks: object
     ) -> None:
-        """Store ``rows`` split by ``column``, in place of the named parts or else of all parts."""
+        """Store ``rows`` split by the value of ``part``, in place of the named parts or else of all parts."""
         replaced = self._commit.folders if parts is None else {str(part) for part in parts}
-        kept = {part: folder for part, folder in self._commit.folders.items() if part not in replaced}
-        self._write(rows, kept, batches, split_by=column)
+        kept = {name: folder for name, folder in self._commit.folders.items() if name not in replaced}
+        self._write(rows, kept, split_by=F.col(part) if isinstance(part, str) else part, **marks)
 
-    def has_batches(self, batches: Sequence[object]) -> bool:
-        return bool(batches) and {str(batch) for batch in batches} <= set(self._commit.batches)
+    def has_batch(self, batch: int | None) -> bool:
+        return None not in (batch, self._commit.batch) and batch <= self._commit.batch
 
     def unused_folders(self) -> list[str]:
         """Older versions and what killed runs had staged, for a retention job to clear.
@@ -123,37 +134,45 @@ class StoredTable:
         unused = [match[0] for match in found if int(match[1]) <= self.version and match[0] not in used]
         return [f"{self._root.path}/{name}" for name in unused]
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kept: Mapping[str, str],
-        batches: Sequence[object] = (),
-        split_by: str | None = None,
-    ) -> None:
-        if self.has_batches(batches):
+    def _load(self, *paths: str) -> DataFrame:
+        return self._root.spark.read.schema(StructType.fromJson(self._commit.schema)).parquet(*paths)
+
+    def _add_run(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], marks: Mapping[str, object]) -> None:
+        paths = list(self.folders.values())
+        sizes = [Location(self._root.spark, path).size() for path in paths]
+        n_kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
+        if n_kept < len(sizes):
+            rows = _current_rows([*map(self._load, paths[n_kept:]), rows], keys)
+            rows = rows.orderBy(*order) if order else rows.hint("rebalance")
+        self._write(rows, dict(list(self._commit.folders.items())[:n_kept]), keys=keys, **marks)
+
+    def _write(self, rows: DataFrame, kept: Mapping[str, str], split_by: Column | None = None, **marks: object) -> None:
+        if self.has_batch(marks.get("batch")):
             return
         version = self.version + 1
+        marks = {"batch": self._commit.batch, "progress": self.progress} | marks
         staged = OwnedLocation(self._root.spark, self._root.path, f"v{version}")
+        record = self._root / f"_commits/{version}.json"
         try:
-            folders = {**kept, **self._stage(rows, staged, split_by)}
+            commit = Commit(version, rows.schema.jsonValue(), {**kept, **self._stage(rows, staged, split_by)}, **marks)
+            if not record.create_text(json.dumps(asdict(commit))):
+                raise ConcurrentWriteError(f"another run has written version {version} of {self._root.path}")
         except BaseException:
-            staged.remove()
+            # The commit may have landed although its caller saw a failure.
+            if not (record.exists() and staged.name in record.read_text()):
+                staged.remove()
             raise
-        commit = Commit(version, rows.schema.jsonValue(), folders, self.batches + [str(b) for b in batches])
-        if not (self._root / f"_commits/{version}.json").create_text(json.dumps(asdict(commit))):
-            staged.remove()
-            raise ConcurrentWriteError(f"another run has written version {version} of {self._root.path}")
         self._commit = commit
         self._recent.append(commit)
         self._written.append(staged)
         self._remove_own_old_versions()
 
-    def _stage(self, rows: DataFrame, staged: Location, split_by: str | None) -> dict[str, str]:
+    def _stage(self, rows: DataFrame, staged: Location, split_by: Column | None) -> dict[str, str]:
         if split_by is None:
-            rows.write.save(staged.path, self._format, **self._options)
+            rows.write.parquet(staged.path)
             return {staged.name: staged.name}
-        rows = rows.withColumn(_PART_COLUMN, F.url_encode(F.col(split_by).cast("string")))
-        rows.write.save(staged.path, self._format, partitionBy=_PART_COLUMN, **self._options)
+        rows = rows.withColumn(_PART_COLUMN, F.url_encode(split_by.cast("string")))
+        rows.write.parquet(staged.path, partitionBy=_PART_COLUMN)
         names = [name for name in staged.children() if name.startswith(f"{_PART_COLUMN}=")]
         return {_part_value(name): f"{staged.name}/{name}" for name in names}
 
@@ -172,6 +191,16 @@ class StoredTable:
         self._written = [folder for folder in self._written if folder.name in used]
 
 
+def _current_rows(runs: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The rows of all runs, without those whose keys a later run has too."""
+    if not keys or len(runs) == 1:
+        return union_all(runs)
+    numbered = [run.withColumn("run", F.lit(number)) for number, run in enumerate(runs)]
+    later = union_all(numbered[1:]).select(*[F.col(name).alias(f"later_{name}") for name in ("run", *keys)])
+    is_replaced = [F.col("later_run") > F.col("run"), *[F.col(key).eqNullSafe(F.col(f"later_{key}")) for key in keys]]
+    return union_all(numbered).join(later, is_replaced, "left_anti").drop("run")
+
+
 def _data_folders(commits: Iterable[Commit]) -> set[str]:
     return {folder.partition("/")[0] for commit in commits for folder in commit.folders.values()}
 

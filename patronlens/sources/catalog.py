@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,10 +16,14 @@ from pyspark.sql import types as T
 from patronlens.errors import SourceError
 from patronlens.files import Location
 from patronlens.session import side_by_side
+from patronlens.sinks.table import StoredTable
+from patronlens.sources.relational import read_in_parts
 from patronlens.sources.schemas import KEY, SCHEMAS, TIME
 
 FILE_FORMATS = ("parquet", "orc")
 
+_PATTERN_SIGNS = re.compile(r"[*?\[\]{}\\]")
+
 # The stored types that convert to each declared type without guessing.
 ACCEPTED_TYPES = {
     KEY: (T.IntegralType, T.StringType),
@@ -35,10 +41,14 @@ class Warehouse:
 
     Attributes:
         location: a folder for file formats; otherwise the prefix of the table names.
-        format: ``parquet``, ``orc``, ``table`` (the session's catalog), ``jdbc``, or the name of
-            any installed connector that loads a table by name.
+        format: ``parquet``, ``orc``, ``stored`` (tables that this library wrote), ``table`` (the
+            session's catalog), ``jdbc``, or the name of any installed connector that loads a table by name.
         tables: physical names of the tables that are not called by their logical name.
-        options: reader options, such as a JDBC ``url`` and how to split its reads.
+        options: reader options for all tables, such as a JDBC ``url``.
+        table_options: further reader options by logical table name, such as a JDBC table's own
+            ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``. What is left out
+            is filled in: a table is split by its ``id`` if that is a whole number, between the least and
+            the greatest value, over eight connections.
         files_per_batch: most files that a stream takes from one table at a time.
     """
 
@@ -46,13 +56,18 @@ class Warehouse:
     format: str = "parquet"
     tables: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_options: Mapping[str, Mapping[str, object]] = field(default_factory=dict, repr=False)
     files_per_batch: int = 10_000
 
     def address(self, table: str) -> str:
         """The path or qualified name behind a logical table name."""
         if self.format in FILE_FORMATS:
             return f"{self.location.rstrip('/')}/{self.tables.get(table, f'{table}.{self.format}')}"
-        return f"{self.location}.{self.tables.get(table, table)}"
+        separator = "/" if self.format == "stored" else "."
+        return f"{self.location}{separator}{self.tables.get(table, table)}"
+
+    def options_of(self, table: str) -> dict[str, object]:
+        return {**self.options, **self.table_options.get(table, {})}
 
 
 Source = str | Warehouse
@@ -74,6 +89,25 @@ class Catalog:
         """The named columns of a table, or all declared ones, in their declared types."""
         return self._conform(table, self._open(table), columns)
 
+    def read_whole(self, table: str) -> DataFrame:
+        """A table as it is stored, with any columns beyond the declared ones, which are checked."""
+        self.read(table)
+        return self._open(table)
+
+    def files(self, table: str) -> list[str] | None:
+        """The files of a table, or None if it is not a plain folder of files."""
+        return sorted(self._open(table).inputFiles()) if self.warehouse.format in FILE_FORMATS else None
+
+    def read_files(self, table: str, files: Iterable[str], *columns: str) -> DataFrame:
+        """Like ``read``, for some of the table's ``files``."""
+        reader = self.spark.read.options(**self.warehouse.options_of(table)).schema(self._open(table).schema)
+        folder = Location(self.spark, self.warehouse.address(table))
+        if folder.exists() and not folder.is_file():
+            # Folder names below the table's own may hold column values.
+            reader = reader.option("basePath", folder.path)
+        paths = [_PATTERN_SIGNS.sub(r"\\\g<0>", unquote(file)) for file in files]
+        return self._conform(table, reader.load(paths, self.warehouse.format), columns)
+
     def stream(self, table: str, *columns: str) -> DataFrame:
         """Like ``read``, as a stream of the rows that are there and those appended later."""
         warehouse = self.warehouse
@@ -81,7 +115,7 @@ class Catalog:
         address = warehouse.address(table)
         # By default Spark passes over a file that is a week older than the newest one it has seen.
         reader = self.spark.readStream.options(maxFilesPerTrigger=warehouse.files_per_batch, maxFileAge="36500d")
-        reader = reader.options(**warehouse.options)
+        reader = reader.options(**warehouse.options_of(table))
         if warehouse.format == "table":
             return self._conform(table, reader.table(address), columns)
         if warehouse.format in FILE_FORMATS:
@@ -95,17 +129,19 @@ class Catalog:
         if table not in self._opened:
             address = self.warehouse.address(table)
             try:
-                self._opened[table] = self._load(address)
+                self._opened[table] = self._load(address, self.warehouse.options_of(table))
             except (PySparkException, Py4JJavaError) as error:
                 raise SourceError(table, f"cannot be read from {address} ({_kind_of(error)})") from error
         return self._opened[table]
 
-    def _load(self, address: str) -> DataFrame:
-        reader = self.spark.read.options(**self.warehouse.options)
+    def _load(self, address: str, options: Mapping[str, object]) -> DataFrame:
+        if self.warehouse.format == "stored":
+            return StoredTable(self.spark, address).read()
+        if self.warehouse.format == "jdbc":
+            return read_in_parts(self.spark, address, options)
+        reader = self.spark.read.options(**options)
         if self.warehouse.format == "table":
             return reader.table(address)
-        if self.warehouse.format == "jdbc":
-            return reader.format("jdbc").load(dbtable=address)
         return reader.format(self.warehouse.format).load(address)
 
     def _conform(self, table: str, frame: DataFrame, columns: Iterable[str]) -> DataFrame:

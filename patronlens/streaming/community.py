@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from patronlens.operators.joins import lookup_join
 from patronlens.plans.inputs import read_community, read_members
 from patronlens.scratch import materialize, output_folder
 from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
-from patronlens.sinks import StoredTable, merge_all, merge_by_key
+from patronlens.sinks import StoredTable, merge_by_key, rows_concerning
 from patronlens.sources import Catalog, Source
-from patronlens.streaming.runner import first_sightings, run_stream
+from patronlens.streaming.runner import run_stream
+
+_TALLY = ("kind", "events", "recency_tenths")
 
 
 def stream_engagement_events(
@@ -39,7 +42,7 @@ def stream_engagement_events(
         of_members = lookup_join(new_events, community.members(), ["profile_id"])
         rows = events.one_row_per_event(engagement.describe_events(of_members, settings))
         columns = ("source_table", "id AS source_id", "profile_id", "event_date", "event_name", "base_weight")
-        table.append(rows.selectExpr(*columns), [batch])
+        table.append(rows.selectExpr(*columns), batch=batch)
 
     run_stream(events.dated_actions(_stream_actions(catalog, ACTION_TABLES, "id")), folder, append_events, interval)
     return table.read()
@@ -56,26 +59,34 @@ def stream_engagement_scores(
 ) -> DataFrame:
     """Keep the engagement scores of one day current as actions stream in.
 
-    Each batch is added to the stored tallies, and all scores are derived from those afresh: a new
-    event can raise the multiplier of earlier ones, and a new extreme rescales everybody.
+    A new event can raise the multiplier of earlier ones, so each member's tallies are stored beside their
+    raw score, and a batch sums its own members anew. A new extreme rescales everybody, so the scale is
+    applied by ``read_streamed_scores``. Starting again with other weights sums all members anew.
     """
-    as_of = reporting_date(as_of)
-    catalog, folder = Catalog(spark, source), f"{output_folder(spark, output)}/score_stream/{as_of}"
-    community, since = read_community(catalog), events.window_start(as_of)
-    tallies, scores = StoredTable(spark, f"{folder}/tallies"), StoredTable(spark, f"{folder}/scores")
-
-    def publish_scores(actions: DataFrame, batch: int) -> None:
+    catalog, output, as_of = Catalog(spark, source), output_folder(spark, output), reporting_date(as_of)
+    community, since, folder = read_community(catalog), events.window_start(as_of), f"{output}/score_stream/{as_of}"
+    scores = StoredTable(spark, f"{folder}/scores")
+    sum_members, weights = partial(_sum_members, settings=settings), {"weights": settings.weights}
+    if scores.exists and scores.progress != weights:
+        scores.replace(sum_members(scores.read()), progress=weights)
+
+    def upsert_members(actions: DataFrame, batch: int) -> None:
         new_events = events.action_events(materialize(actions), community.entries)
-        if not tallies.exists:
+        if not scores.exists:
             new_events = new_events.unionByName(events.profile_events(community.profiles, since))
-        new_tallies = engagement.tally_events(new_events, as_of)
-        merge_by_key(tallies, new_tallies, "profile_id", engagement.merge_tallies, [batch])
-        of_members = engagement.with_weights(tallies.read().join(community.members(), "profile_id"), settings)
-        scores.replace(engagement.score_tallies(of_members).select(*engagement.SCORE_COLUMNS), [batch])
+        tallies = engagement.tally_events(new_events, as_of).join(community.members(), "profile_id")
+        additions = tallies.select("profile_id", F.array(F.struct(*_TALLY)).alias("tallies"))
+        merge_by_key(scores, additions, ["profile_id"], sum_members, batch=batch, progress=weights)
 
     actions = events.dated_actions(_stream_actions(catalog, ACTION_TABLES), since).drop("source_table")
-    run_stream(actions, folder, publish_scores, interval)
-    return scores.read()
+    run_stream(actions, folder, upsert_members, interval)
+    return read_streamed_scores(spark, output, as_of)
+
+
+def read_streamed_scores(spark: SparkSession, output: str, as_of: date | None = None) -> DataFrame:
+    """The scores of a day after the latest batch of ``stream_engagement_scores``."""
+    sums = StoredTable(spark, f"{output}/score_stream/{reporting_date(as_of)}/scores").read().drop("tallies")
+    return engagement.scale_scores(sums).withColumnRenamed("score", "raw_score").select(*engagement.SCORE_COLUMNS)
 
 
 def stream_daily_activity(
@@ -83,28 +94,38 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Keep exact daily counts of events and distinct members per tenant and kind of activity.
 
-    Every row adds an event, and a member's first row of a kind and day adds a member. Both are
-    plain sums, so a late row corrects its day without that day being counted again.
+    Every row adds an event, and a member's first row of a kind and day adds a member. Who has been seen
+    is stored by date, and a batch looks up only its own dates. So a late row corrects its day without
+    that day being counted again.
     """
     catalog, folder = Catalog(spark, source), f"{output_folder(spark, output)}/daily_activity_stream"
-    members, table = read_members(catalog, "tenant_id"), StoredTable(spark, f"{folder}/counts")
-    member_day, tenant_day = ("profile_id", "event_date", "kind"), ("tenant_id", "event_date", "event_name")
+    counts, seen = StoredTable(spark, f"{folder}/counts"), StoredTable(spark, f"{folder}/seen")
+    member_day, tenant_day = ["event_date", "profile_id", "kind"], ["event_date", "tenant_id", "event_name"]
+    members = read_members(catalog, "tenant_id")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("tenant_id", "event_date", "event_name").agg(*sums_of("event_count", "members"))
+
+    def add_counts(activities: DataFrame, batch: int) -> None:
+        days = materialize(activities.groupBy(*member_day).count().join(members, "profile_id"))
+        known = rows_concerning(days, seen, member_day) if seen.exists else days.select(*member_day).limit(0)
+        marked = materialize(days.join(known.withColumn("is_known", F.lit(True)), member_day, "left"))
+        additions = marked.selectExpr("*", "count AS event_count", "if(is_known, 0L, 1L) AS members")
+        named = additions.withColumn("event_name", event_name(F.col("kind")))
+        # The counts go first: a replayed batch must not find its own members among those seen.
+        merge_by_key(counts, named, tenant_day, add_up, batch=batch)
+        seen.append(marked.where("is_known IS NULL").select(*member_day), order=member_day, batch=batch)
 
-    def add_up(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sums_of("event_count", "members"))
+    activities = events.dated_actions(_stream_actions(catalog, ["profile_activities"]))
+    run_stream(activities.select(*member_day), folder, add_counts, interval)
+    return counts.read()
 
-    def add_counts(increments: DataFrame, batch: int) -> None:
-        # The state advances only when the batch is computed, so even a replayed one has to be.
-        of_members = materialize(add_up(increments, member_day)).join(members, "profile_id")
-        additions = of_members.withColumn("event_name", event_name(F.col("kind"))).drop("profile_id", "kind")
-        merge_all(table, additions, lambda rows: add_up(rows, tenant_day), [batch])
 
-    activities = events.dated_actions(_stream_actions(catalog, ["profile_activities"]))
-    increments = activities.selectExpr(*member_day, "1L AS event_count", "0L AS members").unionByName(
-        first_sightings(activities, member_day).selectExpr("*", "0L AS event_count", "1L AS members")
-    )
-    run_stream(increments, folder, add_counts, interval, "update")
-    return table.read()
+def _sum_members(rows: DataFrame, settings: TenantSettings) -> DataFrame:
+    """One row per member, with their ``tallies`` merged to one per kind, and the ``score`` of those."""
+    merged = engagement.merge_tallies(rows.select("profile_id", F.inline("tallies")))
+    members = engagement.with_weights(merged, settings).groupBy("profile_id")
+    return members.agg(F.collect_list(F.struct(*_TALLY)).alias("tallies"), engagement.weighted_score().alias("score"))
 
 
 def _stream_actions(catalog: Catalog, tables: Sequence[str], *extra_columns: str) -> DataFrame:

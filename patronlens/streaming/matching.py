@@ -1,8 +1,8 @@
 """Streams that match each new row against all earlier ones, however long ago those came.
 
 A state store would have to hold a second copy of the whole source on the executors' disks. Here the
-earlier rows stay in append-only tables instead. Ids grow with time, so a batch's id range skips most
-of their files, and a batch small enough to broadcast is matched without shuffling any of them.
+earlier rows stay in append-only tables instead, which are compacted in key order. A batch reads only
+the files that hold its own keys, and shuffles only the rows that have them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from patronlens.operators.joins import lookup_join
 from patronlens.plans.inputs import read_members
 from patronlens.scratch import materialize, output_folder
 from patronlens.settings import reporting_date
-from patronlens.sinks import StoredTable
+from patronlens.sinks import StoredTable, rows_concerning
 from patronlens.sources import Catalog, Source
 from patronlens.streaming.runner import run_stream
 
@@ -35,9 +35,8 @@ def stream_activity_dedup(
         new = activities.distinct()
         if table.exists:
             new = materialize(new)
-            same_ids = lookup_join(_in_range_of(new, table, "id"), new.select("id").distinct(), ["id"], "left_semi")
-            new = new.subtract(same_ids)
-        table.append(new, [batch])
+            new = new.subtract(rows_concerning(new, table, ["id"]))
+        table.append(new, order=new.columns, batch=batch)
 
     stream = Catalog(spark, source).stream("profile_activities", "id", "profile_id", "type", "created_at")
     run_stream(stream, folder, append_new, interval)
@@ -68,14 +67,14 @@ def stream_contest_comments(
         comments = materialize(lookup_join(arrivals.where("entry_id IS NOT NULL"), members, ["profile_id"]))
         halves = [(comments, entries)]
         if seen_entries.exists:
-            halves.append((comments, _in_range_of(comments, seen_entries, "entry_id")))
-            halves.append((_in_range_of(entries, seen_comments, "entry_id"), entries))
+            halves.append((comments, rows_concerning(comments, seen_entries, ["entry_id"])))
+            halves.append((rows_concerning(entries, seen_comments, ["entry_id"]), entries))
         pairs = union_all(lookup_join(*pair, ["entry_id"]) for pair in halves)
         rows = one_row_per_event(pairs.withColumnRenamed("entry_rows", "occurrences"))
         # The credits go first: a replayed batch must not find its own rows among the earlier ones.
-        credited.append(rows.selectExpr("id AS comment_id", "entry_id", "profile_id", "event_date"), [batch])
-        seen_comments.append(comments, [batch])
-        seen_entries.append(entries, [batch])
+        credited.append(rows.selectExpr("id AS comment_id", "entry_id", "profile_id", "event_date"), batch=batch)
+        seen_comments.append(comments, order=["entry_id", "id"], batch=batch)
+        seen_entries.append(entries, order=["entry_id"], batch=batch)
 
     comment_stream = (
         catalog.stream("member_comments", "id", "profile_id", "external_id", "created_at")
@@ -86,9 +85,3 @@ def stream_contest_comments(
     both = comment_stream.unionByName(catalog.stream("contest_entries", "id"), allowMissingColumns=True)
     run_stream(both, folder, append_credits, interval)
     return credited.read()
-
-
-def _in_range_of(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
-    """The stored rows whose key lies between the batch's least and greatest."""
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    return table.read().where(F.col(key).between(F.lit(least), F.lit(greatest)))

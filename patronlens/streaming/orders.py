@@ -25,19 +25,23 @@ def stream_rfm_upsert(
 ) -> DataFrame:
     """Keep a table of every customer's metrics and audience current as orders stream in.
 
-    Each batch is merged by key into the stored totals. The metrics are then published for all
-    customers, because a new order moves the clock for those who did not order, too.
+    Each batch upserts the totals of its own customers. A new order moves the clock for all others too,
+    so recency and audience are not stored but derived by ``read_streamed_customers``.
     """
-    folder = f"{output_folder(spark, output)}/customer_stream"
-    totals, customers = StoredTable(spark, f"{folder}/totals"), StoredTable(spark, f"{folder}/customers")
+    output = output_folder(spark, output)
+    totals = StoredTable(spark, f"{output}/customer_stream/totals")
 
-    def publish_customers(orders: DataFrame, batch: int) -> None:
-        add_orders(totals, orders, [batch])
-        current = with_audience(with_settings(customer_metrics(totals.read()), settings))
-        customers.replace(current.select(*METRIC_COLUMNS, "audience_type"), [batch])
+    def upsert_customers(orders: DataFrame, batch: int) -> None:
+        add_orders(totals, orders, batch=batch)
 
-    run_stream(_stream_orders(spark, source), folder, publish_customers, interval)
-    return customers.read()
+    run_stream(_stream_orders(spark, source), f"{output}/customer_stream", upsert_customers, interval)
+    return read_streamed_customers(spark, output, settings)
+
+
+def read_streamed_customers(spark: SparkSession, output: str, settings: TenantSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every customer's metrics and audience after the latest batch of ``stream_rfm_upsert``."""
+    metrics = customer_metrics(StoredTable(spark, f"{output}/customer_stream/totals").read())
+    return with_audience(with_settings(metrics, settings)).select(*METRIC_COLUMNS, "audience_type")
 
 
 def stream_lapse_alerts(
@@ -50,19 +54,31 @@ def stream_lapse_alerts(
 ) -> DataFrame:
     """Keep a table of alerts: one whenever a customer turns Inactive, closed when they order again.
 
-    Alerts are derived after each batch from a few stored order times per customer and cycle, so a
-    late order that fills a gap withdraws or corrects its alert.
+    The table holds a few order times per customer and cycle, each with the gap that follows it. A batch
+    recomputes the gaps of its own customers, so a late order that fills one withdraws or corrects its
+    alert. ``read_lapse_alerts`` applies the clock to the gaps that are still open.
     """
-    lapse_days = max(settings.expected_cycle_days, 0) + 1
-    folder = f"{output_folder(spark, output)}/lapse_stream/{lapse_days}_days"
-    spans, alerts = StoredTable(spark, f"{folder}/spans"), StoredTable(spark, f"{folder}/alerts")
+    output = output_folder(spark, output)
+    lapse_days, folder = _lapse_folder(output, settings)
+    spans = StoredTable(spark, f"{folder}/spans")
+
+    def upsert_gaps(orders: DataFrame, batch: int) -> None:
+        merge_by_key(spans, order_spans(orders, lapse_days), ["profile_id"], merge_spans, batch=batch)
 
-    def publish_alerts(orders: DataFrame, batch: int) -> None:
-        merge_by_key(spans, order_spans(orders, lapse_days), "profile_id", merge_spans, [batch])
-        alerts.replace(lapses(spans.read(), lapse_days), [batch])
+    run_stream(_stream_orders(spark, source).select("profile_id", "processed_at"), folder, upsert_gaps, interval)
+    return read_lapse_alerts(spark, output, settings)
 
-    run_stream(_stream_orders(spark, source).select("profile_id", "processed_at"), folder, publish_alerts, interval)
-    return alerts.read()
+
+def read_lapse_alerts(spark: SparkSession, output: str, settings: TenantSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The alerts after the latest batch of ``stream_lapse_alerts``."""
+    lapse_days, folder = _lapse_folder(output, settings)
+    return lapses(StoredTable(spark, f"{folder}/spans").read(), lapse_days)
+
+
+def _lapse_folder(output: str, settings: TenantSettings) -> tuple[int, str]:
+    """The days of silence that make a lapse, and the folder of the stream for that length."""
+    lapse_days = max(settings.expected_cycle_days, 0) + 1
+    return lapse_days, f"{output}/lapse_stream/{lapse_days}_days"
 
 
 def _stream_orders(spark: SparkSession, source: Source) -> DataFrame:

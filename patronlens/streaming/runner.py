@@ -1,34 +1,21 @@
 """Running a stream into stored tables, exactly once.
 
-Source rows come up to weeks late and must still count, so no stream here has a watermark. A batch's
-number is committed together with its rows, so a batch replayed after a restart changes nothing.
+Source rows come up to weeks late and must still count, so no stream here has a watermark. What a
+stream must remember is therefore kept in stored tables, not in a state store that could never evict it.
+A batch's number is committed together with its rows, so a batch replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patronlens.scratch import scratch_scope
 
-# State that is never evicted belongs on disk, not on the heap. A session's own choice wins.
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def run_stream(
-    stream: DataFrame,
-    folder: str,
-    handle: Callable[[DataFrame, int], None],
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> None:
     """Pass each batch and its number to ``handle``, continuing from the checkpoint in ``folder``.
 
@@ -42,28 +29,9 @@ def run_stream(
             handle(rows, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch)
-    conf = stream.sparkSession.conf
-    unset = [key for key in STATE_CONF if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, STATE_CONF[key])
-        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        for key in unset:
-            conf.unset(key)
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(handle_batch)
+    query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct key once, in the batch that first brings it. Run it in update mode.
-
-    ``dropDuplicates`` sends all copies of a row to one task; an aggregate merges them before the
-    shuffle. A key is new while the first and the latest batch that held it are the same.
-    """
-    stamped = stream.select(*keys, F.current_timestamp().alias("batch_time"))
-    seen = stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")

@@ -8,8 +8,10 @@ from patronlens import scratch_scope
 from patronlens.cli import COMMANDS
 from patronlens.definitions import defined_names
 from tests.support import assert_matches_definition
+from tests.warehouses import LOAD_CUTS
 
 DEFINED = [name for name in COMMANDS if name in defined_names()]
+OPTIONS = {name: {"load_cuts": LOAD_CUTS} for name in ("incremental_rfm_merge", "latest_order_merge")}
 
 # The awkward rows also take the path of large tables, salted joins, and a zone with summer time.
 SESSION_CONF = {
@@ -32,7 +34,7 @@ def comparisons(request, spark):
         for key, value in conf.items():
             session.conf.set(key, value)
         with scratch_scope():
-            assert_matches_definition(COMMANDS[name](session, folder), folder, name)
+            assert_matches_definition(COMMANDS[name](session, folder, **OPTIONS.get(name, {})), folder, name)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:

@@ -5,12 +5,13 @@ from datetime import date, datetime
 
 import pytest
 
-from patronlens import Warehouse, jobs, plans
+from patronlens import TenantSettings, Warehouse, jobs, plans, streaming
 from patronlens.cli import main
 from patronlens.errors import BatchError, SourceError
+from patronlens.jobs.quarantine import read_accepted_orders
 from patronlens.operators.orders import latest_versions
 from patronlens.plans.inputs import read_orders
-from patronlens.sinks import StoredTable, merge_by_key, open_export, read_database
+from patronlens.sinks import StoredTable, merge_by_key, read_database, read_export
 from patronlens.sources import Catalog
 from tests.support import (
     Stopped,
@@ -20,7 +21,7 @@ from tests.support import (
     rows_of,
     stop_before_commit,
 )
-from tests.warehouses import VALID_PAYLOAD, action, append_rows, order, tenant, write_warehouse
+from tests.warehouses import LOAD_CUTS, VALID_PAYLOAD, action, append_rows, order, tenant, write_warehouse
 
 
 @pytest.fixture
@@ -38,10 +39,11 @@ def test_the_daily_job_from_the_command_line_survives_a_stop(spark, tiny_data, t
     arguments = [*command_line(tmp_path, tiny_data, "segmentation_job"), "--as-of", "2025-06-30"]
     with stop_before_commit("segments_csv/"), pytest.raises(Stopped):
         main(arguments)
-    assert not open_export(spark, f"{output}/segments_csv").exists
+    assert not (tmp_path / "output/segments_csv/_SUCCESS").exists()
     assert main(arguments) == 0
     assert_matches_definition(StoredTable(spark, f"{output}/segments").read(), tiny_data, "segmentation_job")
-    assert_matches_definition(open_export(spark, f"{output}/segments_csv").read(), tiny_data, "customer_segments")
+    export = read_export(spark, f"{output}/segments_csv", plans.customer_segments(spark, tiny_data).schema)
+    assert_matches_definition(export, tiny_data, "customer_segments")
 
 
 def test_the_command_line_stores_a_query_under_its_name(spark, tiny_data, tmp_path, output):
@@ -123,18 +125,76 @@ def test_spells_are_merged_month_by_month_and_only_in_order(spark, tiny_data, ou
 
 
 @pytest.mark.parametrize(
-    ("job", "commit"),
+    ("job", "options", "commit"),
     [
-        (jobs.incremental_rfm_merge, "customer_totals/_commits/2"),
-        (jobs.latest_order_merge, "current_orders/_commits/3"),
-        (jobs.incremental_engagement_refresh, "refreshed_scores/_commits/2"),
+        (jobs.incremental_rfm_merge, {"load_cuts": LOAD_CUTS}, "customer_totals/_commits/2"),
+        (jobs.latest_order_merge, {"load_cuts": LOAD_CUTS}, "current_orders/_commits/3"),
+        (jobs.incremental_engagement_refresh, {}, "refreshed_scores/_commits/2"),
     ],
 )
-def test_an_incremental_job_can_be_stopped_restarted_and_repeated(spark, awkward_data, output, job, commit):
+def test_an_incremental_job_can_be_stopped_restarted_and_repeated(spark, awkward_data, output, job, options, commit):
     with stop_before_commit(commit), pytest.raises(Stopped):
-        job(spark, awkward_data, output=output)
+        job(spark, awkward_data, output=output, **options)
     for _ in range(2):
-        assert_matches_definition(job(spark, awkward_data, output=output), awkward_data, job.__name__)
+        assert_matches_definition(job(spark, awkward_data, output=output, **options), awkward_data, job.__name__)
+
+
+@pytest.mark.parametrize("job", [jobs.incremental_rfm_merge, jobs.latest_order_merge])
+def test_a_second_file_of_a_load_and_an_older_load_are_merged(spark, tmp_path, output, job):
+    source = tmp_path / "shop 100%"
+    for number, hour in [(1, 10), (2, 10), (3, 9)]:
+        append_rows(source, "shop_orders", [order(number, number, None, loaded_at=datetime(2025, 1, 1, hour))])
+        merged = job(spark, str(source), output=output)
+    assert sorted(rows_of(merged.select("profile_id"))) == [(1,), (2,), (3,)]
+
+
+def test_a_database_source_fails_by_name_when_a_merged_load_has_grown(spark, tmp_path, output):
+    warehouse = Warehouse("app", "jdbc", options={"url": f"jdbc:derby:memory:{tmp_path.name};create=true"})
+
+    def merge_load(hour):
+        append_rows(tmp_path / str(hour), "shop_orders", [order(hour, 1, "", loaded_at=datetime(2025, 1, 1, hour))])
+        load = Catalog(spark, f"{tmp_path}/{hour}").read("shop_orders").drop("note")
+        load.write.jdbc(warehouse.options["url"], "app.shop_orders", "append")
+        return rows_of(jobs.incremental_rfm_merge(spark, warehouse, output=output).select("frequency"))
+
+    assert [merge_load(10), merge_load(11)] == [[(1,)], [(2,)]]
+    with pytest.raises(SourceError, match="'shop_orders' has 3 rows loaded up to 2025-01-01 11:00:00, but 2"):
+        merge_load(9)
+
+
+def test_a_second_refresh_on_one_day_sees_new_rows_and_new_weights(spark, tmp_path, output):
+    def scores(**options):
+        changes = jobs.incremental_engagement_refresh(spark, source, output=output, **options)
+        return dict(rows_of(changes.select("profile_id", "ces_score")))
+
+    source = write_warehouse(tmp_path, member_profiles=[{"id": 1}, {"id": 2}], post_assets=[action(1, 0)])
+    assert scores() == {1: None}
+    append_rows(source, "member_posts", [action(2, 0, post_type="POST", loaded_at=datetime(2025, 6, 1))])
+    assert scores() == {1: 0, 2: 100}
+    assert scores(settings=TenantSettings(engagement_weights={"ugc": 1})) == {1: 100, 2: 0}
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.incremental_rfm_merge, "customer_totals"),
+        (jobs.latest_order_merge, "current_orders"),
+        (streaming.stream_rfm_upsert, "customer_stream/totals"),
+        (streaming.stream_lapse_alerts, "lapse_stream/31_days/spans"),
+        (streaming.stream_engagement_scores, "score_stream/2025-06-30/scores"),
+    ],
+)
+def test_merging_ten_rows_into_a_large_table_writes_ten_rows(spark, tmp_path, output, job, table):
+    source, folders = write_warehouse(tmp_path, member_profiles=[{"id": key} for key in range(20_000)]), []
+    for keys in (range(20_000), range(0, 20_000, 2000)):
+        append_rows(source, "shop_orders", [order(key, key, "2025-01-01") for key in keys])
+        append_rows(source, "post_assets", [action(key, 0) for key in keys])
+        job(spark, source, output=output)
+        folders.append(list(StoredTable(spark, f"{output}/{table}").folders.values()))
+    *kept, added = folders[1]
+    assert kept == folders[0]
+    assert spark.read.parquet(added).count() == 10
+    assert StoredTable(spark, f"{output}/{table}").read().count() == 20_000
 
 
 def test_a_merge_needs_only_the_new_load(spark, tmp_path, output):
@@ -144,7 +204,7 @@ def test_a_merge_needs_only_the_new_load(spark, tmp_path, output):
     }
     for time, orders in loads.items():
         source = write_warehouse(tmp_path / f"{time:%m}", shop_orders=[row | {"loaded_at": time} for row in orders])
-        metrics = jobs.incremental_rfm_merge(spark, source, output=output, load_cuts=())
+        metrics = jobs.incremental_rfm_merge(spark, source, output=output)
     figures = metrics.select("profile_id", "frequency", "recency_days", "lifespan", "last_batch")
     assert sorted(rows_of(figures)) == [(1, 1, 21, 21, 1), (2, 2, 21, 30, 2)]
 
@@ -169,7 +229,7 @@ def test_order_versions_can_be_merged_newest_first(spark, awkward_data, output):
     table = StoredTable(spark, output)
     recent = "loaded_at >= '2025-06-20'"
     for batch in (f"{recent} AND price > 9", f"{recent} AND price <= 9", f"NOT {recent}"):
-        merge_by_key(table, orders.where(batch).selectExpr("*", "1L AS versions"), "id", latest_versions, [batch])
+        merge_by_key(table, orders.where(batch).selectExpr("*", "1L AS versions"), ["id"], latest_versions)
     assert_matches_definition(table.read(), awkward_data, "latest_order_merge")
 
 
@@ -187,7 +247,7 @@ def test_a_refresh_drops_expired_actions_and_credits_late_entries(spark, tmp_pat
 def test_no_order_row_is_lost_between_a_table_and_its_quarantine(spark, awkward_data, output):
     total = Catalog(spark, awkward_data).read("shop_orders").count()
     quarantined = jobs.order_quarantine(spark, awkward_data, output=output)
-    accepted = StoredTable(spark, f"{output}/accepted_orders").read()
+    accepted = read_accepted_orders(spark, output)
     assert accepted.dropna().count() + quarantined.count() == total
     (merged,) = jobs.latest_order_merge(spark, awkward_data, output=output).groupBy().sum("versions").first()
     assert merged + StoredTable(spark, f"{output}/unnumbered_orders").read().count() == total

@@ -19,8 +19,9 @@ from patronlens.sinks import (
     StoredTable,
     export_csv,
     merge_by_key,
-    open_export,
     read_database,
+    read_export,
+    rows_concerning,
     stage_batch,
     upsert_database,
     upsert_table,
@@ -85,6 +86,7 @@ def test_a_stop_before_the_commit_leaves_the_old_table_and_a_restart_finishes(sp
     assert_same_rows(reopened(spark, tmp_path), OLD_ROWS)
     upsert_table(StoredTable(spark, str(tmp_path)), stage_batch(new))
     assert_same_rows(reopened(spark, tmp_path), UPSERTED_ROWS)
+    assert len(list(tmp_path.glob("v2-*"))) == 1
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, table, tmp_path):
@@ -126,8 +128,8 @@ def test_parts_are_replaced_one_by_one_whatever_their_names(spark, tmp_path):
 
 
 def test_a_batch_is_applied_once(spark, tmp_path):
-    for batch in ("monday", "tuesday", "monday"):
-        StoredTable(spark, str(tmp_path)).append(spark.range(1), [batch])
+    for batch in (0, 1, 0, 1):
+        StoredTable(spark, str(tmp_path)).append(spark.range(1), batch=batch)
     assert reopened(spark, tmp_path) == [(0,), (0,)]
 
 
@@ -138,13 +140,35 @@ def test_a_keyed_merge_gives_the_same_table_at_every_size(spark, tmp_path, broad
 
     table = StoredTable(spark, str(tmp_path))
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        for batch, numbers in [("all", (0, 9000)), ("few", (-2, 3)), ("few", (-2, 3))]:
+        for batch, numbers in [(0, (0, 9000)), (1, (-2, 3)), (1, (-2, 3))]:
             rows = spark.range(*numbers).selectExpr("nullif(id, 0) AS key", "1L AS n")
-            merge_by_key(table, rows, "key", add_up, [batch])
+            merge_by_key(table, rows, ["key"], add_up, batch=batch)
     expected = [(number or None, 2 if 0 <= number < 3 else 1) for number in range(-2, 9000)]
     assert_same_rows(rows_of(table.read()), expected)
 
 
+def test_many_upserts_leave_few_runs_and_small_commits(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.upsert(spark.range(50_000).selectExpr("id", "-1 AS batch"), ["id"])
+    (large_run,) = table.folders
+    for batch in range(20):
+        table.upsert(spark.range(batch, batch + 3, numPartitions=1).selectExpr("id", f"{batch} AS batch"), ["id"])
+        assert large_run in table.folders and len(table.folders) <= 5
+    assert max(path.stat().st_size for path in tmp_path.glob("_commits/*.json")) < 1000
+    assert sorted(reopened(spark, tmp_path)) == [(key, min(key, 19) if key < 22 else -1) for key in range(50_000)]
+
+
+def test_a_batch_finds_its_stored_rows_without_shuffling_or_scanning_the_others(spark, no_broadcasts, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(100_000))
+    with session_conf(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        found = rows_concerning(small_frame(spark, [(7,), (99_000,), (99_009,)], "id bigint"), table, ["id"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(rows_of(found)) == [(7,), (99_000,), (99_009,)]
+    assert "LessThanOrEqual(id,7)" in plan and "GreaterThanOrEqual(id,99000)" in plan
+    assert "hashpartitioning(id" not in plan
+
+
 def test_an_export_is_ordered_across_files_and_replaces_the_one_before(spark, tmp_path):
     rows = spark.range(200).selectExpr(
         "199 - id AS profile_id",
@@ -153,15 +177,19 @@ def test_an_export_is_ordered_across_files_and_replaces_the_one_before(spark, tm
         "1 / (id + 3) AS share",
         "' ü, \"quoted\"\n' AS text",
     )
-    export_csv(spark.range(5).toDF("profile_id"), str(tmp_path))
+    folder = tmp_path / "export"
+    export_csv(spark.range(5).toDF("profile_id"), str(folder))
+    (folder / "notes.txt").write_text("kept by a colleague")
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        (folder,) = export_csv(rows, str(tmp_path)).folders.values()
-    files = [list(csv.reader(path.read_text("utf-8").splitlines(True))) for path in sorted(Path(folder).glob("*.csv"))]
+        export_csv(rows, str(folder))
+    files = [list(csv.reader(path.read_text("utf-8").splitlines(True))) for path in sorted(folder.rglob("*.csv"))]
     assert len(files) > 1
     assert all(lines[0] == rows.columns for lines in files)
     assert [line[0] for lines in files for line in lines[1:]] == [str(key) for key in range(200)]
     assert [line[2] for line in files[0][1:3]] == ["199", ""]
-    assert sorted(rows_of(open_export(spark, str(tmp_path)).read())) == sorted(rows_of(rows))
+    assert sorted(rows_of(read_export(spark, str(folder), rows.schema))) == sorted(rows_of(rows))
+    assert (folder / "notes.txt").exists() and (folder / "_SUCCESS").exists()
+    assert spark.read.csv(f"{folder}_earlier/*", header=True).count() == 5
 
 
 def test_a_database_upsert_keeps_the_target_and_replaces_old_staging(spark, database, new):

@@ -3,25 +3,26 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from patronlens import Warehouse, streaming
+from patronlens import TenantSettings, Warehouse, streaming
 from patronlens.sinks import StoredTable
+from patronlens.streaming.orders import read_lapse_alerts
 from tests.support import assert_matches_definition, rows_of, stop_before_commit
-from tests.warehouses import append_rows, awkward_tables, order, write_warehouse
+from tests.warehouses import action, append_rows, awkward_tables, order, write_warehouse
 
 # Each stream with the table that it commits last.
 LAST_TABLES = {
     "stream_activity_dedup": "activities",
     "stream_contest_comments": "entries",
-    "stream_daily_activity": "counts",
+    "stream_daily_activity": "seen",
     "stream_engagement_events": "events",
     "stream_engagement_scores": "scores",
-    "stream_lapse_alerts": "alerts",
-    "stream_rfm_upsert": "customers",
+    "stream_lapse_alerts": "spans",
+    "stream_rfm_upsert": "totals",
 }
 
 
@@ -59,9 +60,8 @@ def test_a_running_stream_withdraws_an_alert_when_a_late_order_fills_the_gap(spa
 
     def alerts_after(batch):
         for _ in range(600):
-            alerts = StoredTable(spark, f"{tmp_path}/lapse_stream/31_days/alerts")
-            if alerts.has_batches([batch]):
-                return rows_of(alerts.read())
+            if StoredTable(spark, f"{tmp_path}/lapse_stream/31_days/spans").has_batch(batch):
+                return rows_of(read_lapse_alerts(spark, str(tmp_path)))
             time.sleep(0.2)
         raise TimeoutError(f"batch {batch} was never committed")
 
@@ -76,3 +76,23 @@ def test_a_running_stream_withdraws_an_alert_when_a_late_order_fills_the_gap(spa
                 query.processAllAvailable()
                 query.stop()
     assert running.result().isEmpty()
+
+
+def test_after_many_batches_few_folders_remain_and_a_late_row_corrects_its_day(spark, tmp_path):
+    source = write_warehouse(tmp_path, member_profiles=[{"id": 1}, {"id": 2}])
+    for days_ago in (300, 5, 4, 3, 2, 1, 0):
+        append_rows(source, "profile_activities", [action(1, days_ago, type="MESSAGE_READ")])
+    append_rows(source, "profile_activities", [action(member, 300, type="MESSAGE_READ") for member in (1, 2)])
+    counts = streaming.stream_daily_activity(spark, Warehouse(source, files_per_batch=1), output=f"{tmp_path}/output")
+    assert min(rows_of(counts)) == ("acme", date(2024, 9, 3), "Email click", 3, 2)
+    folder = tmp_path / "output/daily_activity_stream"
+    assert all(len(StoredTable(spark, f"{folder}/{name}").folders) <= 4 for name in ("counts", "seen"))
+    assert not (folder / "checkpoint/state").exists()
+
+
+def test_streamed_scores_follow_new_weights(spark, tmp_path):
+    source = write_warehouse(tmp_path, member_profiles=[{"id": 1}], post_assets=[action(1, 20)])
+    for weight in (6, 0.5):
+        settings = TenantSettings(engagement_weights={"creator_post": weight})
+        scores = streaming.stream_engagement_scores(spark, source, output=f"{tmp_path}/output", settings=settings)
+        assert rows_of(scores) == [(1, weight, None, "Very Low")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
 }
 TODAY = datetime(2025, 6, 30)
+LOAD_CUTS = (date(2025, 6, 1), date(2025, 6, 16))
 FILLED_IN = {"loaded_at": TODAY, "tenant_id": "acme"}
 VALID_PAYLOAD = {"expected_cycle_days": 30, "top_percentile": 0.75, "bottom_percentile": 0.25, "vip_purchase_min": 5}
 
