@@ -1,22 +1,34 @@
 """Batch jobs: each stores its result under ``output`` and returns it as read back."""
 
 from patronlens.jobs.backfill import engagement_backfill, segment_backfill, segment_spells
+from patronlens.jobs.extract import warehouse_extract
 from patronlens.jobs.incremental import incremental_engagement_refresh, incremental_rfm_merge, latest_order_merge
+from patronlens.jobs.purge import deleted_member_purge
 from patronlens.jobs.quarantine import order_quarantine
-from patronlens.jobs.segmentation import segment_csv_export, segment_database_upsert, segment_upsert, segmentation_job
-from patronlens.jobs.tenants import tenant_segments
+from patronlens.jobs.segmentation import (
+    scheduled_segment_run,
+    segment_csv_export,
+    segment_database_upsert,
+    segment_upsert,
+    segmentation_job,
+)
+from patronlens.jobs.tenants import tenant_segment_backfill, tenant_segments
 
 __all__ = [
+    "deleted_member_purge",
     "engagement_backfill",
     "incremental_engagement_refresh",
     "incremental_rfm_merge",
     "latest_order_merge",
     "order_quarantine",
+    "scheduled_segment_run",
     "segment_backfill",
     "segment_csv_export",
     "segment_database_upsert",
     "segment_spells",
     "segment_upsert",
     "segmentation_job",
+    "tenant_segment_backfill",
     "tenant_segments",
+    "warehouse_extract",
 ]

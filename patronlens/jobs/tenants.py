@@ -1,4 +1,4 @@
-"""The customer view of every tenant, stored so that one tenant can be run again alone."""
+"""The customer view and history of every tenant, stored so that one tenant can be run again alone."""
 
 from __future__ import annotations
 
@@ -7,17 +7,23 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlens.operators.segments import VIEW_COLUMNS
 from patronlens.plans.tenants import TenantRun
 from patronlens.scratch import output_folder, scratch_scope
 from patronlens.session import side_by_side
-from patronlens.settings import reporting_date
+from patronlens.settings import month_ends, reporting_date
 from patronlens.sinks import StoredTable
 from patronlens.sources import Catalog, Source
 
 log = logging.getLogger(__name__)
 
+SNAPSHOT_COLUMNS = (
+    *("as_of", "tenant_id", "profile_id", "frequency", "total_revenue", "recency_days", "lifespan"),
+    *("audience_type", "f_tier", "m_tier", "r_tier", "macro_segment", "name_of_segment", "predicted_cltv"),
+)
+
 
 def tenant_segments(
     spark: SparkSession,
@@ -45,6 +51,42 @@ def tenant_segments(
     return table.read()
 
 
+def tenant_segment_backfill(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    as_of: date | None = None,
+    months: int = 12,
+    tenants: Sequence[str] | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Store all tenants' customers at each of the last ``months`` month ends, under their present settings.
+
+    Only the snapshots of these dates, and of the named ``tenants`` if any, are replaced, all in one commit.
+    With ``resume``, dates that have been stored for all tenants are left out. Skipped tenants go into
+    ``skipped_tenants`` with the reason. Returns the whole history.
+    """
+    output = output_folder(spark, output)
+    history, skipped = StoredTable(spark, f"{output}/tenant_history"), StoredTable(spark, f"{output}/skipped_tenants")
+    complete = set(history.progress.get("dates", []))
+    dates = [day for day in month_ends(reporting_date(as_of), months) if not (resume and str(day) in complete)]
+    if not dates:
+        return history.read()
+    if tenants is None:
+        replaced = [part for part in history.folders if date.fromisoformat(part.partition("/")[0]) in dates]
+        complete |= set(map(str, dates))
+    else:
+        replaced = [f"{day}/{tenant}" for day in dates for tenant in tenants]
+    with scratch_scope():
+        run = TenantRun(Catalog(spark, source), tenants)
+        snapshots, _ = side_by_side(spark, lambda: run.snapshots(dates), lambda: _report_skipped(run, skipped))
+        balanced = snapshots.select(*SNAPSHOT_COLUMNS).hint("rebalance", "as_of", "tenant_id")
+        part = F.concat_ws("/", "as_of", "tenant_id")
+        history.replace_parts(balanced, part, replaced, progress={"dates": sorted(complete)})
+    return history.read()
+
+
 def _report_skipped(run: TenantRun, report: StoredTable) -> None:
     skipped = run.skipped()
     report.replace(report.read().where(~run.is_included).unionByName(skipped) if report.exists else skipped)

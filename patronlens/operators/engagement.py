@@ -25,7 +25,7 @@ SCORE_COLUMNS = ("profile_id", "raw_score", "ces_score", "engagement_level")
 _RANGE_ENDS = {"lowest": F.min, "highest": F.max}
 
 
-def tally(as_of: date, occurrences: Column, prefix: str = "") -> dict[str, Column]:
+def tally(as_of: date | Column, occurrences: Column, prefix: str = "") -> dict[str, Column]:
     """The two aggregates of a tally. With a ``prefix``, another way of counting the same events
     can ride along in the same shuffle."""
     recency = scoring.recency_tenths(F.datediff(F.lit(as_of), "event_date"))

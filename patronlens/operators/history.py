@@ -39,15 +39,19 @@ def segment_snapshots(periods: DataFrame, dates: Sequence[date], settings: Tenan
 
     ``dates`` are those of ``period_totals`` or the first few of them.
     """
-    by_period = Window.partitionBy("profile_id").orderBy("period")
+    return with_order_labels(with_cutoffs(with_settings(snapshot_metrics(periods, dates), settings), ["as_of"]))
+
+
+def snapshot_metrics(periods: DataFrame, dates: Sequence[date], by: Sequence[str] = ()) -> DataFrame:
+    """Each customer's metrics on every date ``as_of``, by the latest order that their group had then."""
+    by_period = Window.partitionBy(*by, "profile_id").orderBy("period")
     running = {name: aggregate.over(by_period) for name, aggregate in combined_totals().items()}
     period = F.col("period")
     dates_covered = F.coalesce(F.lead("period").over(by_period) - period, F.lit(len(dates)))
     # Only the periods with orders are stored; the quiet ones are filled in on reading.
     changes = materialize(periods.withColumns({**running, "dates_covered": dates_covered}))
     totals = changes.withColumn("as_of", F.explode(F.slice(date_array(dates), period + 1, "dates_covered")))
-    customers = customer_metrics(totals.select("as_of", "profile_id", *running), ["as_of"])
-    return with_order_labels(with_cutoffs(with_settings(customers, settings), ["as_of"]))
+    return customer_metrics(totals.select("as_of", *by, "profile_id", *running), ["as_of", *by])
 
 
 def snapshot_tallies(community: Community, dates: Sequence[date]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries: each takes a session and the source tables, and returns a DataFrame."""
 
+from patronlens.plans.attribution import order_attribution
 from patronlens.plans.campaigns import fading_members, upcoming_lapses, vip_candidates
 from patronlens.plans.community_reports import (
     approx_active_members,
@@ -19,6 +20,7 @@ from patronlens.plans.customer_reports import (
 from patronlens.plans.customers import (
     approx_rfm_thresholds,
     audience_types,
+    cleaned_customer_segments,
     customer_personas,
     customer_segments,
     lifetime_values,
@@ -75,6 +77,7 @@ __all__ = [
     "approx_rfm_thresholds",
     "approx_tenant_tiers",
     "audience_types",
+    "cleaned_customer_segments",
     "cohort_retention",
     "contest_entry_comments",
     "customer_personas",
@@ -91,6 +94,7 @@ __all__ = [
     "lifetime_value_backtest",
     "lifetime_values",
     "macro_segments",
+    "order_attribution",
     "orders_typed",
     "percentile_sweep",
     "persona_rollup",

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from patronlens.functions.rules import whole_cutoff
 from patronlens.operators import segments
 from patronlens.operators.engagement import score_members
-from patronlens.operators.orders import METRIC_COLUMNS
-from patronlens.plans.inputs import COMMUNITY_TABLES, read_community, read_customers, read_orders
+from patronlens.operators.orders import METRIC_COLUMNS, ORDER_COLUMNS, latest_versions
+from patronlens.plans.inputs import COMMUNITY_TABLES, customers_of, read_community, read_customers, read_orders
 from patronlens.session import side_by_side
 from patronlens.settings import DEFAULT_SETTINGS, TenantSettings, reporting_date
 from patronlens.sources import Catalog, Source
 
 TRIAL_ORDERS = 1_000
+LABELS = ("audience_type", "f_tier", "m_tier", "r_tier", "macro_segment", "purchase_tier", "persona_overlay")
 
 
 def build_view(
@@ -55,6 +56,36 @@ def customer_segments(
     return view.select(*segments.VIEW_COLUMNS)
 
 
+def cleaned_customer_segments(
+    spark: SparkSession, source: Source, *, settings: TenantSettings = DEFAULT_SETTINGS, as_of: date | None = None
+) -> DataFrame:
+    """The customer view with each resent or edited order counted once, beside the view from all rows.
+
+    An order counts in its latest version, and rows without an id all count. ``changed_labels`` names the
+    labels that differ between the views, be it only because a cut-off has moved.
+    """
+    catalog = Catalog(spark, source)
+    catalog.open(["shop_orders", *COMMUNITY_TABLES])
+    orders = read_orders(catalog, "loaded_at").selectExpr(*ORDER_COLUMNS, "loaded_at", "1L AS versions")
+    current = latest_versions(orders.where("id IS NOT NULL")).unionByName(orders.where("id IS NULL"))
+    cleaned, raw, scores = side_by_side(
+        spark,
+        lambda: segments.with_cutoffs(customers_of(current, settings)),
+        lambda: segments.with_cutoffs(customers_of(orders, settings)),
+        lambda: score_members(read_community(catalog), settings, reporting_date(as_of)),
+    )
+    shown = ("frequency", "total_revenue", "name_of_segment", "persona_overlay")
+    before = F.struct(*dict.fromkeys([*shown, *LABELS])).alias("raw")
+    raw_view = segments.customer_view(raw, scores).select("profile_id", before)
+    changed = [F.when(F.col(label) != F.col(f"raw.{label}"), label) for label in LABELS]
+    both = segments.customer_view(cleaned, scores).join(raw_view, "profile_id")
+    return both.select(
+        *segments.VIEW_COLUMNS,
+        *[F.col(f"raw.{name}").alias(f"raw_{name}") for name in shown],
+        F.concat_ws(",", *changed).alias("changed_labels"),
+    )
+
+
 def orders_typed(spark: SparkSession, source: Source) -> DataFrame:
     """Every raw order row, read leniently: an unreadable time is null, an unreadable price 0."""
     return read_orders(Catalog(spark, source))

@@ -45,6 +45,10 @@ def read_customers(
     orders = read_orders(catalog)
     if order_limit is not None:
         orders = first_orders(orders, order_limit)
+    return customers_of(orders, settings, analysis_time)
+
+
+def customers_of(orders: DataFrame, settings: TenantSettings, analysis_time: datetime | None = None) -> DataFrame:
     return with_settings(customer_metrics(materialize(order_totals(orders)), analysis_time=analysis_time), settings)
 
 

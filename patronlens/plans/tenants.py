@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from patronlens.event_kinds import EVENT_KINDS
 from patronlens.functions.scoring import event_name
 from patronlens.operators.engagement import SCORE_COLUMNS, member_tallies, score_tallies
+from patronlens.operators.history import period_totals, snapshot_metrics
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.ordering import top_ranks
 from patronlens.operators.orders import customer_metrics, exact_revenue, order_totals
@@ -47,6 +48,13 @@ class TenantRun:
         """The metrics with their tenant's tier cut-offs."""
         return with_cutoffs(self.metrics(), BY_TENANT, exact)
 
+    def snapshots(self, dates: Sequence[date]) -> DataFrame:
+        """Customers' metrics and order labels on each date, from their tenant's orders up to it."""
+        orders = read_orders(self.catalog, "tenant_id").where(self.is_included)
+        metrics = snapshot_metrics(period_totals(orders, dates, BY_TENANT), dates, BY_TENANT)
+        customers = lookup_join(metrics, valid_settings(self.validated), BY_TENANT)
+        return with_order_labels(with_cutoffs(customers, ["as_of", *BY_TENANT]))
+
     def scores(self, as_of: date) -> DataFrame:
         """Members' scores under the weights, and within the range, of their profile's tenant."""
         tallies = member_tallies(read_community(self.catalog, "tenant_id"), as_of, "tenant_id")

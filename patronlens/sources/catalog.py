@@ -17,7 +17,7 @@ from patronlens.errors import SourceError
 from patronlens.files import Location
 from patronlens.session import side_by_side
 from patronlens.sinks.table import StoredTable
-from patronlens.sources.relational import read_in_parts
+from patronlens.sources.relational import ask_database, read_in_parts
 from patronlens.sources.schemas import KEY, SCHEMAS, TIME
 
 FILE_FORMATS = ("parquet", "orc")
@@ -90,9 +90,17 @@ class Catalog:
         return self._conform(table, self._open(table), columns)
 
     def read_whole(self, table: str) -> DataFrame:
-        """A table as it is stored, with any columns beyond the declared ones, which are checked."""
-        self.read(table)
-        return self._open(table)
+        """All declared columns of a table, followed by any others that it has."""
+        stored = self._open(table)
+        others = [name for name in stored.columns if name.lower() not in SCHEMAS[table]]
+        return self._conform(table, stored, (), others)
+
+    def count(self, table: str) -> int:
+        """The number of a table's rows; a relational database counts them itself."""
+        if self.warehouse.format != "jdbc":
+            return self._open(table).count()
+        (rows,) = ask_database(self.spark, self.warehouse.address(table), self.warehouse.options_of(table), "COUNT(*)")
+        return int(rows)
 
     def files(self, table: str) -> list[str] | None:
         """The files of a table, or None if it is not a plain folder of files."""
@@ -144,7 +152,7 @@ class Catalog:
             return reader.table(address)
         return reader.format(self.warehouse.format).load(address)
 
-    def _conform(self, table: str, frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    def _conform(self, table: str, frame: DataFrame, columns: Iterable[str], others: Iterable[str] = ()) -> DataFrame:
         stored_types = {column.name.lower(): column.dataType for column in frame.schema}
         selected = []
         for name in columns or SCHEMAS[table]:
@@ -154,7 +162,7 @@ class Catalog:
             if not isinstance(stored, (*ACCEPTED_TYPES[declared], T.NullType)):
                 raise SourceError(table, f"has column '{name}' as {stored.simpleString()}, not {declared}")
             selected.append(f"{_converted(name, stored, declared)} AS `{name}`")
-        return frame.selectExpr(*selected)
+        return frame.selectExpr(*selected, *[f"`{name}`" for name in others])
 
 
 def _kind_of(error: PySparkException | Py4JJavaError) -> str:

@@ -11,6 +11,7 @@ from unittest import mock
 import duckdb
 
 from patronlens.definitions import sql_definition, with_definitions
+from patronlens.event_kinds import ACTION_TABLES
 from patronlens.files import Location
 from patronlens.sinks import Database
 from patronlens.sources import SCHEMAS
@@ -34,6 +35,18 @@ def sql_rows(folder, query, views=None):
         return connection.sql(with_definitions(query)).fetchall()
 
 
+def copy_until(folder, day, copy):
+    """A copy of the tables without any order or action that is undated or dated after ``day``."""
+    orders = f"SELECT * EXCLUDE (order_time, order_price) FROM parsed_orders WHERE order_time::DATE <= '{day}'"
+    queries = {table: f"SELECT * FROM {table} WHERE created_at::DATE <= '{day}'" for table in ACTION_TABLES}
+    queries["shop_orders"] = with_definitions(orders)
+    Path(copy).mkdir(exist_ok=True)
+    with connect(folder) as connection:
+        for table in SCHEMAS:
+            connection.execute(f"COPY ({queries.get(table, f'FROM {table}')}) TO '{Path(copy) / table}.parquet'")
+    return str(copy)
+
+
 def rows_of(frame):
     """All rows as tuples. Arrow keeps the machine's time zone away from the timestamps."""
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns], strict=True))

@@ -109,6 +109,26 @@ def test_one_tenants_absurd_weights_hurt_neither_it_nor_others(spark, tmp_path):
     assert_same_rows(rows_of(scores), [(1, 1.0, 0), (2, 1.5, 100), (3, 1e200, 0), (4, 1.5e200, 100)])
 
 
+@pytest.mark.parametrize(
+    ("weights", "least"),
+    [({"quiz": 1e14}, 1.0), ({"like": 1e-13}, 1e-13), ({"like": 1 / 3, "poll": 1e-200, "quiz": 1e200}, 1 / 3)],
+)
+def test_no_weight_is_rounded_to_suit_another(spark, tmp_path, weights, least):
+    configs, rows = [tenant("acme", engagement_weights=weights)], [*likes(1), *likes(2, 0)]
+    source = write_warehouse(tmp_path, tenant_configs=configs, member_profiles=MEMBERS, member_likes=rows)
+    expected = [(pytest.approx(least * factor, rel=1e-15, abs=0), score) for factor, score in [(1, 0), (1.5, 100)]]
+    assert sorted(rows_of(plans.tenant_engagement_scores(spark, source).select("raw_score", "ces_score"))) == expected
+    alone = plans.raw_engagement_scores(spark, source, settings=TenantSettings(engagement_weights=weights))
+    assert sorted(rows_of(alone.select("raw_score", "scaled_score"))) == expected
+
+
+def test_sums_that_are_equal_as_decimals_have_no_scale(spark, tmp_path):
+    rows = [*likes(1), action(1, 20, external_type="CONTEST")]
+    source = write_warehouse(tmp_path, member_profiles=MEMBERS, member_likes=rows, post_assets=[action(2, 20)])
+    settings = TenantSettings(engagement_weights={"like": 0.1, "contest_like": 0.47, "creator_post": 0.57})
+    assert rows_of(plans.engagement_scores(spark, source, settings=settings).select("ces_score")) == [(None,), (None,)]
+
+
 def test_occurrences_are_spelled_out_exactly(spark):
     wanted = [(count, count) for count in (1, 10_000, 10_001, 25_000)]
     events = small_frame(spark, wanted, "event int, occurrences bigint")

@@ -1,14 +1,10 @@
 """Models against held-out outcomes and against plain NumPy."""
 
-from pathlib import Path
-
 import numpy as np
 import pytest
 
 from patronlens import models
-from patronlens.definitions import with_definitions
-from patronlens.event_kinds import ACTION_TABLES
-from tests.support import connect, rows_of, session_conf, sql_rows
+from tests.support import copy_until, rows_of, session_conf, sql_rows
 from tests.warehouses import action, order, write_warehouse
 
 ORDER_DAYS = ("2024-12-01", "2025-02-01", "2025-05-02")
@@ -25,16 +21,6 @@ def outcomes(folder, as_of, days):
     return np.array(sorted(sql_rows(folder, query))).T
 
 
-def known_until(folder, day, copy):
-    """A copy of the orders and actions without anything dated after ``day``."""
-    orders = f"SELECT * EXCLUDE (order_time, order_price) FROM parsed_orders WHERE order_time::DATE <= '{day}'"
-    queries = {table: f"SELECT * FROM {table} WHERE created_at::DATE <= '{day}'" for table in ACTION_TABLES}
-    with connect(folder) as connection:
-        for table, query in (queries | {"shop_orders": with_definitions(orders)}).items():
-            connection.execute(f"COPY ({query}) TO '{Path(copy) / table}.parquet'")
-    return str(copy)
-
-
 def log_loss(happened, chance):
     return -np.mean(np.log(np.where(happened, chance, 1 - chance)))
 
@@ -46,7 +32,7 @@ def test_churn_beats_the_base_rate_without_seeing_the_future(spark, sample_data,
     base_rate = np.mean(outcomes(sample_data, "2025-04-30", 30)[1] == 0)
     assert log_loss(lapsed, chance) <= 0.9 * log_loss(lapsed, base_rate)
 
-    blind = sorted(rows_of(models.churn_model(spark, known_until(sample_data, "2025-05-31", tmp_path))))
+    blind = sorted(rows_of(models.churn_model(spark, copy_until(sample_data, "2025-05-31", tmp_path))))
     assert [row[2] for row in blind] == pytest.approx(chance, rel=1e-6)
 
 
@@ -58,7 +44,7 @@ def test_future_revenue_beats_the_mean_without_seeing_the_future(spark, sample_d
     assert np.abs(predicted - actual).mean() <= 0.9 * np.abs(training_mean - actual).mean()
     assert 0.5 <= predicted.sum() / actual.sum() <= 2
 
-    blind = sorted(rows_of(models.future_revenue_model(spark, known_until(sample_data, "2025-03-31", tmp_path))))
+    blind = sorted(rows_of(models.future_revenue_model(spark, copy_until(sample_data, "2025-03-31", tmp_path))))
     assert [row[2] for row in blind] == pytest.approx(predicted, rel=1e-6)
 
 
@@ -79,6 +65,12 @@ def test_predictions_stay_sound_with_next_to_nothing_to_learn_from(spark, tmp_pa
     assert [0 <= row[2] < 1000 for row in rows_of(models.future_revenue_model(spark, source))] == [True] * customers
 
 
+def test_even_a_few_customers_are_learned_from(spark, tmp_path):
+    orders = [order(1, customer, day) for customer in range(29) for day in ORDER_DAYS[: 1 + 2 * (customer % 2)]]
+    predictions = rows_of(models.churn_model(spark, write_warehouse(tmp_path, shop_orders=orders)))
+    assert all(abs(chance - lapsed) < 0.2 for _, lapsed, chance in predictions)
+
+
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
 def test_learned_weights_solve_the_ridge_problem(request, spark, tables):
     folder = request.getfixturevalue(tables)

@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from patronlens import plans
 from patronlens.event_kinds import ACTION_TABLES
-from tests.support import session_conf
+from tests.support import rows_of, session_conf
 
 
 @pytest.fixture
@@ -37,8 +38,10 @@ def scans(plan):
     return re.findall(r"FileScan parquet.*/(\w+)\.parquet\].*PushedFilters: \[(.*)\], ReadSchema: (.*)", plan)
 
 
-def test_the_view_stays_in_the_jvm_and_reads_only_what_it_needs(plans_of):
-    plan = plans_of(plans.customer_segments)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_view_stays_in_the_jvm_and_reads_only_what_it_needs(spark, plans_of, broadcast_limit):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = plans_of(plans.customer_segments)
     assert not re.search(r"Python|Pandas|Cartesian|NestedLoop|percentile\(|collect_list", plan)
 
     once = dict.fromkeys(["shop_orders", "contest_entries", *ACTION_TABLES], 1)
@@ -60,3 +63,14 @@ def test_events_are_scored_without_a_window_over_a_member(plans_of):
 
 def test_top_customers_are_cut_before_the_shuffle(plans_of):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plans_of(plans.winback_targets))
+
+
+def test_a_long_top_list_is_ranked_without_a_window_over_a_tenant(spark, plans_of, tiny_data):
+    long_list = partial(plans.winback_targets, per_tenant=5000)
+    assert "windowspecdefinition(tenant_id" not in plans_of(long_list)
+    short_list = rows_of(plans.winback_targets(spark, tiny_data))
+    assert short_list and sorted(rows_of(long_list(spark, tiny_data).where("target_rank <= 100"))) == sorted(short_list)
+
+
+def test_without_hot_accounts_their_branch_is_not_planned(plans_of):
+    assert [table for table, _, _ in scans(plans_of(plans.purchase_cycle_estimate))].count("shop_orders") == 1

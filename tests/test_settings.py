@@ -1,7 +1,7 @@
 """Tenant and environment settings. The broken payloads and the login are made up for these tests."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,7 +9,7 @@ import pytest
 from patronlens import TenantSettings, plans
 from patronlens.environment import Environment
 from patronlens.errors import SettingsError
-from patronlens.settings import month_ends
+from patronlens.settings import AS_OF_VARIABLE, month_ends, reporting_date
 from tests.support import rows_of
 from tests.warehouses import VALID_PAYLOAD, tenant, write_warehouse
 
@@ -117,6 +117,7 @@ def test_environment_resolves_tables_and_keeps_the_password_out_of_sight(monkeyp
         (ENVIRONMENT.replace("output: /results", "output: 3"), "output"),
         ("{sources: {format: orc}, output: /results}", "sources.location"),
         ("{sources: {location: /lake, tables: {orders: x}}, output: /results}", "sources.tables.orders"),
+        ("{sources: {location: x, table_options: {push_outs: 4}}, output: y}", "sources.table_options.push_outs"),
         (ENVIRONMENT.replace("table: segments, ", ""), "database.table"),
         (ENVIRONMENT.replace("staging_table: staging", "staging_table: Segments"), "database.staging_table"),
         (ENVIRONMENT.replace("APP_PASSWORD", "NOT_SET_ANYWHERE"), "database.password_variable"),
@@ -139,3 +140,10 @@ def test_the_example_files_are_valid(monkeypatch):
 def test_month_ends_stop_at_the_last_complete_month():
     assert month_ends(date(2024, 3, 31), 2) == [date(2024, 2, 29), date(2024, 3, 31)]
     assert month_ends(date(2024, 1, 30), 2) == [date(2023, 11, 30), date(2023, 12, 31)]
+
+
+def test_jobs_report_on_the_given_date_or_the_pinned_one_or_today(monkeypatch):
+    monkeypatch.setenv(AS_OF_VARIABLE, "2031-02-03")
+    assert [reporting_date(date(2020, 1, 1)), reporting_date(None)] == [date(2020, 1, 1), date(2031, 2, 3)]
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    assert datetime.now(UTC).date() <= reporting_date(None) <= datetime.now(UTC).date()
