@@ -35,10 +35,10 @@ KEY_BITS = 3 * INDEX_BITS + 3
 
 
 def fuzzy_keys(values: DataFrame, column: str) -> DataFrame:
-    """A row (``key``, ``column``) for every key of every value."""
+    """Each row once for every ``key`` of the value in ``column``."""
     # The table has one row for each of the 2,048 syndromes.
     table = F.broadcast(small_frame(values.sparkSession, decoding_table(), "syndrome int, changes array<bigint>"))
-    decoded = values.select(column)
+    decoded = values
     for number, (lowest, width) in enumerate(SEGMENTS):
         segment = F.shiftrightunsigned(column, lowest).bitwiseAND((1 << width) - 1)
         with_changes = decoded.withColumns({f"segment{number}": segment, "syndrome": _syndrome_of(segment)})
@@ -50,11 +50,11 @@ def fuzzy_keys(values: DataFrame, column: str) -> DataFrame:
     for family, (equal, close) in enumerate(permutations(range(len(SEGMENTS)), 2), 1):
         lists = f"array(0L) AS high, array(segment{equal}) AS middle, indices{close} AS low"
         families.append(f"struct({family}L AS family, {lists})")
-    keys = decoded.select(column, F.inline(F.array(*map(F.expr, families))))
+    keys = decoded.select(*values.columns, F.inline(F.array(*map(F.expr, families))))
     for part in ("high", "middle", "low"):
         keys = keys.withColumn(part, F.explode(part))
     parts = [F.shiftleft(part, place * INDEX_BITS) for place, part in enumerate(("low", "middle", "high", "family"))]
-    return keys.select(reduce(add, parts).alias("key"), column)
+    return keys.select(reduce(add, parts).alias("key"), *values.columns)
 
 
 @cache

@@ -1,18 +1,11 @@
 """Near duplicates by SimHash (Charikar 2002), with candidates from Golay-code keys.
 
-1. Every text gets a 64-bit fingerprint; from here on only distinct fingerprints matter.
-2. Fingerprints that may be close share a key (see ``golay``), and are brought together by it.
-3. Within each key's bucket the true distances are checked. Of the links found, only enough to connect
-   the same fingerprints are passed on, so a group of near copies never becomes a list of all its pairs.
-4. The links' connected components are the groups.
-
-A large bucket is split into parts, and each two parts meet in a tile of their own. So no task holds a
-whole hot bucket, and no link is lost.
+Every text gets a 64-bit fingerprint. Only the distinct fingerprints are linked and grouped (see
+``hamming``), so copies cost nothing there, and the groups are then joined back to the documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
 
@@ -23,19 +16,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from patronlens.errors import SettingsError
-from patronlens.llm.components import LINKS, Links, connected_components, merged_roots, stars
-from patronlens.llm.golay import KEY_BITS, MOST_DIFFERING_BITS, fuzzy_keys
+from patronlens.llm.golay import MOST_DIFFERING_BITS
+from patronlens.llm.hamming import group_fingerprints
 from patronlens.llm.rows import keep_rows, row_hash
-from patronlens.llm.texts import Batches, map_batches, map_texts
-from patronlens.operators.frames import cluster_width
+from patronlens.llm.texts import map_texts
 from patronlens.operators.joins import lookup_join
 from patronlens.scratch import materialize
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
-PART_SIZE = 1000
-# Buckets are sized from a sample in which a full part is expected this often.
-SIGHTINGS = 16
 SHINGLES_AT_ONCE = 50_000
 
 
@@ -93,71 +82,10 @@ def drop_near_duplicates(
     return keep_rows(documents, firsts.select("first.*"), id_column)
 
 
-def fingerprint_links(
-    fingerprints: DataFrame, max_distance: int = MOST_DIFFERING_BITS, part_size: int = PART_SIZE
-) -> DataFrame:
-    """Links that connect the distinct values of ``fingerprint`` just as all pairs within ``max_distance`` do."""
-    if not 0 <= max_distance <= MOST_DIFFERING_BITS:
-        raise SettingsError("max_distance", f"must be from 0 to {MOST_DIFFERING_BITS}")
-    # Each fingerprint becomes many keys, so even a small table of them is work for all tasks.
-    spread = fingerprints.select("fingerprint").repartition(cluster_width(fingerprints.sparkSession), "fingerprint")
-    keys = fuzzy_keys(spread, "fingerprint")
-    large = materialize(_large_buckets(fingerprints, part_size))
-    tiles = keys if large.isEmpty() else _in_tiles(keys, large)
-
-    def verify(batches: Batches) -> Batches:
-        return stars(_close_links(*bucket_run, max_distance) for bucket_run in _whole_buckets(batches))
-
-    return map_batches(tiles.repartition("key").sortWithinPartitions("key"), verify, LINKS).distinct()
-
-
 def _with_groups(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its ``size`` in rows, their ``first`` rank, and the ``root`` of its group."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.count("*").alias("size"), F.min(rank).alias("first")))
-    roots = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-
-
-def _large_buckets(fingerprints: DataFrame, part_size: int) -> DataFrame:
-    """The keys that need several ``parts``. The estimate steers only how work is dealt out, never a result."""
-    fraction = min(1.0, SIGHTINGS / part_size)
-    sizes = fuzzy_keys(fingerprints.sample(fraction, seed=0), "fingerprint").groupBy("key").count()
-    return sizes.select("key", F.ceil(F.col("count") / (fraction * part_size)).alias("parts")).where("parts > 2")
-
-
-def _in_tiles(keys: DataFrame, large: DataFrame) -> DataFrame:
-    """Send each fingerprint of a large bucket to the tiles in which its part meets each other part."""
-    sized = lookup_join(keys, large, ["key"], "left")
-    own = F.pmod(F.xxhash64("fingerprint"), "parts")
-    paired = sized.withColumn("ahead", F.explode_outer(F.sequence(F.lit(1), F.col("parts") - 1)))
-    other = (own + F.col("ahead")) % F.col("parts")
-    tile = F.coalesce(F.least(own, other) * F.col("parts") + F.greatest(own, other), F.lit(0))
-    return paired.select(F.shiftleft(tile, KEY_BITS).bitwiseOR(F.col("key")).alias("key"), "fingerprint")
-
-
-def _whole_buckets(batches: Batches) -> Iterator[np.ndarray]:
-    """Rows that are sorted by key, as arrays of keys and fingerprints that are cut only between buckets."""
-    rows = np.empty((2, 0), np.int64)
-    for batch in batches:
-        rows = np.hstack([rows, [batch["key"].to_numpy(), batch["fingerprint"].to_numpy()]])
-        last_bucket = np.searchsorted(rows[0], rows[0, -1])
-        yield rows[:, :last_bucket]
-        rows = rows[:, last_bucket:]
-    yield rows
-
-
-def _close_links(keys: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> Links:
-    """Compare each row with the next in its bucket, then with the one after that, and so on."""
-    bits, roots = fingerprints.view(np.uint64), np.arange(len(keys))
-    rows = np.flatnonzero(keys[1:] == keys[:-1])
-    partners, bucket_ends = rows + 1, np.searchsorted(keys, keys[rows], side="right")
-    while len(rows):
-        is_close = np.bitwise_count(bits[rows] ^ bits[partners]) <= max_distance
-        roots = merged_roots(roots, rows[is_close], partners[is_close])
-        goes_on = partners + 1 < bucket_ends
-        rows, partners, bucket_ends = rows[goes_on], partners[goes_on] + 1, bucket_ends[goes_on]
-    linked = np.flatnonzero(roots != np.arange(len(keys)))
-    return fingerprints[linked], fingerprints[roots[linked]]
+    return group_fingerprints(distinct, max_distance)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

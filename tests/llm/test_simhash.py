@@ -1,15 +1,16 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import pytest
 
 from patronlens.errors import SettingsError
-from patronlens.llm import drop_near_duplicates, near_duplicates
+from patronlens.llm import drop_near_duplicates, hamming, near_duplicates
 from patronlens.llm.components import connected_components
 from patronlens.llm.golay import SEGMENTS, decoding_table, fuzzy_keys
-from patronlens.llm.simhash import fingerprint_links
+from patronlens.llm.hamming import group_fingerprints
 from patronlens.operators.frames import small_frame
+from patronlens.scratch import materialize
 from tests.llm.support import ODD_TEXTS, awkward_rows, documents, nulls_last, plain_components, plain_fingerprint, prose
 from tests.support import rows_of
 
@@ -51,21 +52,35 @@ def test_close_values_share_a_key_however_their_differences_fall(spark):
 
 
 @pytest.mark.parametrize(("part_size", "most"), [(1000, 4), (5, 4), (5, 2)])
-def test_links_connect_like_all_pairs_with_or_without_tiles(spark, no_broadcasts, part_size, most):
+def test_fingerprints_are_grouped_as_by_all_pairs_with_or_without_tiles(spark, no_broadcasts, part_size, most):
     dice, values = random.Random(2), {0, -1, 2**63 - 1, -(2**63)}
     for size, unsteady_bits in [(150, 16), (60, 24), (20, 64)]:
         centre, bits = dice.getrandbits(64), dice.sample(range(64), unsteady_bits)
         flips = [sum(1 << bit for bit in dice.sample(bits, dice.randint(1, 5))) for _ in range(size)]
         values |= {signed(centre ^ flip) for flip in flips}
-    links = rows_of(fingerprint_links(fingerprint_table(spark, values), most, part_size))
-    assert plain_components(values, links) == groups_by_all_pairs(values, most)
-    assert len(links) < 8 * len(values)
+    grouped = group_fingerprints(fingerprint_table(spark, values), most, part_size)
+    assert sorted(rows_of(grouped)) == sorted(groups_by_all_pairs(values, most).items())
+
+
+def test_a_dense_group_is_not_listed_pair_by_pair(spark, monkeypatch):
+    counts = []
+
+    def counted(links):
+        links = materialize(links)
+        counts.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(hamming, "connected_components", counted)
+    # Each of these fingerprints is close to 561 others.
+    grouped = group_fingerprints(spark.range(2048).selectExpr("id AS fingerprint"), part_size=200)
+    assert rows_of(grouped.groupBy("root").count()) == [(0, 2048)]
+    assert sum(counts) < 8 * 2048
 
 
 def test_components_over_many_tasks_and_rounds(spark):
     dice = random.Random(3)
     path = dice.sample(range(-100, 100), 40)
-    links = [*zip(path, path[1:], strict=False), *[(500, leaf) for leaf in range(400, 440)], (900, 901), (901, 900), (7000, 7000)]
+    links = [*pairwise(path), *[(500, leaf) for leaf in range(400, 440)], (900, 901), (901, 900), (7000, 7000)]
     found = connected_components(small_frame(spark, links, "a bigint, b bigint"), links_per_task=25)
     smallest = plain_components({*sum(links, ())}, links)
     assert sorted(rows_of(found)) == sorted((node, root) for node, root in smallest.items() if node != root)
@@ -107,4 +122,4 @@ def test_an_empty_table(spark):
 
 def test_a_distance_that_the_keys_do_not_cover_is_refused(spark):
     with pytest.raises(SettingsError, match="max_distance"):
-        fingerprint_links(fingerprint_table(spark, [1]), 5)
+        group_fingerprints(fingerprint_table(spark, [1]), 5)
