@@ -90,7 +90,8 @@ def mine_url_rules(
 
     occurrences = examples.select("example", "blocked", "count", F.explode("tokens").alias("token"))
     items = materialize(_frequent_items(occurrences, fewest))
-    itemised = lookup_join(occurrences, items.select("token", "item"), ["token"]).groupBy("example", "blocked", "count")
+    item_of = items.select(F.explode("tokens").alias("token"), "item")
+    itemised = lookup_join(occurrences, item_of, ["token"]).groupBy("example", "blocked", "count")
     label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
     baskets = itemised.agg(F.concat(F.collect_set("item"), label).alias("items"))
     miner = FPGrowth(minConfidence=min_confidence, numPartitions=cluster_width(spark))
@@ -99,12 +100,9 @@ def mine_url_rules(
     if not n_transactions:
         return small_frame(spark, [], _MINED_RULES)
     found = miner.setMinSupport((fewest - 0.5) / n_transactions).fit(transactions).associationRules
-    rules = found.where(F.col("consequent") == F.array(F.lit(BLOCK))).select(
-        F.array_sort(F.split(F.array_join("antecedent", " "), " ")).alias("tokens"),
-        (F.round(F.col("support") * n_transactions) / total).alias("support"),
-        "confidence",
-    )
-    return materialize(_most_general(materialize(_with_anchor(materialize(rules), items))))
+    support = (F.round(F.col("support") * n_transactions) / total).alias("support")
+    blocking = found.where(F.col("consequent") == F.array(F.lit(BLOCK))).select("antecedent", support, "confidence")
+    return materialize(_most_general(materialize(_in_tokens(materialize(blocking), items))))
 
 
 def judge_urls(
@@ -124,13 +122,13 @@ def judge_urls(
         F.col(id_column).alias("page_id"),
         url_part(url_column, "host").alias("host"),
         url_part(url_column, "path").alias("path"),
-        F.array_join(url_tokens(url_column), " ").alias("words"),
+        url_tokens(url_column).alias("tokens"),
     )
-    urls = materialize(urls)
-    token_sets = materialize(urls.groupBy("words").count()).withColumn("tokens", F.split("words", " "))
+    urls = materialize(_with_set_id(urls))
+    token_sets = materialize(urls.groupBy("set_id", "tokens").count())
     best = F.max(F.struct("rule.confidence", "rule.support", "rule.tokens")).alias("mined")
-    suspects = materialize(_matches(token_sets, mined).groupBy("words", "count").agg(best))
-    judged = lookup_join(urls, suspects, ["words"], "left", key_size="count")
+    suspects = materialize(_matches(token_sets, mined).groupBy("set_id", "count").agg(best))
+    judged = lookup_join(urls.drop("tokens"), suspects, ["set_id"], "left", key_size="count")
     rule = listed_rule(F.col("host"), F.col("path"), listed)
     return judged.withColumn("listed", rule).select(
         "page_id",
@@ -144,7 +142,7 @@ def judge_urls(
 
 
 def _frequent_items(occurrences: DataFrame, fewest: int) -> DataFrame:
-    """Each ``token`` that enough blocked URLs have, with its number of ``urls`` and the ``item`` that stands for it.
+    """The tokens that enough blocked URLs have, as items: their ``tokens``, the first as ``item``, and ``urls``.
 
     Tokens of just the same URLs share an item. Otherwise one frequent URL of n words would be 2**n itemsets.
     """
@@ -155,7 +153,7 @@ def _frequent_items(occurrences: DataFrame, fewest: int) -> DataFrame:
     )
     frequent = tokens.where(F.col("blocked_urls") >= fewest)
     together = frequent.groupBy("urls", "company").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    return together.select(F.explode("tokens").alias("token"), "urls", F.array_join("tokens", " ").alias("item"))
+    return together.selectExpr("tokens", "tokens[0] AS item", "urls")
 
 
 def _repeated(baskets: DataFrame, at_once: int = 10_000) -> DataFrame:
@@ -165,22 +163,29 @@ def _repeated(baskets: DataFrame, at_once: int = 10_000) -> DataFrame:
     return firsts.repartition("example", "first").withColumn("copy", F.explode(copies))
 
 
-def _with_anchor(rules: DataFrame, items: DataFrame) -> DataFrame:
-    by_token = lookup_join(rules.withColumn("token", F.explode("tokens")), items.select("token", "urls"), ["token"])
-    anchored = by_token.groupBy(*rules.columns).agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
-    return anchored.select("tokens", "anchor", "support", "confidence")
+def _in_tokens(rules: DataFrame, items: DataFrame) -> DataFrame:
+    by_item = lookup_join(rules.withColumn("item", F.explode("antecedent")), items, ["item"])
+    spelled = by_item.groupBy(*rules.columns).agg(
+        F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"),
+        F.min(F.struct("urls", "item"))["item"].alias("anchor"),
+    )
+    return spelled.select("tokens", "anchor", "support", "confidence")
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
-    extended = _matches(rules.select("tokens"), rules).where("size(rule.tokens) < size(tokens)")
+    extended = _matches(_with_set_id(rules.select("tokens")), rules).where("size(rule.tokens) < size(tokens)")
     return rules.join(extended.select("tokens").distinct(), "tokens", "left_anti")
 
 
+def _with_set_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("set_id", F.unhex(F.sha2(F.array_join("tokens", " "), 256)))
+
+
 def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with every ``rule`` that its ``tokens`` contain.
+    """Each distinct set with every ``rule`` that its ``tokens`` contain.
 
     The inverted index lists a rule under its rarest token only, so a common word leads to few candidates.
     """
     index = rules.select("anchor", F.struct("tokens", "support", "confidence").alias("rule"))
-    candidates = lookup_join(token_sets.withColumn("anchor", F.explode("tokens")), index, ["anchor"])
-    return candidates.where(F.size(F.array_except("rule.tokens", "tokens")) == 0).drop("anchor")
+    candidates = lookup_join(token_sets.select("set_id", F.explode("tokens").alias("anchor")), index, ["anchor"])
+    return candidates.join(token_sets, "set_id").where(F.size(F.array_except("rule.tokens", "tokens")) == 0)

@@ -62,10 +62,11 @@ def test_mined_rules_equal_counting_all_combinations_and_hold_for_new_urls(spark
     assert "Python" not in physical_plan(judged)
 
 
-def test_one_frequent_url_of_many_words_gives_one_rule(spark):
-    hot = "http://spam.example/" + "/".join(f"word{number}" for number in range(500))
+def test_one_frequent_url_of_many_words_gives_one_rule(spark, no_broadcasts):
+    hot = "http://spam.example/" + "/".join(f"word{number}" for number in range(20_000))
     mined = mine_url_rules(labelled(spark, [(hot, True)] * 50 + [("http://fine.example/", False), (None, False)] * 50))
-    assert [(len(tokens), support, confidence) for tokens, _, support, confidence in rows_of(mined)] == [(501, 1 / 3, 1)]
+    assert [(len(tokens), *shares) for tokens, _, *shares in rows_of(mined)] == [(20_001, 1 / 3, 1)]
+    assert rows_of(judge_urls(pages(spark, [hot]), [], mined).select("verdict")) == [("block",)]
 
 
 def test_the_longest_listed_rule_decides(spark):
