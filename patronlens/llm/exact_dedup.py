@@ -6,7 +6,8 @@ with copies everywhere thus costs a task at most ``fan_in`` entries. A merged ru
 the tasks by digest, so they stay equally large up to the root.
 
 Entries merge only when their digest is confirmed by two witnesses that are computed independently of
-it, the length and a second hash of the text. The texts themselves are never shuffled.
+it, the length and a second hash of the text. So the texts themselves need not be shuffled. With
+``compare_texts`` they are, and are compared byte for byte at every level.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def exact_duplicates(
     text_column: str = "text",
     fan_in: int = FAN_IN,
     digest: Callable[[Column], Column] = sha256,
+    compare_texts: bool = False,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``digest`` of its text.
 
@@ -45,7 +47,8 @@ def exact_duplicates(
     Exactly one row of a group is ``kept``, even among repeated rows. Other columns are ignored, and
     an empty table gives no rows.
     """
-    entries = _entries(documents, id_column, text_column, digest, tie_break=F.monotonically_increasing_id())
+    ranked = _ranked_texts(documents, id_column, text_column, tie_break=F.monotonically_increasing_id())
+    entries = _entries(ranked, digest, compare_texts)
     groups = materialize(_merge_runs(entries, fan_in).where("group_size > 1"))
     members = entries.select(*_IDENTITY, F.col("best").alias("own"))
     matched = lookup_join(members, groups, _IDENTITY, "left", key_size="group_size")
@@ -60,18 +63,20 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", fan_in: int = FAN_IN
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    fan_in: int = FAN_IN,
+    compare_texts: bool = False,
 ) -> DataFrame:
     """The one row of each text that stays by the rule of ``exact_duplicates``, with all its columns."""
-    entries = _entries(documents, id_column, text_column, sha256, tie_break=row_hash(documents))
+    entries = _entries(_ranked_texts(documents, id_column, text_column, row_hash(documents)), sha256, compare_texts)
     winners = _merge_runs(entries, fan_in).select("best.doc_id", F.col("best.tie_break").alias("row_hash"))
     return keep_rows(documents, winners, id_column)
 
 
-def _entries(
-    documents: DataFrame, id_column: str, text_column: str, digest: Callable[[Column], Column], tie_break: Column
-) -> DataFrame:
-    """One stored entry per row. The smallest ``best`` among equal texts is the row that stays."""
+def _ranked_texts(documents: DataFrame, id_column: str, text_column: str, tie_break: Column) -> DataFrame:
+    """Each row's ``run`` and ``bare`` text. The smallest ``best`` among equal texts is the row that stays."""
     text, doc_id = text_or_empty(text_column), F.col(id_column)
     best = F.struct(
         (-F.length(text)).alias("shortness"),
@@ -80,8 +85,14 @@ def _entries(
         tie_break.alias("tie_break"),
     )
     bare = F.regexp_replace(text, f"{WHITESPACE}+", "").cast("binary")
-    texts = documents.select(F.spark_partition_id().alias("run"), bare.alias("bare"), best.alias("best"))
-    identity = {"digest": digest(F.col("bare")), "n_bytes": F.octet_length("bare"), "witness": F.xxhash64("bare")}
+    return documents.select(F.spark_partition_id().alias("run"), bare.alias("bare"), best.alias("best"))
+
+
+def _entries(texts: DataFrame, digest: Callable[[Column], Column], compare_texts: bool) -> DataFrame:
+    """One stored entry per row, with its identity in place of its text."""
+    bare = F.col("bare")
+    witness = bare if compare_texts else F.xxhash64(bare)
+    identity = {"digest": digest(bare), "n_bytes": F.octet_length(bare), "witness": witness}
     return materialize(texts.withColumns(identity).drop("bare"))
 
 

@@ -149,7 +149,9 @@ def _with_originals(pages: DataFrame, smallest_revisit: int) -> DataFrame:
     repeated = materialize(groups.agg(F.min(rank).alias("original"), F.count("*").alias("copies")).where("copies > 1"))
     matched = lookup_join(keyed, repeated, ["content"], "left", key_size="copies")
     is_revisit = F.isnotnull("original") & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    return matched.select("page_id", "url", "payload", F.when(is_revisit, F.col("original")).alias("original"))
+    # In a fixed order, a task that is run again fills the same archives with the same records.
+    in_order = matched.sortWithinPartitions("page_id", "url", "content")
+    return in_order.select("page_id", "url", "payload", F.when(is_revisit, F.col("original")).alias("original"))
 
 
 def _page_record(page: dict, date: str, collection: str) -> bytes:

@@ -39,8 +39,10 @@ def test_a_text_with_a_third_of_all_rows(spark, no_broadcasts):
     assert Counter(rows_of(exact_duplicates(documents(spark, texts)))) == expected_rows(range(900), texts)
 
 
-def test_different_texts_with_one_digest_stay_apart(spark):
-    found = exact_duplicates(documents(spark, ["ab", "ba", "a b", "abc"]), digest=lambda _: F.lit(b"same"))
+@pytest.mark.parametrize("compare_texts", [False, True])
+def test_different_texts_with_one_digest_stay_apart(spark, compare_texts):
+    table = documents(spark, ["ab", "ba", "a b", "abc"])
+    found = exact_duplicates(table, digest=lambda _: F.lit(b"same"), compare_texts=compare_texts)
     assert sorted(rows_of(found.select("doc_id", "keep_id"))) == [(0, 2), (1, 1), (2, 2), (3, 3)]
 
 

@@ -78,7 +78,8 @@ def test_spans_of_odd_long_and_repeated_rows(spark):
     edge_cases = ["token=short", "token=token = shadowed", "é😀 secret=" + "f" * 24, "token=abc", "defghi", "a" * 23]
     long_texts = [prose(1, 100_000) + " passwd:at-the-end", "token" + " " * 5000 + "=" + "a" * 70_000 + " b"]
     ids, texts = awkward_rows([*ODD_TEXTS, *EXAMPLES.values(), *edge_cases, *long_texts])
-    found = Counter((doc_id, *as_tuples(spans)) for doc_id, spans in rows_of(find_secrets(documents(spark, texts, ids))))
+    rows = rows_of(find_secrets(documents(spark, texts, ids)))
+    found = Counter((doc_id, *as_tuples(spans)) for doc_id, spans in rows)
     assert found == Counter((doc_id, *plain_spans(text)) for doc_id, text in zip(ids, texts, strict=True))
     assert [plain_spans(text)[0][0] for text in EXAMPLES.values()] == [rule.kind for rule in DEFAULT_RULES]
 

@@ -82,10 +82,9 @@ def test_a_lost_attempt_leaves_nothing_and_a_second_one_succeeds(tmp_path):
 
 def test_a_corpus_comes_back_in_order_from_many_files(spark, tmp_path):
     ids, texts = awkward_rows([*ODD_TEXTS, prose(0, 20_000), *[prose(seed, 40) for seed in range(60)]])
+    table, tokenizer = documents(spark, texts, ids), tokenizer_file(WORD_TOKENIZER)
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        manifest = write_token_files(
-            documents(spark, texts, ids), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2, file_tokens=500, block_tokens=96
-        )
+        manifest = write_token_files(table, str(tmp_path), tokenizer, 2, file_tokens=500, block_tokens=96)
     assert manifest.count() == len(list(tmp_path.glob("*.rans"))) > 8
     rows = sorted(rows_of(read_token_files(spark, str(tmp_path), read_tokens=300)), key=lambda row: row[1])
     doc_ids, starts, lengths, tokens = map(list, zip(*rows, strict=True))

@@ -69,8 +69,8 @@ def test_pages_come_back_through_the_index(spark, no_broadcasts, tmp_path, small
 def test_archives_from_elsewhere(spark, tmp_path):
     info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
     resource = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: ftp://x\r\nContent-Length: 1\r\n\r\n\xff\r\n\r\n"
-    contents = [gzip.compress(info + b"\r\n" + resource), gzip.compress(info) + gzip.compress(resource), gzip.compress(b"")]
-    for number, content in enumerate(contents):
+    one_member, two_members = gzip.compress(info + b"\r\n" + resource), gzip.compress(info) + gzip.compress(resource)
+    for number, content in enumerate([one_member, two_members, gzip.compress(b"")]):
         (tmp_path / f"crawl {number}").mkdir()
         (tmp_path / f"crawl {number}" / "same.warc.gz").write_bytes(content)
     archives = list_archives(spark, f"{tmp_path}/crawl*/*.warc.gz")
