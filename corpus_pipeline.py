@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronlens import llm
 from patronlens.llm.queries import packing_layout, read_table
-from patronlens.scratch import materialize
+from patronlens.scratch import output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in the folder ``sf_dir``, and return the last result.
+
+    Each result is stored under its stage's name in ``output``, by default a new scratch folder.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
+        docs = read_table(spark, output, name)
     return docs
