@@ -64,7 +64,8 @@ def test_an_order_is_shared_by_the_score_of_the_day_before(spark, tmp_path):
 def test_cleaning_shows_whose_labels_resent_orders_change(spark, tmp_path):
     current = [order(1, 1, "2025-06-30"), order(2, 2, "2025-06-30", "15"), *[order(None, 2, "2025-06-30", "1")] * 2]
     stale = [current[0], order(2, 3, "2025-06-30", loaded_at=datetime(2025, 6, 1))]
-    rows = sorted(rows_of(plans.cleaned_customer_segments(spark, write_warehouse(tmp_path, shop_orders=current + stale))))
+    source = write_warehouse(tmp_path, shop_orders=current + stale)
+    rows = sorted(rows_of(plans.cleaned_customer_segments(spark, source)))
     clean = write_warehouse(tmp_path / "clean", shop_orders=current)
     assert_same_rows([row[:28] for row in rows], sql_rows(clean, "SELECT * FROM customer_segments"))
     changes = "audience_type,m_tier,macro_segment,purchase_tier,persona_overlay"
