@@ -68,7 +68,7 @@ def test_predictions_stay_sound_with_next_to_nothing_to_learn_from(spark, tmp_pa
 def test_even_a_few_customers_are_learned_from(spark, tmp_path):
     orders = [order(1, customer, day) for customer in range(29) for day in ORDER_DAYS[: 1 + 2 * (customer % 2)]]
     predictions = rows_of(models.churn_model(spark, write_warehouse(tmp_path, shop_orders=orders)))
-    assert all(abs(chance - lapsed) < 0.2 for _, lapsed, chance in predictions)
+    assert all(chance < 0.2 if customer % 2 else chance > 0.8 for customer, _, chance in predictions)
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
