@@ -134,6 +134,8 @@ def test_the_example_files_are_valid(monkeypatch):
     monkeypatch.setenv("SEGMENTS_DB_PASSWORD", "made-up-secret")
     examples = Path(__file__).parent.parent / "examples"
     assert Environment.from_yaml((examples / "environment.yaml").read_text()).database is not None
+    relational = Environment.from_yaml((examples / "relational.yaml").read_text()).sources
+    assert relational.options_of("shop_orders").keys() == {"url", "partitionColumn", "numPartitions"}
     assert TenantSettings.from_json((examples / "tenant.json").read_text()).revenue_high_override == 500
 
 
