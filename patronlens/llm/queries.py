@@ -12,7 +12,7 @@ from patronlens.llm.exact_dedup import exact_duplicates
 from patronlens.llm.packing import cut_pieces, pack_pieces
 from patronlens.llm.quality import judge_quality
 from patronlens.llm.secret_scan import find_secrets
-from patronlens.llm.sentence_pieces import decode_pieces, encode_pieces
+from patronlens.llm.sentence_pieces import encode_pieces
 from patronlens.llm.simhash import near_duplicates
 from patronlens.llm.texts import text_or_empty
 from patronlens.llm.token_counts import longest_prefix_within, prefix_token_counts, total_tokens
@@ -122,11 +122,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's number of pieces, with digests of their ids and of the text that these decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizers)
-    return encode_pieces(read_table(spark, folder, "documents"), model).select(
+    return encode_pieces(read_table(spark, folder, "documents"), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

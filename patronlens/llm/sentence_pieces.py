@@ -21,7 +21,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +34,9 @@ from patronlens.scratch import materialize
 
 MARKER = "▁"
 SHARED_TABLE_BYTES = 64 << 20
+# Words are counted once per large slice, but all array work is done on small ones.
 COUNTED_SLICE_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
 
 
 def encode_pieces(
@@ -44,12 +45,14 @@ def encode_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
     shared_table_bytes: int = SHARED_TABLE_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For every row its ``doc_id`` and the ``ids`` that the library gives for its whole text.
 
     There are no begin or end ids and no sampling. A null or empty text has no ids. Repeated rows are
     each encoded, other columns are ignored, and an empty table gives no rows. A model with pieces that
-    span words is refused.
+    span words is refused. ``round_trip`` adds the ``decoded`` text in the same pass, which spares each
+    task the second Python worker that ``decode_pieces`` would start.
     """
     model = shared_file(model_path)
     _segmenter_for(model.value).require_wordwise_pieces()
@@ -61,9 +64,14 @@ def encode_pieces(
         table = ChunkTable(segmenter.segment, max(TABLE_BYTES, 2 * shared.value.nbytes))
         table.add(shared.value["word"].combine_chunks(), *shared.value["ids"].chunks)
         for batch in batches:
-            yield from (table.join(segmenter.marked_words(part)) for part in slices(batch))
+            for part in slices(batch, SLICE_BYTES):
+                ids = table.join(segmenter.marked_words(part))
+                decoded = segmenter.decode(ids) if round_trip else pa.nulls(len(ids), pa.string())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    return texts.select("doc_id", map_arrays(F.col("text"), join_by_position, "array<int>").alias("ids"))
+    pieces = map_arrays(F.col("text"), join_by_position, "struct<ids: array<int>, decoded: string>")
+    encoded = texts.select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
+    return encoded if round_trip else encoded.drop("decoded")
 
 
 def decode_pieces(ids: Column | str, model_path: str) -> Column:
@@ -96,6 +104,10 @@ class Segmenter:
         starts_word[markers[np.diff(markers, prepend=-4) > 3]] = True
         return cut(data, offsets, starts_word)
 
+    def distinct_words(self, texts: pa.Array) -> pa.Array:
+        by_slice = [self.marked_words(part).values.unique() for part in slices(texts, SLICE_BYTES)]
+        return pa.chunked_array(by_slice).unique().cast(pa.string())
+
     def segment(self, words: list[str]) -> list[list[int]]:
         """The library would put another marker before each word, so they are encoded after a stand-in."""
         stand_in = "a"
@@ -120,8 +132,7 @@ def _shared_words(texts: DataFrame, model: Broadcast, most_bytes: int) -> DataFr
     def distinct_words(batches: Batches) -> Batches:
         for batch in batches:
             for part in slices(batch["text"], COUNTED_SLICE_BYTES):
-                words = pc.unique(_segmenter_for(model.value).marked_words(part).values)
-                yield pa.RecordBatch.from_pydict({"word": words.cast(pa.string())})
+                yield pa.RecordBatch.from_pydict({"word": _segmenter_for(model.value).distinct_words(part)})
 
     def segment(words: pa.Array) -> pa.Array:
         return pa.array(_segmenter_for(model.value).segment(words.to_pylist()), INT_LISTS)
