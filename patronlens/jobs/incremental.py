@@ -127,10 +127,13 @@ def refresh_engagement(
         raise BatchError(f"cannot score {as_of}: the stored window has moved on to {window.progress['as_of']}")
 
     community, since = read_community(catalog), window_start(as_of)
-    unseen, progress = {}, {"as_of": str(as_of)}
-    for table in ACTION_TABLES:
-        seen = window.progress.get(table, {})
-        unseen[table], progress[table] = unseen_rows(catalog, table, action_columns(table), seen, loaded_before)
+
+    def look_up(table: str) -> tuple[DataFrame, dict]:
+        return unseen_rows(catalog, table, action_columns(table), window.progress.get(table, {}), loaded_before)
+
+    rows, records = zip(*side_by_side(catalog.spark, *[partial(look_up, name) for name in ACTION_TABLES]), strict=True)
+    unseen = dict(zip(ACTION_TABLES, rows, strict=True))
+    progress = dict(zip(ACTION_TABLES, records, strict=True), as_of=str(as_of))
     keys = ("profile_id", "event_date", "kind", "entry_id")
     new_actions = dated_actions(stack_actions(unseen), since).select(*keys, "occurrences")
 

@@ -3,9 +3,9 @@
 A table records, in the same commit as its data, what it holds of each source. So a run can be stopped,
 restarted or repeated without losing a row or counting one twice.
 
-For a folder of files that record lists the files, so loads may come in parts and in any order; a file
-must not change or be renamed once it is there. For other sources it is the latest load and the number
-of rows up to it, and a run fails if that number has changed.
+That record lists the files that have been read, so loads may come in parts and in any order. It also has
+the latest load and the number of rows. These decide where there are no files to go by, as in a database
+or after files have been rewritten, and then a run fails if the loads that it has merged have changed.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +34,27 @@ def unseen_rows(
 
     ``loaded_at`` comes with the named columns.
     """
+    read = partial(catalog.read_files, table, columns=[*columns, "loaded_at"])
     files, cut = catalog.files(table), str(before or date.max)
     if files is None:
-        return _unseen_loads(catalog.read(table, *columns, "loaded_at"), table, seen, cut)
-    # The record says up to which load date each file has been read.
+        return _later_loads(catalog.read(table, *columns, "loaded_at"), table, seen, cut)
+
+    # A file is known by its size and path, with the load date up to which it has been read.
+    known, names = seen.get("files", {}), {f"{size} {path}": path for path, size in files.items()}
     by_start = defaultdict(list)
-    for file in files:
-        if seen.get(file, _START) < cut:
-            by_start[seen.get(file, _START)].append(file)
-    parts = [catalog.read(table, *columns, "loaded_at").limit(0)]
-    for start, unread in by_start.items():
-        rows = catalog.read_files(table, unread, *columns, "loaded_at")
-        parts.append(rows.where(_loaded_before(cut) & ~_loaded_before(start)))
-    return union_all(parts), {file: max(seen.get(file, _START), cut) for file in files}
+    for name, path in names.items():
+        if known.get(name, _START) < cut:
+            by_start[known.get(name, _START)].append(path)
+    if not by_start:
+        return catalog.read(table, *columns, "loaded_at").limit(0), dict(seen)
+    if known.keys() - names.keys() and _START in by_start and _count_loads(read(by_start[_START]), seen)[0]:
+        # Rewritten files mix merged rows with new ones, so they are taken in one batch whatever the cut.
+        rows, record = _later_loads(read(files), table, seen, _END)
+        return rows, record | {"files": dict.fromkeys(names, _END)}
+    rows = union_all(read(paths).where(_loaded_before(cut) & ~_loaded_before(day)) for day, paths in by_start.items())
+    _, n_rows, load = _count_loads(rows, seen)
+    read_up_to = {name: max(known.get(name, _START), cut) for name in names}
+    return rows, {"load": load, "rows": seen.get("rows", 0) + n_rows, "files": read_up_to}
 
 
 def unseen_batches(
@@ -59,18 +68,23 @@ def unseen_batches(
             yield rows, record
 
 
-def _unseen_loads(rows: DataFrame, table: str, seen: Mapping, cut: str) -> tuple[DataFrame, dict]:
-    """Here a row without a load time counts as part of the very first load."""
-    load_time = F.coalesce("loaded_at", _time(_START))
-    was_seen = load_time <= _time(seen["load"]) if seen else F.lit(False)
-    due = rows.where(was_seen | (load_time < _time(cut)))
-    n_seen, n_due, load = due.agg(F.count_if(was_seen), F.count("*"), F.max(load_time).cast("string")).first()
-    if n_seen != seen.get("rows", 0):
-        raise SourceError(table, f"has {n_seen} rows loaded up to {seen['load']}, but {seen['rows']} were merged")
+def _later_loads(rows: DataFrame, table: str, seen: Mapping, cut: str) -> tuple[DataFrame, dict]:
+    """The rows of loads after the latest one seen, provided that the earlier loads are as they were."""
+    is_new = F.col("loaded_at") > _time(seen.get("load", _START))
+    n_old, n_rows, load = _count_loads(rows.where(~is_new | _loaded_before(cut)), seen)
+    if n_old != seen.get("rows", 0):
+        merged = f"{seen.get('load', _START)}, but {seen.get('rows', 0)} were merged"
+        raise SourceError(table, f"has {n_old} rows without a load time or loaded up to {merged}")
     # A live source may grow between this look and the merge; those rows belong to the next run.
-    closed = rows.where(load_time <= _time(load))
-    unseen = closed.where(F.col("loaded_at") > _time(seen["load"])) if seen else closed
-    return unseen, {"load": load, "rows": n_due} if n_due else {}
+    return rows.where(is_new & (F.col("loaded_at") <= _time(load))), {"load": load, "rows": n_rows}
+
+
+def _count_loads(rows: DataFrame, seen: Mapping) -> tuple[int, int, str]:
+    """How many rows are no newer than the latest load seen, how many there are, and the latest load with them."""
+    latest_seen = _time(seen.get("load", _START))
+    latest = F.greatest(F.max("loaded_at"), latest_seen).cast("string")
+    n_new, n_rows, load = rows.agg(F.count_if(F.col("loaded_at") > latest_seen), F.count("*"), latest).first()
+    return n_rows - n_new, n_rows, load
 
 
 def _loaded_before(day: str) -> Column:
@@ -80,5 +94,5 @@ def _loaded_before(day: str) -> Column:
     return F.isnotnull("loaded_at") & (F.col("loaded_at") < _time(day))
 
 
-def _time(text: str | None) -> Column:
+def _time(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")

@@ -6,7 +6,6 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -80,6 +79,7 @@ class Catalog:
         self.spark = spark
         self.warehouse = source if isinstance(source, Warehouse) else Warehouse(str(source))
         self._opened: dict[str, DataFrame] = {}
+        self._listed: dict[str, dict[str, int]] = {}
 
     def open(self, tables: Iterable[str]) -> None:
         """Open several tables side by side, since each waits on a listing and a schema lookup."""
@@ -102,18 +102,25 @@ class Catalog:
         (rows,) = ask_database(self.spark, self.warehouse.address(table), self.warehouse.options_of(table), "COUNT(*)")
         return int(rows)
 
-    def files(self, table: str) -> list[str] | None:
-        """The files of a table, or None if it is not a plain folder of files."""
-        return sorted(self._open(table).inputFiles()) if self.warehouse.format in FILE_FORMATS else None
-
-    def read_files(self, table: str, files: Iterable[str], *columns: str) -> DataFrame:
+    def files(self, table: str) -> dict[str, int] | None:
+        """The size of each of a table's files by path, or None if it is not a plain folder of files."""
+        if self.warehouse.format not in FILE_FORMATS:
+            return None
+        if table not in self._listed:
+            self._open(table)
+            reader = self.spark.read.options(**self.warehouse.options_of(table))
+            listing = reader.load(self.warehouse.address(table), "binaryFile")
+            self._listed[table] = dict(listing.select("path", "length").collect())
+        return self._listed[table]
+
+    def read_files(self, table: str, files: Iterable[str], columns: Iterable[str]) -> DataFrame:
         """Like ``read``, for some of the table's ``files``."""
         reader = self.spark.read.options(**self.warehouse.options_of(table)).schema(self._open(table).schema)
         folder = Location(self.spark, self.warehouse.address(table))
         if folder.exists() and not folder.is_file():
             # Folder names below the table's own may hold column values.
             reader = reader.option("basePath", folder.path)
-        paths = [_PATTERN_SIGNS.sub(r"\\\g<0>", unquote(file)) for file in files]
+        paths = [_PATTERN_SIGNS.sub(r"\\\g<0>", file) for file in files]
         return self._conform(table, reader.load(paths, self.warehouse.format), columns)
 
     def stream(self, table: str, *columns: str) -> DataFrame:

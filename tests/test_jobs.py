@@ -148,6 +148,20 @@ def test_a_second_file_of_a_load_and_an_older_load_are_merged(spark, tmp_path, o
     assert sorted(rows_of(merged.select("profile_id"))) == [(1,), (2,), (3,)]
 
 
+def test_rewritten_files_are_neither_passed_over_nor_merged_twice(spark, tmp_path, output):
+    def merge_rewritten(name, hours):
+        rows = [order(hour, 1, None, loaded_at=datetime(2025, 1, 1, hour)) for hour in hours]
+        for path in tmp_path.glob(f"{name}/*/*.parquet"):
+            path.unlink()
+        append_rows(tmp_path / name, "shop_orders", rows)
+        metrics = jobs.incremental_rfm_merge(spark, f"{tmp_path}/{name}", output=output, load_cuts=[date(2024, 1, 1)])
+        return metrics.first().frequency
+
+    assert [merge_rewritten("a", [5]), merge_rewritten("a", [5, 6]), merge_rewritten("b", [5, 6, 7])] == [1, 2, 3]
+    with pytest.raises(SourceError, match="'shop_orders' has 4 rows .* but 3 were merged"):
+        merge_rewritten("b", [4, 5, 6, 7])
+
+
 def test_a_database_source_fails_by_name_when_a_merged_load_has_grown(spark, tmp_path, output):
     warehouse = Warehouse("app", "jdbc", options={"url": f"jdbc:derby:memory:{tmp_path.name};create=true"})
 
@@ -158,7 +172,7 @@ def test_a_database_source_fails_by_name_when_a_merged_load_has_grown(spark, tmp
         return rows_of(jobs.incremental_rfm_merge(spark, warehouse, output=output).select("frequency"))
 
     assert [merge_load(10), merge_load(11)] == [[(1,)], [(2,)]]
-    with pytest.raises(SourceError, match="'shop_orders' has 3 rows loaded up to 2025-01-01 11:00:00, but 2"):
+    with pytest.raises(SourceError, match="'shop_orders' has 3 rows .* up to 2025-01-01 11:00:00, but 2"):
         merge_load(9)
 
 
