@@ -11,6 +11,9 @@ from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+# The tests of dominance look at a piece and at most three others, so further copies make no difference.
+_COPIES_CONSIDERED = 4
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -34,16 +37,19 @@ def fix_dominant_sets(histogram: Mapping[int, int], capacity: int) -> tuple[list
     same first piece still does when pieces are removed, so it is fixed as often as the counts allow.
     """
     left, fixed, settled = +Counter(histogram), [], False
+    ascending = [length for length in sorted(left) for _ in range(min(left[length], _COPIES_CONSIDERED))]
     while not settled:
         settled = True
         for length in sorted(left, reverse=True):
-            while left[length] and (partners := _dominant_partners(length, left, capacity)) is not None:
+            while left[length] and (partners := _dominant_partners(length, ascending, capacity)) is not None:
                 pieces = Counter([length, *partners])
                 sequences = min(left[size] // copies for size, copies in pieces.items())
-                left -= {size: copies * sequences for size, copies in pieces.items()}
+                for size, copies in pieces.items():
+                    left[size] -= copies * sequences
+                    del ascending[bisect_left(ascending, size) + left[size] : bisect_right(ascending, size)]
                 fixed.append(Pattern(tuple(pieces.items()), sequences))
                 settled = False
-    return fixed, left
+    return fixed, +left
 
 
 def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -69,11 +75,12 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return [pattern for _, pattern in by_room]
 
 
-def _dominant_partners(length: int, left: Counter, capacity: int) -> list[int] | None:
+def _dominant_partners(length: int, ascending: list[int], capacity: int) -> list[int] | None:
     """What to put beside a piece so that the set dominates all its alternatives, or None if unknown."""
     room = capacity - length
-    # The tests below never need more than three pieces of a length.
-    others = [size for size in sorted(left) if size <= room for _ in range(min(3, left[size] - (size == length)))]
+    others = ascending[: bisect_right(ascending, room)]
+    if length <= room:
+        del others[bisect_left(others, length)]
     if not others:
         return []
     longest = others[-1]
