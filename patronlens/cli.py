@@ -55,6 +55,8 @@ OPTIONS = {
     "bottom_percents": {"type": int, "nargs": "+", "help": "bottom percentiles to try, in percent"},
     "vip_minimums": {"type": int, "nargs": "+", "help": "VIP minimums to try"},
     "share": {"type": float, "help": "share of a table's rows above which an account is listed"},
+    "campaign": {"help": "name of the campaign, which decides the draw"},
+    "one_in": {"type": int, "help": "put one in so many customers into the control group"},
     "clusters": {"type": int, "help": "how many groups to learn"},
 }
 

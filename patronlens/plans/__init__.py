@@ -1,7 +1,7 @@
 """Queries: each takes a session and the source tables, and returns a DataFrame."""
 
 from patronlens.plans.attribution import order_attribution
-from patronlens.plans.campaigns import fading_members, upcoming_lapses, vip_candidates
+from patronlens.plans.campaigns import campaign_holdout, fading_members, upcoming_lapses, vip_candidates
 from patronlens.plans.community_reports import (
     approx_active_members,
     contest_entry_comments,
@@ -67,6 +67,7 @@ from patronlens.plans.tuning import (
     purchase_cycle_estimate,
     rfm_tiers_override,
     scale_what_if,
+    second_order_curve,
     weight_what_if,
 )
 
@@ -77,6 +78,7 @@ __all__ = [
     "approx_rfm_thresholds",
     "approx_tenant_tiers",
     "audience_types",
+    "campaign_holdout",
     "cleaned_customer_segments",
     "cohort_retention",
     "contest_entry_comments",
@@ -113,6 +115,7 @@ __all__ = [
     "rolling_active_members",
     "scale_what_if",
     "scored_events",
+    "second_order_curve",
     "segment_change_feed",
     "segment_summary",
     "segment_transitions",

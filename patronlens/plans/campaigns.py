@@ -1,4 +1,4 @@
-"""Audiences for campaigns that act before a label changes."""
+"""Audiences for campaigns that act before a label changes, and control groups to measure them by."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.errors import SettingsError
 from patronlens.functions import rules, scoring
 from patronlens.operators.engagement import scale_scores, tally, tally_events, weighted_score, with_weights
 from patronlens.operators.events import window_start
+from patronlens.operators.ordering import with_position
 from patronlens.operators.segments import with_audience, with_cutoffs, with_lifetime_value, with_order_labels
 from patronlens.plans.inputs import read_community, read_customers
 from patronlens.plans.tenants import TenantRun
@@ -70,3 +72,28 @@ def fading_members(
     later_level = F.when(F.col("later_score").isNull(), scoring.NOT_ACTIVE).otherwise(level)
     levels = scale_scores(sums).select("profile_id", "ces_score", "engagement_level", later_level.alias("later_level"))
     return levels.where(scoring.level_rank(F.col("later_level")) < scoring.level_rank(F.col("engagement_level")))
+
+
+def campaign_holdout(
+    spark: SparkSession,
+    source: Source,
+    *,
+    settings: TenantSettings = DEFAULT_SETTINGS,
+    campaign: str = "default",
+    one_in: int = 10,
+) -> DataFrame:
+    """Every customer with whether they are in a campaign's control group, which is left without it.
+
+    Customers are lined up by segment, audience and revenue, and one of every ``one_in`` in a row is drawn.
+    So the control group mirrors the others even among the few VIPs, where a plain draw would not. The
+    draw depends on the campaign's name and repeats for the same name and customers.
+    """
+    if one_in < 2:
+        raise SettingsError("one_in", "must be at least 2")
+    traits = ("macro_segment", "audience_type", "total_revenue")
+    customers = with_order_labels(with_cutoffs(read_customers(Catalog(spark, source), settings)))
+    lined_up = with_position(customers.select("profile_id", *traits), *traits, "profile_id")
+    block = F.expr(f"position DIV {one_in}")
+    draw = F.conv(F.left(F.md5(F.concat_ws("/", F.lit(campaign), block)), F.lit(12)), 16, 10).cast("bigint")
+    is_control = F.col("position") % one_in == draw % one_in
+    return lined_up.select("profile_id", *traits, block.alias("block"), is_control.alias("is_control"))

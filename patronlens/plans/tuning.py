@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronlens.functions.columns import sums_of
@@ -147,3 +147,28 @@ def purchase_cycle_estimate(spark: SparkSession, source: Source) -> DataFrame:
         (F.col("habit_median") / MICROS_PER_DAY).alias("median_gap_days"),
         F.col("expected_cycle_days").alias("configured_cycle_days"),
     )
+
+
+def second_order_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """For each tenant, the share of customers who have ordered again so many ``days`` after their first order.
+
+    This is the Kaplan-Meier estimate: a recent customer is ``at_risk`` only for as long as they have been
+    watched, up to the tenant's latest order, and so does not drag the share down. Only an order on a
+    later day counts as a second one. There is a row for each number of days after which someone came back.
+    """
+    orders = read_orders(Catalog(spark, source), "tenant_id")
+    # The calendar bounds a customer's days, and with them a tenant's rows in the windows below.
+    first_days = F.slice(F.sort_array(F.collect_set(F.col("processed_at").cast("date"))), 1, 2)
+    buyers = orders.groupBy("tenant_id", "profile_id")
+    buyers = materialize(buyers.agg(first_days.alias("first_days"), F.max("processed_at").cast("date").alias("last")))
+    clock = buyers.groupBy("tenant_id").agg(F.max("last").alias("clock"))
+    waits = attach_summary(buyers.where("profile_id IS NOT NULL AND last IS NOT NULL"), clock, ["tenant_id"])
+    first, second = F.get("first_days", 0), F.get("first_days", 1)
+    by_wait = waits.groupBy("tenant_id", F.datediff(F.coalesce(second, "clock"), first).alias("days"))
+    counts = by_wait.agg(F.count("*").alias("customers"), F.count(second).alias("returned"))
+
+    tenant = Window.partitionBy("tenant_id")
+    watched = counts.withColumn("at_risk", F.sum("customers").over(tenant.orderBy(F.desc("days"))))
+    still_waiting = F.product(1 - F.col("returned") / F.col("at_risk")).over(tenant.orderBy("days"))
+    curve = watched.select("tenant_id", "days", "at_risk", "returned", (1 - still_waiting).alias("repeat_share"))
+    return curve.where("returned > 0")

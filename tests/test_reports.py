@@ -122,3 +122,20 @@ def test_the_change_feed_lists_new_and_relabelled_customers(spark, tmp_path):
     feed = plans.segment_change_feed(spark, write_warehouse(tmp_path, shop_orders=orders, stored_segments=stored))
     expected = [(2, "update", "Loyal", "Loyal", "new", "New"), (3, "insert", None, "Loyal", None, "New")]
     assert sorted(rows_of(feed)) == expected
+
+
+def test_a_control_group_takes_one_of_every_few_similar_customers(spark, tmp_path):
+    source = write_warehouse(tmp_path, shop_orders=[order(1, buyer, None, str(buyer)) for buyer in range(40)])
+    groups = []
+    for campaign in ("spring", "autumn", "spring"):
+        holdout = plans.campaign_holdout(spark, source, campaign=campaign, one_in=4)
+        groups.append(sorted(buyer for buyer, *_, is_control in rows_of(holdout) if is_control))
+        assert [buyer // 4 for buyer in groups[-1]] == list(range(10))
+    assert groups[0] == groups[2] != groups[1]
+
+
+def test_recent_customers_do_not_drag_the_repeat_share_down(spark, tmp_path):
+    days = {1: [1, 1, 3, 9], 2: [1, 11], 3: [1], 4: [25], None: [30]}
+    orders = [order(1, buyer, f"2025-06-{day:02}") for buyer in days for day in days[buyer]] + [order(1, 5, None)]
+    curve = plans.second_order_curve(spark, write_warehouse(tmp_path, shop_orders=orders))
+    assert sorted(rows_of(curve)) == [("acme", 2, 4, 1, 0.25), ("acme", 10, 2, 1, 0.625)]
