@@ -10,6 +10,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -20,10 +21,12 @@ from patronlens.errors import SettingsError
 from patronlens.files import Location
 
 
-def require_unused(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that has content, since files of the same name would be replaced."""
-    if Location(spark, folder).children():
+def unused_folder(spark: SparkSession, folder: str) -> str:
+    """The folder's path as tasks need it. One with content is refused, since files could be replaced."""
+    location = Location(spark, folder)
+    if location.children():
         raise SettingsError("folder", f"must be new or empty, but {folder} has content")
+    return location.qualified
 
 
 def part_name(number: int, suffix: str) -> str:
@@ -54,8 +57,10 @@ def open_file(path: str) -> pa.NativeFile:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    """Hadoop spells two schemes differently from Arrow."""
+    """Hadoop does not escape the paths in its URIs, and has a scheme of its own for S3."""
     scheme, _, rest = path.partition(":/")
-    if scheme == "file" or not rest:
-        return LocalFileSystem(), "/" + rest.lstrip("/") if rest else posixpath.abspath(path)
-    return FileSystem.from_uri(f"s3:/{rest}" if scheme == "s3a" else path)
+    if not rest:
+        return LocalFileSystem(), posixpath.abspath(path)
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.lstrip("/")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, safe='/:@')}")

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronlens.llm.storage import part_name, require_unused
+from patronlens.files import Location
+from patronlens.llm.storage import part_name, unused_folder
 from patronlens.llm.texts import Batches, map_batches
 from patronlens.llm.token_format import BLOCK_TOKENS, TokenFile, write_token_file
 from patronlens.llm.tokenizing import Encoded, encode_batches, id_bytes, numbered_texts, shared_file
@@ -43,7 +44,7 @@ def write_token_files(
     table gives no files. A file is closed at the first document end after ``file_tokens``.
     """
     spark = documents.sparkSession
-    require_unused(spark, folder)
+    folder = unused_folder(spark, folder)
     definition = shared_file(tokenizer_path)
 
     def write(batches: Batches) -> Batches:
@@ -74,6 +75,7 @@ def read_token_files(spark: SparkSession, folder: str, read_tokens: int = READ_T
     ``ids`` are little-endian unsigned 32-bit integers. Each file is decoded in ranges of about
     ``read_tokens``, which go to different tasks. Damage raises ``CorruptFileError``.
     """
+    folder = Location(spark, folder).qualified
 
     def read(batches: Batches) -> Batches:
         for batch in batches:

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from patronlens.files import Location
 from patronlens.llm.errors import CorruptFileError
-from patronlens.llm.storage import create_file, open_file, part_name, require_unused
+from patronlens.llm.storage import create_file, open_file, part_name, unused_folder
 from patronlens.llm.texts import SLICE_BYTES, Batches, map_batches, text_or_empty
 from patronlens.llm.warc_format import RECORD_END, base32_sha1, compose_record, payload_of, read_block, read_header
 from patronlens.operators.frames import cluster_width, small_frame
@@ -65,7 +65,7 @@ def write_archives(
     control characters in a url are percent-encoded, and other columns are ignored. An archive is closed
     after ``archive_bytes`` of records, and an empty table gives none. Records are dated now by default.
     """
-    require_unused(pages.sparkSession, folder)
+    folder = unused_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Batches) -> Batches:
@@ -90,7 +90,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     paths are passed over. Damage raises ``CorruptFileError`` with the archive's path.
     """
     spark = archives.sparkSession
-    require_unused(spark, folder)
+    folder = unused_folder(spark, folder)
 
     def normalise(batches: Batches) -> Batches:
         for archive in _rows(batches):
@@ -105,10 +105,11 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecars of a normalised folder: each record's ``archive``, ``offset``, ``length``, type, id and url."""
-    if not Location(spark, folder).exists():
+    location = Location(spark, folder)
+    if not location.exists():
         return small_frame(spark, [], _INDEX)
     entries = spark.read.json(folder, _INDEX, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
-    return entries.withColumn("archive", F.concat(F.lit(f"{folder}/"), "archive"))
+    return entries.withColumn("archive", F.concat(F.lit(f"{location.qualified}/"), "archive"))
 
 
 def read_records(index: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def test_pages_come_back_through_the_index(spark, no_broadcasts, tmp_path, small
     assert inflated("whole") == inflated("seekable")
     ids = {"response": set(), "revisit": set()}
     for archive, offset, length, record_type, record_id, _ in rows_of(index):
-        record = gzip.decompress(Path(archive).read_bytes()[offset : offset + length]).decode()
+        member = Path(archive.removeprefix("file:")).read_bytes()[offset : offset + length]
+        record = gzip.decompress(member).decode()
         assert record.startswith(f"WARC/1.1\r\nWARC-Type: {record_type}\r\nWARC-Record-ID: {record_id}\r\n")
         ids[record_type].update(re.findall("WARC-Refers-To: (<.*>)", record) or [record_id])
     assert ids["revisit"] <= ids["response"]
