@@ -1,6 +1,8 @@
 """Judging URLs by listed rules and, where none fits, by token combinations mined from labelled URLs.
 
-Mining uses Spark's FP-growth; everything else is built-in functions.
+Spark's FP-growth finds the combinations that are frequent among the blocked URLs. An inverted index then
+counts each in all labelled URLs, and those with enough support and confidence become rules, which the
+same kind of index matches against new URLs. Everything but FP-growth is built-in functions.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.errors import SettingsError
+from patronlens.functions.columns import named
 from patronlens.operators.frames import cluster_width, small_frame
 from patronlens.operators.joins import lookup_join
 from patronlens.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
+RUN_ITEMS = 3
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _PART_NUMBERS = {"host": 1, "path": 2, "query": 3}
@@ -70,39 +74,41 @@ def listed_rule(host: Column, path: Column, rules: Sequence[ListedRule]) -> Colu
 
 
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.9, fewest_urls: int = 10
+    labelled: DataFrame,
+    min_support: float = 0.002,
+    min_confidence: float = 0.9,
+    fewest_urls: int = 10,
+    rule_tokens: int = 3,
 ) -> DataFrame:
-    """The smallest combinations of tokens that give away the rows of ``url`` that are ``blocked``.
+    """All smallest combinations of up to ``rule_tokens`` tokens that give away the rows of ``url`` as ``blocked``.
 
     A rule's ``support`` is the share of all labelled rows that have its ``tokens`` and are blocked, and
     its ``confidence`` the blocked share of the rows with its tokens. Both must reach their minimum, at
     least ``fewest_urls`` rows must support it, and no part of it may be a rule already. Tokens that
-    never occur apart count as one. ``anchor`` is its rarest token. Rows with a null label are passed
-    over, repeated rows count each time, and an empty table gives no rules.
+    never occur apart count as one. ``anchor`` is its rarest token. Every token of every URL counts. Rows
+    with a null label are passed over, repeated rows count each time, and an empty table gives no rules.
     """
-    spark = labelled.sparkSession
-    examples = labelled.where("blocked IS NOT NULL").groupBy(url_tokens("url").alias("tokens"), "blocked").count()
+    if rule_tokens < 1:
+        raise SettingsError("rule_tokens", "must be at least 1")
+    by_tokens = labelled.where("blocked IS NOT NULL").groupBy(url_tokens("url").alias("tokens"))
+    examples = by_tokens.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
     examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
-    (total,) = examples.agg(F.sum("count")).first()
+    (total,) = examples.agg(F.sum("urls")).first()
     fewest = max(1, fewest_urls, math.ceil(min_support * (total or 0) - 1e-9))
     if fewest > (total or 0):
-        return small_frame(spark, [], _MINED_RULES)
+        return small_frame(labelled.sparkSession, [], _MINED_RULES)
 
-    occurrences = examples.select("example", "blocked", "count", F.explode("tokens").alias("token"))
+    blocked = F.col("blocked_urls")
+    shares = {"support": blocked / total, "confidence": blocked / F.col("urls")}
+    is_rule = (blocked >= fewest) & (shares["confidence"] >= min_confidence)
+    occurrences = examples.withColumn("token", F.explode("tokens")).drop("tokens")
     items = materialize(_frequent_items(occurrences, fewest))
-    item_of = items.select(F.explode("tokens").alias("token"), "item")
-    itemised = lookup_join(occurrences, item_of, ["token"]).groupBy("example", "blocked", "count")
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-    baskets = itemised.agg(F.concat(F.collect_set("item"), label).alias("items"))
-    miner = FPGrowth(minConfidence=min_confidence, numPartitions=cluster_width(spark))
-    transactions = materialize(_repeated(baskets).select("items"))
-    n_transactions = transactions.count()
-    if not n_transactions:
-        return small_frame(spark, [], _MINED_RULES)
-    found = miner.setMinSupport((fewest - 0.5) / n_transactions).fit(transactions).associationRules
-    support = (F.round(F.col("support") * n_transactions) / total).alias("support")
-    blocking = found.where(F.col("consequent") == F.array(F.lit(BLOCK))).select("antecedent", support, "confidence")
-    return materialize(_most_general(materialize(_in_tokens(materialize(blocking), items))))
+    # An item that is a rule by itself is part of no other smallest rule.
+    baskets = materialize(_baskets(occurrences, items.where(~is_rule)))
+    combined = _counted(_frequent_combinations(baskets, fewest, rule_tokens), baskets)
+    alone = items.selectExpr("array(item) AS antecedent", "urls", "blocked_urls")
+    rules = alone.unionByName(combined).where(is_rule).select("antecedent", *named(shares))
+    return materialize(_most_general(materialize(_in_tokens(materialize(rules), items))))
 
 
 def judge_urls(
@@ -141,33 +147,78 @@ def judge_urls(
     )
 
 
+def _url_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("urls", "blocked_urls")]
+
+
 def _frequent_items(occurrences: DataFrame, fewest: int) -> DataFrame:
-    """The tokens that enough blocked URLs have, as items: their ``tokens``, the first as ``item``, and ``urls``.
+    """The ``tokens`` that enough blocked URLs have, each under an ``item`` whose name sorts the rarest first.
 
-    Tokens of just the same URLs share an item. Otherwise one frequent URL of n words would be 2**n itemsets.
+    Tokens of just the same URLs share an item. Otherwise one frequent URL of n words would give n rules.
     """
-    tokens = occurrences.groupBy("token").agg(
-        F.sum("count").alias("urls"),
-        F.sum(F.when(F.col("blocked"), F.col("count"))).alias("blocked_urls"),
-        F.bit_xor(F.xxhash64("example")).alias("company"),
-    )
-    frequent = tokens.where(F.col("blocked_urls") >= fewest)
-    together = frequent.groupBy("urls", "company").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    return together.selectExpr("tokens", "tokens[0] AS item", "urls")
+    tokens = occurrences.groupBy("token").agg(*_url_counts(), F.bit_xor(F.xxhash64("example")).alias("company"))
+    frequent = tokens.where(F.col("blocked_urls") >= fewest).groupBy("urls", "blocked_urls", "company")
+    together = frequent.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return together.selectExpr("format_string('%016x %s', urls, tokens[0]) AS item", "tokens", "urls", "blocked_urls")
+
+
+def _baskets(occurrences: DataFrame, items: DataFrame) -> DataFrame:
+    """Each distinct set of two or more ``items``, the most common first, with how many URLs have just these."""
+    itemised = lookup_join(occurrences, items.select(F.explode("tokens").alias("token"), "item"), ["token"])
+    basket = F.sort_array(F.collect_set("item"), asc=False).alias("items")
+    by_example = itemised.groupBy("example", "urls", "blocked_urls").agg(basket)
+    return by_example.where("size(items) > 1").groupBy("items").agg(*_url_counts())
+
+
+def _frequent_combinations(baskets: DataFrame, fewest: int, size: int) -> DataFrame:
+    """Every ``antecedent`` of two to ``size`` items that ``fewest`` blocked URLs have, and some rarer ones."""
+    tiles = _tiles(baskets.where("blocked_urls > 0"), size).groupBy("items")
+    transactions = materialize(_repeated(tiles.agg(F.least(F.sum("blocked_urls"), F.lit(fewest)).alias("copies"))))
+    n_transactions = transactions.count()
+    if n_transactions < fewest:
+        return small_frame(baskets.sparkSession, [], "antecedent array<string>")
+    miner = FPGrowth(minSupport=(fewest - 0.5) / n_transactions, numPartitions=cluster_width(baskets.sparkSession))
+    found = miner.fit(transactions).freqItemsets.where(F.size("items").between(2, size))
+    return materialize(found.select(F.array_sort("items").alias("antecedent")))
+
+
+def _tiles(baskets: DataFrame, size: int) -> DataFrame:
+    """Cut each basket into runs of ``RUN_ITEMS``, and put every choice of ``size`` runs in its place.
+
+    FP-growth lists all 2**n subsets of n items that are frequent together. A tile has few items, yet any
+    ``size`` items of a basket meet in at least one tile. A short basket is its own only tile.
+    """
+    n_runs = F.greatest(F.ceil(F.size("items") / RUN_ITEMS).cast("int"), F.lit(size))
+    tiles = baskets.withColumns({"run": F.lit(-1), "tile": F.slice("items", 1, 0)})
+    for still_to_choose in range(size, 0, -1):
+        # The tiles of a long basket are work for many tasks.
+        spread = tiles.repartition(cluster_width(baskets.sparkSession), "items", "tile")
+        chosen = spread.withColumn("run", F.explode(F.sequence(F.col("run") + 1, n_runs - still_to_choose)))
+        tiles = chosen.withColumn("tile", F.concat("tile", F.slice("items", F.col("run") * RUN_ITEMS + 1, RUN_ITEMS)))
+    return tiles.select(F.col("tile").alias("items"), "blocked_urls")
+
+
+def _repeated(tiles: DataFrame, at_once: int = 10_000) -> DataFrame:
+    """So many ``copies`` of each row's ``items``, since FP-growth takes no weights. Many are spread over tasks."""
+    firsts = tiles.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(at_once))))
+    copies = F.sequence("first", F.least("copies", F.col("first") + at_once - 1))
+    spread = firsts.repartition(cluster_width(tiles.sparkSession), "items", "first")
+    return spread.withColumn("copy", F.explode(copies)).select("items")
 
 
-def _repeated(baskets: DataFrame, at_once: int = 10_000) -> DataFrame:
-    """Each basket ``count`` times, since FP-growth takes no weights. A frequent one is spread over many tasks."""
-    firsts = baskets.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(at_once))))
-    copies = F.sequence("first", F.least("count", F.col("first") + at_once - 1))
-    return firsts.repartition("example", "first").withColumn("copy", F.explode(copies))
+def _counted(combinations: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Exactly how many URLs have each ``antecedent``, which the inverted index lists under its rarest item."""
+    index = combinations.withColumn("anchor", F.array_min("antecedent"))
+    candidates = lookup_join(baskets.withColumn("anchor", F.explode("items")), index, ["anchor"])
+    contained = F.forall("antecedent", lambda item: F.array_contains("items", item))
+    return candidates.where(contained).groupBy("antecedent").agg(*_url_counts())
 
 
 def _in_tokens(rules: DataFrame, items: DataFrame) -> DataFrame:
     by_item = lookup_join(rules.withColumn("item", F.explode("antecedent")), items, ["item"])
     spelled = by_item.groupBy(*rules.columns).agg(
         F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"),
-        F.min(F.struct("urls", "item"))["item"].alias("anchor"),
+        F.min_by(F.col("tokens")[0], "item").alias("anchor"),
     )
     return spelled.select("tokens", "anchor", "support", "confidence")
 

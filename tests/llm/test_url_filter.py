@@ -62,6 +62,28 @@ def test_mined_rules_equal_counting_all_combinations_and_hold_for_new_urls(spark
     assert "Python" not in physical_plan(judged)
 
 
+@pytest.mark.parametrize("rule_tokens", [1, 2, 3])
+def test_long_urls_that_overlap_are_mined_whole(spark, rule_tokens):
+    """Each URL has about 32 of 36 words, so that billions of their combinations are frequent."""
+    dice = random.Random(3)
+    chances = {f"w{number:02d}": 0.97 for number in range(30)} | dict.fromkeys("abcxyz", 0.5)
+    drawn = [[word for word, chance in chances.items() if dice.random() < chance] for _ in range(300)]
+    is_bad = [{"a", "z"} <= {*words} or {"b", "c", "y"} <= {*words} for words in drawn]
+    seen, blocked = Counter(), Counter()
+    for words, is_blocked in zip(drawn, is_bad, strict=True):
+        tokens = [f"path:{word}" for word in words]
+        subsets = [frozenset(some) for size in range(rule_tokens) for some in combinations(tokens, size + 1)]
+        seen.update(subsets)
+        blocked.update(subsets * is_blocked)
+    rules = {some for some, count in blocked.items() if count >= 10 and count == seen[some]}
+    expected = {some: (blocked[some] / 300, 1) for some in rules if not any(other < some for other in rules)}
+
+    rows = [("file:///" + "/".join(words), is_blocked) for words, is_blocked in zip(drawn, is_bad, strict=True)]
+    mined = mine_url_rules(labelled(spark, rows), min_confidence=1, rule_tokens=rule_tokens)
+    assert {frozenset(tokens): tuple(shares) for tokens, _, *shares in rows_of(mined)} == expected
+    assert len(expected) == rule_tokens - 1
+
+
 def test_one_frequent_url_of_many_words_gives_one_rule(spark, no_broadcasts):
     hot = "http://spam.example/" + "/".join(f"word{number}" for number in range(20_000))
     mined = mine_url_rules(labelled(spark, [(hot, True)] * 50 + [("http://fine.example/", False), (None, False)] * 50))
