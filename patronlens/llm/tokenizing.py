@@ -28,10 +28,13 @@ Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 _LETTERS = byte_set(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
-_STOPS = byte_set(b".,;:!?")
+_STOPS_AND_DIGITS = byte_set(b".,;:!?0123456789")
 _BREAKS = byte_set(b" \n")
 _ENDS_ARITHMETIC_SIGN = byte_set("×÷".encode()[1::2])
 _VISIBLE = byte_set(bytes(range(0x21, 0x7F)))
+# The code points of three bytes that some version of Unicode counts as white space.
+_WIDE_SPACES = [0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WIDE_SPACES_IN_UTF8 = [int.from_bytes(chr(code).encode()) for code in _WIDE_SPACES]
 
 # Tokenizer steps under which no token spans a cut that ``word_chunks`` makes.
 _WORDWISE_NORMALIZERS = [
@@ -139,20 +142,22 @@ def plain_spelling(tokenizer: Tokenizer) -> list[str] | None:
 
 
 def word_chunks(texts: pa.Array) -> pa.LargeListArray:
-    """Cut before a space or line break that follows a visible character, and before a stop that follows a letter.
+    """Cut before a space or line break after a visible character, and before a stop or digit after a letter.
 
-    A cut depends on these two characters alone, so it also holds in every prefix of the text. Leaving
-    out a cut does no harm, so only characters that are quickly recognised count as visible or as letters.
+    A cut depends on these two characters alone, so it also holds in every prefix of the text. Leaving out
+    a cut changes no result, but the library needs hundreds of bytes for each byte of a chunk. So text
+    without spaces is cut too: Chinese or Japanese into its lines, and encoded data at its digits.
     """
     data, offsets = utf8_bytes(texts)
     candidates = np.flatnonzero(data <= ord("?"))
-    current, last, second_last, third_last = (data.take(candidates - back, mode="clip") for back in range(4))
-    # In UTF-8, white space beyond ASCII starts with C2 or E1 to E3, and the letters of Latin-1 with C3.
-    is_other_visible = (last >= 0x80) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    is_accented = (second_last == 0xC3) & ~_ENDS_ARITHMETIC_SIGN[last]
+    current, last, second_last = (data.take(candidates - back, mode="clip") for back in range(3))
+    # In UTF-8, white space of two bytes starts with C2, and the letters of Latin-1 start with C3.
+    is_other_visible = (last >= 0x80) & (second_last != 0xC2)
+    is_other_visible[is_other_visible] = ~_follow_wide_space(data, candidates[is_other_visible])
+    is_letter = _LETTERS[last] | ((second_last == 0xC3) & ~_ENDS_ARITHMETIC_SIGN[last])
     starts_chunk = np.zeros(len(data), bool)
     starts_chunk[candidates] = np.where(
-        _STOPS[current], _LETTERS[last] | is_accented, _BREAKS[current] & (_VISIBLE[last] | is_other_visible)
+        _STOPS_AND_DIGITS[current], is_letter, _BREAKS[current] & (_VISIBLE[last] | is_other_visible)
     )
     return cut(data, offsets, starts_chunk)
 
@@ -173,6 +178,11 @@ def works_word_by_word(settings: dict) -> bool:
     )
 
 
+def _follow_wide_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    last_three = data.take(places[:, None] - [3, 2, 1], mode="clip") @ [1 << 16, 1 << 8, 1]
+    return np.isin(last_three, _WIDE_SPACES_IN_UTF8)
+
+
 def _steps(setting: dict | None, sequence_key: str) -> list[dict]:
     return setting.get(sequence_key, [setting]) if setting else []
 

@@ -32,7 +32,7 @@ ODD_TEXTS = [
 ]
 
 FRAGMENTS = [
-    *" \n\t\r'.,;:!?-<|>0\u00a0\u2003\u3000\u0085\u0301▁×éÉßÿǅİ日😀",
+    *" \n\t\r'.,;:!?-<|>0\u00a0\u2003\u3000\u0085\u0301▁×éÉßÿǅİ日。…😀",
     *("  ", "\n\n", "'ll", "'re", "'s", "l", "the", "The", "ing", "tion", "123", "<|endoftext|>"),
 ]
 tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), max_size=6)

@@ -27,6 +27,18 @@ def test_encoding_word_by_word_equals_the_library(name, texts):
     assert encoder(name).encode(pa.array(texts, pa.string())).to_pylist() == [library_ids(name, text) for text in texts]
 
 
+def test_text_without_spaces_is_cut_too():
+    texts = ["これは文。\n次の文…\n終\u3000\nわり", "0f3aé12Qx9"]
+    chunks = [["これは文。", "\n次の文…", "\n終\u3000\nわり"], ["0f", "3aé", "12Qx", "9"]]
+    assert word_chunks(pa.array(texts)).to_pylist() == chunks
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_a_cut_is_safe_after_any_character_near_the_white_spaces(name):
+    texts = [f"a{char} \nb{char}\n\n{char}1" for char in map(chr, range(0x3100))]
+    assert encoder(name).encode(pa.array(texts)).to_pylist() == [library_ids(name, text) for text in texts]
+
+
 def test_ids_of_odd_texts(spark):
     found = documents(spark, ODD_TEXTS).select("doc_id", token_ids("text", tokenizer_file(BYTE_TOKENIZER)))
     assert [ids for _, ids in sorted(rows_of(found))] == [library_ids(BYTE_TOKENIZER, text) for text in ODD_TEXTS]
