@@ -38,7 +38,8 @@ OPTIONS = {
     "analysis_time": {
         "type": datetime.fromisoformat,
         "metavar": "TIME",
-        "help": "time to measure recency up to, in UTC unless it has an offset (default: the latest order)",
+        "help": "time to measure recency up to, in UTC unless it has an offset "
+        "(default: the latest order, or in a scheduled run the start of its date)",
     },
     "order_limit": {"type": int, "help": "read only this many orders, for a trial"},
     "start_empty": {"action": "store_true", "help": "do not start the table from stored_segments"},

@@ -30,6 +30,12 @@ def test_a_mistyped_year_ages_nobody_and_the_export_is_replaced(spark, tmp_path)
     assert spark.read.csv(f"{output}/segments_csv", header=True).count() == 4
 
 
+def test_a_scheduled_run_takes_the_callers_analysis_time(spark, tmp_path):
+    source = write_warehouse(tmp_path, shop_orders=[order(1, 1, "2025-06-28T12:00:00")])
+    export = jobs.scheduled_segment_run(spark, source, analysis_time=datetime(2025, 8, 7, 12))
+    assert rows_of(export.select("recency_days", "audience_type")) == [(40, "Inactive")]
+
+
 def test_the_latest_order_as_analysis_time_gives_the_usual_view(spark, awkward_data):
     ((latest,),) = sql_rows(awkward_data, "SELECT max(processed_at) FROM orders_typed")
     in_tokyo = (latest + timedelta(hours=9)).replace(tzinfo=timezone(timedelta(hours=9)))
