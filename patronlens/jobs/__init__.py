@@ -12,7 +12,7 @@ from patronlens.jobs.segmentation import (
     segment_upsert,
     segmentation_job,
 )
-from patronlens.jobs.tenants import tenant_segment_backfill, tenant_segments
+from patronlens.jobs.tenants import tenant_engagement_backfill, tenant_segment_backfill, tenant_segments
 
 __all__ = [
     "deleted_member_purge",
@@ -28,6 +28,7 @@ __all__ = [
     "segment_spells",
     "segment_upsert",
     "segmentation_job",
+    "tenant_engagement_backfill",
     "tenant_segment_backfill",
     "tenant_segments",
     "warehouse_extract",

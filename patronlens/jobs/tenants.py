@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.operators.engagement import SCORE_COLUMNS
 from patronlens.operators.segments import VIEW_COLUMNS
 from patronlens.plans.tenants import TenantRun
 from patronlens.scratch import output_folder, scratch_scope
@@ -67,10 +68,51 @@ def tenant_segment_backfill(
     With ``resume``, dates that have been stored for all tenants are left out. Skipped tenants go into
     ``skipped_tenants`` with the reason. Returns the whole history.
     """
-    output = output_folder(spark, output)
-    history, skipped = StoredTable(spark, f"{output}/tenant_history"), StoredTable(spark, f"{output}/skipped_tenants")
+
+    def snapshots(run: TenantRun, dates: Sequence[date]) -> DataFrame:
+        return run.snapshots(dates).select(*SNAPSHOT_COLUMNS)
+
+    dates = month_ends(reporting_date(as_of), months)
+    return _backfill(Catalog(spark, source), output, "tenant_history", snapshots, dates, tenants, resume)
+
+
+def tenant_engagement_backfill(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    as_of: date | None = None,
+    months: int = 4,
+    tenants: Sequence[str] | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Store all tenants' engagement scores at each of the last ``months`` month ends, under their present weights.
+
+    A snapshot leaves out events dated after it, and is scaled within its own tenant and date. ``tenants``,
+    ``resume`` and skipped tenants are as in ``tenant_segment_backfill``. Returns the whole history.
+    """
+
+    def snapshots(run: TenantRun, dates: Sequence[date]) -> DataFrame:
+        return run.score_snapshots(dates).select("as_of", "tenant_id", *SCORE_COLUMNS)
+
+    dates = month_ends(reporting_date(as_of), months)
+    return _backfill(Catalog(spark, source), output, "tenant_engagement_history", snapshots, dates, tenants, resume)
+
+
+def _backfill(
+    catalog: Catalog,
+    output: str | None,
+    table: str,
+    snapshots: Callable[[TenantRun, Sequence[date]], DataFrame],
+    wanted: Sequence[date],
+    tenants: Sequence[str] | None,
+    resume: bool,
+) -> DataFrame:
+    """Store the ``snapshots`` with one part for each date and tenant, so that each can be replaced alone."""
+    spark, output = catalog.spark, output_folder(catalog.spark, output)
+    history, skipped = StoredTable(spark, f"{output}/{table}"), StoredTable(spark, f"{output}/skipped_tenants")
     complete = set(history.progress.get("dates", []))
-    dates = [day for day in month_ends(reporting_date(as_of), months) if not (resume and str(day) in complete)]
+    dates = [day for day in wanted if not (resume and str(day) in complete)]
     if not dates:
         return history.read()
     if tenants is None:
@@ -79,9 +121,9 @@ def tenant_segment_backfill(
     else:
         replaced = [f"{day}/{tenant}" for day in dates for tenant in tenants]
     with scratch_scope():
-        run = TenantRun(Catalog(spark, source), tenants)
-        snapshots, _ = side_by_side(spark, lambda: run.snapshots(dates), lambda: _report_skipped(run, skipped))
-        balanced = snapshots.select(*SNAPSHOT_COLUMNS).hint("rebalance", "as_of", "tenant_id")
+        run = TenantRun(catalog, tenants)
+        rows, _ = side_by_side(spark, lambda: snapshots(run, dates), lambda: _report_skipped(run, skipped))
+        balanced = rows.hint("rebalance", "as_of", "tenant_id")
         part = F.concat_ws("/", "as_of", "tenant_id")
         history.replace_parts(balanced, part, replaced, progress={"dates": sorted(complete)})
     return history.read()

@@ -54,7 +54,7 @@ def snapshot_metrics(periods: DataFrame, dates: Sequence[date], by: Sequence[str
     return customer_metrics(totals.select("as_of", *by, "profile_id", *running), ["as_of", *by])
 
 
-def snapshot_tallies(community: Community, dates: Sequence[date]) -> DataFrame:
+def snapshot_tallies(community: Community, dates: Sequence[date], *member_columns: str) -> DataFrame:
     """Members' tallies for the window that ends on each date. Later events do not count."""
     aggregates, per_date = {}, []
     for day in dates:
@@ -65,8 +65,9 @@ def snapshot_tallies(community: Community, dates: Sequence[date]) -> DataFrame:
         per_date.append({"as_of": F.lit(day)} | {name.removeprefix(prefix): F.col(name) for name in of_day})
     # The dates cross the shuffles side by side in one row, since an event lies in several windows.
     events = community.events(since=window_start(dates[0]), through=dates[-1])
-    tallies = events.groupBy("profile_id", "kind").agg(*named(aggregates)).join(community.members(), "profile_id")
-    return with_variants(tallies, per_date).drop(*aggregates).where("events > 0")
+    tallies = events.groupBy("profile_id", "kind").agg(*named(aggregates))
+    of_members = tallies.join(community.members(*member_columns), "profile_id")
+    return with_variants(of_members, per_date).drop(*aggregates).where("events > 0")
 
 
 def engagement_snapshots(community: Community, dates: Sequence[date], settings: TenantSettings) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronlens.event_kinds import EVENT_KINDS
 from patronlens.functions.scoring import event_name
 from patronlens.operators.engagement import SCORE_COLUMNS, member_tallies, score_tallies
-from patronlens.operators.history import period_totals, snapshot_metrics
+from patronlens.operators.history import period_totals, snapshot_metrics, snapshot_tallies
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.ordering import top_ranks
 from patronlens.operators.orders import customer_metrics, exact_revenue, order_totals
@@ -60,6 +60,11 @@ class TenantRun:
         tallies = member_tallies(read_community(self.catalog, "tenant_id"), as_of, "tenant_id")
         return score_tallies(lookup_join(tallies, valid_weights(self.validated), BY_TENANT), BY_TENANT)
 
+    def score_snapshots(self, dates: Sequence[date]) -> DataFrame:
+        """The ``scores`` on each date, from the events up to it."""
+        tallies = snapshot_tallies(read_community(self.catalog, "tenant_id"), dates, "tenant_id")
+        return score_tallies(lookup_join(tallies, valid_weights(self.validated), BY_TENANT), ["as_of", *BY_TENANT])
+
     def view(self, as_of: date) -> DataFrame:
         self.catalog.open(["shop_orders", *COMMUNITY_TABLES])
         customers, scores = side_by_side(self.catalog.spark, self.customers, lambda: self.scores(as_of))

@@ -110,3 +110,23 @@ def test_one_tenant_and_date_is_backfilled_again_alone(spark, tmp_path):
     june = [(6, "a/b", 2), (6, "c", 2)]
     assert frequencies(months=2, resume=True) == [(5, "a/b", 1), (5, "c", 1), *june]
     assert frequencies(as_of=date(2025, 5, 31), months=1, tenants=["a/b"]) == [(5, "a/b", 2), (5, "c", 1), *june]
+
+
+def test_each_tenant_and_month_end_has_its_own_weights_and_scale(spark, tmp_path):
+    homes = {1: "a", 2: "a", 3: "b", 4: "b", 5: "without settings"}
+    likes = [action(member, age, external_type="POST") for member, age in [(1, 30), (2, 35), (3, 0), (4, 30), (5, 0)]]
+    source = write_warehouse(
+        tmp_path,
+        member_profiles=[{"id": member, "tenant_id": home} for member, home in homes.items()],
+        member_likes=likes,
+        tenant_configs=[tenant("a"), tenant("b", engagement_weights={"like": 10})],
+    )
+
+    def scores(**options):
+        history = jobs.tenant_engagement_backfill(spark, source, output=f"{tmp_path}/output", **options)
+        return sorted(rows_of(history.selectExpr("month(as_of)", "profile_id", "raw_score", "ces_score")))
+
+    unchanged = [(5, 1, 1.5, 100), (5, 2, 1.2, 0), (5, 4, 15.0, None), (6, 1, 1.0, 100), (6, 2, 0.7, 0)]
+    assert scores(months=2) == [*unchanged, (6, 3, 15.0, 100), (6, 4, 10.0, 0)]
+    append_rows(source, "member_likes", likes)
+    assert scores(months=1, tenants=["b"]) == [*unchanged, (6, 3, 36.0, 100), (6, 4, 24.0, 0)]
