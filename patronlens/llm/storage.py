@@ -15,7 +15,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from patronlens.errors import SettingsError
 from patronlens.files import Location
@@ -34,6 +35,11 @@ def part_name(number: int, suffix: str) -> str:
     return f"part-{TaskContext.get().partitionId():07d}-{number:05d}{suffix}"
 
 
+def task_of_part(name: Column | str) -> Column:
+    """The partition whose task gave a file this ``part_name``."""
+    return F.split(name, "-")[1].cast("int")
+
+
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """A stream whose content appears at ``path`` whole, or not at all."""

@@ -11,11 +11,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patronlens.files import Location
-from patronlens.llm.storage import part_name, unused_folder
+from patronlens.llm.storage import part_name, task_of_part, unused_folder
 from patronlens.llm.texts import Batches, map_batches
 from patronlens.llm.token_format import BLOCK_TOKENS, TokenFile, write_token_file
 from patronlens.llm.tokenizing import Encoded, encode_batches, id_bytes, numbered_texts, shared_file
@@ -23,6 +23,7 @@ from patronlens.operators.frames import cluster_width
 
 FILE_TOKENS = 1 << 24
 READ_TOKENS = 1 << 22
+TASKS_PER_SHELF = 1000
 
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 
@@ -64,9 +65,16 @@ def write_token_files(
 
 
 def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``file``, with its sizes and its ``start``, the number of tokens in all files before it."""
+    """One row per ``file``, with its sizes and its ``start``, the number of tokens in all files before it.
+
+    Files are summed by shelf, those of a thousand tasks, so only the shelves' totals meet in one place.
+    """
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return files.withColumn("start", F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens"))
+    shelved = files.withColumn("shelf", F.floor(task_of_part("file") / TASKS_PER_SHELF))
+    shelves = shelved.groupBy("shelf").agg(F.sum("n_tokens").alias("n_tokens"))
+    starts = shelves.select("shelf", _tokens_before(Window.orderBy("shelf")).alias("shelf_start"))
+    start = F.col("shelf_start") + _tokens_before(Window.partitionBy("shelf").orderBy("file"))
+    return shelved.join(starts, "shelf").select(*files.columns, start.alias("start"))
 
 
 def read_token_files(spark: SparkSession, folder: str, read_tokens: int = READ_TOKENS) -> DataFrame:
@@ -97,6 +105,10 @@ def read_token_files(spark: SparkSession, folder: str, read_tokens: int = READ_T
     return map_batches(spread, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def _tokens_before(window: WindowSpec) -> Column:
+    return F.sum("n_tokens").over(window) - F.col("n_tokens")
+
+
 def _filled_files(encoded: Iterable[Encoded], file_tokens: int) -> Iterator[Encoded]:
     waiting, room = [], file_tokens
     for doc_ids, lengths, tokens in encoded:

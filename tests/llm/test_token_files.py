@@ -13,7 +13,9 @@ from patronlens.llm.errors import CorruptFileError
 from patronlens.llm.queries import WORD_TOKENIZER
 from patronlens.llm.rans import SCALE, FrequencyTable, decode_blocks, encode_blocks
 from patronlens.llm.storage import create_file
+from patronlens.llm.token_files import token_manifest
 from patronlens.llm.token_format import TokenFile, write_token_file
+from patronlens.operators.frames import small_frame
 from tests.llm.support import ODD_TEXTS, as_bytes, awkward_rows, documents, library_ids, nulls_last, prose
 from tests.support import Stopped, rows_of, session_conf
 
@@ -99,3 +101,12 @@ def test_an_empty_table_and_a_folder_in_use(spark, tmp_path):
     assert rows_of(write_token_files(*arguments)) == rows_of(read_token_files(spark, str(tmp_path))) == []
     with pytest.raises(SettingsError, match="has content"):
         write_token_files(*arguments)
+
+
+def test_files_of_many_tasks_are_placed_one_after_the_other(spark, tmp_path):
+    parts = [(0, 0), (0, 1), (999, 0), (1000, 0), (1000, 1), (52_000, 0)]
+    files = [(f"part-{task:07d}-{number:05d}.rans", 1, 10**place, 1) for place, (task, number) in enumerate(parts)]
+    listed = small_frame(spark, files, "file string, n_documents bigint, n_tokens bigint, n_bytes bigint")
+    listed.write.parquet(f"{tmp_path}/manifest")
+    starts = [start for *_, start in sorted(rows_of(token_manifest(spark, str(tmp_path))))]
+    assert starts == [0, 1, 11, 111, 1111, 11_111]
