@@ -16,7 +16,7 @@ The texts are never shuffled, so a frequent word is no hot key.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 from patronlens.errors import SettingsError
 from patronlens.llm.chunks import INT_LISTS, NEW_CHUNK_BYTES, TABLE_BYTES, ChunkTable, cut
+from patronlens.llm.long_words import WINDOW_CHARS, encode_in_windows
 from patronlens.llm.texts import Batches, map_arrays, map_batches, map_texts, slices, text_or_empty, utf8_bytes
 from patronlens.llm.tokenizing import shared_file
 from patronlens.scratch import materialize
@@ -38,6 +39,10 @@ SHARED_TABLE_BYTES = 64 << 20
 COUNTED_SLICE_BYTES = 16 << 20
 SLICE_BYTES = 2 << 20
 
+# A model is a protocol buffer, in which appended fields override earlier ones. These six bytes of its
+# normalizer_spec empty precompiled_charsmap, and turn off add_dummy_prefix and remove_extra_whitespaces.
+_WITHOUT_NORMALISING = bytes.fromhex("1a06 1200 1800 2000")
+
 
 def encode_pieces(
     documents: DataFrame,
@@ -89,6 +94,7 @@ class Segmenter:
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
+        self._word_processor = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISING)
 
     def require_wordwise_pieces(self) -> None:
         pieces = self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
@@ -108,18 +114,23 @@ class Segmenter:
         by_slice = [self.marked_words(part).values.unique() for part in slices(texts, SLICE_BYTES)]
         return pa.chunked_array(by_slice).unique().cast(pa.string())
 
-    def segment(self, words: list[str]) -> list[list[int]]:
-        """The library would put another marker before each word, so they are encoded after a stand-in."""
-        stand_in = "a"
-        skipped = len(self._processor.encode(stand_in))
-        inputs = [stand_in + word if word[0] == MARKER else word for word in words]
-        encoded = zip(words, self._processor.encode(inputs, num_threads=1), strict=True)
-        return [ids[skipped:] if word[0] == MARKER else ids for word, ids in encoded]
+    def segment(self, words: list[str]) -> list[Sequence[int]]:
+        """The ids of words that are normalised and marked already. A unigram model must see each word whole."""
+        if max(map(len, words), default=0) <= WINDOW_CHARS or self._is_unigram():
+            return self._word_processor.encode(words, num_threads=1)
+        return [encode_in_windows(self._word_processor.encode, word) for word in words]
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         texts = [self._processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in id_lists]
         return pa.array(texts, pa.string())
 
+    def _is_unigram(self) -> bool:
+        """No other kind of model can rank several segmentations."""
+        try:
+            return bool(self._processor.nbest_encode_as_ids("a", 2))
+        except RuntimeError:
+            return False
+
 
 @lru_cache(maxsize=1)
 def _segmenter_for(model: bytes) -> Segmenter:

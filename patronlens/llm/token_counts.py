@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from array import array
+from functools import lru_cache, partial
 from itertools import accumulate, pairwise
 
 import ahocorasick
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from patronlens.errors import SettingsError
 from patronlens.llm.chunks import ChunkTable
+from patronlens.llm.long_words import split_in_windows
 from patronlens.llm.texts import map_texts, text_or_empty
 from patronlens.llm.tokenizing import (
     PLAIN_WORD,
@@ -80,7 +82,8 @@ class PrefixCounter:
 
     def __init__(self, definition: bytes):
         tokenizer = load_tokenizer(definition)
-        self._model, self._splitter = tokenizer.model, tokenizer.pre_tokenizer
+        self._model = tokenizer.model
+        self._words_of = partial(split_in_windows, tokenizer.pre_tokenizer.pre_tokenize_str)
         self._plain_spelling = plain_spelling(tokenizer)
         added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
@@ -110,21 +113,22 @@ class PrefixCounter:
             counts = self._chunk_counts(chunk)
         return [after - before for before, after in pairwise(counts)]
 
-    def _chunk_counts(self, chunk: str) -> list[int]:
+    def _chunk_counts(self, chunk: str) -> array:
         """A special string is ordinary text up to its last code point, which turns it into one token."""
-        counts, done = [0], 0
+        counts, done = array("i", [0]), 0
         for special in self._special.finditer(chunk):
-            counts += [counts[done] + count for count in self._ordinary_counts(chunk[done : special.end() - 1])]
+            counts.extend(counts[done] + count for count in self._ordinary_counts(chunk[done : special.end() - 1]))
             counts.append(counts[special.start()] + 1)
             done = special.end()
-        return counts + [counts[done] + count for count in self._ordinary_counts(chunk[done:])]
+        counts.extend(counts[done] + count for count in self._ordinary_counts(chunk[done:]))
+        return counts
 
-    def _ordinary_counts(self, text: str) -> list[int]:
+    def _ordinary_counts(self, text: str) -> array:
         """The count after each code point of a text without special strings."""
-        counts, totals, previous = [0], [0], 0
-        for symbols, (start, end) in self._splitter.pre_tokenize_str(text):
+        counts, totals, previous = array("i", [0]), array("i", [0]), 0
+        for symbols, (start, end) in self._words_of(text):
             in_word = _by_code_point(self._word_counts(symbols), text[start:end])
-            counts += [totals[-1] + count for count in in_word[1:]]
+            counts.extend(totals[-1] + count for count in in_word[1:])
             # Two prefixes split otherwise than the whole text: a run of white space stays in one piece
             # when nothing follows it, and half of a contraction such as 'll is two pieces.
             if start and text[previous : start + 1].isspace():
@@ -136,11 +140,11 @@ class PrefixCounter:
         return counts[1:]
 
     def _count_alone(self, text: str) -> int:
-        return sum(self._word_counts(symbols)[-1] for symbols, _ in self._splitter.pre_tokenize_str(text))
+        return sum(self._word_counts(symbols)[-1] for symbols, _ in self._words_of(text))
 
-    def _word_counts(self, symbols: str) -> list[int]:
+    def _word_counts(self, symbols: str) -> array:
         """The recurrence over one word, written with a symbol per byte. Longer tokens are tried first."""
-        counts, last_tokens = [0], [self._word_start]
+        counts, last_tokens = array("i", [0]), [self._word_start]
         for last_byte, (token, length) in self._tokens_ending.iter(symbols):
             if last_byte + 1 == len(counts):
                 pair = last_tokens[-length] * self._word_start + token
@@ -165,10 +169,10 @@ def _counter_for(definition: bytes) -> PrefixCounter:
     return PrefixCounter(definition)
 
 
-def _by_code_point(by_byte: list[int], text: str) -> list[int]:
+def _by_code_point(by_byte: array, text: str) -> array:
     if text.isascii():
         return by_byte
-    return [by_byte[end] for end in accumulate(map(len, map(str.encode, text)), initial=0)]
+    return array("i", (by_byte[end] for end in accumulate(map(len, map(str.encode, text)), initial=0)))
 
 
 def _require_plain_byte_pairs(settings: dict) -> None:

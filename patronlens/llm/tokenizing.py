@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from patronlens.errors import SettingsError
 from patronlens.llm.chunks import ChunkTable, cut
+from patronlens.llm.long_words import WINDOW_CHARS, encode_in_windows
 from patronlens.llm.texts import Batches, byte_set, map_texts, offsets_of, slices, text_or_empty, utf8_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -99,7 +100,9 @@ class Encoder:
     def __init__(self, definition: bytes):
         self._tokenizer = load_tokenizer(definition)
         self._model = self._tokenizer.model
-        is_wordwise = works_word_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        is_wordwise = works_word_by_word(settings)
+        self._joins_windows = is_wordwise and _merges_pairs_alike_everywhere(settings["model"])
         self._chunks_of = word_chunks if is_wordwise else _whole_texts
         self._spelling = plain_spelling(self._tokenizer) if is_wordwise else None
         self._table = ChunkTable(lambda chunks: [self._encode_chunk(chunk) for chunk in chunks])
@@ -107,10 +110,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._table.join(self._chunks_of(texts))
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
-        if self._spelling and PLAIN_WORD.fullmatch(chunk):
+    def _encode_chunk(self, chunk: str) -> Sequence[int]:
+        if self._spelling and len(chunk) <= WINDOW_CHARS and PLAIN_WORD.fullmatch(chunk):
             return [token.id for token in self._model.tokenize(chunk.translate(self._spelling))]
-        return self._tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
+        return encode_in_windows(self._library_ids, chunk) if self._joins_windows else self._library_ids(chunk)
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
@@ -145,8 +151,8 @@ def word_chunks(texts: pa.Array) -> pa.LargeListArray:
     """Cut before a space or line break after a visible character, and before a stop or digit after a letter.
 
     A cut depends on these two characters alone, so it also holds in every prefix of the text. Leaving out
-    a cut changes no result, but the library needs hundreds of bytes for each byte of a chunk. So text
-    without spaces is cut too: Chinese or Japanese into its lines, and encoded data at its digits.
+    a cut changes no result, but long chunks are slow and never met again. So text without spaces is cut
+    too: Chinese or Japanese into its lines, and encoded data at its digits.
     """
     data, offsets = utf8_bytes(texts)
     candidates = np.flatnonzero(data <= ord("?"))
@@ -178,6 +184,11 @@ def works_word_by_word(settings: dict) -> bool:
     )
 
 
+def _merges_pairs_alike_everywhere(model: dict) -> bool:
+    """Whether a model is a byte-pair encoding that treats the start of a word like its middle."""
+    return "merges" in model and not model.get("continuing_subword_prefix")
+
+
 def _follow_wide_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     last_three = data.take(places[:, None] - [3, 2, 1], mode="clip") @ [1 << 16, 1 << 8, 1]
     return np.isin(last_three, _WIDE_SPACES_IN_UTF8)
