@@ -7,12 +7,19 @@ null or empty text go in the first stage and repeated rows in the second; an emp
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens import llm
+from patronlens import build_session, llm
 from patronlens.llm.queries import packing_layout, read_table
-from patronlens.scratch import output_folder
+from patronlens.scratch import output_folder, scratch_scope
+from patronlens.sinks import StoredTable
+
+log = logging.getLogger(__name__)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,13 +58,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder ``sf_dir``, and return the last result.
 
-    Each result is stored under its stage's name in ``output``, by default a new scratch folder.
+    Each result is a ``StoredTable`` of Parquet files under its stage's name in ``output``, by default a new
+    scratch folder. It is committed whole, together with a record of its input. With ``resume``, a stage
+    that has been committed for the same input is not run again, so a stopped run loses at most one stage.
     """
     docs, output = read_table(spark, sf_dir, "documents"), output_folder(spark, output)
+    made_from = {"documents": _digest_of_files(docs)}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
-        docs = read_table(spark, output, name)
+        result = StoredTable(spark, f"{output}/{name}")
+        if not (resume and result.progress == made_from):
+            with scratch_scope():
+                result.replace(stage(spark, docs, sf_dir), progress=made_from)
+        docs, made_from = result.read(), {name: list(result.folders)}
+        log.info("%s is complete", name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a shared folder for the stages' results")
+    parser.add_argument("--resume", action="store_true", help="keep the results of stages whose input is unchanged")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session("corpus_pipeline"), options.folder, options.output, options.resume)
+
+
+def _digest_of_files(table: DataFrame) -> int | None:
+    """A number that changes when a file with rows of the table is added, removed or rewritten. No column is read."""
+    file = table.metadataColumn("_metadata")
+    version = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return table.select(version.alias("version")).distinct().agg(F.bit_xor("version")).first()[0]
+
+
+if __name__ == "__main__":
+    main()
