@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import os
 import re
 import zlib
 from collections import defaultdict
@@ -14,7 +15,8 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from patronlens.llm import queries, tokenizer_file
 from patronlens.operators.frames import small_frame
-from patronlens.scratch import materialize
+from patronlens.scratch import materialize, shared_folder
+from patronlens.sinks import StoredTable
 from tests.llm.support import (
     as_bytes,
     assert_gapless,
@@ -25,7 +27,7 @@ from tests.llm.support import (
     repeated_places,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import Stopped, rows_of, stop_before_commit
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -186,6 +188,31 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert dict(rows_of(packed)) == tokens
 
 
+def test_a_resumed_pipeline_runs_only_the_stages_that_are_missing_or_stale(spark, tmp_path, monkeypatch):
+    def add_one(spark, docs, folder):
+        return materialize(docs.selectExpr("id + 1 AS id"))
+
+    def resumed():
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out", "--resume"])
+        tables = [StoredTable(spark, f"{tmp_path}/out/{name}") for name in names]
+        return [table.version for table in tables], sorted(rows_of(tables[-1].read()))
+
+    names = ["early", "middle", "late"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, add_one) for name in names])
+    spark.range(1).selectExpr("id", "0 AS _metadata").write.parquet(f"{tmp_path}/documents.parquet")
+    scratch = os.listdir(shared_folder(spark))
+    with stop_before_commit("/out/middle"), pytest.raises(Stopped):
+        resumed()
+    assert resumed() == resumed() == ([1, 1, 1], [(3,)])
+
+    spark.range(5, 6).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert resumed() == ([2, 2, 2], [(3,), (8,)])
+    with stop_before_commit("/out/middle"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert resumed() == ([3, 3, 3], [(3,), (8,)])
+    assert os.listdir(shared_folder(spark)) == scratch
+
+
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
