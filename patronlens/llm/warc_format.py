@@ -11,6 +11,8 @@ from patronlens.llm.errors import CorruptFileError
 
 RECORD_END = b"\r\n\r\n"
 READ_BYTES = 1 << 20
+# A header is held whole. One of over this size means that the stream is damaged, or no archive at all.
+HEADER_BYTES = 64 << 20
 
 
 def compose_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -22,18 +24,19 @@ def compose_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
     """The next record's header as it is stored, and its fields by lower-case name. None at the end."""
-    line = stream.readline()
+    line = stream.readline(READ_BYTES)
     while line.isspace():
-        line = stream.readline()
+        line = stream.readline(READ_BYTES)
     if not line:
         return None
     if not line.startswith(b"WARC/"):
         raise CorruptFileError(f"a record starts with {line[:20]!r}")
-    lines, fields, name = [line], {}, ""
-    while (line := stream.readline()) not in (b"\r\n", b"\n"):
+    lines, fields, name, room = [line], {}, "", HEADER_BYTES
+    while (line := stream.readline(room)) not in (b"\r\n", b"\n"):
         if not line:
-            raise CorruptFileError("a record's header is cut off")
+            raise CorruptFileError("a record's header is cut off" if room else "a record's header does not end")
         lines.append(line)
+        room -= len(line)
         text = line.decode(errors="replace")
         if text[0] in " \t":
             value = fields.get(name, "") + " " + text.lstrip(" \t")

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import re
 from collections import Counter
 from pathlib import Path
@@ -11,6 +12,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from patronlens.llm import list_archives, normalise_archives, read_index, read_records, write_archives
+from patronlens.llm.errors import CorruptFileError
+from patronlens.llm.warc_format import HEADER_BYTES, read_header
 from patronlens.operators.frames import small_frame
 from tests.llm.support import nulls_last, prose
 from tests.support import rows_of
@@ -96,6 +99,14 @@ def test_a_damaged_archive_is_named_and_leaves_no_output(spark, tmp_path, conten
     assert list((tmp_path / "seekable").iterdir()) == []
 
 
+@pytest.mark.parametrize("opening", [b"", b"WARC/1.1\r\nNote: "])
+def test_an_endless_line_is_refused_before_it_is_all_in_memory(opening):
+    stream = io.BytesIO(opening + b"x" * (HEADER_BYTES + 100))
+    with pytest.raises(CorruptFileError):
+        read_header(stream)
+    assert stream.read(1)
+
+
 def test_an_empty_table(spark, tmp_path):
     normalise_archives(write_archives(pages_table(spark, []), f"{tmp_path}/whole"), f"{tmp_path}/seekable")
     assert rows_of(read_records(read_index(spark, f"{tmp_path}/seekable"))) == []
