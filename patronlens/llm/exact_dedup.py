@@ -71,8 +71,8 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The one row of each text that stays by the rule of ``exact_duplicates``, with all its columns."""
     entries = _entries(_ranked_texts(documents, id_column, text_column, row_hash(documents)), sha256, compare_texts)
-    winners = _merge_runs(entries, fan_in).select("best.doc_id", F.col("best.tie_break").alias("row_hash"))
-    return keep_rows(documents, winners, id_column)
+    row = ("best.doc_id", F.col("best.tie_break").alias("row_hash"))
+    return keep_rows(documents, entries.select(*row), _merge_runs(entries, fan_in).select(*row), id_column)
 
 
 def _ranked_texts(documents: DataFrame, id_column: str, text_column: str, tie_break: Column) -> DataFrame:

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from patronlens.scratch import materialize
+
+# A hash join cannot spill, so it is chosen only if a task has to hold at most this many keys.
+KEYS_PER_TASK = 2_000_000
+
 
 def row_hash(frame: DataFrame) -> Column:
     """A hash of all columns, which tells apart rows that share an id or have none."""
@@ -17,16 +22,32 @@ def row_hash(frame: DataFrame) -> Column:
     return F.xxhash64(*parts)
 
 
-def keep_rows(frame: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
+def keep_rows(frame: DataFrame, listed: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
     """One row of ``frame``, with all its columns, for each ``doc_id`` and ``row_hash`` in ``chosen``.
 
-    Repeats of a row collapse before the one shuffle that this takes, so none of them is a hot key.
+    ``listed`` has these two columns for every row, and tells which rows go. The texts are shuffled once, and
+    pass a hash table of those rows' keys without being sorted. Only if some row is repeated are they sorted
+    too, to collapse its repeats before the shuffle, so that none of them is a hot key.
     """
     key = _unused_name(frame, "row_key")
-    identity = F.struct(F.col(id_column).alias("doc_id"), row_hash(frame).alias("row_hash"))
-    distinct = frame.withColumn(key, F.to_json(identity)).dropDuplicates([key])
-    wanted = chosen.select(F.to_json(F.struct("doc_id", "row_hash")).alias(key))
-    return distinct.join(wanted, key, "left_semi").drop(key)
+    marked = listed.selectExpr("doc_id", "row_hash", "1 AS copies", "false AS stays").union(
+        chosen.selectExpr("doc_id", "row_hash", "0 AS copies", "true AS stays")
+    )
+    fates = marked.groupBy("doc_id", "row_hash").agg(F.sum("copies").alias("copies"), F.bool_or("stays").alias("stays"))
+    own_key = _row_key(F.col("doc_id"), F.col("row_hash")).alias(key)
+    affected = materialize(fates.where("copies > 1 OR NOT stays").select(own_key, "copies", "stays"))
+    n_dropped, n_repeated = affected.selectExpr("count_if(NOT stays)", "count_if(copies > 1)").first()
+
+    keyed = frame.withColumn(key, _row_key(F.col(id_column), row_hash(frame)))
+    distinct = keyed.dropDuplicates([key]) if n_repeated else keyed
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if n_dropped <= tasks * KEYS_PER_TASK else "merge"
+    return distinct.join(affected.where("NOT stays").select(key).hint(strategy), key, "left_anti").drop(key)
+
+
+def _row_key(doc_id: Column, content_hash: Column) -> Column:
+    """A join key that is never null."""
+    return F.concat_ws(":", content_hash, doc_id.cast("string"))
 
 
 def _unused_name(frame: DataFrame, name: str) -> str:

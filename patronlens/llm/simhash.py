@@ -79,7 +79,7 @@ def drop_near_duplicates(
     row = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), row_hash(documents).alias("row_hash"))
     prints = materialize(documents.select(row.alias("row"), simhash(text_column, shingle_words).alias("fingerprint")))
     firsts = _with_groups(prints, F.col("row"), max_distance).groupBy("root").agg(F.min("first").alias("first"))
-    return keep_rows(documents, firsts.select("first.*"), id_column)
+    return keep_rows(documents, prints.select("row.*"), firsts.select("first.*"), id_column)
 
 
 def _with_groups(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.llm import drop_exact_duplicates, exact_duplicates
+from patronlens.scratch import materialize
 from tests.llm.support import ODD_TEXTS, awkward_rows, documents, nulls_last, physical_plan, prose, words_of
 from tests.support import rows_of
 
@@ -46,13 +47,22 @@ def test_different_texts_with_one_digest_stay_apart(spark, compare_texts):
     assert sorted(rows_of(found.select("doc_id", "keep_id"))) == [(0, 2), (1, 1), (2, 2), (3, 3)]
 
 
-def test_dropping_keeps_one_whole_row_per_text_without_python(spark):
+def test_dropping_keeps_one_whole_row_per_text_without_python(spark, monkeypatch):
+    plans = []
+
+    def recorded(step):
+        plans.append(physical_plan(step))
+        return materialize(step)
+
+    for module in ("exact_dedup", "rows"):
+        monkeypatch.setattr(f"patronlens.llm.{module}.materialize", recorded)
     table = documents(spark, TEXTS, IDS, partitions=5).withColumn("tags.all", F.create_map(F.lit("a"), F.lit(1)))
     kept = drop_exact_duplicates(table, fan_in=2)
     assert kept.dtypes == table.dtypes
     assert Counter(rows_of(kept.select("doc_id", "text"))) == Counter(rows[0] for _, rows in plain_groups(IDS, TEXTS))
-    assert physical_plan(kept).count("Exchange hashpartitioning(run") == 3
-    assert "Python" not in physical_plan(kept)
+    all_steps = "".join([*plans, physical_plan(kept)])
+    assert all_steps.count("Exchange hashpartitioning(run") == 3
+    assert "Python" not in all_steps
 
 
 def test_an_empty_table(spark):
