@@ -17,7 +17,8 @@ from patronlens.llm.tokenizing import Encoder
 from tests.llm.support import FRAGMENTS, library_ids, prose, tokenizer
 
 LENGTH = 2 * WINDOW_CHARS + 77
-UNITS = ["x", " ", "\n", "-", "'", "7", "😀", "日本語の、テキスト。", "<|endoftext|>", prose(1, 900).replace(" ", "")]
+LETTERS = prose(1, 900).replace(" ", "")
+UNITS = ["x", " ", "\n", "-", "'", "7", "😀", "日本語の、テキスト。", "<|endoftext|>", LETTERS]
 UNBROKEN = [(unit * (LENGTH // len(unit) + 1))[:LENGTH] for unit in UNITS]
 
 runs = st.builds(lambda fragment, times: fragment * times, st.sampled_from(FRAGMENTS), st.integers(1, 150))
