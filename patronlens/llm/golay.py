SimHash near duplicates: shuffle key stems, not every Golay key

Symptom: The shuffle of near_duplicate_groups grew faster than its input: 76 MB on 0.10 GB and 502 MB on 0.51 GB, a power of 1.17.
Evidence: 489 MB came from one exchange of 43.1 million rows, 183 keys per fingerprint. The rows grow in proportion, but a fingerprint's copies compress less when spread over more partitions (8.6 -> 11.4 bytes a row).
Fix: Shuffle each key's stem (the key without its last Golay index) and complete the keys in the receiving task. The buckets stay the same. Hot buckets are now split by stem, and the task count is fixed so that the smaller shuffle is not merged into larger tasks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 533 -> 400 s, shuffle 0.93 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 302 -> 76 MB; at 6 GB of input CPU 2314 -> 1438 s, shuffle 9.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 269 -> 168 MB; with hot keys, at 0.6 GB of input CPU 419 -> 320 s, shuffle 0.74 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 76 MB.

@@ -11,12 +11,15 @@ A value is cut into three segments. By the pigeonhole principle, four differing
 * three or four in one, so that another is equal and the third shares an index (33 or 34 bits).
 
 That makes about 183 keys per value, of which two unrelated values share 0.00000035 on average.
+
+A key without its last index is its *stem*. A value has far fewer stems than keys, and equal keys have equal
+stems. So rows can be shuffled by stem, and get their keys where they arrive.
 """
 
 from __future__ import annotations
 
 from functools import cache, reduce
-from itertools import combinations, permutations
+from itertools import combinations
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -31,30 +34,50 @@ GENERATOR = 0b1100_0111_0101
 WORD_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
 # Lowest bit and width of each segment. The missing bits of a word count as 0.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
-KEY_BITS = 3 * INDEX_BITS + 3
+# For each family of stems, the segments whose indices complete it.
+ENDINGS = ((1, 2), (0, 2), (0, 1), (2,))
+# A stem is its family and either a segment or two indices. An ending is a place in ``ENDINGS`` and an index.
+FAMILY_BITS = 3
+STEM_BITS, ENDING_BITS = FAMILY_BITS + 2 * INDEX_BITS, 1 + INDEX_BITS
 
 
 def fuzzy_keys(values: DataFrame, column: str) -> DataFrame:
     """Each row once for every ``key`` of the value in ``column``."""
-    # The table has one row for each of the 2,048 syndromes.
-    table = F.broadcast(small_frame(values.sparkSession, decoding_table(), "syndrome int, changes array<bigint>"))
-    decoded = values
-    for number, (lowest, width) in enumerate(SEGMENTS):
-        segment = F.shiftrightunsigned(column, lowest).bitwiseAND((1 << width) - 1)
-        with_changes = decoded.withColumns({f"segment{number}": segment, "syndrome": _syndrome_of(segment)})
-        indices = F.expr(f"transform(changes, change -> shiftright(segment{number}, {CHECK_BITS}) ^ change)")
-        decoded = with_changes.join(table, "syndrome").withColumn(f"indices{number}", indices).drop("changes")
-
-    # A family of keys is the product of three lists, whose elements fill the bits from 24, 12 and 0 on.
-    families = ["struct(0L AS family, indices0 AS high, indices1 AS middle, indices2 AS low)"]
-    for family, (equal, close) in enumerate(permutations(range(len(SEGMENTS)), 2), 1):
-        lists = f"array(0L) AS high, array(segment{equal}) AS middle, indices{close} AS low"
-        families.append(f"struct({family}L AS family, {lists})")
-    keys = decoded.select(*values.columns, F.inline(F.array(*map(F.expr, families))))
-    for part in ("high", "middle", "low"):
-        keys = keys.withColumn(part, F.explode(part))
-    parts = [F.shiftleft(part, place * INDEX_BITS) for place, part in enumerate(("low", "middle", "high", "family"))]
-    return keys.select(reduce(add, parts).alias("key"), *values.columns)
+    return whole_keys(key_stems(values, column), column)
+
+
+def key_stems(values: DataFrame, column: str) -> DataFrame:
+    """Each row once for every ``stem`` of the value in ``column``."""
+    decoded, segments = values, _segments(column)
+    for number, segment in enumerate(segments):
+        indices = F.expr("transform(changes, change -> upper_bits ^ change)")
+        decoded = _decoded(decoded, segment).withColumn(f"indices{number}", indices).drop("changes")
+
+    # A family of stems is the product of two lists, whose elements fill the bits from 12 and 0 on.
+    lists = [(F.lit([0]), F.array(segment)) for segment in segments] + [(F.col("indices0"), F.col("indices1"))]
+    families = [F.struct(high.alias("high"), low.alias("low")) for high, low in lists]
+    stems = decoded.select(*values.columns, F.posexplode(F.array(*families)).alias("family", "lists"))
+    for part in ("high", "low"):
+        stems = stems.withColumn(part, F.explode(f"lists.{part}"))
+    return stems.select(_in_a_row("family", "high", "low").alias("stem"), *values.columns)
+
+
+def whole_keys(stems: DataFrame, column: str) -> DataFrame:
+    """Each row of ``key_stems`` once for every ``key`` that begins with its stem.
+
+    Bits that the caller has set above ``STEM_BITS`` become part of the key.
+    """
+    family = F.shiftright("stem", 2 * INDEX_BITS).bitwiseAND((1 << FAMILY_BITS) - 1)
+    segments = _segments(column)
+    endings = [F.when(family == number, F.array(*[segments[n] for n in last])) for number, last in enumerate(ENDINGS)]
+    with_segments = stems.select("*", F.posexplode(F.coalesce(*endings)).alias("place", "segment"))
+    decoded = _decoded(with_segments, F.col("segment")).withColumn("change", F.explode("changes"))
+    key = F.shiftleft("stem", ENDING_BITS) + _in_a_row("place", F.expr("upper_bits ^ change"))
+    return decoded.select(key.alias("key"), *stems.drop("stem").columns)
+
+
+def stem_of(key: Column | str) -> Column:
+    return F.shiftright(key, ENDING_BITS)
 
 
 @cache
@@ -76,6 +99,23 @@ def syndrome(word: int) -> int:
     return word
 
 
+def _segments(column: str) -> list[Column]:
+    return [F.shiftrightunsigned(column, lowest).bitwiseAND((1 << width) - 1) for lowest, width in SEGMENTS]
+
+
+def _decoded(rows: DataFrame, word: Column) -> DataFrame:
+    """Add a word's ``upper_bits``, and the ``changes`` that turn them into its indices."""
+    # The table has one row for each of the 2,048 syndromes.
+    table = F.broadcast(small_frame(rows.sparkSession, decoding_table(), "syndrome int, changes array<bigint>"))
+    columns = {"syndrome": _syndrome_of(word), "upper_bits": F.shiftright(word, CHECK_BITS)}
+    return rows.withColumns(columns).join(table, "syndrome")
+
+
+def _in_a_row(*parts: Column | str) -> Column:
+    """One number that has the parts as its digits, each as wide as an index."""
+    return reduce(add, [F.shiftleft(part, place * INDEX_BITS) for place, part in enumerate(reversed(parts))])
+
+
 def _syndrome_of(word: Column) -> Column:
     """The remainder is linear in the word, so each of its bits is the parity of some of the word's."""
     bits = []

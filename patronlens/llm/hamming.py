@@ -5,7 +5,9 @@ true distances are checked. Only enough links to connect the same fingerprints a
 fingerprints that are known to be connected need no check. So a group of near copies is neither listed
 nor compared pair by pair.
 
-No task holds a whole hot bucket. Its parts are first linked apart, which unites most of it in one main
+Only the keys' stems are shuffled, and each task makes the buckets of the stems that it gets.
+
+No task holds a whole hot stem. Its parts are first linked apart, which unites most of it in one main
 group. Then only the fingerprints outside that group meet all others, in tiles. No link is lost.
 """
 
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 
 from patronlens.errors import SettingsError
 from patronlens.llm.components import LINKS, Links, connected_components, merged_roots, stars
-from patronlens.llm.golay import KEY_BITS, MOST_DIFFERING_BITS, fuzzy_keys
+from patronlens.llm.golay import MOST_DIFFERING_BITS, STEM_BITS, fuzzy_keys, key_stems, stem_of, whole_keys
 from patronlens.llm.texts import Batches, map_batches
 from patronlens.operators.frames import cluster_width
 from patronlens.operators.joins import lookup_join
 from patronlens.scratch import materialize
 
 PART_SIZE = 4000
+# All buckets in a part of a stem together may hold as many rows as this many full ones.
+BUCKETS_PER_PART = 32
 # Buckets are sized from a sample in which a full part is expected this often.
 SIGHTINGS = 16
 # Each row is first compared with this many rows after it, to find the main group of its bucket.
@@ -39,20 +43,26 @@ def group_fingerprints(
     at most ``max_distance`` bits. The rows are read several times, so pass a stored frame."""
     if not 0 <= max_distance <= MOST_DIFFERING_BITS:
         raise SettingsError("max_distance", f"must be from 0 to {MOST_DIFFERING_BITS}")
-    keys, large = _keys(fingerprints.select("fingerprint")), materialize(_large_buckets(fingerprints, part_size))
+    stems, large = _stems(fingerprints.select("fingerprint")), materialize(_large_buckets(fingerprints, part_size))
     if large.isEmpty():
-        return _with_roots(fingerprints, connected_components(_verified(keys, max_distance)))
+        return _with_roots(fingerprints, connected_components(_verified(stems, max_distance)))
 
-    in_parts = _split(lookup_join(keys, large, ["key"], "left"), F.expr("coalesce(pmod(hash(fingerprint), parts), 0)"))
-    roots = connected_components(_verified(in_parts, max_distance))
-    crowded = lookup_join(_keys(_with_roots(fingerprints.select("fingerprint"), roots)), large, ["key"], "left_semi")
+    part = F.expr("coalesce(pmod(hash(fingerprint), parts), 0)")
+    roots = connected_components(_verified(_split(lookup_join(stems, large, ["stem"], "left"), part), max_distance))
+    crowded = lookup_join(_stems(_with_roots(fingerprints.select("fingerprint"), roots)), large, ["stem"], "left_semi")
     across_parts = _verified(_in_tiles(materialize(crowded), part_size), max_distance)
     return _with_roots(fingerprints, connected_components(roots.unionByName(across_parts)))
 
 
-def _keys(fingerprints: DataFrame) -> DataFrame:
-    # Each fingerprint becomes many keys, so even a small table of them is work for all tasks.
-    return fuzzy_keys(fingerprints.repartition(cluster_width(fingerprints.sparkSession), "fingerprint"), "fingerprint")
+def _stems(fingerprints: DataFrame) -> DataFrame:
+    # Each fingerprint becomes many stems, so even a small table of them is work for all tasks.
+    return key_stems(fingerprints.repartition(cluster_width(fingerprints.sparkSession), "fingerprint"), "fingerprint")
+
+
+def _keys(stems: DataFrame) -> DataFrame:
+    """The stems' keys, with equal ones in one partition."""
+    # Without a given number Spark would merge partitions by the size of the stems, which is a fraction of the keys'.
+    return whole_keys(stems.repartition(cluster_width(stems.sparkSession), "stem"), "fingerprint")
 
 
 def _with_roots(fingerprints: DataFrame, roots: DataFrame) -> DataFrame:
@@ -61,24 +71,26 @@ def _with_roots(fingerprints: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _large_buckets(fingerprints: DataFrame, part_size: int) -> DataFrame:
-    """The keys that need several ``parts``. The estimate steers only how work is dealt out, never a result."""
+    """The stems whose buckets need several ``parts``. The estimate steers how work is dealt out, never a result."""
     fraction = min(1.0, SIGHTINGS / part_size)
-    sizes = fuzzy_keys(fingerprints.sample(fraction, seed=0), "fingerprint").groupBy("key").count()
-    return sizes.select("key", F.ceil(F.col("count") / (fraction * part_size)).alias("parts")).where("parts > 2")
+    buckets = fuzzy_keys(fingerprints.sample(fraction, seed=0), "fingerprint").groupBy("key").count()
+    size = F.greatest(F.max("count"), F.sum("count") / BUCKETS_PER_PART)
+    parts = F.ceil(size / (fraction * part_size)).alias("parts")
+    return buckets.groupBy(stem_of("key").alias("stem")).agg(parts).where("parts > 2")
 
 
 def _in_tiles(crowded: DataFrame, part_size: int) -> DataFrame:
-    """Cut a bucket's outsiders and its main group into parts, and pair each outside part with every other part."""
-    groups = crowded.groupBy("key", "root").count().groupBy("key")
+    """Cut a stem's outsiders and its main group into parts, and pair each outside part with every other part."""
+    groups = crowded.groupBy("stem", "root").count().groupBy("stem")
     sizes = groups.agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size"))
     unsettled = sizes.where("size > main.count").selectExpr(
-        "key",
+        "stem",
         "size",
         "main.root AS main_root",
         f"ceil((size - main.count) / {part_size}) AS outside_parts",
         f"ceil(main.count / {part_size}) AS main_parts",
     )
-    placed = lookup_join(crowded, materialize(unsettled), ["key"], key_size="size").selectExpr(
+    placed = lookup_join(crowded, materialize(unsettled), ["stem"], key_size="size").selectExpr(
         "*",
         "root = main_root AS is_main",
         "if(is_main, outside_parts + pmod(hash(fingerprint), main_parts), pmod(hash(fingerprint), outside_parts)) own",
@@ -87,18 +99,18 @@ def _in_tiles(crowded: DataFrame, part_size: int) -> DataFrame:
     return _split(paired.where("other <> own"), F.expr("greatest(own, other) * outside_parts + least(own, other)"))
 
 
-def _split(keys: DataFrame, number: Column) -> DataFrame:
-    """Make a bucket of each key and number. Should two of them coincide, their rows are only compared needlessly."""
-    return keys.select(F.shiftleft(number, KEY_BITS).bitwiseOR(F.col("key")).alias("key"), "fingerprint")
+def _split(stems: DataFrame, number: Column) -> DataFrame:
+    """Make a new stem of each stem and number. Should two of them coincide, their rows are only compared needlessly."""
+    return stems.select(F.shiftleft(number, STEM_BITS).bitwiseOR(F.col("stem")).alias("stem"), "fingerprint")
 
 
-def _verified(keys: DataFrame, max_distance: int) -> DataFrame:
+def _verified(stems: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect the fingerprints just as all close pairs within the buckets do."""
 
     def verify(batches: Batches) -> Batches:
         return stars(_close_links(*buckets, max_distance) for buckets in _whole_buckets(batches))
 
-    return map_batches(keys.repartition("key").sortWithinPartitions("key"), verify, LINKS).distinct()
+    return map_batches(_keys(stems).sortWithinPartitions("key"), verify, LINKS).distinct()
 
 
 def _whole_buckets(batches: Batches) -> Iterator[np.ndarray]:

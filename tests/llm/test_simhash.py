@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 
@@ -7,7 +8,7 @@ import pytest
 from patronlens.errors import SettingsError
 from patronlens.llm import drop_near_duplicates, hamming, near_duplicates
 from patronlens.llm.components import connected_components
-from patronlens.llm.golay import SEGMENTS, decoding_table, fuzzy_keys
+from patronlens.llm.golay import SEGMENTS, decoding_table, fuzzy_keys, key_stems
 from patronlens.llm.hamming import group_fingerprints
 from patronlens.operators.frames import small_frame
 from patronlens.scratch import materialize
@@ -77,6 +78,32 @@ def test_a_dense_group_is_not_listed_pair_by_pair(spark, monkeypatch):
     assert sum(counts) < 8 * 2048
 
 
+def test_stems_are_shuffled_instead_of_keys(spark, monkeypatch):
+    plans = []
+
+    def recorded(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(hamming, "connected_components", recorded)
+    table = spark.range(300).selectExpr("xxhash64(id) AS fingerprint")
+    group_fingerprints(table)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", "".join(plans)) == ["node", "stem", "fingerprint"]
+    assert 5 * key_stems(table, "fingerprint").count() < fuzzy_keys(table, "fingerprint").count()
+
+
+def test_a_stem_of_many_small_buckets_is_split_and_loses_no_link(spark):
+    # All have the same lowest segment, and else only neighbours in the list are alike.
+    dice, values = random.Random(4), []
+    for _ in range(500):
+        value = dice.getrandbits(42) << 22
+        values += [signed(value), signed(value ^ sum(1 << bit for bit in dice.sample(range(22, 64), 4)))]
+    table, part_size = fingerprint_table(spark, values), 100
+    assert max(count for _, count in rows_of(fuzzy_keys(table, "fingerprint").groupBy("key").count())) < part_size
+    assert hamming._large_buckets(table, part_size).count() == 1
+    assert dict(rows_of(group_fingerprints(table, part_size=part_size))) == groups_by_all_pairs(values)
+
+
 def test_components_over_many_tasks_and_rounds(spark):
     dice = random.Random(3)
     path = dice.sample(range(-100, 100), 40)
@@ -116,6 +143,13 @@ def test_one_whole_row_of_each_group_stays(spark, corpus):
     assert Counter(row[0] for row in rows_of(kept)) == Counter(min(ids, key=nulls_last) for ids in members.values())
 
 
+def test_rows_without_words_or_ids_and_repeated_rows_are_all_listed(spark):
+    texts = [None, " ", "one two", "one two", "three", "four"]
+    found = near_duplicates(documents(spark, texts, [5, None, 7, 7, 7, None]))
+    expected = [(5, 5), (None, 5), (7, 7), (7, 7), (7, 7), (None, None)]
+    assert Counter(rows_of(found.drop("fingerprint"))) == Counter(expected)
+
+
 def test_an_empty_table(spark):
     assert rows_of(near_duplicates(documents(spark, []))) == []
 
