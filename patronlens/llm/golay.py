SimHash near duplicates: leave out Golay keys that no close pair needs

Symptom: In near_duplicate_groups, unrelated fingerprints share keys by chance, and that work grows with the square of the corpus.
Evidence: Each fingerprint had a key for every combination of its three segments' indices, so 0.51 GB still shuffled 7.4 million stems (103 MB). Those keys matter only when all three segments differ, and then two of them differ in exactly one bit.
Fix: For each such pair of segments, a fingerprint offers only its own index in one of the two, chosen by parity. Every pair within four bits still shares a key, so the groups do not change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 533 -> 400 s, shuffle 0.93 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 302 -> 76 MB; at 6 GB of input CPU 2314 -> 1438 s, shuffle 9.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 269 -> 168 MB; with hot keys, at 0.6 GB of input CPU 419 -> 320 s, shuffle 0.74 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 76 MB.

@@ -3,14 +3,18 @@
 The (23, 12) code is perfect: every 23-bit word is within three bits of exactly one of its 4,096
 codewords. A segment's *indices* are those of the codewords to which it and its one-bit neighbours
 decode, one or six in all. Two segments that differ in at most two bits have a neighbour in common, and
-so an index.
+so an index. If they differ in one bit, each has the other's *own* index, that of the segment itself.
 
 A value is cut into three segments. By the pigeonhole principle, four differing bits leave either
 
-* at most two in every segment, so that all three share an index (a key of 36 bits), or
-* three or four in one, so that another is equal and the third shares an index (33 or 34 bits).
+* one segment equal and at most two in another, which shares an index (a key of 33 or 34 bits), or
+* one each in two segments and at most two in the third, so that all three share an index (36 bits).
 
-That makes about 183 keys per value, of which two unrelated values share 0.00000035 on average.
+In the second case not every combination of indices is needed. The first of the two segments has even parity
+in exactly one of the values. That value offers only its own index there, and the other value only its own
+index in the second segment, so they still meet.
+
+That makes about 117 keys per value, of which two unrelated values share 0.00000036 on average.
 
 A key without its last index is its *stem*. A value has far fewer stems than keys, and equal keys have equal
 stems. So rows can be shuffled by stem, and get their keys where they arrive.
@@ -34,8 +38,9 @@ GENERATOR = 0b1100_0111_0101
 WORD_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
 # Lowest bit and width of each segment. The missing bits of a word count as 0.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
-# For each family of stems, the segments whose indices complete it.
-ENDINGS = ((1, 2), (0, 2), (0, 1), (2,))
+# A family of stems is made of one equal segment, or of two that differ in one bit. Each other segment can end it.
+FAMILIES = ((0,), (1,), (2,), (0, 1), (0, 2), (1, 2))
+ENDINGS = [[number for number in range(len(SEGMENTS)) if number not in family] for family in FAMILIES]
 # A stem is its family and either a segment or two indices. An ending is a place in ``ENDINGS`` and an index.
 FAMILY_BITS = 3
 STEM_BITS, ENDING_BITS = FAMILY_BITS + 2 * INDEX_BITS, 1 + INDEX_BITS
@@ -53,9 +58,18 @@ def key_stems(values: DataFrame, column: str) -> DataFrame:
         indices = F.expr("transform(changes, change -> upper_bits ^ change)")
         decoded = _decoded(decoded, segment).withColumn(f"indices{number}", indices).drop("changes")
 
-    # A family of stems is the product of two lists, whose elements fill the bits from 12 and 0 on.
-    lists = [(F.lit([0]), F.array(segment)) for segment in segments] + [(F.col("indices0"), F.col("indices1"))]
-    families = [F.struct(high.alias("high"), low.alias("low")) for high, low in lists]
+    def lists(first: int, second: int | None = None) -> Column:
+        """A family of stems is the product of two lists, whose elements fill the bits from 12 and 0 on."""
+        if second is None:
+            return F.struct(F.lit([0]).alias("high"), F.array(segments[first]).alias("low"))
+        is_even = F.bit_count(segments[first]) % 2 == 0
+        high, low = F.col(f"indices{first}"), F.col(f"indices{second}")
+        return F.struct(
+            F.when(is_even, F.slice(high, 1, 1)).otherwise(high).alias("high"),
+            F.when(is_even, low).otherwise(F.slice(low, 1, 1)).alias("low"),
+        )
+
+    families = [lists(*family) for family in FAMILIES]
     stems = decoded.select(*values.columns, F.posexplode(F.array(*families)).alias("family", "lists"))
     for part in ("high", "low"):
         stems = stems.withColumn(part, F.explode(f"lists.{part}"))
@@ -82,12 +96,12 @@ def stem_of(key: Column | str) -> Column:
 
 @cache
 def decoding_table() -> list[tuple[int, list[int]]]:
-    """For each syndrome, the masks that turn the upper twelve bits of a word into its indices."""
+    """For each syndrome, the masks that turn the upper twelve bits of a word into its indices, its own first."""
     errors = [sum(1 << bit for bit in bits) for count in range(4) for bits in combinations(range(WORD_BITS), count)]
     error_of = {syndrome(error): error for error in errors}
     flips = {flip: syndrome(flip) for flip in errors if flip.bit_count() <= 1}
     return [
-        (own, sorted({(flip ^ error_of[own ^ shift]) >> CHECK_BITS for flip, shift in flips.items()}))
+        (own, list(dict.fromkeys((flip ^ error_of[own ^ shift]) >> CHECK_BITS for flip, shift in flips.items())))
         for own in sorted(error_of)
     ]
 

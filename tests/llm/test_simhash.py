@@ -52,6 +52,24 @@ def test_close_values_share_a_key_however_their_differences_fall(spark):
     assert unrelated.total() - len(unrelated) < 30
 
 
+def test_values_that_differ_in_every_segment_share_a_key_wherever_the_bits_lie(spark):
+    dice, pairs = random.Random(5), []
+    for bits in product(*[range(low, low + width) for low, width in SEGMENTS]):
+        value = dice.getrandbits(64)
+        pairs.append((signed(value), signed(value ^ sum(1 << bit for bit in {*bits, dice.randrange(64)}))))
+    table = small_frame(spark, pairs, "one bigint, other bigint")
+    shared = fuzzy_keys(table, "one").intersect(fuzzy_keys(table, "other"))
+    assert shared.drop("key").distinct().count() == len(pairs)
+
+
+def test_unrelated_values_have_few_keys_and_seldom_share_one(spark):
+    count = 20_000
+    buckets = fuzzy_keys(spark.range(count).selectExpr("xxhash64(id) AS value"), "value").groupBy("key").count()
+    keys, shared = buckets.selectExpr("sum(count)", "sum(count * (count - 1))").first()
+    assert keys / count < 120
+    assert shared / (count * (count - 1)) < 1e-6
+
+
 @pytest.mark.parametrize(("part_size", "most"), [(1000, 4), (5, 4), (5, 2)])
 def test_fingerprints_are_grouped_as_by_all_pairs_with_or_without_tiles(spark, no_broadcasts, part_size, most):
     dice, values = random.Random(2), {0, -1, 2**63 - 1, -(2**63)}
